@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tidemere.runtime import release_scratch, scratch_folder
+from tidemere.runtime import scratch_folder, scratch_scope
 from tidemere.storage import Folder, unique_suffix
 from tidemere.tables import Catalog, Lake
 
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -23,8 +25,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch()
+    with scratch_scope():
+        yield session
 
 
 @pytest.fixture(scope="session")

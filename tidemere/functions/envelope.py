@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from enum import Enum
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemere.functions.names import column
+from tidemere.functions.names import quoted
 
 OP = "op"
 CHANGE_TIME = "update_ts_dms"
@@ -41,26 +39,26 @@ class ChangeKind(Enum):
 
 def is_delete() -> Column:
     """True for a delete, false for every other row. Never null, so it can be negated safely."""
-    return F.col(OP).eqNullSafe(DELETE_OP)
+    return F.expr(f"{OP} <=> '{DELETE_OP}'")
 
 
 def is_upsert() -> Column:
     """True for a row that has an op other than delete. A full-load row is neither."""
-    return F.col(OP).isNotNull() & (F.col(OP) != DELETE_OP)
+    return F.expr(f"{OP} IS NOT NULL AND {OP} != '{DELETE_OP}'")
 
 
 def has_key(keys: Sequence[str]) -> Column:
     """True if no key column is null. A row without a key could never be replaced or deleted."""
-    return reduce(and_, (column(key).isNotNull() for key in keys), F.lit(True))
+    return F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys) or "true")
 
 
 def change_kind(keys: Sequence[str]) -> Column:
     """The value of a row's `ChangeKind`."""
     return (
         F.when(~has_key(keys), ChangeKind.REJECTED.value)
-        .when(F.col(OP).isNull(), ChangeKind.FULL_LOAD.value)
+        .when(is_upsert(), ChangeKind.UPSERT.value)
         .when(is_delete(), ChangeKind.DELETE.value)
-        .otherwise(ChangeKind.UPSERT.value)
+        .otherwise(ChangeKind.FULL_LOAD.value)
     )
 
 

@@ -23,11 +23,12 @@ def sql_text(value: object) -> str:
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name, even if the name holds dots or spaces."""
-    return F.col(quoted(name)) if isinstance(name, str) else name
+    return F.expr(quoted(name)) if isinstance(name, str) else name
 
 
-def columns(names: Iterable[str | Column]) -> list[Column]:
-    return [column(name) for name in names]
+def columns(names: Iterable[str | Column]) -> list[str | Column]:
+    """Exact names as arguments for `select`, `groupBy` and the like."""
+    return [quoted(name) if isinstance(name, str) else name for name in names]
 
 
 def has_column(names: Iterable[str], wanted: str) -> bool:

@@ -17,7 +17,7 @@ from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import Folder
 from tidemere.streaming.increments import for_new_files
 from tidemere.tables import AppendTable, Catalog, KeyedTable, Lake, Mark, MergeOnReadTable, TableSpec
-from tidemere.tables.store import Commit
+from tidemere.tables.store import Commit, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +91,12 @@ def curated_tables(curated: Folder) -> list[SourceTable]:
     return [SourceTable(*name.split("/")[:2]) for name in curated.find("*/*/_commits")]
 
 
+def expired_folders(curated: Folder) -> list[str]:
+    """The folders of all tables, logs and quarantines that no retained commit needs any more."""
+    records = [*curated.find("*/*/_commits"), *curated.find("*/*/{_log,_rejected}/_commits")]
+    return [path for name in records for path in TableStore(curated / name.rpartition("/")[0]).expired_folders()]
+
+
 def compact_lake(
     curated: Folder, settings: TableSettings, *, catalog: Catalog | None = None, threshold: int = COMMITS_PER_COMPACTION
 ) -> dict[SourceTable, int]:

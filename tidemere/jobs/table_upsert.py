@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from tidemere.errors import UnusableSetting
 from tidemere.plans.job_specs import JobSpec
 from tidemere.runtime import in_parallel, materialize
 from tidemere.sources.files import KEEP_OLD_FILES
 from tidemere.storage import Folder
 from tidemere.streaming.increments import reading_once, run_stream
-from tidemere.tables import Catalog, KeyedTable, Lake
+from tidemere.tables import Catalog, KeyedTable, Lake, Mark
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +28,19 @@ class JobOutcome(NamedTuple):
 
 
 def upsert_table(
-    job: JobSpec, target_folder: Folder, *, catalog: Catalog | None = None, bookmark: bool = False
+    job: JobSpec,
+    target_folder: Folder,
+    *,
+    catalog: Catalog | None = None,
+    bookmark: bool = False,
+    on_merged: Callable[[KeyedTable], None] | None = None,
 ) -> KeyedTable:
     """Merge a raw table into `target_folder/<datasource>/<database>/<table>`, deletes included.
 
-    By default the whole raw table is read, which is safe to repeat. With `bookmark`, only files that
-    no finished run has read are merged, and the bookmark advances after the commit.
+    Args:
+        bookmark: Merge only the files that no finished run has read. By default the whole raw table
+            is read, which is safe to repeat.
+        on_merged: Called once the target is written, before the bookmark advances.
     """
     catalog = catalog or Catalog(target_folder.spark)
     spec = job.table_spec()
@@ -40,13 +49,18 @@ def upsert_table(
         raise UnusableSetting(f"job {job.name} reads {source}, which the catalog doesn't list")
     target = KeyedTable(Lake(target_folder / job.datasource, catalog), spec, job.target_entry)
 
+    def merge(changes: DataFrame, mark: Mark | None = None) -> None:
+        target.merge(changes, mark=mark)
+        if on_merged:
+            on_merged(target)
+
     if bookmark:
         arrivals = catalog.spark.readStream.options(**KEEP_OLD_FILES).table(str(source))
-        merge = reading_once(lambda changes, mark: target.merge(changes, mark=mark))
-        run_stream(arrivals, target.store.folder / "_bookmark", merge)
+        run_stream(arrivals, target.store.folder / "_bookmark", reading_once(merge))
     else:
+        catalog.spark.catalog.refreshTable(str(source))
         target.rejected.clear()
-        target.merge(materialize(source.read(), "parsed") if job.parse_once else source.read())
+        merge(materialize(source.read(), "parsed") if job.parse_once else source.read())
     return target
 
 

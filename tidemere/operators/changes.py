@@ -30,7 +30,7 @@ def delete_rows(changes: DataFrame) -> DataFrame:
 
 def rank_of(ranking: Ranking) -> Column:
     """One comparable value for a ranking. Earlier columns weigh more, and null is lowest."""
-    return F.struct(*(part.alias(f"rank_{position}") for position, part in enumerate(columns(ranking))))
+    return F.struct(*columns(ranking))
 
 
 def row_of(names: Sequence[str]) -> Column:

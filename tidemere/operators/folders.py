@@ -28,7 +28,7 @@ def group_folders(folders: DataFrame, table_depth: int | None = None, min_simila
     family = ["parent", "file_format"]
     candidates = folders.withColumn("parent", parent)
 
-    sizes = candidates.groupBy(family).agg(F.count("*").alias("n_folders"))
+    sizes = candidates.where(F.size("columns") > 0).groupBy(family).agg(F.count("*").alias("n_folders"))
     usual = F.max_by("file_format", F.struct("n_folders", "file_format")).over(Window.partitionBy("parent"))
     cores = (
         candidates.select(*family, F.explode("columns").alias("name"))

@@ -8,14 +8,15 @@ same columns, and that is the plan in which adaptive execution splits a hot key
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemere.functions.names import column, columns
+from tidemere.functions.names import columns, quoted
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns and keep the left side's copy of them."""
     aliases = {key: f"_joined_{position}" for position, key in enumerate(keys)}
-    same = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
+    same = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 

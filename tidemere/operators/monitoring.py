@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tidemere.functions.envelope import BATCH_NO, CHANGE_TIME, LANDED_AT, SOURCE_TABLE, has_key, op_counts
 from tidemere.functions.names import column, columns
 from tidemere.functions.times import hour_number, hour_start, micros_between
+from tidemere.operators.schema import MAX_EXACT_IN_DOUBLE
+from tidemere.runtime import materialize
 
 HOURLY_KEYS = (*SOURCE_TABLE, "hour_start")
 
@@ -73,13 +75,30 @@ def distinct_keys(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def replication_lag(changes: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per source table: the greatest and estimated percentiles of the delay until arrival, in microseconds."""
     lags = changes.select(*SOURCE_TABLE, micros_between(F.col(CHANGE_TIME), F.col(LANDED_AT)).alias("lag"))
+    names = [f"p{share}_lag_us" for share in percentiles]
+    quantiles = F.percentile_approx("lag", [share / 100 for share in percentiles], QUANTILE_ACCURACY)
     per_table = lags.groupBy(*SOURCE_TABLE).agg(
         F.count("lag").alias("n_rows"),
         F.max("lag").alias("max_lag_us"),
-        F.percentile_approx("lag", [share / 100 for share in percentiles], QUANTILE_ACCURACY).alias("quantiles"),
+        *(quantiles[position].alias(name) for position, name in enumerate(names)),
     )
-    estimates = [F.col("quantiles")[position].alias(f"p{share}_lag_us") for position, share in enumerate(percentiles)]
-    return per_table.where(F.col("n_rows") > 0).select(*SOURCE_TABLE, "n_rows", "max_lag_us", *estimates)
+    return _with_occurring_lags(materialize(per_table.where(F.col("n_rows") > 0), "lags"), lags, names)
+
+
+def _with_occurring_lags(estimates: DataFrame, lags: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The sketch holds doubles, which blur the centuries of lag that placeholder dates give.
+
+    Only if an estimate is that large are the rows read again, for the lag that it stands for.
+    """
+    if estimates.where(F.greatest(F.lit(0), *map(F.abs, names)) >= MAX_EXACT_IN_DOUBLE).isEmpty():
+        return estimates
+    lag = F.col("lag")
+    far = lags.where(F.abs(lag) >= MAX_EXACT_IN_DOUBLE).distinct()
+    exact = [
+        F.coalesce(F.min(F.when(lag.cast("double") == F.col(name).cast("double"), lag)), F.min(name)).alias(name)
+        for name in names
+    ]
+    return estimates.join(far, list(SOURCE_TABLE), "left").groupBy(estimates.drop(*names).columns).agg(*exact)
 
 
 def hot_keys(changes: DataFrame, key: str, share: float = 0.01) -> DataFrame:

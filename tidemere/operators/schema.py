@@ -16,7 +16,7 @@ from tidemere.functions.names import column
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
 _FLOATS = (T.FloatType, T.DoubleType)
 _MAX_DECIMAL_DIGITS = 38
-_MAX_EXACT_IN_DOUBLE = 2**53
+MAX_EXACT_IN_DOUBLE = 2**53
 
 
 def merge_schemas(known: T.StructType, delivered: T.StructType) -> T.StructType:
@@ -141,7 +141,7 @@ def _has_double(schema: T.StructType) -> bool:
 
 def _inexact(value: Column, found: T.DataType, wanted: T.DataType) -> Column | None:
     if isinstance(found, T.LongType) and isinstance(wanted, T.DoubleType):
-        return ~value.between(-_MAX_EXACT_IN_DOUBLE, _MAX_EXACT_IN_DOUBLE)
+        return ~value.between(-MAX_EXACT_IN_DOUBLE, MAX_EXACT_IN_DOUBLE)
     if isinstance(found, T.StructType):
         fields = _fields(wanted)
         checks = [

@@ -152,7 +152,7 @@ def incremental_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_sync_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per market: its accounts before and after a load, and what the sync did to its catalog partition."""
-    work = Workspace(spark, sf_dir)
+    work = Workspace(spark, sf_dir, sync_in_place=True)
     accounts = work.stored_accounts(ACCOUNTS_BY_MARKET)
     before = accounts.store.read()
     if not accounts.merge(work.data.table("account_changes"), UPSERT_THEN_DELETE):

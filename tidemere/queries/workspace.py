@@ -28,11 +28,11 @@ def stop_now(*_: object) -> None:
 class Workspace:
     """A folder in shared scratch space and a prefix for database names, so that queries never meet."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, *, sync_in_place: bool = False) -> None:
         self.spark = spark
         self.data = FilmService(spark, data_dir)
         self.root = scratch_folder(spark, "lake")
-        self.catalog = Catalog(spark, f"w{unique_suffix()}_", self.root / "databases")
+        self.catalog = Catalog(spark, f"w{unique_suffix()}_", self.root / "databases", sync_in_place)
         self.raw = RawZone(self.root / "raw")
         self.lake = Lake(self.root / "curated", self.catalog)
 

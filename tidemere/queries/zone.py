@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.jobs.validation import validate_feed
-from tidemere.operators.monitoring import change_summary
+from tidemere.operators.monitoring import change_summary, changed_databases
 from tidemere.plans.load_plan import plan_loads
 from tidemere.queries.film_service import ENVELOPE, FEEDS, FilmService
 from tidemere.queries.workspace import Workspace, stack
@@ -40,6 +40,11 @@ def zone_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return change_summary(_landed_zone(spark, sf_dir).read_all(ENVELOPE))
 
 
+def zone_changed_databases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The databases that the catalog must have for the next load, with their changed tables and rows."""
+    return changed_databases(FilmService(spark, sf_dir).shared_columns())
+
+
 def zone_load_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the loader would do with each changed table, under either storage type."""
     data = FilmService(spark, sf_dir)

@@ -13,6 +13,10 @@ FROM {ALL_FEEDS} GROUP BY ALL
 
 ZONE_CHANGE_SUMMARY_SQL = f"SELECT schema_name, table_name, batch_no, count(*) AS n_rows, {OP_COUNTS} FROM {ALL_FEEDS} GROUP BY ALL"
 
+ZONE_CHANGED_DATABASES_SQL = f"""
+SELECT schema_name, count(DISTINCT table_name) AS n_tables, count(*) AS n_rows FROM {ALL_FEEDS} GROUP BY ALL
+"""
+
 ZONE_LOAD_PLAN_SQL = f"""
 SELECT schema_name, table_name, storage_type, n_rows, primary_key, partition_key, target_exists,
        CASE WHEN NOT is_object THEN 'invalid' WHEN primary_key IS NULL THEN 'append'

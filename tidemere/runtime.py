@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -24,7 +25,7 @@ Result = TypeVar("Result")
 MAX_METADATA_ROWS = 200_000
 CONCURRENT_TABLES = 8
 
-_scratch = OwnFolders()
+_scratch_scopes = [OwnFolders()]
 
 
 def scratch_folder(spark: SparkSession, stem: str) -> Folder:
@@ -39,12 +40,17 @@ def scratch_folder(spark: SparkSession, stem: str) -> Folder:
             raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemere-"))
         root = context.getCheckpointDir()
-    return _scratch.new(Folder.at(spark, root), f"tidemere-{stem}")
+    return _scratch_scopes[-1].new(Folder.at(spark, root), f"tidemere-{stem}")
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders of this process. Frames that read from them become unusable."""
-    _scratch.remove_all()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that were made meanwhile. Use their frames before that."""
+    _scratch_scopes.append(OwnFolders())
+    try:
+        yield
+    finally:
+        _scratch_scopes.pop().remove_all()
 
 
 def materialize(rows: DataFrame, stem: str = "step") -> DataFrame:

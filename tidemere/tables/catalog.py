@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,8 +26,10 @@ WHOLE_TABLE = ""
 # What a sync did to a partition.
 ADDED, REFRESHED, DROPPED, UNTOUCHED = "added", "refreshed", "dropped", "untouched"
 
-_ROOT_PROPERTY = "tidemere.root"
-_VERSION_PROPERTY = "tidemere.version"
+_ROOT = "tidemere.root"
+_PARTITIONING = "tidemere.partitioning"
+_SCHEMA = "tidemere.schema"
+_VERSION = "tidemere.version"
 
 
 class Part(NamedTuple):
@@ -49,23 +51,30 @@ class Layout:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def root_id(self) -> str:
-        """Stands for the root in the table's properties, where Spark would redact some paths."""
-        return hashlib.sha256(self.root.encode()).hexdigest()
+    def properties(self) -> dict[str, str]:
+        """What an entry records of its layout. Texts are digests, because Spark redacts some of them."""
+        texts = {_ROOT: self.root, _PARTITIONING: repr(self.partition_columns), _SCHEMA: self.schema.json()}
+        digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
+        return {**digests, _VERSION: str(self.version)}
 
 
 @dataclass(frozen=True)
 class Catalog:
     """The session's catalog.
 
-    `prefix` goes before every database name, which lets several environments share one catalog.
-    New databases get their folder under `home`, or in the warehouse if it is None.
+    Attributes:
+        prefix: Goes before every database name, which lets several environments share one catalog.
+        home: Where new databases get their folder. By default that is the warehouse.
+        in_place: How to switch several partitions, which no single statement can do. By default a
+            new entry is built and takes over the name: readers never see a mix of two commits, but
+            miss the table for an instant. In place, the entry keeps its grants and only changed
+            partitions cost a call, but they change one after the other.
     """
 
     spark: SparkSession
     prefix: str = ""
     home: Folder | None = None
+    in_place: bool = False
 
     def database_name(self, database: str) -> str:
         return _legal(self.prefix + database)
@@ -117,36 +126,46 @@ class CatalogEntry:
             self._build(layout)
             return dict.fromkeys(layout.parts, ADDED)
 
-        properties = dict(self._sql(f"SHOW TBLPROPERTIES {self}").collect())
-        if properties.get(_ROOT_PROPERTY) != layout.root_id:
+        recorded, wanted = dict(self._sql(f"SHOW TBLPROPERTIES {self}").collect()), layout.properties()
+        outdated = {name for name in wanted if recorded.get(name) != wanted[name]}
+        if _ROOT in outdated:
             raise WriteConflict(f"{self} is taken by a table that doesn't lie in {layout.root}")
-        synced = int(properties[_VERSION_PROPERTY])
-        listed_columns = self.partition_columns()
-        actions = _compare(self.partitions() if listed_columns else [WHOLE_TABLE], synced, layout.parts)
+        if _PARTITIONING in outdated:
+            self._build(layout)
+            return dict.fromkeys(layout.parts, ADDED)
 
-        known = self.read().schema.toNullable()
-        if listed_columns != layout.partition_columns or any(old not in layout.schema.fields for old in known):
+        listed = self.partitions() if layout.partition_columns else [WHOLE_TABLE]
+        actions = _compare(listed, int(recorded[_VERSION]), layout.parts)
+        switches = self._partition_statements(layout, actions)
+        new_columns = self._new_columns(layout.schema) if _SCHEMA in outdated else StructType()
+        if new_columns is None or (len(switches) > 1 and not self.catalog.in_place):
             self._build(layout)
             return actions
-        new_columns = StructType([column for column in layout.schema if column not in known.fields])
+
         if new_columns.fields:
             self._sql(f"ALTER TABLE {self} ADD COLUMNS ({new_columns.toDDL()})")
-        self._apply(layout, actions)
-        if synced != layout.version:
-            self._sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({_pairs({_VERSION_PROPERTY: layout.version})})")
+        for statement in switches:
+            self._sql(statement)
+        if outdated:
+            self._sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({_pairs(wanted)})")
         return actions
 
     def partition_columns(self) -> tuple[str, ...]:
         names = [row[0] for row in self._sql(f"DESCRIBE TABLE {self}").collect()]
         return tuple(names[names.index("# col_name") + 1 :]) if "# col_name" in names else ()
 
-    def _build(self, layout: Layout) -> None:
-        """Define the table under a draft name and rename it, so that it appears with all its partitions.
+    def _new_columns(self, schema: StructType) -> StructType | None:
+        """The columns to add; None if a listed column differs, which Spark can't change in place."""
+        listed = self.read().schema.toNullable().fields
+        if any(old not in schema.fields for old in listed):
+            return None
+        return StructType([new for new in schema if new not in listed])
 
-        This also serves changes of nested or existing columns, which Spark can't make in place.
-        """
+    def _build(self, layout: Layout) -> None:
+        """Define the table. Unless one statement does it, that happens under a draft name, to appear whole."""
         self.catalog.ensure_database(self.database)
-        draft = CatalogEntry(self.catalog, self.database, f"draft_{unique_suffix()}")
+        replaces = self.exists()
+        draft = replace(self, name=f"draft_{unique_suffix()}") if replaces or layout.partition_columns else self
         clauses = [f"CREATE TABLE {draft} ({layout.schema.toDDL()}) USING {layout.file_format}"]
         if layout.options:
             clauses.append(f"OPTIONS ({_pairs(layout.options)})")
@@ -154,26 +173,28 @@ class CatalogEntry:
             clauses.append(f"PARTITIONED BY ({quoted_list(layout.partition_columns)}) LOCATION {sql_text(layout.root)}")
         else:
             clauses.append(f"LOCATION {sql_text(layout.parts[WHOLE_TABLE].location)}")
-        clauses.append(f"TBLPROPERTIES ({_pairs({_ROOT_PROPERTY: layout.root_id, _VERSION_PROPERTY: layout.version})})")
-        self._sql(" ".join(clauses))
+        self._sql(" ".join([*clauses, f"TBLPROPERTIES ({_pairs(layout.properties())})"]))
         if layout.partition_columns:
-            draft._apply(layout, dict.fromkeys(layout.parts, ADDED))
-        self._sql(f"DROP TABLE IF EXISTS {self}")
-        self._sql(f"ALTER TABLE {draft} RENAME TO {self}")
-
-    def _apply(self, layout: Layout, actions: Mapping[str, str]) -> None:
+            for statement in draft._partition_statements(layout, dict.fromkeys(layout.parts, ADDED)):
+                self._sql(statement)
+        if replaces:
+            self._sql(f"DROP TABLE {self}")
+        if draft is not self:
+            self._sql(f"ALTER TABLE {draft} RENAME TO {self}")
+
+    def _partition_statements(self, layout: Layout, actions: Mapping[str, str]) -> list[str]:
         def having(wanted: str) -> list[str]:
             return [name for name, action in actions.items() if action == wanted]
 
         def location(name: str) -> str:
             return f"LOCATION {sql_text(layout.parts[name].location)}"
 
+        changes = [f"{_clause(name)} SET {location(name)}" for name in having(REFRESHED)]
         if added := having(ADDED):
-            self._sql(f"ALTER TABLE {self} ADD " + " ".join(f"{_clause(name)} {location(name)}" for name in added))
-        for name in having(REFRESHED):
-            self._sql(f"ALTER TABLE {self} {_clause(name)} SET {location(name)}")
+            changes.append("ADD " + " ".join(f"{_clause(name)} {location(name)}" for name in added))
         if dropped := having(DROPPED):
-            self._sql(f"ALTER TABLE {self} DROP " + ", ".join(map(_clause, dropped)))
+            changes.append("DROP " + ", ".join(map(_clause, dropped)))
+        return [f"ALTER TABLE {self} {change}" for change in changes]
 
     def _sql(self, statement: str) -> DataFrame:
         return self.catalog.spark.sql(statement)

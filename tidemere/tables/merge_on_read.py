@@ -71,8 +71,9 @@ class MergeOnReadTable:
     def bulk_load(self, changes: DataFrame, mark: Mark | None = None, *, clean: bool = False) -> Commit | None:
         """Write the base, as `KeyedTable.bulk_load` does, and start with an empty log."""
         commit = self.base.bulk_load(changes, mark, clean=clean)
-        if commit and (outdated := self.log.head().parts):
-            self.log.amend(dropping=outdated)
+        log = self.log.head()
+        if log.parts and not log.holds(mark) and (commit or self.base.store.head().holds(mark)):
+            self.log.amend(dropping=log.parts, notes=noting(mark))
         self.register()
         return commit
 
@@ -97,7 +98,7 @@ class MergeOnReadTable:
         gets its own commits, all in one write. Returns None if nothing was logged.
         """
         head = self.log.head()
-        if head.holds(mark):
+        if head.holds(mark) or self.base.store.head().holds(mark):
             self.register()
             return None
         rows = self.spec.prepare(changes)

@@ -211,7 +211,7 @@ class TableStore:
         if self._parallelism:
             rows = rows.repartition(self._parallelism)
         elif self._rebalance:
-            rows = rows.hint("rebalance", *columns(self.partition_by))
+            rows = rows.hint("rebalance", *map(column, self.partition_by))
         if not self.partition_by:
             rows.write.parquet(target.path)
             return {WHOLE_TABLE: target.path}
