@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.settings import NO_BROADCASTS, configured
 from tidemere.runtime import scratch_folder, scratch_scope
 from tidemere.storage import Folder, unique_suffix
 from tidemere.tables import Catalog, Lake
@@ -42,3 +43,10 @@ def folder(spark) -> Folder:
 @pytest.fixture
 def lake(spark, folder) -> Lake:
     return Lake(folder / "curated", Catalog(spark, f"t{unique_suffix()}_", folder / "databases"))
+
+
+@pytest.fixture(params=[{}, NO_BROADCASTS], ids=["small", "as if large"])
+def broadcasts(request, spark):
+    """Run a test both ways: with its batches counting as small enough to broadcast, and as too large."""
+    with configured(spark, request.param):
+        yield

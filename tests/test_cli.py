@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from tests.rows import Change, change_ids, feed
+from tests.rows import FEED_SCHEMA, Change, change_ids, feed
 from tidemere.cli import main
 from tidemere.plans.job_specs import METADATA_COLUMNS
 from tidemere.sources.raw_zone import RawZone
+from tidemere.tables import Quarantine
 
 
 @pytest.fixture
@@ -24,10 +25,15 @@ def test_missing_arguments_are_refused(capsys):
     assert "--primary-key" in capsys.readouterr().err
 
 
-def test_load_then_compact(spark, lake, folder, run):
+@pytest.fixture
+def settings(folder):
     setting = {"setting_name": "lakehouse-table-shop.item", "setting_value": '{"primaryKey": "id"}'}
     folder.write_text("settings.json", json.dumps(setting))
-    places = {"curated": lake.root, "settings": folder / "settings.json"}
+    return folder / "settings.json"
+
+
+def test_load_then_compact(spark, lake, folder, run, settings):
+    places = {"curated": lake.root, "settings": settings}
     for change in (Change(1, None, 1), Change(2, "U", 1)):
         RawZone(folder / "raw").land(feed(spark, [change]))
         outcome = run("load-lake", raw=folder / "raw", storage_type="MoR", **places)
@@ -52,3 +58,31 @@ def test_crawl_then_upsert(lake, folder, run):
     status, report = run("upsert-tables", "--bookmark", target=lake.root, jobs=folder / "jobs.json")
     assert status == 1 and report[1] == "good: iot/all_processed/device"
     assert change_ids(lake.catalog.entry("all_processed", "device").read()) == [2]
+
+
+def test_validate_plan_load_and_restore(spark, lake, folder, run, settings):
+    zone = RawZone(folder / "raw")
+    zone.land(feed(spark, [Change(1, "I", 1), Change(2, "I", None)]))
+    places = {"raw": zone.root, "settings": settings}
+    for _ in range(2):
+        assert run("validate", report=folder / "report", **places) == (0, ["shop.item: 1 x null_key"])
+    assert change_ids(Quarantine(folder / "report/shop/item/_rejected").read()) == [2]
+
+    assert run("plan-load", **places) == (0, ["shop.item: initial, 2 raw rows"])
+    run("load-lake", curated=lake.root, **places)
+    zone.land(feed(spark, [Change(3, "D", 1)]))
+    assert run("plan-load", **places) == (0, ["shop.item: incremental, 3 raw rows"])
+    run("load-lake", curated=lake.root, **places)
+
+    table = {"curated": lake.root, "settings": settings, "database": "shop", "table": "item"}
+    assert run("restore", commit=7, **table) == (1, [])
+    assert run("restore", commit=0, **table) == (0, ["shop.item: commit 2"])
+    assert change_ids(lake.catalog.entry("shop", "item").read()) == [1]
+
+
+def test_stream_merge(spark, lake, folder, run, settings):
+    options = {"folder": folder / "feed", "schema": FEED_SCHEMA, "state": folder / "state", "settings": settings}
+    for name, change in {"newer": Change(1, "U", 1, minute=9), "late": Change(2, "D", 1)}.items():
+        feed(spark, [change]).write.parquet((folder / "feed" / name).path)
+        assert run("stream-merge", curated=lake.root, **options) == (0, ["1 increments"])
+    assert change_ids(lake.catalog.entry("shop", "item").read()) == [1]

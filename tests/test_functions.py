@@ -16,12 +16,12 @@ def apply(spark, expression, values, schema="v string"):
 
 def test_times_are_read_with_any_fraction(spark):
     texts = ["2024-03-10 02:30:00", "2024-03-10 02:30:00.5", "2024-03-10 02:30:00.000007"]
-    assert apply(spark, parse_time(F.col("v")), texts) == [datetime(2024, 3, 10, 2, 30, 0, us) for us in (0, 500_000, 7)]
+    assert apply(spark, parse_time("v"), texts) == [datetime(2024, 3, 10, 2, 30, 0, us) for us in (0, 500_000, 7)]
 
 
 def test_unreadable_times_are_null(spark):
     texts = [None, "", "n/a", "2024", "2024-02-30 10:15:00", "2024-03-01 24:00:00", "0000-00-00 00:00:00", "x" * 19]
-    assert set(apply(spark, parse_time(F.col("v")), texts)) == {None}
+    assert set(apply(spark, parse_time("v"), texts)) == {None}
 
 
 def test_hours_ignore_the_change_of_clocks(spark):
@@ -44,7 +44,7 @@ def test_only_an_exact_d_deletes(spark):
 
 def test_folder_names_are_safe_and_keep_values_apart(spark):
     values = ["north", "North", "north ", "", "a/b", "a=b", "a_b", "..", "霧野", "野霧", "x" * 500, "x" * 501, "a\n"]
-    names = apply(spark, folder_name(F.col("v")), values)
+    names = apply(spark, folder_name("v"), values)
     assert names[0] == "north"
     assert len({name.lower() for name in names}) == len(values)
     assert all(name.isascii() and 0 < len(name) < 100 and not set(name) & set("/= %\n") for name in names)

@@ -63,6 +63,17 @@ def test_optional_members_wait_for_a_crawl_and_keep_their_pinned_kind(spark):
     assert bag(rows, "n", "app.version", "x") == {(1.5, None, "2"): 1, (None, "4", None): 1}
 
 
+def test_values_that_a_known_column_cannot_hold_are_kept_beside_it(spark):
+    schema = JsonSchema().extended(discover_columns(lines(spark, '{"n":1,"app":{"v":"4"}}')))
+    later = lines(spark, '{"n":"full","app":{"v":4}}', '{"n":2.5,"app":[1]}', '{"n":null}')
+    rows = schema.extended(discover_columns(later)).read(later).orderBy("line_id")
+    assert [tuple(row) for row in rows.select("n", "_refused_values").collect()] == [
+        (None, {"n": '"full"', "app.v": "4"}),
+        (2.5, {"app": "[1]"}),
+        (None, {}),
+    ]
+
+
 def test_discovery_enters_objects_and_types_mixed_values(spark):
     bodies = [
         '{"n":1,"m":1,"deep":{"er":{"est":{"x":true}}},"l":[{"hidden":1}],"never":null}',

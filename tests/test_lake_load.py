@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed
-from tidemere.errors import UnusableSetting
-from tidemere.jobs.lake_load import compact_lake, load_lake
+from tidemere.errors import CommitNotRetained, LakeError, UnusableSetting
+from tidemere.jobs.lake_load import load_lake
+from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table
 from tidemere.jobs.validation import validate_feed
 from tidemere.operators.monitoring import change_summary
 from tidemere.plans.load_plan import plan_loads
@@ -15,9 +16,8 @@ from tidemere.plans.settings import SETTING_PREFIX, TableSettings
 from tidemere.queries.film_service import ENVELOPE
 from tidemere.queries.workspace import PlannedStop, stop_now
 from tidemere.runtime import small_frame, union_all
-from tidemere.sources.raw_zone import RawZone, SourceTable
-from tidemere.tables import KeyedTable, TableSpec
-from tidemere.tables.append import Quarantine
+from tidemere.sources.raw_zone import MAX_FILTERED_TABLES, RawZone, SourceTable, for_each_table
+from tidemere.tables import KeyedTable, Quarantine, TableSpec
 
 ITEM, SALE = SourceTable("shop", "item"), SourceTable("shop", "sale")
 KEYED = '{"primaryKey": "id", "partitionKey": "area"}'
@@ -98,14 +98,42 @@ def test_an_unusable_setting_fails_the_run_and_holds_back_only_its_table(spark,
     assert shop.ids("item") == shop.ids("sale") == [1, 2, 3]
 
 
-def test_the_compaction_job_folds_only_logs_that_are_due(shop):
+def test_the_compaction_job_folds_only_what_is_due(shop):
     for changes in (FIRST, SECOND):
         shop.deliver(changes)
         shop.load("MoR")
-    assert compact_lake(shop.lake.root, shop.settings, catalog=shop.lake.catalog) == {}
+    assert compact_lake(shop.lake, shop.settings) == {}
     assert shop.ids("item_ro") == [1, 2, 3]
-    assert compact_lake(shop.lake.root, shop.settings, catalog=shop.lake.catalog, threshold=2) == {ITEM: 2}
+    assert compact_lake(shop.lake, shop.settings, threshold=2) == {ITEM: 2, SALE: 2}
     assert shop.ids("item_ro") == shop.ids("item_rt") == [3, 4]
+    assert shop.ids("sale") == [1, 2, 3, 4, 5, 6, 7]
+    assert compact_lake(shop.lake, shop.settings, threshold=1) == {}
+    with pytest.raises(UnusableSetting):
+        restore_table(shop.lake, shop.settings, ITEM, 0)
+
+
+def test_the_last_ten_loads_can_be_restored_and_older_files_are_listed(shop):
+    for number in range(12):
+        shop.deliver([Change(number, "U", 1)], ["item"])
+        shop.load()
+    assert [path.split("_write=c")[1][:6] for path in expired_folders(shop.lake)] == ["000000", "000001"]
+    with pytest.raises(CommitNotRetained):
+        restore_table(shop.lake, shop.settings, ITEM, 1)
+    restore_table(shop.lake, shop.settings, ITEM, 2)
+    assert shop.load() == [] and shop.ids("item") == [2]
+
+
+@pytest.mark.parametrize("n_tables", [MAX_FILTERED_TABLES, MAX_FILTERED_TABLES + 1])
+def test_each_table_gets_its_own_rows_however_many_a_feed_mixes(spark, n_tables):
+    feeds = {f"_t{number}": feed(spark, SECOND * (number + 1), f"_t{number}") for number in range(n_tables)}
+    routed = for_each_table(union_all(feeds.values()), lambda table, rows: (table.table_name, bag(rows)))
+    assert dict(routed) == {name: bag(rows) for name, rows in feeds.items()}
+
+
+@pytest.mark.parametrize("name", ["..", "../../elsewhere", "a/b"])
+def test_a_table_name_that_leads_out_of_the_zone_is_refused(shop, name):
+    with pytest.raises(LakeError, match="name of a source table"):
+        shop.deliver(FIRST, [name])
 
 
 def test_a_new_column_is_noticed_from_the_files(spark, shop):

@@ -16,10 +16,10 @@ from tests.rows import (
     stored_frame,
     timed_feed,
 )
-from tidemere.functions.envelope import ChangeKind
+from tidemere.functions.envelope import BY_SOURCE_TIME, ChangeKind
 from tidemere.operators import merge
 from tidemere.operators.changes import deleted_keys, precombine
-from tidemere.runtime import small_frame
+from tidemere.runtime import materialize, small_frame
 
 SEEDS = [1, 2, 3]
 
@@ -61,19 +61,14 @@ def test_merging_a_batch_twice_changes_nothing(spark, policy):
     assert bag(run(spark, policy, stored, changes, changes[::-1])) == bag(run(spark, policy, stored, changes))
 
 
-@pytest.mark.parametrize("order", [(1, 2, 3), (3, 1, 2)])
-def test_newest_wins_whatever_the_order_of_deliveries(spark, order):
-    stored, changes = random_stored(5), random_changes(5, count=40)
-    contenders = sorted([*stored, *changes], key=lambda row: (*row.rank[:2], row.batch_no > 0, row.change_id))
-    winners = {row.id: row for row in contenders if row.id is not None}
-    merged = run(spark, merge.merge_newest_wins, stored, *(in_batch(changes, number) for number in order))
-    assert bag(merged, "change_id", merge.TOMBSTONE) == Counter((w.change_id, w.op == "D") for w in winners.values())
-
-
-def test_a_tombstone_keeps_no_payload_and_first_rows_can_be_made_to_lose(spark):
-    stored, delete = [Change(1, None, 7, minute=90)], [Change(2, "D", 7, minute=None, price=55)]
-    assert change_ids(run(spark, merge.merge_newest_wins, stored, delete)) == [1]
-    assert bag(run(spark, merge.merge_newest_wins, stored, delete, first_rows_compete=False), "change_id", "price") == {(2, None): 1}
+@pytest.mark.parametrize("name", ["UPSERT", "DELETE", "UPSERT_THEN_DELETE", "OP_AWARE", "SOFT_DELETE", "PARTIAL_UPDATE"])
+def test_the_way_for_small_batches_gives_the_same_rows(spark, name):
+    policy, keys = getattr(merge, name), ["id", "area"]
+    first, second = random_changes(5, count=30), random_changes(6, count=30)
+    stored = materialize(run(spark, policy.apply, random_stored(5), first, keys=keys))
+    changes = timed_feed(spark, second).where("id IS NOT NULL")
+    untouched, changed = policy.apply_to_few(stored, changes, keys, BY_SOURCE_TIME)
+    assert bag(untouched.unionByName(changed)) == bag(policy.apply(stored, changes, keys, BY_SOURCE_TIME))
 
 
 def test_soft_delete_keeps_last_values_across_commits(spark):

@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it returns what that SQL states."""
+"""Every query that has SQL beside it returns what that SQL states, on real, awkward and empty tables."""
 
 import importlib
 import pkgutil
@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import tidemere.queries
+from tests.awkward_service import write_service
 from tests.sql_comparison import assert_same_result
 
 
@@ -26,18 +27,28 @@ QUERIES = _queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_root):
-    """The selected queries run side by side, which also shows that their workspaces keep them apart."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+def folders(spark, data_root, tmp_path_factory):
+    return {
+        "real": data_root / "sf0.001",
+        "awkward": write_service(tmp_path_factory.mktemp("awkward"), seed=1, rows=400),
+        "empty": write_service(tmp_path_factory.mktemp("empty"), seed=1, rows=0),
+    }
 
-    def run(name):
-        return QUERIES[name][0](spark, str(data_root / "sf0.001")).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases run side by side, which also shows that their workspaces keep them apart."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, tables):
+        return QUERIES[name][0](spark, str(folders[tables])).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["real", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(results, data_root, name):
-    assert_same_result(results[name].result(), QUERIES[name][1], data_root / "sf0.001")
+def test_query_matches_its_sql(results, folders, name, tables):
+    assert_same_result(results[name, tables].result(), QUERIES[name][1], folders[tables])

@@ -1,10 +1,9 @@
 """Plans and task sizes when one key or partition holds a third of the rows or more."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
+from tests.settings import configured
 from tidemere.operators.audits import orphan_rows
 from tidemere.operators.changes import precombine
 from tidemere.operators.merge import merge_op_aware
@@ -24,18 +23,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="module")
 def skewed(spark):
     rows = spark.range(ROWS, numPartitions=8).selectExpr(

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tidemere.errors import IncompatibleSchema
-from tidemere.operators.schema import conform, merge_schemas, reads_in_place, refuse_lost_digits
+from tidemere.operators.schema import conform, merge_schemas, reads_in_place, widen
 from tidemere.runtime import as_schema, small_frame
 
 
@@ -54,9 +54,9 @@ def test_a_lossy_change_of_type_is_refused(spark, known, delivered):
 @pytest.mark.parametrize(("shape", "wrap"), [("{}", lambda v: v), ("array<struct<n {}>>", lambda v: [{"n": 1}, {"n": v}])])
 def test_bigint_becomes_double_only_if_every_value_stays_exact(spark, shape, wrap):
     wider = as_schema(f"v {shape.format('double')}")
-    refuse_lost_digits(small_frame(spark, [(wrap(2**53),), (None,)], f"v {shape.format('bigint')}"), wider)
+    widen(small_frame(spark, [(wrap(2**53),), (None,)], f"v {shape.format('bigint')}"), wider)
     with pytest.raises(IncompatibleSchema):
-        refuse_lost_digits(small_frame(spark, [(wrap(-(2**53) - 1),)], f"v {shape.format('bigint')}"), wider)
+        widen(small_frame(spark, [(wrap(-(2**53) - 1),)], f"v {shape.format('bigint')}"), wider)
 
 
 def test_conforming_matches_fields_by_name_and_keeps_null_structs_null(spark):

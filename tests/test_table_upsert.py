@@ -60,9 +60,17 @@ def test_failed_jobs_are_reported_and_stop_no_other(lake, deliver):
         replace(JOB, name="no table", source_table="gone"),
         replace(JOB, name="no column", ranking="gone"),
         replace(JOB, name="beside its source", source_database="landing"),
-        replace(JOB, name="same target", source_database="landing", primary_key="change_id"),
     ]
     outcomes = upsert_tables(jobs, lake.root, catalog=lake.catalog)
-    assert [outcome.error is None for outcome in outcomes] == [False, False, True, False]
+    assert [outcome.error is None for outcome in outcomes] == [False, False, True]
     assert change_ids(lake.catalog.entry("landing", "item_processed").read()) == [2]
     assert change_ids(lake.catalog.entry("landing", "item").read()) == [1, 2]
+
+
+def test_jobs_over_one_raw_table_each_get_a_target_of_their_own(lake, deliver):
+    deliver("first", Change(1, "I", 1), Change(2, "U", 1))
+    jobs = [JOB, replace(JOB, name="../all", primary_key="change_id")]
+    targets = [outcome.target for outcome in upsert_tables(jobs, lake.root, catalog=lake.catalog)]
+    assert [change_ids(target.read()) for target in targets] == [[2], [1, 2]]
+    assert [target.entry.name for target in targets] == ["item_items", "item____all"]
+    assert targets[1].store.folder == lake.root / JOB.target_path / "___all"

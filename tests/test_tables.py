@@ -1,14 +1,15 @@
 """Copy-on-write and append-only tables."""
 
 from dataclasses import replace
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, replay
 from tidemere.errors import IncompatibleSchema, UnusableSetting
-from tidemere.operators.merge import DELETE, UPSERT_THEN_DELETE
-from tidemere.tables import AppendTable, KeyedTable, Mark, NewestWinsTable, TableSpec
+from tidemere.operators.merge import DELETE, SOFT_DELETE, UPSERT_THEN_DELETE
+from tidemere.tables import AppendTable, KeyedTable, Mark, TableSpec
 
 ITEMS = TableSpec("shop", "item", ("id",))
 BY_AREA = replace(ITEMS, partition_by="area")
@@ -124,14 +125,34 @@ def test_parallelism_fixes_the_number_of_files(spark, lake):
     assert len(table.store.read().inputFiles()) == 3
 
 
-@pytest.mark.parametrize("spec", [ITEMS, BY_AREA])
-def test_newest_wins_table_hides_tombstones_and_ignores_delivery_order(spark, lake, spec):
-    changes = random_changes(6)
-    table = NewestWinsTable(lake, spec)
-    for number in (3, 1, 2):
+def test_a_merge_rewrites_only_the_key_buckets_that_it_touches(spark, lake):
+    table = KeyedTable(lake, replace(ITEMS, key_buckets=8))
+    before = table.bulk_load(feed(spark, [Change(key, "I", key) for key in range(100)]))
+    after = table.merge(feed(spark, [Change(100, "U", 5), Change(101, "I", None)]))
+    assert len(before.parts) == 8 and sum(after.parts[name] != part for name, part in before.parts.items()) == 1
+
+    table.merge(feed(spark, [Change(102, "D", 6)]).withColumn("id", F.lit("6")))
+    assert change_ids(table.read()) == sorted({*range(101)} - {5, 6})
+    with pytest.raises(UnusableSetting):
+        KeyedTable(lake, replace(ITEMS, key_buckets=9)).merge(feed(spark, THREE_AREAS))
+
+
+def test_the_first_soft_delete_flags_the_rows_of_untouched_partitions_too(spark, lake):
+    table = KeyedTable(lake, BY_AREA)
+    table.bulk_load(feed(spark, THREE_AREAS))
+    for change in (Change(4, "D", 1, area="north"), Change(5, "D", 2, area="south")):
+        table.merge(feed(spark, [change]), SOFT_DELETE)
+    assert bag(table.read(), "change_id", "is_deleted") == {(1, True): 1, (2, True): 1, (3, False): 1}
+
+
+@pytest.mark.parametrize("spec", [ITEMS, BY_AREA, replace(BY_AREA, global_key=True, key_buckets=2)])
+def test_merges_equal_a_replay_whether_or_not_keys_are_broadcast(spark, lake, broadcasts, spec):
+    table, expected, changes = KeyedTable(lake, spec), [], random_changes(6)
+    for number in (1, 2, 3):
         table.merge(feed(spark, in_batch(changes, number)))
-    assert change_ids(table.read()) == change_ids(replay([], changes))
-    assert not [name for name in table.read().columns if name.startswith("_")]
+        expected = replay(expected, in_batch(changes, number), attrgetter(*spec.identity))
+    assert change_ids(table.read()) == change_ids(expected)
+    assert change_ids(table.rejected.read()) == change_ids([change for change in changes if change.id is None])
 
 
 def test_appending_keeps_every_row_and_every_earlier_file(spark, lake):
@@ -150,3 +171,18 @@ def test_appending_refuses_a_type_that_needs_old_files_rewritten(spark, lake):
     table.append(feed(spark, THREE_AREAS))
     with pytest.raises(IncompatibleSchema):
         table.append(feed(spark, THREE_AREAS).withColumn("price", F.lit(0.5)))
+
+
+def test_consolidation_keeps_every_row_and_rewrites_none_twice(spark, lake):
+    table = AppendTable(lake, TableSpec("shop", "sale", partition_by="area"))
+    changes = [*THREE_AREAS, Change(4, "D", None, area=None)]
+    for _ in range(3):
+        table.append(feed(spark, changes))
+    first = table.consolidate()
+    assert len(table.entry.partitions()) == 4 and table.consolidate() is None
+
+    for _ in range(2):
+        table.append(feed(spark, changes[:1]))
+    second = table.consolidate()
+    assert first.parts.items() < second.parts.items() and len(table.entry.partitions()) == 5
+    assert change_ids(table.read()) == change_ids(changes * 3 + changes[:1] * 2)

@@ -10,124 +10,184 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemere.errors import LakeError
+from tidemere.functions.envelope import SOURCE_TABLE
 from tidemere.jobs.crawler import JsonCrawler
-from tidemere.jobs.lake_load import compact_lake, expired_folders, load_lake
+from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.jobs.table_upsert import upsert_table, upsert_tables
+from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table
+from tidemere.jobs.validation import validate_zone
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.discovery import FILES_PER_FOLDER
 from tidemere.plans.job_specs import JobSpec, load_job_specs
-from tidemere.plans.load_plan import COPY_ON_WRITE
+from tidemere.plans.load_plan import COPY_ON_WRITE, plan_loads
 from tidemere.plans.settings import TableSettings
 from tidemere.runtime import collect_metadata, scratch_scope
+from tidemere.sources.files import stream_files
+from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import Folder
-from tidemere.tables import Catalog
+from tidemere.streaming.increments import reading_once, run_stream
+from tidemere.streaming.sinks import merge_by_table
+from tidemere.tables import Catalog, Lake
 
-Command = Callable[[Catalog, argparse.Namespace], None]
-
-
-def _read_configuration(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else spark.read.parquet(path)
-
-
-def _load_lake(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Load the new files of every source table in the raw zone."""
-    spark = catalog.spark
-    settings = TableSettings.load(_read_configuration(spark, args.settings))
-    raw, curated = Folder.at(spark, args.raw), Folder.at(spark, args.curated)
-    for load in load_lake(raw, curated, settings, args.storage_type, catalog=catalog):
-        print(f"{load.table}: {load.mode} load, " + ("no change" if load.commit is None else f"commit {load.commit}"))
-
-
-def _compact(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Fold the logs of the merge-on-read tables that are due."""
-    settings = TableSettings.load(_read_configuration(catalog.spark, args.settings))
-    curated = Folder.at(catalog.spark, args.curated)
-    for table, folded in compact_lake(curated, settings, catalog=catalog, threshold=args.threshold).items():
-        print(f"{table}: folded {folded} commits")
-
-
-def _upsert_table(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Keep the current state of one raw catalog table."""
-    job = JobSpec(args.table, args.database, args.table, args.datasource, args.primary_key, args.ranking)
-    target = upsert_table(job, Folder.at(catalog.spark, args.target), catalog=catalog, bookmark=args.bookmark)
-    print(f"{target.entry}: {target.store.folder}")
-
-
-def _upsert_tables(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Run upsert-table for every entry of the job metadata."""
-    jobs = load_job_specs(_read_configuration(catalog.spark, args.jobs))
-    outcomes = upsert_tables(jobs, Folder.at(catalog.spark, args.target), catalog=catalog, bookmark=args.bookmark)
-    for job, _, error in outcomes:
-        print(f"{job.name}: {error or job.target_path}")
-    if failed := [job.name for job, _, error in outcomes if error]:
-        raise LakeError(f"these jobs failed: {', '.join(failed)}")
-
-
-def _crawl_table(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Discover the columns of one JSON table and register it."""
-    folder, state = Folder.at(catalog.spark, args.folder), Folder.at(catalog.spark, args.state)
-    crawler = JsonCrawler(catalog.entry(args.database, args.table), folder, state)
-    crawler.crawl(args.files_per_folder, new_folders_only=args.new_folders_only)
-    crawler.entry.read().printSchema()
-
-
-def _crawl_source(catalog: Catalog, args: argparse.Namespace) -> None:
-    """Find and register all Parquet and JSON tables below a folder."""
-    root = Folder.at(catalog.spark, args.folder)
-    found = crawl_source(root, args.database, catalog=catalog, per_folder=args.files_per_folder, table_depth=args.depth)
-    for table in collect_metadata(found, "tables"):
-        print(f"{table.table_name}: {table.file_format}, {table.n_columns} columns, {table.n_partitions} partitions")
-
-
-def _expired(catalog: Catalog, args: argparse.Namespace) -> None:
-    """List the folders that no retained commit needs. Nothing is removed."""
-    for path in expired_folders(Folder.at(catalog.spark, args.curated)):
-        print(path)
-
-
-_ARGUMENTS = {
+_REQUIRED_ARGUMENTS = {
     "raw": "folder with the raw Parquet files, as schema/table/...",
     "curated": "folder that holds the tables, as database/table",
     "settings": "Parquet or JSON lines with setting_name and setting_value",
     "jobs": "Parquet or JSON lines with one row per job",
     "target": "folder of the processed layer",
     "datasource": "first level below the target folder",
-    "database": "raw database in the catalog",
-    "table": "raw table in that database",
+    "database": "name of the database",
+    "table": "name of the table",
     "primary-key": "key columns, separated by commas",
     "ranking": "column whose greatest value marks a key's latest row",
-    "folder": "folder to crawl",
-    "state": "folder in which the crawler remembers what it found",
+    "folder": "folder to read",
+    "state": "folder in which the job remembers its progress",
+    "schema": "columns of the feed, such as 'op string, id bigint'",
+    "report": "folder for the problems found and the rows without a key",
 }
 
 
+class Commands:
+    """One method per command; its docstring is the command's help."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark = spark
+        self.args = args
+        self.catalog = Catalog(spark, args.database_prefix, in_place=args.sync_in_place)
+
+    def plan_load(self) -> None:
+        """Show how load-lake would treat each source table in the raw zone."""
+        zone = RawZone(self._folder("raw"))
+        listed = self.catalog.listing({table.schema_name for table in zone.tables()})
+        changes = zone.read_all(", ".join(f"{name} string" for name in SOURCE_TABLE))
+        plan = plan_loads(changes, self._configuration("settings"), listed, [self.args.storage_type])
+        for row in sorted(collect_metadata(plan, "tables")):
+            print(f"{row.schema_name}.{row.table_name}: {row.load_mode}, {row.n_rows} raw rows")
+
+    def validate(self) -> None:
+        """Report the raw rows that a load would reject, ignore or misplace."""
+        counts = validate_zone(RawZone(self._folder("raw")), self._settings(), self._folder("report"))
+        for (table, problem), n_changes in sorted(counts.items()):
+            print(f"{table}: {n_changes} x {problem}")
+
+    def load_lake(self) -> None:
+        """Load the new files of every source table in the raw zone."""
+        raw, curated = self._folder("raw"), self._folder("curated")
+        for load in load_lake(raw, curated, self._settings(), self.args.storage_type, catalog=self.catalog):
+            outcome = "no change" if load.commit is None else f"commit {load.commit}"
+            print(f"{load.table}: {load.mode} load, {outcome}")
+
+    def stream_merge(self) -> None:
+        """Keep the keyed tables of one feed current, whatever the order in which its files arrive."""
+        feed = stream_files(self._folder("folder"), self.args.schema, max_bytes=self.args.max_bytes)
+        sink = reading_once(merge_by_table(self._lake(), self._settings()))
+        print(f"{run_stream(feed, self._folder('state'), sink, self.args.every)} increments")
+
+    def compact(self) -> None:
+        """Fold the logs and consolidate the append-only tables that are due."""
+        for table, folded in compact_lake(self._lake(), self._settings(), self.args.threshold).items():
+            print(f"{table}: folded {folded} commits")
+
+    def restore(self) -> None:
+        """Give a table the content of one of its retained commits again."""
+        table = SourceTable(self.args.database, self.args.table)
+        print(f"{table}: commit {restore_table(self._lake(), self._settings(), table, self.args.commit).number}")
+
+    def expired(self) -> None:
+        """List the folders that no retained commit needs. Nothing is removed."""
+        for path in expired_folders(self._lake()):
+            print(path)
+
+    def upsert_table(self) -> None:
+        """Keep the current state of one raw catalog table."""
+        args = self.args
+        job = JobSpec(
+            name=args.table,
+            source_database=args.database,
+            source_table=args.table,
+            datasource=args.datasource,
+            primary_key=args.primary_key,
+            ranking=args.ranking,
+            key_buckets=args.key_buckets,
+            parallelism=args.parallelism,
+        )
+        target = upsert_table(job, self._folder("target"), catalog=self.catalog, bookmark=args.bookmark)
+        print(f"{target.entry}: {target.store.folder}")
+
+    def upsert_tables(self) -> None:
+        """Run upsert-table for every entry of the job metadata."""
+        jobs = load_job_specs(self._configuration("jobs"))
+        outcomes = upsert_tables(jobs, self._folder("target"), catalog=self.catalog, bookmark=self.args.bookmark)
+        for job, _, error in outcomes:
+            print(f"{job.name}: {error or job.target_path}")
+        if failed := [job.name for job, _, error in outcomes if error]:
+            raise LakeError(f"these jobs failed: {', '.join(failed)}")
+
+    def crawl_table(self) -> None:
+        """Discover the columns of one JSON table and register it."""
+        entry = self.catalog.entry(self.args.database, self.args.table)
+        crawler = JsonCrawler(entry, self._folder("folder"), self._folder("state"))
+        crawler.crawl(self.args.files_per_folder, new_folders_only=self.args.new_folders_only)
+        entry.read().printSchema()
+
+    def crawl_source(self) -> None:
+        """Find and register all Parquet and JSON tables below a folder."""
+        options = {"per_folder": self.args.files_per_folder, "table_depth": self.args.depth}
+        found = crawl_source(self._folder("folder"), self.args.database, catalog=self.catalog, **options)
+        for row in collect_metadata(found, "tables"):
+            print(f"{row.table_name}: {row.file_format}, {row.n_columns} columns, {row.n_partitions} partitions")
+
+    def _folder(self, argument: str) -> Folder:
+        return Folder.at(self.spark, getattr(self.args, argument))
+
+    def _lake(self) -> Lake:
+        return Lake(self._folder("curated"), self.catalog)
+
+    def _settings(self) -> TableSettings:
+        return TableSettings.load(self._configuration("settings"))
+
+    def _configuration(self, argument: str) -> DataFrame:
+        path, reader = getattr(self.args, argument), self.spark.read
+        return reader.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else reader.parquet(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemere", description=__doc__)
     parser.add_argument("--database-prefix", default="", help="put this before every database name")
     parser.add_argument("--sync-in-place", action="store_true", help="alter catalog partitions one by one")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, *required: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(run: Callable[[Commands], None], *required: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in required:
-            command.add_argument(f"--{argument}", required=True, help=_ARGUMENTS[argument])
+            command.add_argument(f"--{argument}", required=True, help=_REQUIRED_ARGUMENTS[argument])
         return command
 
-    load = add("load-lake", _load_lake, "raw", "curated", "settings")
-    load.add_argument("--storage-type", default=COPY_ON_WRITE, help="MoR logs changes; anything else rewrites")
-    compact = add("compact", _compact, "curated", "settings")
-    compact.add_argument("--threshold", type=int, default=COMMITS_PER_COMPACTION, help="log commits that make it due")
-    add("expired", _expired, "curated")
+    add(Commands.validate, "raw", "settings", "report")
+    for load in (add(Commands.plan_load, "raw", "settings"), add(Commands.load_lake, "raw", "curated", "settings")):
+        load.add_argument("--storage-type", default=COPY_ON_WRITE, help="MoR logs changes; anything else rewrites")
+
+    stream = add(Commands.stream_merge, "folder", "schema", "curated", "settings", "state")
+    stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
+    stream.add_argument("--max-bytes", type=int, help="limit on the files of one increment")
+
+    compact = add(Commands.compact, "curated", "settings")
+    compact.add_argument("--threshold", type=int, default=COMMITS_PER_COMPACTION, help="commits that make it due")
+    restore = add(Commands.restore, "curated", "settings", "database", "table")
+    restore.add_argument("--commit", type=int, required=True, help="as printed by load-lake")
+    add(Commands.expired, "curated")
 
-    one = add("upsert-table", _upsert_table, "target", "datasource", "database", "table", "primary-key", "ranking")
-    for upsert in (one, add("upsert-tables", _upsert_tables, "target", "jobs")):
+    one = add(Commands.upsert_table, "target", "datasource", "database", "table", "primary-key", "ranking")
+    one.add_argument("--key-buckets", type=int, help="spread the table over buckets and rewrite only touched ones")
+    one.add_argument("--parallelism", type=int, help="fixed number of writing tasks")
+    for upsert in (one, add(Commands.upsert_tables, "target", "jobs")):
         upsert.add_argument("--bookmark", action="store_true", help="read only files that no finished run has read")
 
-    table = add("crawl-table", _crawl_table, "folder", "state", "database", "table")
+    table = add(Commands.crawl_table, "folder", "state", "database", "table")
     table.add_argument("--new-folders-only", action="store_true", help="skip folders that an earlier crawl saw")
-    source = add("crawl-source", _crawl_source, "folder", "database")
+    source = add(Commands.crawl_source, "folder", "database")
     source.add_argument("--depth", type=int, help="how many levels below the folder all tables lie")
     for crawl in (table, source):
         crawl.add_argument("--files-per-folder", type=int, default=FILES_PER_FOLDER, help="size of the sample")
@@ -135,12 +195,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if it was refused for a reason that `LakeError` describes."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"tidemere {args.command}").getOrCreate()
     try:
         with scratch_scope():
-            args.run(Catalog(spark, args.database_prefix, in_place=args.sync_in_place), args)
+            args.run(Commands(spark, args))
     except LakeError as error:
         print(f"tidemere: {error}", file=sys.stderr)
         return 1

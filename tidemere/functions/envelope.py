@@ -1,6 +1,6 @@
 """The columns that a replication service puts beside the payload of every change row."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import Enum
 
 from pyspark.sql import Column
@@ -37,14 +37,28 @@ class ChangeKind(Enum):
     REJECTED = "rejected"
 
 
+ACCEPTED = frozenset(ChangeKind) - {ChangeKind.REJECTED}
+
+# Each test is true or false, never null, so it can be negated safely.
+_OP_TESTS = {
+    ChangeKind.UPSERT: f"{OP} IS NOT NULL AND {OP} != '{DELETE_OP}'",
+    ChangeKind.DELETE: f"{OP} <=> '{DELETE_OP}'",
+    ChangeKind.FULL_LOAD: f"{OP} IS NULL",
+}
+
+
+def is_one_of(kinds: Collection[ChangeKind]) -> Column:
+    """Whether a row's op makes it one of these kinds of change."""
+    return F.expr(" OR ".join(f"({test})" for kind, test in _OP_TESTS.items() if kind in kinds))
+
+
 def is_delete() -> Column:
-    """True for a delete, false for every other row. Never null, so it can be negated safely."""
-    return F.expr(f"{OP} <=> '{DELETE_OP}'")
+    return is_one_of([ChangeKind.DELETE])
 
 
 def is_upsert() -> Column:
     """True for a row that has an op other than delete. A full-load row is neither."""
-    return F.expr(f"{OP} IS NOT NULL AND {OP} != '{DELETE_OP}'")
+    return is_one_of([ChangeKind.UPSERT])
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -54,12 +68,8 @@ def has_key(keys: Sequence[str]) -> Column:
 
 def change_kind(keys: Sequence[str]) -> Column:
     """The value of a row's `ChangeKind`."""
-    return (
-        F.when(~has_key(keys), ChangeKind.REJECTED.value)
-        .when(is_upsert(), ChangeKind.UPSERT.value)
-        .when(is_delete(), ChangeKind.DELETE.value)
-        .otherwise(ChangeKind.FULL_LOAD.value)
-    )
+    by_op = " ".join(f"WHEN {test} THEN '{kind.value}'" for kind, test in _OP_TESTS.items())
+    return F.when(has_key(keys), F.expr(f"CASE {by_op} END")).otherwise(ChangeKind.REJECTED.value)
 
 
 def op_counts() -> list[Column]:

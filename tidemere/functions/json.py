@@ -4,6 +4,8 @@ Spark's JSON reader is lenient: it turns a number into text, unpacks a top-level
 empty lines. These fragments go through the variant type instead, which keeps each value's own type.
 """
 
+from collections.abc import Collection
+
 from tidemere.functions.names import sql_text
 
 # The kinds of value that a crawl can find.
@@ -12,6 +14,9 @@ STRUCT, ARRAY, BOOLEAN, STRING, BIGINT, DOUBLE = "struct", "array", "boolean", "
 # Kinds for columns that take several JSON types and keep them as text.
 IDENTIFIER, MIXED = "identifier", "mixed"
 
+# The type of an object that was taken apart.
+MEMBERS = "MAP<STRING, VARIANT>"
+
 # Integers beyond 64 bits are parsed as decimals without a fraction.
 _INTEGER = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
 
@@ -42,9 +47,6 @@ def unseal(sealed: str, text: str, as_type: str = "VARIANT") -> str:
     return f"CASE WHEN {intact} THEN try_variant_get({sealed}, '$[0]', '{as_type}') END"
 
 
-MEMBERS = "MAP<STRING, VARIANT>"
-
-
 def members_of(value: str) -> str:
     """A map of an object's members by their exact names; null if the value is no object."""
     return f"try_cast({value} AS {MEMBERS})"
@@ -60,6 +62,12 @@ def typed(value: str, kind: str) -> str:
     return f"CASE WHEN {_has_type(value, accepted)} THEN try_cast({value} AS {spark_type}) END"
 
 
+def accepts(kind: str, found: Collection[str]) -> bool:
+    """Whether a column of this kind holds values of all the kinds that a crawl found."""
+    also = {DOUBLE: {BIGINT}, IDENTIFIER: {STRING, BIGINT}, MIXED: set(found)}
+    return set(found) <= {kind, *also.get(kind, ())}
+
+
 def kind_of(value: str) -> str:
     """The kind of a value; null for JSON null."""
     patterns = {STRUCT: "OBJECT", **{kind: _READERS[kind][1] for kind in (ARRAY, BOOLEAN, STRING, BIGINT, DOUBLE)}}

@@ -1,13 +1,21 @@
 """Names for partition values: exact labels for people, safe names for folders."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemere.functions.names import column
+from tidemere.functions.names import column, quoted, sql_text
 
 # What Spark writes in a folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The name of the single partition of an unpartitioned table.
+WHOLE_TABLE = ""
+
 _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,63}\z"
 _HINT_LENGTH = 24
 
@@ -19,12 +27,23 @@ def partition_label(name: str | None) -> Column:
     return F.concat(F.lit(f"{name}="), column(name).cast("string"))
 
 
-def folder_name(value: Column) -> Column:
-    """A name that is safe on any file system and in any catalog, and differs for different values.
+def folder_name(name: str) -> Column:
+    """A name for a column's value that is safe in any file system and catalog, and differs between values.
 
     Spark's own folder names merge null with empty text, and file systems differ over case,
     length and non-ASCII letters. Plain values keep their text; others become `hint~digest`.
     """
-    text = value.cast("string")
-    hint = F.left(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit(_HINT_LENGTH))
-    return F.when(text.rlike(_PLAIN_NAME), text).otherwise(F.concat(hint, F.lit("~"), F.sha1(text)))
+    text = f"CAST({quoted(name)} AS STRING)"
+    hint = f"left(regexp_replace(lower({text}), '[^a-z0-9]+', '_'), {_HINT_LENGTH})"
+    return F.expr(f"IF({text} RLIKE {sql_text(_PLAIN_NAME)}, {text}, concat({hint}, '~', sha1({text})))")
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A key's bucket. It follows from the key's text form, so it survives a widening of the key's type."""
+    return F.pmod(F.xxhash64(*(column(key).cast("string") for key in keys)), F.lit(buckets)).cast("int")
+
+
+def partition_values(name: str) -> dict[str, str | None]:
+    """The columns and values in a partition name such as `day=2024-03-01/load_no=3`."""
+    pairs = (segment.split("=", 1) for segment in name.split("/") if segment)
+    return {unquote(key): None if value in ("", NULL_PARTITION) else unquote(value) for key, value in pairs}

@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemere.functions.names import quoted
+
 MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3600
 SHORTEST_TIME_TEXT = len("yyyy-MM-dd HH:mm:ss")
 
 
-def parse_time(text: Column) -> Column:
-    """Read a date with a time of day; null if it is unreadable or impossible.
+def parse_time(name: str) -> Column:
+    """Read a text column as a date with a time of day; null if it is unreadable or impossible.
 
     The length check keeps Spark from taking a bare number for a year.
     """
-    return F.when(F.octet_length(text) >= SHORTEST_TIME_TEXT, text.try_cast("timestamp_ntz"))
+    text = quoted(name)
+    return F.expr(f"CASE WHEN octet_length({text}) >= {SHORTEST_TIME_TEXT} THEN try_cast({text} AS TIMESTAMP_NTZ) END")
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidemere.functions import json
 from tidemere.functions.names import has_column
+from tidemere.functions.partitions import WHOLE_TABLE
 from tidemere.operators.discovery import (
     FILES_PER_FOLDER,
     discover_columns,
@@ -23,7 +24,7 @@ from tidemere.runtime import collect_metadata, empty_frame, materialize
 from tidemere.sources.files import list_files
 from tidemere.sources.json_lines import MAX_COLUMNS, Path, read_json_lines
 from tidemere.storage import Folder
-from tidemere.tables.catalog import WHOLE_TABLE, CatalogEntry, Layout, Part
+from tidemere.tables.catalog import CatalogEntry, Layout, Part
 from tidemere.tables.store import TableStore
 
 # Spark puts a line that it can't read into this column, so that it stays visible.

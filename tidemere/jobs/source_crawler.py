@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,10 @@ from tidemere.operators.folders import group_folders
 from tidemere.operators.schema import merge_schemas
 from tidemere.runtime import collect_metadata, in_parallel, materialize, small_frame
 from tidemere.sources.files import list_files, read_files
+from tidemere.sources.footers import describe_parquet_files
 from tidemere.sources.json_lines import MAX_COLUMNS, read_json_lines
 from tidemere.storage import Folder
-from tidemere.tables import Catalog
+from tidemere.tables.catalog import Catalog, CatalogEntry, Layout
 
 _PARQUET_FILE = r"\.parquet\z"
 _JSON_FILE = r"\.(json|jsonl|ndjson|txt)(\.(gz|bz2|zst))?\z"
@@ -44,61 +45,22 @@ def crawl_source(
     """
     spark = root.spark
     catalog = catalog or Catalog(spark)
-    path = F.col("file_path")
-    files = list_files(root).withColumns(
-        {
-            "folder": F.substring(folder_of(), len(root.path) + 1, F.length(path)),
-            "file_format": F.when(path.rlike(_PARQUET_FILE), "parquet").when(path.rlike(_JSON_FILE), "json"),
-        }
-    )
-    files = materialize(files.dropna(subset="file_format"), "files")
+    files = _data_files(root)
     sample = sample_files(files, per_folder)
-    json_sample = sample.where("file_format = 'json'").select("folder", "file_path")
-    json_files = collect_metadata(json_sample, "JSON files", MAX_SAMPLED_FILES)
+    json_files = _json_files_by_folder(sample)
+    folders = group_folders(_describe_folders(files, sample, json_files), table_depth)
 
-    described = _describe_parquet(sample.where("file_format = 'parquet'")).unionByName(
-        _describe_json(read_json_lines(spark, [row.file_path for row in json_files])), allowMissingColumns=True
-    )
-    folders = (
-        files.join(described, "file_path", "left")
-        .groupBy("folder", "file_format")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.array_distinct(F.flatten(F.collect_set("columns"))).alias("columns"),
-            F.collect_list(F.when(F.col("footer").isNotNull(), F.struct("footer", "file_path"))).alias("footers"),
-        )
-    )
-    one_per_footer = F.transform(
-        F.array_distinct("footers.footer"),
-        lambda footer: F.element_at("footers", F.array_position("footers.footer", footer).cast("int")),
-    )
-    grouped = group_folders(materialize(folders.withColumn("footers", one_per_footer), "folders"), table_depth)
-
-    def table_of(folder: Row) -> tuple[str, str]:
-        return folder.table_folder, folder.file_format
-
-    listed = sorted(collect_metadata(grouped.drop("columns"), "folders"), key=table_of)
-    tables = {table: list(members) for table, members in groupby(listed, key=table_of)}
+    tables: dict[tuple[str, str], list[Row]] = defaultdict(list)
+    for folder in collect_metadata(folders.drop("columns"), "folders"):
+        tables[folder.table_folder, folder.file_format].append(folder)
+    formats_in = Counter(table_folder for table_folder, _ in tables)
 
     def register(table: tuple[str, str]) -> tuple:
         (table_folder, file_format), members = table, tables[table]
-        locations = {f"table{folder.folder[len(table_folder):]}": root.path + folder.folder for folder in members}
-        if file_format == "json":
-            own = {folder.folder for folder in members}
-            schema = _json_schema(read_json_lines(spark, [row.file_path for row in json_files if row.folder in own]))
-        else:
-            examples = dict(example for folder in members for example in folder.footers)
-            schema = reduce(merge_schemas, (read_files(spark, [file]).schema for file in sorted(examples.values())))
-
         name = table_folder.strip("/") or root.path.rpartition("/")[2]
-        shares_folder = sum(folder == table_folder for folder, _ in tables) > 1
-        entry = catalog.entry(database, f"{name}_{file_format}" if shares_folder else name)
-        table_root = Folder(spark, root.path + table_folder)
-        layout = folder_layout(table_root, schema, locations, file_format)
-        if entry.exists():
-            known = entry.read().drop(*entry.partition_columns()).schema
-            layout = folder_layout(table_root, merge_schemas(known, schema), locations, file_format)
-        entry.sync(layout)
+        entry = catalog.entry(database, f"{name}_{file_format}" if formats_in[table_folder] > 1 else name)
+        schema = _json_schema(spark, members, json_files) if file_format == "json" else _parquet_schema(spark, members)
+        layout = _sync_table(entry, root, members, schema)
         return (
             entry.name,
             table_folder.strip("/"),
@@ -110,42 +72,66 @@ def crawl_source(
             min(folder.similarity for folder in members),
         )
 
-    return small_frame(spark, in_parallel(spark, register, tables), _REPORT)
+    return small_frame(spark, in_parallel(spark, register, sorted(tables)), _REPORT)
 
 
-def _describe_parquet(files: DataFrame) -> DataFrame:
-    """The `columns` of each file and a digest of its whole schema, read from its footer inside the tasks."""
-
-    def read_footers(batches: Iterator) -> Iterator:
-        import hashlib
-        import re
-        from urllib.parse import quote
+def _data_files(root: Folder) -> DataFrame:
+    """The `file_path`, `file_format` and `folder`, relative to the root, of every Parquet and JSON file."""
+    path = F.col("file_path")
+    files = list_files(root).select(
+        path,
+        F.when(path.rlike(_PARQUET_FILE), "parquet").when(path.rlike(_JSON_FILE), "json").alias("file_format"),
+        F.substring(folder_of(), len(root.path) + 1, F.length(path)).alias("folder"),
+    )
+    return materialize(files.dropna(subset="file_format"), "files")
 
-        import pyarrow as pa
-        import pyarrow.fs
-        import pyarrow.parquet
 
-        def describe(file_path: str) -> dict:
-            scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", file_path, re.DOTALL).groups("")
-            file_system, inner_path = pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}{quote(path)}")
-            with file_system.open_input_file(inner_path) as file:
-                schema = pyarrow.parquet.read_schema(file).remove_metadata()
-            digest = hashlib.sha256(schema.serialize()).hexdigest()
-            return {"file_path": file_path, "columns": schema.names, "footer": digest}
+def _json_files_by_folder(sample: DataFrame) -> dict[str, list[str]]:
+    names = sample.where("file_format = 'json'").select("folder", "file_path")
+    by_folder = defaultdict(list)
+    for folder, file_path in collect_metadata(names, "JSON files", MAX_SAMPLED_FILES):
+        by_folder[folder].append(file_path)
+    return by_folder
 
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(file_path) for file_path in batch["file_path"].to_pylist()])
 
-    spread = files.select("file_path").repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(read_footers, "file_path string, columns array<string>, footer string")
+def _describe_folders(files: DataFrame, sample: DataFrame, json_files: Mapping[str, list[str]]) -> DataFrame:
+    """Per folder and format: `n_files`, the sample's top-level `columns`, and a file for each Parquet schema."""
+    lines = read_json_lines(files.sparkSession, [path for paths in json_files.values() for path in paths])
+    of_json = (
+        lines.select("file_path", F.explode(F.json_object_keys("body")).alias("name"))
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_set("name")).alias("columns"))
+    )
+    of_parquet = describe_parquet_files(sample.where("file_format = 'parquet'"))
+    alike = (
+        files.join(of_parquet.unionByName(of_json, allowMissingColumns=True), "file_path", "left")
+        .groupBy("folder", "file_format", "columns", "footer")
+        .agg(F.count("*").alias("n_files"), F.min("file_path").alias("file_path"))
+    )
+    folders = alike.groupBy("folder", "file_format").agg(
+        F.sum("n_files").alias("n_files"),
+        F.array_distinct(F.flatten(F.collect_list("columns"))).alias("columns"),
+        F.collect_list(F.when(F.col("footer").isNotNull(), F.struct("footer", "file_path"))).alias("examples"),
+    )
+    return materialize(folders, "folders")
 
 
-def _describe_json(lines: DataFrame) -> DataFrame:
-    """The top-level member names in each file."""
-    names = lines.select("file_path", F.explode(F.json_object_keys("body")).alias("name"))
-    return names.groupBy("file_path").agg(F.sort_array(F.collect_set("name")).alias("columns"))
+def _parquet_schema(spark: SparkSession, folders: Sequence[Row]) -> StructType:
+    one_per_footer = dict(example for folder in folders for example in folder.examples)
+    return reduce(merge_schemas, (read_files(spark, [file]).schema for file in sorted(one_per_footer.values())))
 
 
-def _json_schema(lines: DataFrame) -> StructType:
+def _json_schema(spark: SparkSession, folders: Sequence[Row], json_files: Mapping[str, list[str]]) -> StructType:
+    lines = read_json_lines(spark, [path for folder in folders for path in json_files[folder.folder]])
     found = collect_metadata(discover_columns(lines).select("path", "column_type"), "columns", MAX_COLUMNS)
     return nested_schema({tuple(path): column_type for path, column_type in sorted(found)})
+
+
+def _sync_table(entry: CatalogEntry, root: Folder, folders: Sequence[Row], schema: StructType) -> Layout:
+    table_folder, file_format = folders[0].table_folder, folders[0].file_format
+    if entry.exists():
+        schema = merge_schemas(entry.read().drop(*entry.partition_columns()).schema, schema)
+    locations = {"table" + row.folder.removeprefix(table_folder): root.path + row.folder for row in folders}
+    layout = folder_layout(Folder(root.spark, root.path + table_folder), schema, locations, file_format)
+    entry.sync(layout)
+    return layout

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tidemere.errors import UnusableSetting
-from tidemere.plans.job_specs import JobSpec
+from tidemere.plans.job_specs import JobSpec, with_separate_targets
 from tidemere.runtime import in_parallel, materialize
 from tidemere.sources.files import KEEP_OLD_FILES
 from tidemere.storage import Folder
@@ -69,15 +69,11 @@ def upsert_tables(
 ) -> list[JobOutcome]:
     """Run many jobs side by side. One that fails is reported and doesn't stop the others.
 
-    Of jobs that share a target only the first runs, since a table has one key and one writer.
+    A table has one key and one writer, so jobs that would share a target each get one of their own.
     """
-    jobs = list(jobs)
-    owners = {(job.target_database.lower(), job.source_table.lower()): job for job in reversed(jobs)}
 
     def attempt(job: JobSpec) -> JobOutcome:
         try:
-            if (owner := owners[job.target_database.lower(), job.source_table.lower()]) is not job:
-                raise UnusableSetting(f"job {job.name} has the same target as job {owner.name}")
             target = upsert_table(job, target_folder, catalog=catalog, bookmark=bookmark)
         except Exception as error:
             log.exception("job %s failed", job.name)
@@ -85,4 +81,4 @@ def upsert_tables(
         log.info("job %s wrote %s", job.name, job.target_path)
         return JobOutcome(job, target, None)
 
-    return in_parallel(target_folder.spark, attempt, jobs)
+    return in_parallel(target_folder.spark, attempt, with_separate_targets(jobs))

@@ -1,13 +1,16 @@
-"""Check a raw feed against the table settings before it is loaded."""
+"""Check raw changes against the table settings before they are loaded."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.functions.envelope import has_key
+from tidemere.functions.envelope import SOURCE_TABLE, has_key
 from tidemere.operators.validation import row_problems
 from tidemere.plans.settings import TableSettings
-from tidemere.sources.raw_zone import SourceTable, source_tables
-from tidemere.tables.append import Quarantine
+from tidemere.runtime import collect_metadata, in_parallel
+from tidemere.sources.raw_zone import RawZone, SourceTable, source_tables
+from tidemere.storage import Folder
+from tidemere.tables import Quarantine
+from tidemere.tables.store import TableStore
 
 
 def validate_feed(feed: DataFrame, settings: TableSettings, quarantine: Quarantine) -> DataFrame:
@@ -16,16 +19,36 @@ def validate_feed(feed: DataFrame, settings: TableSettings, quarantine: Quaranti
     A table with an unusable setting is checked as if it had none, so that no value stops the job.
     """
     specs = {table: settings.usable_spec(table, feed.columns) for table in source_tables(feed)}
-    table_name = F.concat_ws(".", "schema_name", "table_name")
-
-    def any_null(columns_of: dict[SourceTable, tuple[str, ...]]) -> Column:
-        """Tables that check the same columns share one test."""
-        tests = [
-            table_name.isin([str(table) for table in columns_of if columns_of[table] == names]) & ~has_key(names)
-            for names in sorted(set(columns_of.values()))
-        ]
-        return F.array_contains(F.array(F.lit(False), *tests), True)
-
-    null_key = any_null({table: spec.keys for table, spec in specs.items()})
-    quarantine.add(feed.where(null_key))
-    return row_problems(feed, null_key, any_null({table: spec.partitioning for table, spec in specs.items()}))
+    null_key = _any_null({table: spec.keys for table, spec in specs.items()})
+    null_partition = _any_null({table: spec.partitioning for table, spec in specs.items()})
+    if any(spec.keys for spec in specs.values()):
+        quarantine.add(feed.where(null_key))
+    return row_problems(feed, null_key, null_partition)
+
+
+def validate_zone(zone: RawZone, settings: TableSettings, report: Folder) -> dict[tuple[SourceTable, str], int]:
+    """Check every table of a raw zone and store its problems and quarantine in `report/<schema>/<table>`.
+
+    Returns how many changes of each table have each problem.
+    """
+
+    def validate(table: SourceTable) -> dict[tuple[SourceTable, str], int]:
+        problems = TableStore(report / table.schema_name / table.table_name)
+        quarantine = Quarantine.of(problems)
+        quarantine.clear()
+        problems.write(validate_feed(zone.read_table(table), settings, quarantine))
+        counts = collect_metadata(problems.read().groupBy("problem").count(), "kinds of problem")
+        return {(table, problem): n_changes for problem, n_changes in counts}
+
+    per_table = in_parallel(zone.root.spark, validate, zone.tables())
+    return {found: n_changes for counts in per_table for found, n_changes in counts.items()}
+
+
+def _any_null(columns_of: dict[SourceTable, tuple[str, ...]]) -> Column:
+    """Whether one of the columns given for a row's table is null. Tables with the same columns share a test."""
+    table_name = F.concat_ws(".", *SOURCE_TABLE)
+    tests = [
+        table_name.isin([str(table) for table in columns_of if columns_of[table] == names]) & ~has_key(names)
+        for names in sorted(set(columns_of.values()))
+    ]
+    return F.array_contains(F.array(F.lit(False), *tests), True)

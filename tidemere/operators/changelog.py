@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BATCH_NO, BY_SOURCE_TIME, OP, SOURCE_TABLE, has_key, is_delete, is_upsert
-from tidemere.functions.names import column, columns, quoted, quoted_list
+from tidemere.functions.names import column, columns, quoted_list
 from tidemere.operators.changes import Ranking, latest, rank_of, row_of
+from tidemere.operators.joins import same_key_sql
 
 DELIVERY_NO = "_delivery_no"
 LOG_COMMIT_NO = "_commit_no"
@@ -44,7 +45,7 @@ def realtime_query(base: str, log: str, keys: Sequence[str], stored_columns: Seq
     per commit, so no group of the window is larger than the log is long.
     """
     shown = quoted_list(stored_columns)
-    same_key = " AND ".join(f"base.{quoted(key)} <=> logged.{quoted(key)}" for key in keys)
+    same_key = same_key_sql("base", "logged", keys)
     return f"""
         SELECT {shown}, CAST(NULL AS INT) AS {LOG_COMMIT_NO}
         FROM {base} AS base

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BATCH_NO, BY_SOURCE_TIME, CHANGE_TIME, OP, has_key, is_delete, is_upsert
-from tidemere.functions.names import column, columns, quoted_list
+from tidemere.functions.names import columns, quoted_list
 from tidemere.functions.times import parse_time
 from tidemere.runtime import collect_metadata
 
@@ -17,7 +17,7 @@ def with_change_time(changes: DataFrame, name: str = CHANGE_TIME) -> DataFrame:
     """Turn the source time into a timestamp, null if unreadable. One that isn't text stays as it is."""
     if (name, "string") not in changes.dtypes:
         return changes
-    return changes.withColumn(name, parse_time(column(name)))
+    return changes.withColumn(name, parse_time(name))
 
 
 def upsert_rows(changes: DataFrame) -> DataFrame:
@@ -65,9 +65,15 @@ def precombine(
     return latest_per_key(changes.where(has_key(keys)), keys, ranking, keep)
 
 
-def current_rows(changes: DataFrame, keys: Sequence[str], ranking: Ranking = BY_SOURCE_TIME) -> DataFrame:
-    """The state that a feed alone describes: each key's latest change, unless that is a delete."""
-    return precombine(changes, keys, ranking).where(~is_delete())
+def current_rows(
+    changes: DataFrame, keys: Sequence[str], ranking: Ranking = BY_SOURCE_TIME, within: Sequence[str] = ()
+) -> DataFrame:
+    """The state that a feed alone describes: each key's latest change, unless that is a delete.
+
+    A key counts separately for each value of the columns in `within`, null included.
+    """
+    identity = list(dict.fromkeys([*keys, *within]))
+    return latest_per_key(changes.where(has_key(keys)), identity, ranking).where(~is_delete())
 
 
 def deleted_keys(changes: DataFrame, keys: Sequence[str], ranking: Ranking = BY_SOURCE_TIME) -> DataFrame:

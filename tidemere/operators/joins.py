@@ -1,8 +1,8 @@
 """Joins on record identity, where null is a value like any other.
 
-None of them forces a broadcast: Spark picks one when it has measured the other side as small.
-Otherwise both sides are shuffled for the join itself, even a side that was just grouped by the
-same columns, and that is the plan in which adaptive execution splits a hot key over many tasks.
+Unless Spark has measured one side as small, both sides are shuffled for the join itself, even a
+side that was just grouped by the same columns. That is the plan in which adaptive execution splits
+a hot key over many tasks.
 """
 
 from collections.abc import Sequence
@@ -28,3 +28,17 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in `others`."""
     return join_on(rows, others.select(columns(keys)).distinct(), keys, "left_anti")
+
+
+def split_by_few_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key doesn't occur in `few` and those whose key does, neither of them shuffled.
+
+    The keys are broadcast, so the caller must have measured them against `broadcast_limit`.
+    """
+    known = F.broadcast(few.select(columns(keys)).distinct())
+    return join_on(rows, known, keys, "left_anti"), join_on(rows, known, keys, "left_semi")
+
+
+def same_key_sql(left: str, right: str, keys: Sequence[str]) -> str:
+    """The condition of these joins for the text of a view."""
+    return " AND ".join(f"{left}.{quoted(key)} <=> {right}.{quoted(key)}" for key in keys)

@@ -1,29 +1,28 @@
 """Ways to apply a batch of changes to a stored table.
 
-Every function takes the stored rows, the changes, the columns that identify a row and the ranking
-of a key's changes, and returns the rows to store next. The changes have `op` and all stored
+Every merge function takes the stored rows, the changes, the columns that identify a row and the
+ranking of a key's changes, and returns the rows to store next. The changes have `op` and all stored
 columns. Null is a value in `keys`, because a partition column can be part of a row's identity;
 rows whose primary key is null are set aside by the caller.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.functions.envelope import BY_SOURCE_TIME, DELETE_OP, OP, ChangeKind, is_delete
+from tidemere.functions.envelope import ACCEPTED, BY_SOURCE_TIME, OP, ChangeKind, is_delete, is_one_of
 from tidemere.functions.names import column, columns, has_column
 from tidemere.operators.changes import Ranking, delete_rows, latest, latest_per_key, rank_of, row_of, upsert_rows
-from tidemere.operators.joins import without_keys_of
+from tidemere.operators.joins import split_by_few_keys, without_keys_of
 
 IS_DELETED = "is_deleted"
 DELETED_AT = "deleted_at"
-TOMBSTONE = "_tombstone"
-FROM_CHANGE = "_from_change"
+
+_IS_CHANGE = "_is_change"
 
 
 def merge_op_aware(
@@ -31,8 +30,8 @@ def merge_op_aware(
 ) -> DataFrame:
     """Each key's latest change decides: a delete removes it, anything else becomes its row.
 
-    The stored row doesn't compete, so it is replaced even if it is newer. The stored side only
-    meets the batch's distinct keys, and isn't shuffled at all when those are few.
+    The stored row doesn't compete, so it is replaced even if it is newer, and the stored side
+    only has to meet the batch's distinct keys.
     """
     needed = stored.columns if has_column(stored.columns, OP) else [*stored.columns, OP]
     winners = latest_per_key(changes, keys, ranking, needed)
@@ -60,35 +59,6 @@ def upsert_then_delete(
     return merge_op_aware(stored, changes.where(F.col(OP).isNotNull()), keys, [is_delete(), *ranking])
 
 
-def merge_newest_wins(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    ranking: Ranking = BY_SOURCE_TIME,
-    *,
-    first_rows_compete: bool = True,
-) -> DataFrame:
-    """Let stored rows and changes compete, so that the order of deliveries doesn't matter.
-
-    A winning delete stays as a row with `TOMBSTONE` set and no payload, which stops an older change
-    from reviving the key. Rows that the table started with lose ties to changes, or lose to every
-    change if `first_rows_compete` is off.
-    """
-    if TOMBSTONE not in stored.columns:
-        stored = stored.withColumns({TOMBSTONE: F.lit(False), FROM_CHANGE: F.lit(False)})
-    remembered = {*keys, *(part for part in ranking if isinstance(part, str)), TOMBSTONE, FROM_CHANGE}
-    incoming = changes.withColumns({TOMBSTONE: is_delete(), FROM_CHANGE: F.lit(True)})
-    contenders = _with_op(stored, TOMBSTONE).unionByName(incoming, allowMissingColumns=True)
-    time, *tie_break = ranking
-    order = [time, FROM_CHANGE, *tie_break] if first_rows_compete else [FROM_CHANGE, *ranking]
-    return latest_per_key(contenders, keys, order, stored.columns).select(
-        [
-            column(name) if name in remembered else F.when(~F.col(TOMBSTONE), column(name)).alias(name)
-            for name in stored.columns
-        ]
-    )
-
-
 def merge_soft_delete(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking = BY_SOURCE_TIME
 ) -> DataFrame:
@@ -96,17 +66,21 @@ def merge_soft_delete(
 
     A delete's own payload is never used, since many sources send only the key.
     """
-    time = column(ranking[0])
     values = [name for name in stored.columns if name not in (*keys, IS_DELETED, DELETED_AT)]
     if IS_DELETED not in stored.columns:
         stored = stored.withColumn(IS_DELETED, F.lit(False))
-    rows = _stored_then_changes(_with_op(stored, IS_DELETED), changes.withColumn(DELETED_AT, F.when(is_delete(), time)))
-    order = [FROM_CHANGE, *ranking]
-    folded = rows.groupBy(columns(keys)).agg(
-        latest(row_of(values), order, among=~(F.col(FROM_CHANGE) & is_delete())).alias("_values"),
-        latest(F.struct(is_delete().alias(IS_DELETED), DELETED_AT), order).alias("_status"),
+    flagged = changes.withColumns({IS_DELETED: is_delete(), DELETED_AT: F.when(is_delete(), column(ranking[0]))})
+    order = [_IS_CHANGE, *ranking]
+    folded = (
+        _stored_then_changes(stored, flagged)
+        .groupBy(columns(keys))
+        .agg(
+            latest(row_of(values), order, among=~(F.col(_IS_CHANGE) & F.col(IS_DELETED))).alias("_values"),
+            latest(row_of([IS_DELETED, DELETED_AT]), order).alias("_status"),
+        )
     )
-    return folded.select(*columns(keys), "_values.*", "_status.*")
+    flat = folded.select(*columns(keys), "_values.*", "_status.*")
+    return flat.select(columns(dict.fromkeys([*stored.columns, DELETED_AT])))
 
 
 def merge_partial_update(
@@ -117,7 +91,7 @@ def merge_partial_update(
     A delete discards everything before it. One aggregate finds each column's last value together
     with its rank, and the value counts only if it outranks the key's last delete.
     """
-    rows = _stored_then_changes(stored, changes).withColumn("_rank", rank_of([FROM_CHANGE, *ranking]))
+    rows = _stored_then_changes(stored, changes).withColumn("_rank", rank_of([_IS_CHANGE, *ranking]))
     slots = {name: f"_last_{position}" for position, name in enumerate(stored.columns) if name not in keys}
     rank = F.col("_rank")
     folded = rows.groupBy(columns(keys)).agg(
@@ -129,49 +103,58 @@ def merge_partial_update(
         ),
     )
 
-    def survives(position: str):
+    def survives(position: str) -> Column:
         return F.coalesce(F.col(position) > F.col("_last_delete"), F.lit(True))
 
     values = [F.when(survives(f"{slot}._rank"), F.col(f"{slot}.value")).alias(name) for name, slot in slots.items()]
     return folded.where(survives("_last_row")).select(*columns(keys), *values).select(columns(stored.columns))
 
 
-def _with_op(stored: DataFrame, deleted_flag: str) -> DataFrame:
-    """Show stored rows as changes, so that both can be ranked together."""
-    return stored.withColumn(OP, F.when(F.col(deleted_flag), DELETE_OP).otherwise(_own_op(stored)))
-
-
-def _own_op(rows: DataFrame):
-    return F.col(OP) if has_column(rows.columns, OP) else F.lit(None)
-
-
 def _stored_then_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.withColumn(FROM_CHANGE, F.lit(False)).unionByName(
-        changes.withColumn(FROM_CHANGE, F.lit(True)), allowMissingColumns=True
+    return stored.withColumn(_IS_CHANGE, F.lit(False)).unionByName(
+        changes.withColumn(_IS_CHANGE, F.lit(True)), allowMissingColumns=True
     )
 
 
 @dataclass(frozen=True)
 class MergePolicy:
-    """A merge function and the kinds of change that it acts on.
+    """A merge function, and what a table must know to give it no more work than it needs.
 
-    A table uses the kinds to leave alone the partitions, or skip the phases, without such changes.
+    Attributes:
+        acts_on: The kinds of change that have an effect. Partitions without any are left alone.
+        phases: Simpler policies that do the same for a batch with only their kinds of change.
+        reads_stored: Whether a changed key's new row can depend on its stored one.
+        added_columns: Columns that the policy gives to every row of the table.
     """
 
     apply: Callable[[DataFrame, DataFrame, Sequence[str], Ranking], DataFrame]
-    acts_on: frozenset[ChangeKind] = frozenset({ChangeKind.UPSERT, ChangeKind.DELETE, ChangeKind.FULL_LOAD})
+    acts_on: frozenset[ChangeKind] = ACCEPTED
     phases: tuple[MergePolicy, ...] = ()
+    reads_stored: bool = False
+    added_columns: frozenset[str] = frozenset()
 
-    def narrowed_to(self, kinds: set[ChangeKind]) -> MergePolicy:
+    def fits(self, stored_columns: Collection[str]) -> bool:
+        """Whether a table already has the columns that this policy adds."""
+        return self.added_columns.issubset(stored_columns)
+
+    def narrowed_to(self, kinds: Collection[ChangeKind]) -> MergePolicy:
         """The single phase that covers these kinds of change, if there is one."""
-        return next((phase for phase in self.phases if kinds & self.acts_on <= phase.acts_on), self)
+        return next((phase for phase in self.phases if self.acts_on.intersection(kinds) <= phase.acts_on), self)
+
+    def apply_to_few(
+        self, stored: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking
+    ) -> tuple[DataFrame, DataFrame]:
+        """The result of `apply` in two parts: the stored rows that stay, and the rows of the changed keys.
+
+        The first part is never shuffled. The batch must have been measured as small.
+        """
+        untouched, met = split_by_few_keys(stored, changes.where(is_one_of(self.acts_on)), keys)
+        return untouched, self.apply(met if self.reads_stored else stored.limit(0), changes, keys, ranking)
 
 
 UPSERT = MergePolicy(upsert, frozenset({ChangeKind.UPSERT}))
 DELETE = MergePolicy(delete, frozenset({ChangeKind.DELETE}))
-UPSERT_THEN_DELETE = MergePolicy(upsert_then_delete, UPSERT.acts_on | DELETE.acts_on, (UPSERT, DELETE))
+UPSERT_THEN_DELETE = MergePolicy(upsert_then_delete, UPSERT.acts_on | DELETE.acts_on, phases=(UPSERT, DELETE))
 OP_AWARE = MergePolicy(merge_op_aware)
-NEWEST_WINS = MergePolicy(merge_newest_wins)
-NEWEST_CHANGE_WINS = MergePolicy(partial(merge_newest_wins, first_rows_compete=False))
-SOFT_DELETE = MergePolicy(merge_soft_delete)
-PARTIAL_UPDATE = MergePolicy(merge_partial_update)
+SOFT_DELETE = MergePolicy(merge_soft_delete, reads_stored=True, added_columns=frozenset({IS_DELETED, DELETED_AT}))
+PARTIAL_UPDATE = MergePolicy(merge_partial_update, reads_stored=True)

@@ -7,6 +7,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from tidemere.functions.envelope import BATCH_NO, CHANGE_ID, DELIVERY_COLUMNS
 from tidemere.functions.names import column, columns
 
+FINGERPRINT_BYTES = 32
+
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -22,7 +24,7 @@ def first_copies(changes: DataFrame) -> DataFrame:
 
 
 def change_fingerprint(changes: DataFrame) -> Column:
-    """32 bytes that are equal for all copies of a change, to remember it by without its payload.
+    """A SHA-256 digest that is equal for all copies of a change, to remember it by without its payload.
 
     Null columns don't enter it, so it stays the same when a source gains a column.
     """
@@ -34,4 +36,4 @@ def change_fingerprint(changes: DataFrame) -> Column:
         for field in sorted(changes.schema.fields, key=lambda field: field.name)
         if field.name not in DELIVERY_COLUMNS
     ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*content), {**_EXACT_TIMES, "timeZone": "UTC"}), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*content), {**_EXACT_TIMES, "timeZone": "UTC"}), 8 * FINGERPRINT_BYTES))

@@ -125,14 +125,15 @@ def _convert(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
     return value.cast(wanted)
 
 
-def refuse_lost_digits(rows: DataFrame, schema: T.StructType) -> None:
-    """Raise `IncompatibleSchema` if a bigint that is to become a double wouldn't stay exact.
+def widen(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """`conform` rows that are about to be stored. Raises `IncompatibleSchema` if a value would change.
 
-    This is the one widening that depends on the values. Rows are scanned only if it occurs.
+    Only going from bigint to double depends on the values, and only then are the rows scanned.
     """
     inexact = _inexact(F.struct("*"), rows.schema, schema) if _has_double(schema) else None
     if inexact is not None and not rows.where(inexact).isEmpty():
         raise IncompatibleSchema("a bigint column holds values that a double can't represent exactly")
+    return conform(rows, schema)
 
 
 def _has_double(schema: T.StructType) -> bool:

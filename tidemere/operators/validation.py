@@ -25,7 +25,7 @@ def row_problems(feed: DataFrame, null_key: Column, null_partition: Column) -> D
     checks = {
         "null_key": null_key,
         "null_partition": null_partition,
-        "bad_time": parse_time(F.col(CHANGE_TIME)).isNull(),
+        "bad_time": parse_time(CHANGE_TIME).isNull(),
         "null_op": F.col(OP).isNull() & (F.col(BATCH_NO) > 0),
         "unknown_op": ~F.col(OP).isin(INSERT_OP, UPDATE_OP, DELETE_OP),
     }

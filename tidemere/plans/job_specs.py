@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +13,7 @@ from tidemere.functions.envelope import CHANGE_ID
 from tidemere.plans.settings import split_names
 from tidemere.runtime import collect_metadata
 from tidemere.tables import TableSpec
+from tidemere.tables.catalog import legal_name
 
 # The layer words in database names.
 RAW_LAYER, PROCESSED_LAYER = "raw", "processed"
@@ -28,11 +31,14 @@ METADATA_COLUMNS = (
 
 @dataclass(frozen=True)
 class JobSpec:
-    """One job.
-
-    `primary_key` is a comma-separated list. Set `parse_once` for a raw table that is costly to read,
-    such as JSON: it is then copied to Parquet scratch space before the merge passes over it. The other
-    options are those of `TableSpec`.
+    """One job. Options that aren't listed here are those of `TableSpec`.
+
+    Attributes:
+        primary_key: Column names, separated by commas.
+        parse_once: For a raw table that is costly to read, such as JSON: copy it to Parquet scratch
+            space before the merge passes over it.
+        shares_source: Other jobs read the same raw table. The job's name then ends its catalog name,
+            and names a folder of its own below `target_path`.
     """
 
     name: str
@@ -44,8 +50,10 @@ class JobSpec:
     tie_break: str = CHANGE_ID
     dropped: tuple[str, ...] = ()
     commit_column: str | None = None
+    key_buckets: int | None = None
     parallelism: int | None = None
     parse_once: bool = False
+    shares_source: bool = False
 
     @property
     def target_database(self) -> str:
@@ -60,7 +68,11 @@ class JobSpec:
     def target_entry(self) -> str:
         """The target's name in the catalog. It gets a suffix where it would displace its own source."""
         same_database = self.target_database == self.source_database
-        return f"{self.source_table}_{PROCESSED_LAYER}" if same_database else self.source_table
+        return f"{self._target_table}_{PROCESSED_LAYER}" if same_database else self._target_table
+
+    @property
+    def _target_table(self) -> str:
+        return f"{self.source_table}/{legal_name(self.name)}" if self.shares_source else self.source_table
 
     def table_spec(self) -> TableSpec:
         """The target, which keeps the source's columns as they are. Refuses an incomplete job."""
@@ -69,8 +81,9 @@ class JobSpec:
             raise UnusableSetting(f"job {self.name} lacks {', '.join(missing)}")
         return TableSpec(
             self.target_database,
-            self.source_table,
+            self._target_table,
             split_names(self.primary_key),
+            key_buckets=self.key_buckets,
             ranking=self.ranking,
             tie_break=self.tie_break,
             parse_time=False,
@@ -84,3 +97,10 @@ def load_job_specs(metadata: DataFrame) -> list[JobSpec]:
     """The jobs in a table with `METADATA_COLUMNS`, by name."""
     jobs = [JobSpec(*row) for row in collect_metadata(metadata.select(*METADATA_COLUMNS), "jobs")]
     return sorted(jobs, key=lambda job: job.name)
+
+
+def with_separate_targets(jobs: Iterable[JobSpec]) -> list[JobSpec]:
+    """The jobs, with `shares_source` set on those that would otherwise write the same catalog table."""
+    targets = [(job, f"{job.target_database}.{job.source_table}".lower()) for job in jobs]
+    writers = Counter(target for _, target in targets)
+    return [replace(job, shares_source=True) if writers[target] > 1 else job for job, target in targets]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemere.operators.changes import with_change_time
 from tidemere.plans.settings import TableSettings
+from tidemere.sources.files import list_files, stream_files
 from tidemere.storage import Folder
 from tidemere.tables import TableSpec
 
@@ -83,5 +85,11 @@ class FilmService:
         paths = [f"{self.folder}/{name}.parquet" for name in feeds]
         return self.spark.read.schema(f"{ENVELOPE}, account_id bigint").parquet(*paths)
 
+    def stream_envelopes(self, increments: int) -> DataFrame:
+        """The envelope of all feeds as one stream of their files, in about this many increments."""
+        total_bytes = list_files(*map(self.location, FEEDS)).agg(F.sum("length")).first()[0]
+        any_feed = self.location("{" + ",".join(FEEDS) + "}")
+        return stream_files(any_feed, ENVELOPE, max_bytes=total_bytes // increments + 1)
+
     def settings(self) -> TableSettings:
         return TableSettings.load(self.table("table_settings"))

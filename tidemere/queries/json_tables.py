@@ -14,7 +14,7 @@ from tidemere.operators.schema import conform, merge_schemas
 from tidemere.plans.job_specs import JobSpec
 from tidemere.queries.workspace import Workspace
 from tidemere.runtime import as_schema, in_parallel, materialize
-from tidemere.sources.json_lines import IS_MALFORMED, JsonSchema, write_json_folders
+from tidemere.sources.json_lines import IS_MALFORMED, REFUSED_VALUES, JsonSchema, write_json_folders
 from tidemere.tables import KeyedTable
 from tidemere.tables.catalog import CatalogEntry
 
@@ -161,20 +161,22 @@ def merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_changed_column_type(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep loading after `battery` goes from whole numbers to fractions.
+    """Keep loading after `battery` goes from whole numbers to fractions, or to something else altogether.
 
-    The stored column is widened once every stored value is known to survive that; otherwise the
-    merge raises `IncompatibleSchema` and the table stays as it was. Returns each device's level, the
-    type that the column had when the row was written, and the type that it has now.
+    Fractions widen the stored column, once every stored value is known to survive that; otherwise the
+    merge raises `IncompatibleSchema` and the table stays as it was. Any other type is refused: the
+    column stays numeric, and the value is kept beside it as JSON text. Returns each device's level or
+    refused value, the type that the column had when the row was written, and the type that it has now.
     """
-    devices = _merge_as_delivered(Workspace(spark, sf_dir), JsonSchema.declare(_MERGE_MEMBERS))
-    schemas = [devices.store.retained(number).schema for number in range(devices.store.head().number + 1)]
-    types = [schema["battery"].dataType.simpleString() if "battery" in schema.names else "absent" for schema in schemas]
-    rows = devices.read()
-    return rows.select(
+    schema = JsonSchema.declare(_MERGE_MEMBERS, may_widen={"battery": BIGINT})
+    devices = _merge_as_delivered(Workspace(spark, sf_dir), schema)
+    commits = map(devices.store.retained, range(devices.store.head().number + 1))
+    types = [commit.schema["battery"].dataType.simpleString() for commit in commits]
+    return _with_at_least(devices.read(), f"battery double, {REFUSED_VALUES} map<string, string>").select(
         "device_id",
         "line_id",
-        (F.col("battery") if "battery" in rows.columns else F.lit(None).cast("double")).alias("battery"),
+        "battery",
+        F.col(REFUSED_VALUES)["battery"].alias("refused_battery"),
         F.lit(types)[F.col("commit_no")].alias("written_as"),
         F.lit(types[-1]).alias("stored_as"),
     )

@@ -16,11 +16,11 @@ _DOCUMENTS = """(
 )"""
 
 _DEVICES = f"""(
-    SELECT line_id, batch_no, doc IS NULL AS is_malformed, {_member("device_id", f"{_TEXT}, {_INTEGER}")},
+    SELECT line_id, batch_no, doc, doc IS NULL AS is_malformed, {_member("device_id", f"{_TEXT}, {_INTEGER}")},
            {_member("ts", _INTEGER, "BIGINT")}, {_member("Op", _TEXT)}, {_member("model", _TEXT)},
            {_member("battery", _INTEGER + ", 'DOUBLE'", "DOUBLE")}, {_member("pairing_word", _TEXT)},
-           {_member("app.version", _TEXT)}, {_member("app.channel", _TEXT)}, {_member("screen.width", _INTEGER, "BIGINT")},
-           {_member("screen.glow.enabled", _BOOLEAN, "BOOLEAN")},
+           {_member("app.version", _TEXT)}, {_member("app.channel", _TEXT)},
+           {_member("screen.width", _INTEGER, "BIGINT")}, {_member("screen.glow.enabled", _BOOLEAN, "BOOLEAN")},
            CASE WHEN json_type(doc, '$.codecs') = 'ARRAY' THEN json_array_length(doc, '$.codecs')::INT END AS n_codecs
     FROM {_DOCUMENTS}
 )"""
@@ -57,12 +57,15 @@ SELECT device_id, line_id, pairing_word, app_version, app_channel, screen_width,
 FROM {_AFTER_TWO_COMMITS} WHERE {NOT_DELETE}
 """
 
+_NUMBER_TYPE = "if(bool_or(kind = 'double'), 'double', 'bigint')"
+
 MERGE_CHANGED_COLUMN_TYPE_SQL = f"""
 WITH levels AS (FROM {_members(_DOCUMENTS)} WHERE column_path = 'battery')
 SELECT device_id, line_id, battery,
-       CASE WHEN batch_no > 12 THEN stored_as ELSE (SELECT {_COLUMN_TYPE} FROM levels WHERE batch_no <= 12) END AS written_as,
+       CASE WHEN battery IS NULL THEN nullif((doc -> '$.battery')::VARCHAR, 'null') END AS refused_battery,
+       if(batch_no > 12, stored_as, (SELECT {_NUMBER_TYPE} FROM levels WHERE batch_no <= 12)) AS written_as,
        stored_as
-FROM (SELECT *, (SELECT {_COLUMN_TYPE} FROM levels) AS stored_as FROM {_AFTER_TWO_COMMITS}) WHERE {NOT_DELETE}
+FROM (SELECT *, (SELECT {_NUMBER_TYPE} FROM levels) AS stored_as FROM {_AFTER_TWO_COMMITS}) WHERE {NOT_DELETE}
 """
 
 CRAWL_RAW_TABLE_SQL = f"""

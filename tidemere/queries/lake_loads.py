@@ -11,14 +11,18 @@ from tidemere.functions.partitions import partition_label
 from tidemere.jobs.lake_load import TableLoad, load_lake
 from tidemere.operators.merge import UPSERT_THEN_DELETE
 from tidemere.plans.load_plan import COPY_ON_WRITE, MERGE_ON_READ
-from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS_BY_MARKET, RATING_KEY
+from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS_BY_MARKET, RATING_KEY, SCHEMAS
 from tidemere.queries.workspace import PlannedStop, Workspace, deliveries, named_after, stack, stop_now
 from tidemere.runtime import in_parallel, small_frame
+from tidemere.sources.files import read_files
 from tidemere.sources.raw_zone import SourceTable
 from tidemere.streaming.sinks import append_by_table
 from tidemere.tables import AppendTable, KeyedTable, Mark, TableSpec
+from tidemere.tables.catalog import UNTOUCHED
+from tidemere.tables.loads import LOAD_NO
 
 _ACCOUNT_TABLE = SourceTable("members", "account")
+_PLAY_PARTITION = "schema_name string, table_name string, play_date date"
 _RATING_ROWS = (
     "schema_name string, rating_id bigint, change_id bigint, update_ts_dms timestamp_ntz, "
     "account_id bigint, film_id bigint, stars double, review string"
@@ -103,13 +107,15 @@ def lake_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _load_ratings(spark: SparkSession, data_dir: str, *, clean: bool) -> DataFrame:
     work = Workspace(spark, data_dir)
+    sources = work.raw.land(work.data.table("rating_changes"))
 
-    def load(source: SourceTable) -> KeyedTable:
-        target = KeyedTable(work.lake, TableSpec(*source, RATING_KEY))
-        target.bulk_load(work.raw.read_table(source), clean=clean)
+    def load(database: str) -> KeyedTable:
+        target = KeyedTable(work.lake, TableSpec(database, "rating", RATING_KEY))
+        folders = [work.raw.folder(source) for source in sources if source.schema_name == database]
+        target.bulk_load(read_files(spark, folders, SCHEMAS["rating_changes"]), clean=clean)
         return target
 
-    targets = in_parallel(spark, load, work.raw.land(work.data.table("rating_changes")))
+    targets = in_parallel(spark, load, {source.schema_name for source in sources})
     return stack(spark, (target.read() for target in targets if target.exists()), _RATING_ROWS)
 
 
@@ -158,6 +164,8 @@ def catalog_sync_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     if not accounts.merge(work.data.table("account_changes"), UPSERT_THEN_DELETE):
         accounts.store.sync()
     actions = small_frame(spark, list(accounts.store.last_sync.items()), "partition string, sync_action string")
+    if set(accounts.store.sync().values()) - {UNTOUCHED}:
+        raise LakeError("a second sync changed the catalog")
 
     both = before.select("market", F.lit(False).alias("after")).union(accounts.read().select("market", F.lit(True)))
     return (
@@ -169,19 +177,21 @@ def catalog_sync_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def append_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the plays in two runs to tables partitioned by play date. Returns totals per partition."""
-    work = Workspace(spark, sf_dir)
+def _append_plays_in_two_runs(work: Workspace) -> dict[SourceTable, AppendTable]:
     plays = work.data.table("play_changes")
     append = append_by_table(work.lake, partition_by="play_date")
     for run_no, delivered in enumerate([plays.where("batch_no <= 12"), plays.where("batch_no > 12")]):
         append(delivered, Mark("plays", run_no))
+    return {table: AppendTable(work.lake, TableSpec(*table, partition_by="play_date")) for table in append.tables()}
+
 
+def append_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the plays in two runs to tables partitioned by play date. Returns totals per partition."""
+    targets = _append_plays_in_two_runs(Workspace(spark, sf_dir))
     stored = stack(
         spark,
-        (named_after(table, work.catalog.entry(*table).read()) for table in append.tables()),
-        "schema_name string, table_name string, play_date date, change_id bigint, seconds_played int, "
-        "update_ts_dms timestamp_ntz",
+        (named_after(table, target.read()) for table, target in targets.items()),
+        f"{_PLAY_PARTITION}, change_id bigint, seconds_played int, update_ts_dms timestamp_ntz",
     )
     return stored.groupBy(*SOURCE_TABLE, "play_date").agg(
         F.count("*").alias("n_rows"),
@@ -189,3 +199,30 @@ def append_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.zeroifnull(F.sum("seconds_played")).alias("seconds_played"),
         F.max("update_ts_dms").alias("last_update"),
     )
+
+
+def append_table_consolidation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the plays in two runs, then rewrite each table's loads as one.
+
+    Returns per table and date its rows and catalog partitions, before and after.
+    """
+    targets = _append_plays_in_two_runs(Workspace(spark, sf_dir))
+
+    def consolidate(table: SourceTable) -> DataFrame:
+        before = targets[table].store.read().withColumn("after", F.lit(False))
+        targets[table].consolidate()
+        return named_after(table, before.unionByName(targets[table].read().withColumn("after", F.lit(True))))
+
+    both = stack(spark, in_parallel(spark, consolidate, targets), f"{_PLAY_PARTITION}, {LOAD_NO} int, after boolean")
+    after, n_rows = F.col("after"), F.col("count")
+    return (
+        both.groupBy(both.columns)
+        .count()
+        .groupBy(*SOURCE_TABLE, "play_date")
+        .agg(
+            F.sum(F.when(~after, n_rows)).alias("rows_before"),
+            F.sum(F.when(after, n_rows)).alias("rows_after"),
+            F.count_if(~after).alias("partitions_before"),
+            F.count_if(after).alias("partitions_after"),
+        )
+    )

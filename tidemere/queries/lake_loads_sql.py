@@ -93,3 +93,9 @@ SELECT schema_name, table_name, play_date, count(*) AS n_rows, count(DISTINCT ch
        coalesce(sum(seconds_played), 0)::BIGINT AS seconds_played, max(update_ts_dms) AS last_update
 FROM {timed("play_changes")} GROUP BY ALL
 """
+
+APPEND_TABLE_CONSOLIDATION_SQL = """
+SELECT schema_name, table_name, play_date, count(*) AS rows_before, count(*) AS rows_after,
+       count(DISTINCT batch_no > 12) AS partitions_before, 1::BIGINT AS partitions_after
+FROM play_changes GROUP BY ALL
+"""

@@ -21,6 +21,8 @@ from tidemere.queries.table_jobs import PROFILE_JOB
 from tidemere.queries.workspace import Workspace
 from tidemere.tables import KeyedTable, NewestWinsTable, TableSpec
 
+ACCOUNT_BUCKETS = 16
+
 
 def _merged_accounts(work: Workspace, spec: TableSpec = ACCOUNTS, policy: MergePolicy = OP_AWARE) -> DataFrame:
     """The stored accounts after the whole account feed was merged as one batch."""
@@ -76,8 +78,8 @@ def merge_op_aware(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the later deliveries before the earlier ones. No old change overwrites or revives anything."""
     work = Workspace(spark, sf_dir)
-    accounts = NewestWinsTable(work.lake, ACCOUNTS)
-    work.fill_with_accounts(accounts.state.store)
+    accounts = NewestWinsTable(work.lake, ACCOUNTS, max_loads=1)
+    accounts.start_with(work.data.table("account_stored"))
     changes = work.data.table("account_changes")
     accounts.merge(changes.where("batch_no > 12"))
     accounts.merge(changes.where("batch_no <= 12"))
@@ -105,14 +107,18 @@ def merge_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return watchlists.read().select(*WATCHLIST_KEY, "change_id", "update_ts_dms", "slot")
 
 
+def _backlog_and_last_day(work: Workspace) -> tuple[DataFrame, DataFrame]:
+    changes = work.data.table("account_changes")
+    last_batch = F.lit(changes.agg(F.max("batch_no")).first()[0])
+    return changes.where(F.col("batch_no") < last_batch), changes.where(F.col("batch_no") == last_batch)
+
+
 def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the backlog, then the last day alone. Shows the rows that day wrote and the markets it touched."""
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(replace(ACCOUNTS_BY_MARKET, commit_column="commit_no"))
-    changes = work.data.table("account_changes")
-    last_batch = F.lit(changes.agg(F.max("batch_no")).first()[0])
-    daily = changes.where(F.col("batch_no") == last_batch)
-    accounts.merge(changes.where(F.col("batch_no") < last_batch))
+    backlog, daily = _backlog_and_last_day(work)
+    accounts.merge(backlog)
     commit = accounts.merge(daily)
 
     touched = daily.where(has_key(ACCOUNT_KEY)).select("market", F.lit(True).alias("touched")).distinct()
@@ -123,6 +129,18 @@ def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def merge_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the backlog, then the last day, into accounts that are spread over buckets by a hash of their key.
+
+    A table without a partition column then rewrites only the buckets that a batch touches.
+    """
+    work = Workspace(spark, sf_dir)
+    accounts = work.stored_accounts(replace(ACCOUNTS, key_buckets=ACCOUNT_BUCKETS))
+    for batch in _backlog_and_last_day(work):
+        accounts.merge(batch)
+    return accounts.read().select(*ACCOUNT_COLUMNS)
+
+
 def merge_soft_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every account ever seen. Deleted ones are flagged and keep their last known values."""
     return _merged_accounts(Workspace(spark, sf_dir), ACCOUNTS, SOFT_DELETE).select(

@@ -63,15 +63,23 @@ FROM {latest(timed("watchlist_changes"), _WATCHLIST_KEY, _HAS_WATCHLIST_KEY, f"b
 WHERE {NOT_DELETE}
 """
 
-MERGE_DAILY_BATCH_SQL = f"""
-WITH changes AS (SELECT *, batch_no = (SELECT max(batch_no) FROM account_changes) AS from_daily_batch FROM {ACCOUNT_CHANGES}),
+_BACKLOG_AND_DAILY = f"""
+WITH changes AS (
+    SELECT *, batch_no = (SELECT max(batch_no) FROM account_changes) AS from_daily_batch FROM {ACCOUNT_CHANGES}
+),
 backlog AS (FROM changes WHERE NOT from_daily_batch),
-daily AS (FROM changes WHERE from_daily_batch),
+daily AS (FROM changes WHERE from_daily_batch)"""
+
+MERGE_DAILY_BATCH_SQL = f"""{_BACKLOG_AND_DAILY},
 first_commit AS (SELECT *, false AS from_daily_batch FROM {op_aware("market, account_id", changes="backlog")})
 SELECT *, EXISTS (FROM daily d WHERE {same("market", "d", "m")}) AS market_touched
 FROM {op_aware("market, account_id", "first_commit", "daily", f"{ACCOUNT}, from_daily_batch")} m
 """
 
+MERGE_KEY_BUCKETS_SQL = f"""{_BACKLOG_AND_DAILY}
+SELECT * FROM {op_aware("account_id", op_aware("account_id", changes="backlog"), "daily")}
+"""
+
 MERGE_SOFT_DELETE_SQL = f"""
 WITH deleted AS (SELECT account_id, update_ts_dms AS deleted_at FROM {latest(ACCOUNT_CHANGES, "account_id")} WHERE op = 'D')
 SELECT account_id, deleted.account_id IS NOT NULL AS is_deleted, deleted_at, change_id, market, tier, balance_cents

@@ -11,8 +11,7 @@ from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.replays import first_copies
 from tidemere.queries.film_service import ACCOUNT_KEY, FEEDS, RATING_KEY, FilmService
 from tidemere.queries.workspace import Workspace, stack
-from tidemere.runtime import in_parallel
-from tidemere.sources.raw_zone import SourceTable, source_tables
+from tidemere.sources.raw_zone import SourceTable, for_each_table
 
 
 def cascade_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,14 +37,13 @@ def erase_deleted_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_table_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each table of plays with every change once, and tell in how many copies it had come."""
     work = Workspace(spark, sf_dir)
-    plays = work.data.table("play_changes")
 
-    def repair(table: SourceTable) -> DataFrame:
-        return work.lake.save(*table, first_copies(plays.where(table.owns_row())))
+    def repair(table: SourceTable, plays: DataFrame) -> DataFrame:
+        return work.lake.save(*table, first_copies(plays))
 
     return stack(
         spark,
-        in_parallel(spark, repair, source_tables(plays)),
+        for_each_table(work.data.table("play_changes"), repair),
         "change_id bigint, schema_name string, table_name string, batch_no int, account_id bigint, film_id bigint, "
         "play_date date, seconds_played int, n_copies bigint, last_batch_no int",
     )

@@ -1,54 +1,61 @@
 """The feeds as streams of arriving files. Each stream is stopped once at the worst moment and resumed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.errors import LakeError
-from tidemere.jobs.lake_load import curated_tables
-from tidemere.operators.merge import NEWEST_CHANGE_WINS
-from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS, ENVELOPE, FEEDS, KEYED_FEEDS, SCHEMAS
+from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS, KEYED_FEEDS, SCHEMAS
 from tidemere.queries.merge_on_read import accounts_with_empty_log
 from tidemere.queries.workspace import PlannedStop, Workspace, deliveries, named_after, stack, stop_now
 from tidemere.runtime import in_parallel
 from tidemere.sources.files import stream_files
-from tidemere.sources.raw_zone import RawZone
+from tidemere.sources.raw_zone import SourceTable
 from tidemere.streaming.increments import Sink, reading_once, run_stream
 from tidemere.streaming.sinks import FirstCopies, HourlyCounts, append_by_table, log_and_compact, merge_by_table
 from tidemere.tables import Mark, MergeOnReadTable, NewestWinsTable
 
 
-def _stream_with_a_stop(work: Workspace, feeds: Sequence[str], schema: str, open_sink: Callable[[], Sink]) -> Callable[[], int]:
-    """Stream feeds in three increments, stopping after the second is written and before it is checkpointed.
+def _stopping_at_second_increment(sink: Sink) -> Sink:
+    """Stop after the second increment is written and before it is checkpointed, so that it is offered again."""
 
-    Every start opens the sink anew, so that it knows only what was stored. Returns the means to
-    start the stream once more.
-    """
-    zone = RawZone(work.raw.root / feeds[0])
-    arrivals = deliveries(zone, [work.data.table(feed) for feed in feeds], last_batches=[8, 16])
+    def write_then_stop(increment: DataFrame, mark: Mark) -> None:
+        sink(increment, mark)
+        if mark.number == 1:
+            stop_now()
 
-    def start(sink: Sink | None = None) -> int:
-        return run_stream(stream_files(zone.root, schema), work.root / "checkpoints" / feeds[0], sink or open_sink())
+    return write_then_stop
 
-    def write_then_stop(increment: DataFrame, mark: Mark) -> None:
-        open_sink()(increment, mark)
-        stop_now()
+
+def _stream_with_a_stop(work: Workspace, feed: str, open_sink: Callable[[], Sink], *, idle_start: bool = False) -> None:
+    """Let a feed arrive in three deliveries and start its stream after each. The second start ends in a stop.
+
+    Every start opens the sink anew, so that it knows only what was stored. With `idle_start`, a
+    fourth one makes sure that nothing happens without new files.
+    """
+    inbox = SourceTable("feeds", feed)
+    arrivals = deliveries(work.raw, [work.data.table(feed)], last_batches=[8, 16], table=inbox)
+    stream = stream_files(work.raw.folder(inbox).create(), SCHEMAS[feed])
+
+    def start(sink: Sink) -> int:
+        return run_stream(stream, work.root / "checkpoints" / feed, reading_once(sink))
 
     next(arrivals)
-    start()
+    start(open_sink())
     next(arrivals)
     with suppress(PlannedStop):
-        start(write_then_stop)
+        start(_stopping_at_second_increment(open_sink()))
     next(arrivals)
-    start()
-    return start
+    start(open_sink())
+    if idle_start and start(open_sink()):
+        raise LakeError("a start without new files handled an increment")
 
 
 def _all_targets(work: Workspace, schema: str, *, named: bool = True) -> DataFrame:
     """The rows of every table that a stream has made."""
-    targets = {table: work.catalog.entry(*table).read() for table in curated_tables(work.lake.root)}
+    targets = {SourceTable(*names): work.catalog.entry(*names).read() for names in work.lake.tables()}
     return stack(work.spark, (named_after(table, rows) if named else rows for table, rows in targets.items()), schema)
 
 
@@ -57,23 +64,17 @@ def stream_merge_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
 
     def open_accounts() -> NewestWinsTable:
-        return NewestWinsTable(work.lake, ACCOUNTS, NEWEST_CHANGE_WINS)
+        return NewestWinsTable(work.lake, ACCOUNTS, first_rows_compete=False)
 
-    accounts = open_accounts()
-    work.fill_with_accounts(accounts.state.store)
-    accounts.register()
-    _stream_with_a_stop(work, ["account_changes"], SCHEMAS["account_changes"], lambda: reading_once(open_accounts().merge))
-    return accounts.read().select(*ACCOUNT_COLUMNS)
+    open_accounts().start_with(work.data.table("account_stored"))
+    _stream_with_a_stop(work, "account_changes", lambda: open_accounts().merge)
+    return open_accounts().read().select(*ACCOUNT_COLUMNS)
 
 
 def stream_append_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the stream of plays to one table per source table. Every file counts exactly once."""
     work = Workspace(spark, sf_dir)
-    start_again = _stream_with_a_stop(
-        work, ["play_changes"], SCHEMAS["play_changes"], lambda: reading_once(append_by_table(work.lake))
-    )
-    if start_again():
-        raise LakeError("a start without new files handled an increment")
+    _stream_with_a_stop(work, "play_changes", lambda: append_by_table(work.lake), idle_start=True)
     return _all_targets(
         work,
         "schema_name string, table_name string, change_id bigint, update_ts_dms timestamp_ntz, "
@@ -87,7 +88,7 @@ def stream_multi_table_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     settings = work.data.settings()
 
     def serve(feed: str) -> None:
-        _stream_with_a_stop(work, [feed], SCHEMAS[feed], lambda: reading_once(merge_by_table(work.lake, settings)))
+        _stream_with_a_stop(work, feed, lambda: merge_by_table(work.lake, settings))
 
     in_parallel(spark, serve, KEYED_FEEDS)
     return _all_targets(work, "schema_name string, table_name string, change_id bigint, update_ts_dms timestamp_ntz")
@@ -100,35 +101,29 @@ def stream_mor_with_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = Workspace(spark, sf_dir)
     accounts = accounts_with_empty_log(work)
-
-    def open_sink() -> Sink:
-        return reading_once(log_and_compact(MergeOnReadTable(work.lake, ACCOUNTS)))
-
-    _stream_with_a_stop(work, ["account_changes"], SCHEMAS["account_changes"], open_sink)
+    _stream_with_a_stop(work, "account_changes", lambda: log_and_compact(MergeOnReadTable(work.lake, ACCOUNTS)))
     base = accounts.read_optimized().select("account_id", F.col("change_id").alias("base_change_id"))
     return accounts.read().select(*ACCOUNT_COLUMNS).join(base, "account_id", "left")
 
 
 def stream_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count upserts, deletes, full-load rows and late rows per source table and hour as the feeds arrive."""
+    """Count upserts, deletes, full-load rows and late rows per source table and hour, increment by increment."""
     work = Workspace(spark, sf_dir)
-    _stream_with_a_stop(work, FEEDS, ENVELOPE, lambda: HourlyCounts(work.lake, "monitoring", "hourly_changes"))
-    counts = (
-        "schema_name string, table_name string, hour_start timestamp_ntz, "
-        "n_upserts bigint, n_deletes bigint, n_null_op bigint, n_late bigint"
-    )
-    return _all_targets(work, counts, named=False)
+    envelopes, checkpoint = work.data.stream_envelopes(increments=3), work.root / "checkpoint"
+
+    def open_sink() -> HourlyCounts:
+        return HourlyCounts(work.lake, "monitoring", "hourly_changes")
+
+    with suppress(PlannedStop):
+        run_stream(envelopes, checkpoint, _stopping_at_second_increment(open_sink()))
+    run_stream(envelopes, checkpoint, open_sink())
+    return open_sink().store.entry.read()
 
 
 def stream_drop_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the stream of ratings into a table that holds each change once."""
     work = Workspace(spark, sf_dir)
-    _stream_with_a_stop(
-        work,
-        ["rating_changes"],
-        SCHEMAS["rating_changes"],
-        lambda: reading_once(FirstCopies(work.lake, "reviews", "distinct_changes")),
-    )
+    _stream_with_a_stop(work, "rating_changes", lambda: FirstCopies(work.lake, "reviews", "distinct_changes"))
     changes = (
         "change_id bigint, schema_name string, rating_id bigint, op string, update_ts_dms string, "
         "account_id bigint, film_id bigint, stars double"

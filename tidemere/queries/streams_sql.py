@@ -13,7 +13,9 @@ FROM {timed("play_changes")}
 
 STREAM_MULTI_TABLE_MERGE_SQL = f"""
 SELECT schema_name, table_name, change_id, update_ts_dms
-FROM {latest(CONFIGURED_ROWS, "schema_name, table_name, key_values", "NOT null_key")} WHERE {NOT_DELETE}
+FROM {latest(CONFIGURED_ROWS, "schema_name, table_name, key_values", "NOT null_key")} AS deciding
+ANTI JOIN play_changes USING (schema_name, table_name)
+WHERE {NOT_DELETE}
 """
 
 STREAM_MOR_WITH_COMPACTION_SQL = f"""

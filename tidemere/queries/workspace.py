@@ -14,7 +14,6 @@ from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import unique_suffix
 from tidemere.tables import Catalog, KeyedTable, Lake, TableSpec
 from tidemere.tables.catalog import CatalogEntry
-from tidemere.tables.store import TableStore
 
 
 class PlannedStop(Exception):
@@ -42,17 +41,13 @@ class Workspace:
         entry.register_folder(self.data.location(name), self.data.table(name).schema)
         return entry
 
-    def fill_with_accounts(self, store: TableStore) -> None:
-        """Give a table the accounts that are already loaded. Their files are copied only to partition them."""
-        stored = self.data.table("account_stored")
-        if store.partition_by:
-            store.write(stored)
-        else:
-            store.adopt(self.data.location("account_stored"), stored.schema)
-
     def stored_accounts(self, spec: TableSpec = ACCOUNTS) -> KeyedTable:
-        table = KeyedTable(self.lake, spec)
-        self.fill_with_accounts(table.store)
+        """A table with the accounts that are already loaded. Their files are copied only to partition them."""
+        table, stored = KeyedTable(self.lake, spec), self.data.table("account_stored")
+        if spec.partitioning:
+            table.store.write(spec.stored_rows(stored))
+        else:
+            table.store.adopt(self.data.location("account_stored"), stored.schema)
         return table
 
 

@@ -10,7 +10,7 @@ from tidemere.queries.film_service import ENVELOPE, FEEDS, FilmService
 from tidemere.queries.workspace import Workspace, stack
 from tidemere.runtime import in_parallel, union_all
 from tidemere.sources.raw_zone import RawZone
-from tidemere.tables.append import Quarantine
+from tidemere.tables import Quarantine
 
 
 def _landed_zone(spark: SparkSession, data_dir: str) -> RawZone:

@@ -1,7 +1,8 @@
-"""What every job needs from its Spark session: scratch space, concurrency and small frames."""
+"""What every job needs from its Spark session: scratch space, size limits, concurrency and small frames."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,14 +26,13 @@ Result = TypeVar("Result")
 MAX_METADATA_ROWS = 200_000
 CONCURRENT_TABLES = 8
 
-_scratch_scopes = [OwnFolders()]
+_BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
+_scratch_scopes = [OwnFolders()]
 
-def scratch_folder(spark: SparkSession, stem: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting unset; it then gets a temporary folder.
-    """
+def _scratch_root(spark: SparkSession) -> Folder:
+    """`spark.checkpoint.dir`, which every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -40,12 +40,17 @@ def scratch_folder(spark: SparkSession, stem: str) -> Folder:
             raise LakeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemere-"))
         root = context.getCheckpointDir()
-    return _scratch_scopes[-1].new(Folder.at(spark, root), f"tidemere-{stem}")
+    return Folder.at(spark, root)
+
+
+def scratch_folder(spark: SparkSession, stem: str) -> Folder:
+    """A new folder in shared scratch space. It lasts as long as the enclosing `scratch_scope`."""
+    return _scratch_scopes[-1].new(_scratch_root(spark), f"tidemere-{stem}")
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that were made meanwhile. Use their frames before that."""
+    """Remove, on leaving, the scratch folders that any thread made meanwhile. Use their frames before that."""
     _scratch_scopes.append(OwnFolders())
     try:
         yield
@@ -53,6 +58,16 @@ def scratch_scope() -> Iterator[None]:
         _scratch_scopes.pop().remove_all()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, stem: str) -> Iterator[Folder]:
+    """A new folder in shared scratch space that is removed on leaving."""
+    own = OwnFolders()
+    try:
+        yield own.new(_scratch_root(spark), f"tidemere-{stem}")
+    finally:
+        own.remove_all()
+
+
 def materialize(rows: DataFrame, stem: str = "step") -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
@@ -64,6 +79,13 @@ def materialize(rows: DataFrame, stem: str = "step") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session allows to be broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * _BYTES_PER_UNIT[unit]
+
+
 def collect_metadata(rows: DataFrame, what: str, at_most: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch a list that steers a job, such as partition names. Fails rather than cutting it short."""
     fetched = rows.limit(at_most + 1).collect()
@@ -79,16 +101,29 @@ def in_parallel(
 
     Every item is tried; the first error is raised once all have ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Do some work while the block runs. Leaving the block waits for it and raises its error, if any."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(work))
+        yield
+    future.result()
+
+
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that Spark knows to be empty, so that joins with it are planned away."""
     return spark.range(1).limit(0).select(F.lit(None).cast(as_schema(schema)).alias("row")).select("row.*")
 
 

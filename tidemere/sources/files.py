@@ -40,9 +40,9 @@ def stream_files(
     return reader.load(folder.path)
 
 
-def list_files(folder: Folder) -> DataFrame:
-    """The `file_path` and `length` of every file below a folder. No file is opened."""
-    return read_files(folder.spark, [folder], _FILE_SCHEMA, "binaryFile").selectExpr("path AS file_path", "length")
+def list_files(*folders: Folder) -> DataFrame:
+    """The `file_path` and `length` of every file below the folders. No file is opened."""
+    return read_files(folders[0].spark, folders, _FILE_SCHEMA, "binaryFile").selectExpr("path AS file_path", "length")
 
 
 def stream_file_names(folder: Folder) -> DataFrame:

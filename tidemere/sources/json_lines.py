@@ -20,6 +20,7 @@ from tidemere.storage import Folder, unique_suffix
 Path = tuple[str, ...]
 
 IS_MALFORMED = "is_malformed"
+REFUSED_VALUES = "_refused_values"
 MAX_COLUMNS = 20_000
 
 
@@ -37,8 +38,8 @@ def write_json_folders(lines: DataFrame, root: Folder) -> dict[str, Folder]:
     """
     staging = root / ".incoming" / unique_suffix()
     routed = lines.select(folder_of().alias("folder"), "body")
-    routed.select(folder_name(F.col("folder")).alias("to"), "body").write.partitionBy("to").text(staging.path)
-    names = routed.select("folder").distinct().withColumn("to", folder_name(F.col("folder")))
+    routed.select(folder_name("folder").alias("to"), "body").write.partitionBy("to").text(staging.path)
+    names = routed.select("folder").distinct().withColumn("to", folder_name("folder"))
     placed = {}
     for folder, staged in sorted(collect_metadata(names, "folders")):
         placed[folder] = root / "/".join(map(_safe_segment, folder.split("/")))
@@ -58,30 +59,39 @@ def _safe_segment(name: str) -> str:
 
 @dataclass(frozen=True)
 class JsonSchema:
-    """The columns of a JSON table: the kind of value at each member path.
-
-    `pinned` fixes the kinds that a job relies on, whatever a crawl makes of odd values. A pinned
-    member becomes a column only once it is in `kinds`.
+    """The columns of a JSON table.
+
+    Attributes:
+        kinds: The kind of value at each member path.
+        pinned: The kinds that a job relies on, whatever a crawl makes of odd values. A pinned member
+            becomes a column only once it is in `kinds`.
+        contested: The members for which a crawl found values that their column can't hold. These are
+            kept as JSON text in the map column `_refused_values`.
     """
 
     kinds: Mapping[Path, str] = field(default_factory=dict)
     pinned: Mapping[Path, str] = field(default_factory=dict)
+    contested: frozenset[Path] = frozenset()
 
     @classmethod
-    def declare(cls, required: Mapping[str, str], optional: Mapping[str, str] | None = None) -> JsonSchema:
-        """Pin members by their dotted paths. Optional ones wait until a crawl finds them."""
-        return cls(_with_parents(required), _with_parents({**required, **(optional or {})}))
+    def declare(
+        cls,
+        required: Mapping[str, str],
+        optional: Mapping[str, str] | None = None,
+        may_widen: Mapping[str, str] | None = None,
+    ) -> JsonSchema:
+        """Name members by their dotted paths. Optional ones wait for a crawl; all but `may_widen` are pinned."""
+        return cls(_with_parents({**required, **(may_widen or {})}), _with_parents({**required, **(optional or {})}))
 
     def extended(self, discovered: DataFrame) -> JsonSchema:
         """Add the result of `discover_columns`. A known column stays, and can only go from bigint to double."""
-        kinds = dict(self.kinds)
-        found = collect_metadata(discovered.select("path", "kinds", "column_type"), "columns", MAX_COLUMNS)
-        for names, seen, column_type in sorted(found):
+        kinds, contested = dict(self.kinds), set(self.contested)
+        for names, found in sorted(collect_metadata(discovered.select("path", "kinds"), "columns", MAX_COLUMNS)):
             path = tuple(names)
-            kind = json.MIXED if column_type == json.STRING and seen != [json.STRING] else column_type
-            if path not in kinds or (kinds[path], kind) == (json.BIGINT, json.DOUBLE):
-                kinds[path] = self.pinned.get(path, kind)
-        return replace(self, kinds=kinds)
+            kinds[path] = self.pinned.get(path) or _evolved(kinds.get(path), found)
+            if not json.accepts(kinds[path], found):
+                contested.add(path)
+        return replace(self, kinds=kinds, contested=frozenset(contested))
 
     def read(self, lines: DataFrame) -> DataFrame:
         """The lines with `is_malformed` and the typed members added; see `query`."""
@@ -102,7 +112,10 @@ class JsonSchema:
 
     def _steps(self, kept: Sequence[str]) -> list[list[str]]:
         passed = [quoted(name) for name in kept]
-        members = self._columns((), "_members", [*kept, IS_MALFORMED])
+        members = self._columns((), "_members", [*kept, IS_MALFORMED, REFUSED_VALUES])
+        if self.contested:
+            entries = ", ".join(map(self._refused_entry, sorted(self.contested)))
+            members.append((REFUSED_VALUES, f"map_filter(map({entries}), (path, text) -> text IS NOT NULL)"))
         return [
             ["*", f"{json.parse_sealed('body')} AS _sealed"],
             # Filters aren't pushed through a generator, where each would parse the line once more.
@@ -132,6 +145,22 @@ class JsonSchema:
         pairs = ", ".join(f"{sql_text(name)}, {sql}" for name, sql in fields)
         return f"CASE WHEN {members} IS NOT NULL THEN named_struct({pairs}) END"
 
+    def _refused_entry(self, path: Path) -> str:
+        """SQL for a member's dotted path, and for its JSON text if its column can't hold it."""
+        value = json.member("_members", path[0])
+        for name in path[1:]:
+            value = json.member(json.members_of(value), name)
+        refused = f"{self._value(path, value)} IS NULL AND NOT is_variant_null({value})"
+        label = ".".join(quoted(name) if "." in name else name for name in path)
+        return f"{sql_text(label)}, CASE WHEN {refused} THEN to_json({value}) END"
+
+
+def _evolved(known: str | None, found: Sequence[str]) -> str:
+    """The kind of a column that isn't pinned, after a crawl found values of these kinds."""
+    if known is None:
+        return next(kind for kind in (*found, json.MIXED) if json.accepts(kind, found))
+    return json.DOUBLE if known == json.BIGINT and json.DOUBLE in found else known
+
 
 def _with_parents(declared: Mapping[str, str]) -> dict[Path, str]:
     kinds: dict[Path, str] = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -11,17 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemere.errors import LakeError
 from tidemere.functions.envelope import SOURCE_TABLE
-from tidemere.runtime import collect_metadata, empty_frame
+from tidemere.runtime import Result, collect_metadata, empty_frame, in_parallel, temporary_folder
 from tidemere.sources.files import read_files
 from tidemere.storage import Folder, unique_suffix
 
+# Up to this many tables, one filtered pass over a feed for each is cheaper than writing it out split.
+MAX_FILTERED_TABLES = 4
+
 # Spark's readers skip folders whose name starts with a dot.
 _INCOMING = ".incoming"
 _ROUTE = ("to_schema", "to_table", "to_delivery")
 
 
 class SourceTable(NamedTuple):
+    """A table of a source database, as the change rows name it."""
+
     schema_name: str
     table_name: str
 
@@ -47,9 +53,14 @@ class Parcel(NamedTuple):
 
 @dataclass(frozen=True)
 class RawZone:
+    """Reads the zone below `root`, and delivers into it so that a reader never sees half a delivery."""
+
     root: Folder
 
     def folder(self, table: SourceTable) -> Folder:
+        """A table's folder. Names come from the data, so one that could lead elsewhere is refused."""
+        if any(name.startswith(".") or "/" in name for name in table):
+            raise LakeError(f"{table} can't be the name of a source table")
         return self.root / table.schema_name / table.table_name
 
     def tables(self) -> list[SourceTable]:
@@ -89,3 +100,16 @@ class RawZone:
         parcels = self.stage(feed, F.lit(f"delivery-{unique_suffix()}"))
         self.publish(parcels)
         return [parcel.table for parcel in parcels]
+
+
+def for_each_table(feed: DataFrame, work: Callable[[SourceTable, DataFrame], Result]) -> list[Result]:
+    """Run `work` side by side on each source table's rows, which are valid only during the call.
+
+    A feed of many tables is first split in scratch space, so that it isn't read once for each.
+    """
+    spark, tables = feed.sparkSession, source_tables(feed)
+    if len(tables) <= MAX_FILTERED_TABLES:
+        return in_parallel(spark, lambda table: work(table, feed.where(table.owns_row())), tables)
+    with temporary_folder(spark, "split") as folder:
+        parcels = RawZone(folder).stage(feed, F.lit("all"))
+        return in_parallel(spark, lambda own: work(own.table, read_files(spark, [own.files], feed.schema)), parcels)

@@ -57,13 +57,21 @@ class Folder:
     def find(self, pattern: str, *, folders_only: bool = False) -> list[str]:
         """The relative paths below this folder that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(Folder(self.spark, f"{literal_path(self.path)}/{pattern}")._handle)
         return sorted(
             "/".join(match.getPath().toString().split("/")[-depth:])
-            for match in matches or ()
+            for match in self._glob(pattern)
             if not folders_only or match.isDirectory()
         )
 
+    def find_last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching the others."""
+        matches = self._glob(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _glob(self, pattern: str):
+        """Hadoop returns the matches sorted by path."""
+        return self._fs.globStatus(Folder(self.spark, f"{literal_path(self.path)}/{pattern}")._handle) or ()
+
     def move_to(self, target: Folder) -> None:
         """Give this path a new name, which must be free."""
         self._fs.mkdirs(target._handle.getParent())

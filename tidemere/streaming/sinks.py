@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BATCH_NO, CHANGE_ID, CHANGE_TIME
+from tidemere.functions.partitions import partition_values
 from tidemere.functions.times import parse_time
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.changes import latest_per_key, with_change_time
+from tidemere.operators.joins import split_by_few_keys
 from tidemere.operators.monitoring import HOURLY_KEYS, hourly_counts
-from tidemere.operators.merge import NEWEST_CHANGE_WINS
-from tidemere.operators.replays import change_fingerprint
+from tidemere.operators.replays import FINGERPRINT_BYTES, change_fingerprint
 from tidemere.plans.settings import TableSettings
-from tidemere.runtime import collect_metadata, in_parallel
-from tidemere.sources.raw_zone import SourceTable, source_tables
+from tidemere.runtime import broadcast_limit, collect_metadata
+from tidemere.sources.raw_zone import SourceTable, for_each_table
 from tidemere.streaming.increments import Sink
 from tidemere.tables import AppendTable, Lake, Mark, MergeOnReadTable, NewestWinsTable, TableSpec
-from tidemere.tables.store import noting
 
 
 class TableRouter:
@@ -38,13 +38,13 @@ class TableRouter:
         self._sinks: dict[SourceTable, Sink | None] = {}
 
     def __call__(self, increment: DataFrame, mark: Mark) -> None:
-        def deliver(table: SourceTable) -> None:
+        def deliver(table: SourceTable, rows: DataFrame) -> None:
             if table not in self._sinks:
-                self._sinks[table] = self._open_sink(table, increment.columns)
+                self._sinks[table] = self._open_sink(table, rows.columns)
             if sink := self._sinks[table]:
-                sink(increment.where(table.owns_row()), mark)
+                sink(rows, mark)
 
-        in_parallel(increment.sparkSession, deliver, source_tables(increment))
+        for_each_table(increment, deliver)
 
     def tables(self) -> list[SourceTable]:
         """The tables that were served so far."""
@@ -61,7 +61,7 @@ def merge_by_table(lake: Lake, settings: TableSettings) -> TableRouter:
 
     def open_sink(table: SourceTable, columns: Sequence[str]) -> Sink | None:
         spec = settings.usable_spec(table, columns)
-        return NewestWinsTable(lake, spec, NEWEST_CHANGE_WINS).merge if spec.keys else None
+        return NewestWinsTable(lake, spec).merge if spec.keys else None
 
     return TableRouter(open_sink)
 
@@ -87,38 +87,44 @@ class HourlyCounts:
         self.store = lake.plain_table(database, name)
 
     def __call__(self, increment: DataFrame, mark: Mark) -> None:
-        head = self.store.head()
-        if head.holds(mark):
-            self.store.sync()
+        if self.store.skips(mark):
             return
         counts = hourly_counts(with_change_time(increment))
-        if head:
+        if self.store.head():
             sums = [F.sum(name).alias(name) for name in counts.columns if name not in HOURLY_KEYS]
             counts = counts.unionByName(self.store.read()).groupBy(*HOURLY_KEYS).agg(*sums)
-        self.store.write(counts, notes=noting(mark))
+        self.store.write(counts, mark=mark)
 
 
 class FirstCopies:
     """Appends each change when it is first seen, however far apart its copies arrive.
 
     The output itself remembers what was seen, as one fingerprint per row. Copies share their source
-    time, so the output is partitioned by its month and an increment is compared with those months only.
+    time, so the output is partitioned by its day and an increment is compared with those days only.
     """
 
     FINGERPRINT = "_fingerprint"
-    MONTH = "_source_month"
+    DAY = "_source_day"
 
     def __init__(self, lake: Lake, database: str, name: str) -> None:
-        self.table = AppendTable(lake, TableSpec(database, name, partition_by=self.MONTH, parse_time=False, dropped=()))
+        self.table = AppendTable(lake, TableSpec(database, name, partition_by=self.DAY, parse_time=False, dropped=()))
 
     def __call__(self, increment: DataFrame, mark: Mark) -> None:
-        month = F.trunc(parse_time(F.col(CHANGE_TIME)).cast("date"), "month")
-        rows = increment.withColumns({self.FINGERPRINT: change_fingerprint(increment), self.MONTH: month})
-        fresh = latest_per_key(rows, [self.FINGERPRINT], [F.bitwise_not(CHANGE_ID)]).select(rows.columns)
-        head = self.table.store.head()
-        if head and not head.holds(mark):
-            months = [row[0] for row in collect_metadata(increment.select(F.unix_date(month)).distinct(), "months")]
-            stored_month = F.unix_date(self.MONTH)
-            seen = self.table.store.read().where(stored_month.isin(months) | stored_month.isNull())
-            fresh = fresh.join(seen.select(self.FINGERPRINT), self.FINGERPRINT, "left_anti")
-        self.table.append(fresh, mark)
+        if self.table.store.skips(mark):
+            return
+        day = parse_time(CHANGE_TIME).cast("date")
+        rows = increment.withColumns({self.FINGERPRINT: change_fingerprint(increment), self.DAY: day})
+        smallest_id_first = [F.bitwise_not(CHANGE_ID)]
+        fresh = latest_per_key(rows, [self.FINGERPRINT], smallest_id_first)
+        if self.table.store.head():
+            fresh = fresh.join(self._seen_before(rows), self.FINGERPRINT, "left_anti")
+        self.table.append(fresh.select(rows.columns), mark)
+
+    def _seen_before(self, rows: DataFrame) -> DataFrame:
+        """The stored fingerprints that these rows could have. For few rows they are picked out during the scan."""
+        per_day = dict(collect_metadata(rows.groupBy(F.col(self.DAY).cast("string")).count(), "days in one increment"))
+        store = self.table.store
+        seen = store.read({name for name in store.head().parts if partition_values(name)[self.DAY] in per_day})
+        if sum(per_day.values()) * FINGERPRINT_BYTES <= broadcast_limit(rows.sparkSession):
+            _, seen = split_by_few_keys(seen, rows, [self.FINGERPRINT])
+        return seen.select(self.FINGERPRINT)

@@ -3,8 +3,10 @@
 from tidemere.tables.append import AppendTable
 from tidemere.tables.catalog import Catalog
 from tidemere.tables.history import HistoryTable
-from tidemere.tables.keyed import KeyedTable, NewestWinsTable
+from tidemere.tables.keyed import KeyedTable
 from tidemere.tables.merge_on_read import MergeOnReadTable
+from tidemere.tables.newest_wins import NewestWinsTable
+from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
 from tidemere.tables.store import Mark
 
@@ -17,5 +19,6 @@ __all__ = [
     "Mark",
     "MergeOnReadTable",
     "NewestWinsTable",
+    "Quarantine",
     "TableSpec",
 ]

@@ -1,39 +1,14 @@
 """Tables without a key: every change row is kept, deletes and repeats included."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemere.errors import IncompatibleSchema
-from tidemere.functions.names import columns
-from tidemere.operators.schema import conform, merge_schemas, reads_in_place, refuse_lost_digits
-from tidemere.storage import Folder
+from tidemere.tables.loads import LOAD_NO, append_load, as_load, load_of
 from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore, noting
-
-LOAD_NO = "_load_no"
-
-
-def _append_load(store: TableStore, rows: DataFrame, mark: Mark | None, *, may_rewrite: bool = False) -> Commit | None:
-    """Add rows to a store that is partitioned by `LOAD_NO`.
+from tidemere.tables.store import Commit, Mark, TableStore
 
-    Each load is a set of new partitions, so one catalog call shows it to readers whole, and no file
-    has to be moved. New columns extend the schema, and earlier rows read them as null. A new type
-    that earlier files can't be read as is refused unless they `may_rewrite`.
-    """
-    head = store.head()
-    if head.holds(mark):
-        store.sync()
-        return None
-    rows = rows.withColumn(LOAD_NO, F.lit(head.number + 1))
-    schema = merge_schemas(head.schema, rows.schema)
-    refuse_lost_digits(rows, schema)
-    rows = conform(rows, schema).select(columns(schema.names))
-    if reads_in_place(head.schema, schema):
-        return store.write(rows, replacing=(), notes=noting(mark))
-    if not may_rewrite:
-        raise IncompatibleSchema(f"the delivered column types would need the files of {store.folder} rewritten")
-    refuse_lost_digits(store.read(), schema)
-    return store.write(rows.unionByName(conform(store.read(), schema)), notes=noting(mark))
+_CONSOLIDATED = "consolidated_up_to"
 
 
 class AppendTable:
@@ -48,31 +23,29 @@ class AppendTable:
             (*spec.partitioning, LOAD_NO),
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
-            rebalance=bool(spec.partitioning),
         )
 
-    def append(self, changes: DataFrame, mark: Mark | None = None) -> Commit | None:
-        """Store all rows. Returns None if the table already holds the delivery with this mark."""
-        prepared = self.spec.prepare(changes)
-        return _append_load(self.store, prepared.select(columns(self.spec.stored_schema(prepared).names)), mark)
-
     def read(self) -> DataFrame:
         return self.entry.read()
 
-
-class Quarantine:
-    """Rows that a load refused, kept exactly as they arrived."""
-
-    def __init__(self, folder: Folder) -> None:
-        self.store = TableStore(folder, partition_by=[LOAD_NO], rebalance=True)
-
-    def add(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        _append_load(self.store, rows, mark, may_rewrite=True)
-
-    def clear(self) -> None:
-        """Forget the rows so far, before a run that reads its whole source again."""
-        if loads := self.store.head().parts:
-            self.store.amend(dropping=loads)
-
-    def read(self) -> DataFrame:
-        return self.store.read().drop(LOAD_NO)
+    def append(self, changes: DataFrame, mark: Mark | None = None) -> Commit | None:
+        """Store all rows. Returns None if the table already holds the delivery with this mark."""
+        return append_load(self.store, self.spec.stored_rows(changes), mark, regroup=bool(self.spec.partitioning))
+
+    def pending(self) -> list[int]:
+        """The numbers of the loads that came since the last `consolidate`, ascending."""
+        head = self.store.head()
+        loads = set(map(load_of, head.parts)) if LOAD_NO in head.partition_by else ()
+        return sorted(load for load in loads if not head.holds(Mark(_CONSOLIDATED, load)))
+
+    def consolidate(self) -> Commit | None:
+        """Rewrite the pending loads as one, which keeps frequent appends from piling up partitions and small files.
+
+        No row is changed, and none is rewritten a second time. Appends may go on meanwhile.
+        """
+        loads = self.pending()
+        if len(loads) < 2:
+            return None
+        partitions = {name for name in self.store.head().parts if loads[0] <= load_of(name) <= loads[-1]}
+        rows = as_load(self.store.read(partitions), loads[-1])
+        return self.store.write(rows, replacing=partitions, mark=Mark(_CONSOLIDATED, loads[-1]))

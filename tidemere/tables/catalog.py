@@ -10,19 +10,16 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemere.errors import WriteConflict
 from tidemere.functions.names import quoted, quoted_list, sql_text
-from tidemere.functions.partitions import NULL_PARTITION
+from tidemere.functions.partitions import WHOLE_TABLE, partition_values
+from tidemere.runtime import small_frame
 from tidemere.storage import Folder, unique_suffix
 
-# The name of the single partition of an unpartitioned table.
-WHOLE_TABLE = ""
-
 # What a sync did to a partition.
 ADDED, REFRESHED, DROPPED, UNTOUCHED = "added", "refreshed", "dropped", "untouched"
 
@@ -77,15 +74,26 @@ class Catalog:
     in_place: bool = False
 
     def database_name(self, database: str) -> str:
-        return _legal(self.prefix + database)
+        return legal_name(self.prefix + database)
 
     def ensure_database(self, database: str) -> None:
         name = self.database_name(database)
         location = f" LOCATION {sql_text(self.home / name)}" if self.home else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{location}")
 
+    def listing(self, databases: Iterable[str]) -> DataFrame:
+        """The `database_name`, without the prefix, and the `table_name` of every entry in these databases."""
+        entries = [
+            (database, table.tableName)
+            for database in databases
+            if self.spark.catalog.databaseExists(quoted(self.database_name(database)))
+            for table in self.spark.sql(f"SHOW TABLES IN {quoted(self.database_name(database))}").collect()
+            if not table.isTemporary
+        ]
+        return small_frame(self.spark, entries, "database_name string, table_name string")
+
     def entry(self, database: str, name: str) -> CatalogEntry:
-        return CatalogEntry(self, database, _legal(name))
+        return CatalogEntry(self, database, legal_name(name))
 
 
 @dataclass(frozen=True)
@@ -200,12 +208,6 @@ class CatalogEntry:
         return self.catalog.spark.sql(statement)
 
 
-def partition_values(name: str) -> dict[str, str | None]:
-    """The columns and values in a partition name such as `day=2024-03-01/load_no=3`."""
-    pairs = (segment.split("=", 1) for segment in name.split("/") if segment)
-    return {unquote(key): None if value in ("", NULL_PARTITION) else unquote(value) for key, value in pairs}
-
-
 def _compare(listed: Iterable[str], synced: int, wanted: Mapping[str, Part]) -> dict[str, str]:
     """Names are matched by their values, because the catalog may escape them differently."""
     unmatched = {_clause(name): name for name in listed}
@@ -227,6 +229,6 @@ def _pairs(settings: Mapping[str, object]) -> str:
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in settings.items())
 
 
-def _legal(name: str) -> str:
+def legal_name(name: str) -> str:
     """The catalog takes only ASCII letters, digits and underscores."""
     return re.sub(r"\W", "_", name, flags=re.ASCII)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.errors import CommitNotRetained, OutOfOrderDelivery
-from tidemere.functions.names import quoted_list
-from tidemere.operators.changes import batch_numbers
+from tidemere.functions.envelope import BATCH_NO, ChangeKind, has_key
+from tidemere.functions.names import column, quoted_list
+from tidemere.functions.partitions import partition_values
+from tidemere.operators.joins import split_by_few_keys
+from tidemere.operators.profile import profile_batch
 from tidemere.operators.versions import COMMIT_NO, ENDED_COMMIT_NO, net_changes, row_versions, visible_at
-from tidemere.tables.catalog import partition_values
 from tidemere.tables.spec import Lake, TableSpec
 from tidemere.tables.store import TableStore
 
@@ -24,17 +26,21 @@ class HistoryTable:
     before, and cleaning drops whole partitions without reading a row.
 
     The catalog lists the versions as `<name>_history` and the current state as the view `<name>`.
+    The table keeps the columns that it was created with, and leaves out changes without a key.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
         self.spec = spec
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.versions = lake.catalog.entry(spec.database, f"{spec.name}_history")
-        self.store = TableStore(lake.folder(spec), self.versions, [ENDED_COMMIT_NO], retained=2, parallelism=spec.parallelism)
+        # The rows hold the history; the files of one earlier write stay for readers that are under way.
+        self.store = TableStore(
+            lake.folder(spec), self.versions, [ENDED_COMMIT_NO], retained=2, parallelism=spec.parallelism
+        )
 
     def create(self, stored: DataFrame, changes: DataFrame) -> None:
         """Start the history with `stored`, one row per key, as commit 0, and apply the first deliveries."""
-        self._extend(stored, [0], changes, replacing=None)
+        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), [0], changes, replacing=None)
         shown = quoted_list([*stored.columns, COMMIT_NO])
         self.entry.define_view(f"SELECT {shown} FROM {self.versions} WHERE {ENDED_COMMIT_NO} IS NULL")
 
@@ -50,7 +56,7 @@ class HistoryTable:
         return self.entry.read()
 
     def read_as_of(self, commit: int) -> DataFrame:
-        """The table as it stood just after a retained commit."""
+        """The table as it stood just after a commit. Raises `CommitNotRetained` unless that is retained."""
         self._require_retained(commit)
         return self._seen_since(commit).where(visible_at(commit)).drop(ENDED_COMMIT_NO)
 
@@ -62,27 +68,40 @@ class HistoryTable:
 
     def roll_back_to(self, commit: int) -> None:
         """Undo all later commits: their versions vanish, and the versions that they ended are current again."""
-        self._require_retained(commit)
-        restored = self.read_as_of(commit).withColumn(ENDED_COMMIT_NO, F.lit(None).cast("int"))
+        restored = _as_current(self.read_as_of(commit))
         kept = [number for number in self._commits() if number <= commit]
-        self.store.write(restored, self._partitions_ended_after(commit), {_COMMITS: kept})
+        undone = self._partitions_ended_after(commit)
+        self.store.write(restored, replacing=undone, notes={_COMMITS: kept}, regroup=False)
 
     def clean(self) -> list[str]:
-        """Remove the versions that no retained commit sees. Returns the partitions that held them."""
+        """Remove the versions that no retained commit sees. Returns the partitions that held them.
+
+        Files that an earlier run wrote leave the table too, and show up in `store.expired_folders()`.
+        """
         retained = self.retained_commits()
-        unseen = sorted(self.store.head().parts.keys() - self._partitions_ended_after(retained[0]))
+        unseen = self.store.head().parts.keys() - self._partitions_ended_after(retained[0])
         if unseen:
             self.store.amend(dropping=unseen, notes={_COMMITS: retained}, retained=1)
-        return unseen
+        return sorted(unseen)
 
     def _extend(self, current: DataFrame, commits: list[int], changes: DataFrame, replacing: set[str] | None) -> None:
-        batches = batch_numbers(changes)
+        keys = self.spec.keys
+        rows = self.spec.prepare(changes)
+        profile = profile_batch(rows, keys, [BATCH_NO], column(BATCH_NO))
+        batches = sorted(profile.labels_with(ChangeKind))
         if batches and batches[0] <= commits[-1]:
             raise OutOfOrderDelivery(f"delivery {batches[0]} came after commit {commits[-1]}")
-        if batches or replacing is None:
-            rows = self.spec.prepare(changes)
-            versions = row_versions(current, rows, self.spec.keys, self.spec.ranking_of(rows))
-            self.store.write(versions, replacing, {_COMMITS: commits + batches})
+        if not batches and replacing is not None:
+            return
+
+        rows, ranking = rows.where(has_key(keys)), self.spec.ranking_of(rows)
+        if profile.is_small:
+            untouched, met = split_by_few_keys(current, rows, keys)
+            versions = _as_current(untouched).unionByName(self.store.regrouped(row_versions(met, rows, keys, ranking)))
+        else:
+            versions = row_versions(current, rows, keys, ranking)
+        regroup = len(batches) > 1 and not profile.is_small
+        self.store.write(versions, replacing=replacing, notes={_COMMITS: commits + batches}, regroup=regroup)
 
     def _commits(self) -> list[int]:
         return self.store.head().notes[_COMMITS]
@@ -98,3 +117,7 @@ class HistoryTable:
         """The partition of the current versions, and those of versions that outlived `commit`."""
         ends = {name: partition_values(name)[ENDED_COMMIT_NO] for name in self.store.head().parts}
         return {name for name, end in ends.items() if end is None or (commit is not None and int(end) > commit)}
+
+
+def _as_current(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ENDED_COMMIT_NO, F.lit(None).cast("int"))

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemere.functions.envelope import OP, ChangeKind, change_kind, has_key, is_delete
-from tidemere.functions.names import columns, quoted_list
-from tidemere.operators.changes import current_rows, latest_per_key
-from tidemere.operators.joins import with_keys_of
-from tidemere.operators.merge import FROM_CHANGE, NEWEST_WINS, OP_AWARE, TOMBSTONE, MergePolicy
-from tidemere.operators.schema import conform, merge_schemas, reads_in_place, refuse_lost_digits
-from tidemere.runtime import collect_metadata
-from tidemere.tables.append import Quarantine
+from tidemere.functions.envelope import ACCEPTED, OP, has_key, is_delete
+from tidemere.functions.names import columns
+from tidemere.operators.changes import Ranking, current_rows, latest_per_key
+from tidemere.operators.joins import split_by_few_keys, with_keys_of
+from tidemere.operators.merge import OP_AWARE, MergePolicy
+from tidemere.operators.profile import BatchProfile, profile_batch
+from tidemere.operators.schema import merge_schemas, reads_in_place, widen
+from tidemere.runtime import collect_metadata, meanwhile
+from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore, noting
+from tidemere.tables.store import Commit, Mark, TableStore
 
 
 class KeyedTable:
@@ -32,13 +33,20 @@ class KeyedTable:
         self.spec = spec
         self.entry = lake.catalog.entry(spec.database, entry_name or spec.name)
         self.store = TableStore(
-            lake.folder(spec), self.entry, spec.partitioning, retained=spec.retained_commits, parallelism=spec.parallelism
+            lake.folder(spec),
+            self.entry,
+            spec.partitioning,
+            retained=spec.retained_commits,
+            parallelism=spec.parallelism,
         )
-        self.rejected = Quarantine(lake.folder(spec) / "_rejected")
+        self.rejected = Quarantine.of(self.store)
 
     def exists(self) -> bool:
-        """Whether the catalog lists the table, after catching up with a commit that it missed."""
-        return self.entry.exists() or (bool(self.store.head()) and self._catch_up() is None)
+        """Whether the catalog lists the table, once it has caught up with any commit that it missed."""
+        if self.entry.exists():
+            return True
+        self.store.sync()
+        return bool(self.store.head())
 
     def read(self) -> DataFrame:
         return self.entry.read()
@@ -48,52 +56,58 @@ class KeyedTable:
 
         With `clean`, store only each live key's latest row. No table is made if no row has a key.
         """
-        if self.store.head().holds(mark):
-            return self._catch_up()
-        rows = self._prepare(changes)
-        schema = self.spec.stored_schema(rows)
-        self._set_aside(changes, not changes.where(~has_key(self.spec.keys)).select(F.lit(1)).isEmpty(), mark)
-        rows = rows.where(has_key(self.spec.keys))
-        if rows.isEmpty():
+        if self.store.skips(mark):
             return None
-        if clean:
-            rows = current_rows(rows, self.spec.identity, self.spec.ranking_of(rows))
-        return self.store.write(rows.select(columns(schema.names)), notes=noting(mark))
-
-    def merge(self, changes: DataFrame, policy: MergePolicy = OP_AWARE, mark: Mark | None = None) -> Commit | None:
-        """Apply a batch in one commit, creating the table if it is missing.
-
-        One pass over the key, op and partition columns tells which phases and partitions have work.
+        keys = self.spec.keys
+        rows = self._prepare(changes)
+        profile = profile_batch(rows, keys)
+        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+            if not profile.labels_with(ACCEPTED):
+                return None
+            stored_columns = self.spec.stored_schema(rows).names
+            rows = rows.where(has_key(keys))
+            if clean:
+                rows = current_rows(rows, keys, self.spec.ranking_of(rows), within=self.spec.identity)
+            staged = self.store.stage(rows.select(columns(stored_columns)))
+        return self.store.commit(staged, mark=mark)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        policy: MergePolicy = OP_AWARE,
+        mark: Mark | None = None,
+        *,
+        ranking: Ranking | None = None,
+    ) -> Commit | None:
+        """Apply a batch in one commit, creating the table if it is missing. `ranking` overrides the spec's.
+
+        The batch is profiled first, to skip the phases and partitions without work. If its keys can be
+        broadcast, the stored rows that it leaves alone go from old files to new ones without a shuffle.
         The schema grows with the batch; only a type that old files can't be read as rewrites everything.
         """
-        head = self.store.head()
-        if head.holds(mark):
-            return self._catch_up()
+        if self.store.skips(mark):
+            return None
+        head, keys = self.store.head(), self.spec.keys
         rows = self._prepare(changes)
         schema = merge_schemas(head.schema, self.spec.stored_schema(rows))
-        refuse_lost_digits(rows, schema)
-        rows = conform(rows, schema)
-
-        work = self._profile(rows, schema)
-        self._set_aside(changes, ChangeKind.REJECTED in work, mark)
-        policy = policy.narrowed_to(set(work))
-        touched = set().union(*(names for kind, names in work.items() if kind in policy.acts_on))
-        if head and not touched:
-            return None
-
-        rows = rows.where(has_key(self.spec.keys))
-        if not reads_in_place(head.schema, schema):
-            refuse_lost_digits(self.store.read(), schema)
-            touched = None
-        elif head and self.spec.global_key and self.spec.partition_by:
-            touched = self._partitions_of_moves(rows, schema, touched, policy)
-        stored = conform(self.store.read(touched), schema)
-        merged = policy.apply(stored, rows, self.spec.identity, self.spec.ranking_of(rows))
-        return self.store.write(merged, touched, noting(mark))
-
-    def _catch_up(self) -> None:
-        """Finish a commit that was recorded just before its job stopped."""
-        self.store.sync()
+        rows = widen(rows, schema)
+        ranking = ranking or self.spec.ranking_of(rows)
+        profile = profile_batch(rows, keys, self.spec.partitioning, self.store.partition_name(schema))
+        policy = policy.narrowed_to(profile.labels)
+
+        # The rejected rows are committed first, because a restart skips a delivery that the table holds.
+        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+            if head and policy.fits(head.schema.names) and not profile.labels_with(policy.acts_on):
+                return None
+            rows = rows.where(has_key(keys))
+            touched = self._partitions_to_rewrite(rows, ranking, schema, profile, policy)
+            stored = widen(self.store.read(touched), schema)
+            if profile.is_small and touched is not None:
+                untouched, changed = policy.apply_to_few(stored, rows, self.spec.identity, ranking)
+                staged = self.store.stage(untouched.unionByName(self.store.regrouped(changed)), regroup=False)
+            else:
+                staged = self.store.stage(policy.apply(stored, rows, self.spec.identity, ranking))
+        return self.store.commit(staged, replacing=touched, mark=mark)
 
     def _prepare(self, changes: DataFrame) -> DataFrame:
         rows = self.spec.prepare(changes)
@@ -101,50 +115,22 @@ class KeyedTable:
             rows = rows.withColumn(self.spec.commit_column, F.lit(self.store.head().number + 1))
         return rows
 
-    def _set_aside(self, changes: DataFrame, any_rejected: bool, mark: Mark | None) -> None:
-        if any_rejected:
-            self.rejected.add(changes.where(~has_key(self.spec.keys)), mark)
-
-    def _profile(self, rows: DataFrame, schema: StructType) -> dict[ChangeKind, set[str]]:
-        """For each kind of change in the batch, the partitions that it names."""
-        pairs = rows.select(change_kind(self.spec.keys), self.store.partition_name(schema)).distinct()
-        work: dict[ChangeKind, set[str]] = {}
-        for kind, partition in collect_metadata(pairs, "partitions in one batch"):
-            work.setdefault(ChangeKind(kind), set()).add(partition)
-        return work
-
-    def _partitions_of_moves(self, rows: DataFrame, schema: StructType, named: set[str], policy: MergePolicy) -> set[str]:
-        """With a global key: the partitions that hold a changed key now, and those that will."""
-        holding = with_keys_of(conform(self.store.read(), schema), rows, self.spec.keys)
-        names = holding.select(self.store.partition_name(schema))
+    def _partitions_to_rewrite(
+        self, rows: DataFrame, ranking: Ranking, schema: StructType, profile: BatchProfile, policy: MergePolicy
+    ) -> set[str] | None:
+        """The partitions that may gain, change or lose rows; None if every stored row has to change."""
+        head = self.store.head()
+        if not reads_in_place(head.schema, schema) or not policy.fits(head.schema.names):
+            return None
+        named = profile.labels_with(policy.acts_on)
+        if not (head and self.spec.global_key and self.spec.partition_by):
+            return named
+
+        # A global key's row may lie anywhere now, and goes where its deciding change says.
+        stored, keys, partition = widen(self.store.read(), schema), self.spec.keys, self.store.partition_name(schema)
+        holding = split_by_few_keys(stored, rows, keys)[1] if profile.is_small else with_keys_of(stored, rows, keys)
+        names = holding.select(partition)
         if policy is OP_AWARE:
-            winners = latest_per_key(rows, self.spec.keys, self.spec.ranking_of(rows), [*self.spec.partitioning, OP])
-            names, named = names.union(winners.where(~is_delete()).select(self.store.partition_name(schema))), set()
+            winners = latest_per_key(rows, keys, ranking, [*self.spec.partitioning, OP])
+            names, named = names.union(winners.where(~is_delete()).select(partition)), set()
         return named | {row[0] for row in collect_metadata(names.distinct(), "partitions in one batch")}
-
-
-class NewestWinsTable:
-    """A keyed table that late, replayed or reordered deliveries can't set back.
-
-    Its rows and tombstones lie in `<name>_state`; readers use the view `<name>`, which hides the latter.
-    """
-
-    def __init__(self, lake: Lake, spec: TableSpec, policy: MergePolicy = NEWEST_WINS) -> None:
-        self.spec = spec
-        self.state = KeyedTable(lake, replace(spec, partition_by=None), f"{spec.name}_state")
-        self.entry = lake.catalog.entry(spec.database, spec.name)
-        self._policy = policy
-
-    def merge(self, changes: DataFrame, mark: Mark | None = None) -> Commit | None:
-        commit = self.state.merge(changes, self._policy, mark)
-        self.register()
-        return commit
-
-    def register(self) -> None:
-        stored = self.state.store.head().schema.names
-        shown = quoted_list(name for name in stored if name not in (TOMBSTONE, FROM_CHANGE))
-        alive = f"NOT {TOMBSTONE}" if TOMBSTONE in stored else "true"
-        self.entry.define_view(f"SELECT {shown} FROM {self.state.entry} WHERE {alive}")
-
-    def read(self) -> DataFrame:
-        return self.entry.read()

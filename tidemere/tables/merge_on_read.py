@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tidemere.errors import IncompatibleSchema, OutOfOrderDelivery
-from tidemere.functions.envelope import DELETE_OP, OP, UPDATE_OP, ChangeKind, change_kind, has_key
-from tidemere.functions.names import column, columns
+from tidemere.errors import IncompatibleSchema, LakeError, OutOfOrderDelivery
+from tidemere.functions.envelope import DELETE_OP, OP, UPDATE_OP, ChangeKind, has_key
+from tidemere.functions.names import column, columns, has_column
+from tidemere.functions.partitions import partition_values
 from tidemere.operators.changelog import (
     COMMITS_PER_COMPACTION,
     DELIVERY_NO,
@@ -20,13 +22,23 @@ from tidemere.operators.changelog import (
     log_entries,
     realtime_query,
 )
-from tidemere.operators.merge import merge_op_aware
-from tidemere.operators.schema import conform, merge_schemas, reads_in_place, refuse_lost_digits
-from tidemere.runtime import collect_metadata, small_frame
-from tidemere.tables.catalog import partition_values
+from tidemere.operators.profile import BatchProfile, profile_batch
+from tidemere.operators.schema import merge_schemas, reads_in_place, widen
+from tidemere.runtime import meanwhile, small_frame
 from tidemere.tables.keyed import KeyedTable
 from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore, noting
+from tidemere.tables.store import Commit, Mark, TableStore
+
+LOG_FOLDER = "_log"
+
+# What the log adds to the columns of the base, in the order of `_NewCommit`'s fields.
+_LOG_COLUMNS = StructType(
+    [
+        StructField(LOGGED_DELETE, BooleanType()),
+        StructField(DELIVERY_NO, IntegerType()),
+        StructField(LOG_COMMIT_NO, IntegerType()),
+    ]
+)
 
 _LAST_COMMIT = "last_log_commit"
 _LAST_DELIVERY = "last_delivery"
@@ -34,11 +46,19 @@ _COMPACTED = "compacted_up_to"
 
 
 class LogCommit(NamedTuple):
+    """A commit that waits in the log."""
+
     number: int
     delivery: int
     partition: str
 
 
+class _NewCommit(NamedTuple):
+    deletes: bool
+    delivery: int
+    number: int
+
+
 class MergeOnReadTable:
     """A base and a log of later changes, under three catalog names.
 
@@ -48,9 +68,10 @@ class MergeOnReadTable:
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
         self.spec = spec
-        self.base = KeyedTable(lake, replace(spec, commit_column=None), f"{spec.name}_ro")
+        base_spec = replace(spec, commit_column=None, dropped=(*spec.dropped, *_LOG_COLUMNS.names))
+        self.base = KeyedTable(lake, base_spec, f"{spec.name}_ro")
         self.log = TableStore(
-            lake.folder(spec) / "_log",
+            lake.folder(spec) / LOG_FOLDER,
             lake.catalog.entry(spec.database, f"{spec.name}_log"),
             (DELIVERY_NO, LOG_COMMIT_NO),
             retained=spec.retained_commits,
@@ -60,6 +81,7 @@ class MergeOnReadTable:
         self.rejected = self.base.rejected
 
     def exists(self) -> bool:
+        """Whether the catalog lists `<name>_ro`."""
         return self.base.exists()
 
     def read(self) -> DataFrame:
@@ -73,7 +95,7 @@ class MergeOnReadTable:
         commit = self.base.bulk_load(changes, mark, clean=clean)
         log = self.log.head()
         if log.parts and not log.holds(mark) and (commit or self.base.store.head().holds(mark)):
-            self.log.amend(dropping=log.parts, notes=noting(mark))
+            self.log.amend(dropping=log.parts, mark=mark)
         self.register()
         return commit
 
@@ -97,36 +119,28 @@ class MergeOnReadTable:
         If the rows hold several deliveries, `delivery` names the column that numbers them. Each then
         gets its own commits, all in one write. Returns None if nothing was logged.
         """
-        head = self.log.head()
+        head, keys = self.log.head(), self.spec.keys
         if head.holds(mark) or self.base.store.head().holds(mark):
             self.register()
             return None
         rows = self.spec.prepare(changes)
         schema = self._widen_base(rows)
-        last_delivery = head.notes.get(_LAST_DELIVERY)
-        delivery_no = F.lit((last_delivery or 0) + 1) if delivery is None else column(delivery).cast("int")
-
-        found = collect_metadata(rows.select(delivery_no, change_kind(self.spec.keys)).distinct(), "deliveries")
-        if any(kind == ChangeKind.REJECTED.value for _, kind in found):
-            self.rejected.add(changes.where(~has_key(self.spec.keys)), mark)
-        logged_kinds = (ChangeKind.UPSERT.value, ChangeKind.DELETE.value)
-        commits = sorted((number, kind == ChangeKind.DELETE.value) for number, kind in found if kind in logged_kinds)
-        if not commits:
-            return None
-        if last_delivery is not None and commits[0][0] <= last_delivery:
-            raise OutOfOrderDelivery(f"delivery {commits[0][0]} came after delivery {last_delivery} was logged")
-
-        first = head.notes.get(_LAST_COMMIT, 0) + 1
-        numbers = small_frame(
-            rows.sparkSession,
-            [(*commit, number) for number, commit in enumerate(commits, first)],
-            f"{DELIVERY_NO} int, {LOGGED_DELETE} boolean, {LOG_COMMIT_NO} int",
-        )
-        accepted = conform(rows.where(has_key(self.spec.keys)), schema)
-        entries = log_entries(accepted, self.spec.identity, schema.names, delivery_no, self.spec.ranking_of(accepted))
-        numbered = entries.join(numbers, [DELIVERY_NO, LOGGED_DELETE]).select(columns(_log_schema(schema).names))
-        progress = {_LAST_COMMIT: first + len(commits) - 1, _LAST_DELIVERY: commits[-1][0], **noting(mark)}
-        return self.log.write(numbered, replacing=(), notes=progress)
+        rows = widen(rows, schema)
+        ranking = self.spec.ranking_of(rows)
+        delivery_no = column(delivery).cast("int") if delivery else F.lit(head.notes.get(_LAST_DELIVERY, 0) + 1)
+        rows = rows.withColumn(DELIVERY_NO, delivery_no)
+        profile = profile_batch(rows, keys, [DELIVERY_NO], column(DELIVERY_NO))
+        commits = _number_commits(profile, head)
+
+        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+            if not commits:
+                return None
+            entries = log_entries(rows.where(has_key(keys)), self.spec.identity, schema.names, DELIVERY_NO, ranking)
+            numbered = entries.join(small_frame(rows.sparkSession, commits, _LOG_COLUMNS), [DELIVERY_NO, LOGGED_DELETE])
+            several_deliveries = commits[0].delivery != commits[-1].delivery
+            staged = self.log.stage(numbered.select(columns(_log_schema(schema).names)), regroup=several_deliveries)
+        progress = {_LAST_COMMIT: commits[-1].number, _LAST_DELIVERY: commits[-1].delivery}
+        return self.log.commit(staged, replacing=(), mark=mark, notes=progress)
 
     def pending(self) -> list[LogCommit]:
         """The commits that wait in the log, oldest first."""
@@ -136,11 +150,12 @@ class MergeOnReadTable:
     def due_commit(self, threshold: int = COMMITS_PER_COMPACTION) -> int | None:
         """The commit up to which the log would be folded if the threshold were checked after each delivery."""
         pending = self.pending()
-        ends = {commit.delivery: commit.number for commit in pending}.values()
+        last_of_each_delivery = {commit.delivery: commit.number for commit in pending}.values()
         due = None
-        for end in ends:
-            if end - (pending[0].number - 1 if due is None else due) >= threshold:
-                due = end
+        for number in last_of_each_delivery:
+            folded_up_to = pending[0].number - 1 if due is None else due
+            if number - folded_up_to >= threshold:
+                due = number
         return due
 
     def compact(self, up_to: int) -> None:
@@ -150,42 +165,48 @@ class MergeOnReadTable:
         applies them a second time, which changes nothing, so a stop at any point is harmless.
         """
         self.fold_into_base(up_to)
-        if folded := [commit.partition for commit in self.pending() if commit.number <= up_to]:
+        if folded := self._partitions_up_to(up_to):
             self.log.amend(dropping=folded)
 
     def fold_into_base(self, up_to: int) -> None:
-        """The first half of `compact`. Only base partitions with log entries are rewritten."""
-        store = self.base.store
-        head, mark = store.head(), Mark(_COMPACTED, up_to)
-        folded = [commit.partition for commit in self.pending() if commit.number <= up_to]
-        if head.holds(mark) or not folded:
-            store.sync()
-            return
-        entries = self.log.read(folded).withColumn(OP, F.when(F.col(LOGGED_DELETE), DELETE_OP).otherwise(self._kept_op(head)))
-        touched = None
-        if self.spec.partition_by and not self.spec.global_key:
-            names = entries.select(store.partition_name(head.schema)).distinct()
-            touched = {row[0] for row in collect_metadata(names, "partitions in the log")}
-        merged = merge_op_aware(store.read(touched), entries, self.spec.identity, [LOG_COMMIT_NO])
-        store.write(merged, touched, noting(mark))
-
-    @staticmethod
-    def _kept_op(base: Commit):
-        return F.col(OP) if OP in (name.lower() for name in base.schema.names) else F.lit(UPDATE_OP)
+        """The first half of `compact`: a merge of log entries into the base, in which later commits win."""
+        if folded := self._partitions_up_to(up_to):
+            entries = self.log.read(folded)
+            upsert_op = F.col(OP) if has_column(entries.columns, OP) else F.lit(UPDATE_OP)
+            changes = entries.withColumn(OP, F.when(F.col(LOGGED_DELETE), DELETE_OP).otherwise(upsert_op))
+            self.base.merge(changes, mark=Mark(_COMPACTED, up_to), ranking=[LOG_COMMIT_NO])
+
+    def _partitions_up_to(self, number: int) -> set[str]:
+        return {commit.partition for commit in self.pending() if commit.number <= number}
 
     def _widen_base(self, rows: DataFrame) -> StructType:
         """Extend the schema of base and log to hold these rows, without touching a file."""
-        known = self.base.store.head().schema
-        schema = merge_schemas(known, self.spec.stored_schema(rows))
-        if not reads_in_place(known, schema):
+        base = self.base.store.head()
+        if not base:
+            raise LakeError(f"{self.base.entry} needs its first load before changes can be logged")
+        schema = merge_schemas(base.schema, self.spec.stored_schema(rows))
+        if not reads_in_place(base.schema, schema):
             raise IncompatibleSchema(f"the delivered column types would need {self.base.entry} rewritten")
-        refuse_lost_digits(rows, schema)
-        if schema != known:
+        if schema != base.schema:
             self.base.store.amend(schema=schema)
-        if self.log.head().schema != _log_schema(schema):
+        if self.log.head().schema != _log_schema(schema) or not self.realtime.exists():
             self.register()
         return schema
 
 
 def _log_schema(base: StructType) -> StructType:
-    return StructType(list(base.fields)).add(LOGGED_DELETE, "boolean").add(DELIVERY_NO, "integer").add(LOG_COMMIT_NO, "integer")
+    return StructType([*base, *_LOG_COLUMNS])
+
+
+def _number_commits(profile: BatchProfile, log: Commit) -> list[_NewCommit]:
+    """The commits that a batch adds to a log, in order. The profile's labels are delivery numbers."""
+    phases = sorted(
+        (delivery, kind is ChangeKind.DELETE)
+        for kind in (ChangeKind.UPSERT, ChangeKind.DELETE)
+        for delivery in profile.labels_with([kind])
+    )
+    last_delivery = log.notes.get(_LAST_DELIVERY)
+    if phases and last_delivery is not None and phases[0][0] <= last_delivery:
+        raise OutOfOrderDelivery(f"delivery {phases[0][0]} came after delivery {last_delivery} was logged")
+    first = log.notes.get(_LAST_COMMIT, 0) + 1
+    return [_NewCommit(deletes, delivery, number) for number, (delivery, deletes) in enumerate(phases, first)]

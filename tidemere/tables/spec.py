@@ -10,11 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from tidemere.errors import UnusableSetting
 from tidemere.functions.envelope import CHANGE_ID, CHANGE_TIME, OP, TRANSPORT_COLUMNS
-from tidemere.functions.names import has_column
+from tidemere.functions.names import columns, has_column
+from tidemere.functions.partitions import key_bucket
 from tidemere.operators.changes import Ranking, row_of, with_change_time
 from tidemere.storage import Folder
 from tidemere.tables.catalog import Catalog
-from tidemere.tables.store import RETAINED_COMMITS, TableStore
+from tidemere.tables.store import COMMITS_FOLDER, RETAINED_COMMITS, TableStore
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Lake:
     def folder(self, spec: TableSpec) -> Folder:
         return self.root / spec.database / spec.name
 
+    def tables(self) -> list[tuple[str, str]]:
+        """The database and name of every table that has at least one commit."""
+        return [tuple(path.split("/")[:2]) for path in self.root.find(f"*/*/{COMMITS_FOLDER}")]
+
     def plain_table(self, database: str, name: str) -> TableStore:
         """An unpartitioned table that is always written as a whole, such as a summary."""
         return TableStore(self.root / database / name, self.catalog.entry(database, name))
@@ -47,6 +52,8 @@ class TableSpec:
         partition_by: The column that partitions the table, if any.
         global_key: Whether a key is unique across partitions. By default it is unique only within
             its partition, so a row whose partition value changes leaves its old copy behind.
+        key_buckets: Spread the rows over this many further partitions by a hash of their key. A merge
+            rewrites only the buckets that it touches, which pays if batches have fewer keys than that.
         ranking: Of several changes of one key, the one with the greatest value here is the latest.
         tie_break: Decides between equal ranks. Without this column, op and a hash of the row do.
         parse_time: Whether to store the source time as a timestamp when it arrives as text.
@@ -60,6 +67,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     partition_by: str | None = None
     global_key: bool = False
+    key_buckets: int | None = None
     ranking: str = CHANGE_TIME
     tie_break: str = CHANGE_ID
     parse_time: bool = True
@@ -68,31 +76,48 @@ class TableSpec:
     parallelism: int | None = None
     retained_commits: int = RETAINED_COMMITS
 
+    @property
+    def bucket_column(self) -> str | None:
+        """Its name holds the number of buckets, so that a stored table refuses another number."""
+        return f"_bucket_of_{self.key_buckets}" if self.keys and self.key_buckets else None
+
     @property
     def partitioning(self) -> tuple[str, ...]:
-        return () if self.partition_by is None else (self.partition_by,)
+        return tuple(name for name in (self.partition_by, self.bucket_column) if name is not None)
 
     @property
     def identity(self) -> tuple[str, ...]:
         """The columns on which a change meets its stored row."""
-        return self.keys if self.global_key else tuple(dict.fromkeys(self.keys + self.partitioning))
+        if self.global_key or self.partition_by in (None, *self.keys):
+            return self.keys
+        return (*self.keys, self.partition_by)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        """Check that the rows have the columns this table relies on, and read their source time.
+        """Check that the rows have the columns this table relies on, and add or convert what it derives.
 
         Files of a full load may lack `op` altogether; their rows get a null one.
         """
-        needed = (*self.keys, *self.partitioning, *((self.ranking,) if self.keys else ()))
-        if missing := [name for name in needed if name not in changes.columns]:
+        needed = (*self.keys, self.partition_by, self.ranking if self.keys else None)
+        if missing := [name for name in needed if name is not None and name not in changes.columns]:
             raise UnusableSetting(f"{self.database}.{self.name} has no column {', '.join(map(repr, missing))}")
         if not has_column(changes.columns, OP):
             changes = changes.withColumn(OP, F.lit(None).cast("string"))
-        return with_change_time(changes) if self.parse_time else changes
+        if self.parse_time:
+            changes = with_change_time(changes)
+        if self.bucket_column:
+            changes = changes.withColumn(self.bucket_column, key_bucket(self.keys, self.key_buckets))
+        return changes
 
     def stored_schema(self, prepared: DataFrame) -> StructType:
+        """The columns of prepared rows that the table keeps. One that identifies a row is never dropped."""
         needed = {*self.keys, *self.partitioning}
-        stored = (field for field in prepared.schema if field.name in needed or not has_column(self.dropped, field.name))
-        return StructType([StructField(field.name, field.dataType) for field in stored]).toNullable()
+        kept = (field for field in prepared.schema if field.name in needed or not has_column(self.dropped, field.name))
+        return StructType([StructField(field.name, field.dataType) for field in kept]).toNullable()
+
+    def stored_rows(self, changes: DataFrame) -> DataFrame:
+        """All rows, in the form in which the table keeps them."""
+        prepared = self.prepare(changes)
+        return prepared.select(columns(self.stored_schema(prepared).names))
 
     def ranking_of(self, prepared: DataFrame) -> Ranking:
         """A total order of a key's changes, so that a rerun or a retried task picks the same row."""

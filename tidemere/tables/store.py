@@ -18,15 +18,18 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField, S
 
 from tidemere.errors import CommitNotRetained, UnusableSetting, WriteConflict
 from tidemere.functions.names import column, columns
-from tidemere.functions.partitions import NULL_PARTITION, folder_name
+from tidemere.functions.partitions import NULL_PARTITION, WHOLE_TABLE, folder_name
 from tidemere.runtime import empty_frame
 from tidemere.storage import Folder, OwnFolders, literal_path
-from tidemere.tables.catalog import WHOLE_TABLE, CatalogEntry, Layout, Part
+from tidemere.tables.catalog import CatalogEntry, Layout, Part
 
 # How many of a table's latest commits stay readable.
 RETAINED_COMMITS = 10
 
-_WRITE = "_write"
+COMMITS_FOLDER = "_commits"
+
+# Write folders look like a partition level, so that Spark reads any mix of them as one table.
+_WRITE_PREFIX = "_write=c"
 
 
 class Mark(NamedTuple):
@@ -38,13 +41,14 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table at one moment. `notes` holds marks and other progress, and is inherited by later commits."""
+    """A table at one moment. Later commits inherit the `marks`, and the `notes` of whoever owns the store."""
 
     number: int = -1
     oldest_retained: int = 0
     schema: StructType = field(default_factory=StructType)
     partition_by: tuple[str, ...] = ()
     parts: Mapping[str, Part] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
@@ -52,7 +56,11 @@ class Commit:
         return self.number >= 0
 
     def holds(self, mark: Mark | None) -> bool:
-        return mark is not None and self.notes.get(mark.source, -1) >= mark.number
+        return mark is not None and self.marks.get(mark.source, -1) >= mark.number
+
+    def locations(self, without: Collection[str] = ()) -> dict[str, str]:
+        """The folder of each partition."""
+        return {name: part.location for name, part in self.parts.items() if name not in without}
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
@@ -66,18 +74,21 @@ class Commit:
         return cls(**record)
 
 
-def noting(mark: Mark | None) -> dict[str, int]:
-    return {mark.source: mark.number} if mark else {}
+class Staged(NamedTuple):
+    """Files that are written but that no reader sees yet, and the commit on which they build."""
+
+    based_on: Commit
+    schema: StructType
+    locations: Mapping[str, str]
 
 
 class TableStore:
-    """The files, commit records and catalog entry of one table. Meant for one writer at a time.
+    """The files, commit records and catalog entry of one table. Meant for one writer per partition.
 
     Dates and integers partition the folders directly. Any other column `c` stays in the files, where
     its values are exact, and the folders go by an added column `c_part` (see `folder_name`).
 
-    `parallelism` fixes the number of writing tasks. Otherwise, if `rebalance` is set, rows are
-    regrouped by partition before the write, with large partitions split over many tasks.
+    `parallelism` fixes the number of writing tasks, which Spark otherwise sizes.
     """
 
     def __init__(
@@ -88,7 +99,6 @@ class TableStore:
         *,
         retained: int = RETAINED_COMMITS,
         parallelism: int | None = None,
-        rebalance: bool | None = None,
     ) -> None:
         self.folder = folder
         self.entry = entry
@@ -96,8 +106,7 @@ class TableStore:
         self.last_sync: dict[str, str] = {}
         self._retained = retained
         self._parallelism = parallelism
-        self._rebalance = bool(partition_by) if rebalance is None else rebalance
-        self._records = folder / "_commits"
+        self._records = folder / COMMITS_FOLDER
         self._known: dict[int, Commit] = {}
         self._own = OwnFolders()
 
@@ -108,19 +117,27 @@ class TableStore:
             while (self._records / _record_name(number + 1)).exists():
                 number += 1
         else:
-            number = max((int(name.removesuffix(".json")) for name in self._records.find("[0-9]*.json")), default=-1)
+            last = self._records.find_last("[0-9]*.json")
+            number = int(last.removesuffix(".json")) if last else -1
         return self._record(number) if number >= 0 else Commit()
 
     def retained(self, number: int) -> Commit:
         head = self.head()
         if not head.oldest_retained <= number <= head.number:
-            raise CommitNotRetained(f"{self.folder} retains commits {head.oldest_retained} to {head.number}, not {number}")
+            span = f"{head.oldest_retained} to {head.number}"
+            raise CommitNotRetained(f"{self.folder} retains the commits {span}, not {number}")
         return self._record(number)
 
+    def skips(self, mark: Mark | None) -> bool:
+        """Whether this delivery is stored already. If so, a catalog sync that was cut short is completed."""
+        if held := self.head().holds(mark):
+            self.sync()
+        return held
+
     def read(self, partitions: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of one commit, by default the latest. Only the folders of `partitions` are opened."""
         commit = self.head() if as_of is None else self.retained(as_of)
-        paths = [part.location for name, part in commit.parts.items() if partitions is None or name in partitions]
+        paths = [path for name, path in commit.locations().items() if partitions is None or name in partitions]
         if not paths:
             return empty_frame(self.folder.spark, commit.schema)
         reader = self.folder.spark.read.schema(commit.schema)
@@ -137,50 +154,85 @@ class TableStore:
         ]
         return F.concat_ws("/", *segments) if segments else F.lit(WHOLE_TABLE)
 
-    def write(
-        self, rows: DataFrame, replacing: Collection[str] | None = None, notes: Mapping[str, Any] | None = None
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. A large one is split over many tasks."""
+        return rows.hint("rebalance", *map(column, self.partition_by)) if self.partition_by else rows
+
+    def stage(self, rows: DataFrame, *, regroup: bool = True) -> Staged:
+        """Write rows to a new folder. Turn `regroup` off if each task has rows for few partitions anyway."""
+        head = self.head()
+        if self._parallelism:
+            rows = rows.repartition(self._parallelism)
+        elif regroup:
+            rows = self.regrouped(rows)
+        target = self._own.new(self.folder, f"{_WRITE_PREFIX}{head.number + 1:06d}")
+        if not self.partition_by:
+            rows.write.parquet(target.path)
+            return Staged(head, rows.schema, {WHOLE_TABLE: target.path})
+        folder_columns = self._folder_columns(rows.schema)
+        rows.withColumns(folder_columns).write.partitionBy(*folder_columns).parquet(target.path)
+        names = self._own.split(target, "/".join(["*=*"] * len(folder_columns)))
+        return Staged(head, rows.schema, {name: (target / name).path for name in names})
+
+    def commit(
+        self,
+        staged: Staged,
+        *,
+        replacing: Collection[str] | None = None,
+        mark: Mark | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> Commit:
-        """Commit rows in place of the partitions in `replacing`, by default of the whole table.
+        """Put staged files in place of the partitions in `replacing`, by default of the whole table.
 
-        Other partitions keep their files. A replaced partition that gets no rows is gone.
+        Other partitions keep their files. A replaced partition that got no rows is gone.
         """
-        before = self.head()
-        if before and replacing is not None and before.partition_by != self.partition_by:
-            raise UnusableSetting(f"{self.folder} is partitioned by {before.partition_by}, not {self.partition_by}")
-        target = self._own.new(self.folder, f"{_WRITE}=c{before.number + 1:06d}")
-        written = self._write_files(rows, target)
-
         head = self.head()
+        if head and replacing is not None and head.partition_by != self.partition_by:
+            raise UnusableSetting(f"{self.folder} is partitioned by {head.partition_by}, not {self.partition_by}")
         replaced = set(head.parts if replacing is None else replacing)
-        overtaken = any(head.parts.get(name) != before.parts.get(name) for name in replaced)
-        if overtaken or (written.keys() - replaced) & head.parts.keys():
-            raise WriteConflict(f"another job wrote the same partitions of {self.folder}")
-        kept = {name: part.location for name, part in head.parts.items() if name not in replaced}
-        return self._commit(head, rows.schema, kept | written, notes)
+        kept = head.locations(without=replaced)
+        overtaken = any(head.parts.get(name) != staged.based_on.parts.get(name) for name in replaced)
+        if overtaken or head.schema != staged.based_on.schema or kept.keys() & staged.locations.keys():
+            raise WriteConflict(f"another job changed the same partitions or the columns of {self.folder}")
+        return self._publish(head, staged.schema, {**kept, **staged.locations}, mark, notes)
+
+    def write(
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Collection[str] | None = None,
+        mark: Mark | None = None,
+        notes: Mapping[str, Any] | None = None,
+        regroup: bool = True,
+    ) -> Commit:
+        """`stage` and `commit` in one go."""
+        return self.commit(self.stage(rows, regroup=regroup), replacing=replacing, mark=mark, notes=notes)
 
     def amend(
         self,
         *,
         dropping: Collection[str] = (),
         schema: StructType | None = None,
+        mark: Mark | None = None,
         notes: Mapping[str, Any] | None = None,
         retained: int | None = None,
     ) -> Commit:
         """Commit without writing rows: drop partitions, or set a schema that the files can be read with."""
         head = self.head()
-        kept = {name: part.location for name, part in head.parts.items() if name not in dropping}
-        return self._commit(head, schema or head.schema, kept, notes, retained)
+        return self._publish(head, schema or head.schema, head.locations(without=dropping), mark, notes, retained)
 
     def adopt(self, parquet: Folder, schema: StructType) -> Commit:
         """Take existing unpartitioned Parquet files as the table's content. They are never changed."""
         if self.partition_by:
             raise UnusableSetting("files can only be adopted by an unpartitioned table")
-        return self._commit(self.head(), schema, {WHOLE_TABLE: parquet.path})
+        return self._publish(self.head(), schema, {WHOLE_TABLE: parquet.path})
 
     def restore(self, number: int) -> Commit:
         """Commit the content of a retained commit again. No rows are copied, and marks stay as they are."""
         earlier = self.retained(number)
-        return self._commit(self.head(), earlier.schema, {name: part.location for name, part in earlier.parts.items()})
+        if earlier.partition_by != self.partition_by:
+            raise UnusableSetting(f"commit {number} is partitioned by {earlier.partition_by}, not {self.partition_by}")
+        return self._publish(self.head(), earlier.schema, earlier.locations())
 
     def sync(self) -> dict[str, str]:
         """Point the catalog at the latest commit. Returns what happened to each partition."""
@@ -195,47 +247,37 @@ class TableStore:
     def expired_folders(self) -> list[str]:
         """Folders of earlier runs that no retained commit needs, for an operator to remove.
 
-        A run removes only what it wrote itself. Writes that may still be under way aren't listed.
+        A run removes only what it wrote itself. Writes that began within the retained commits may
+        still be under way and aren't listed.
         """
         head = self.head()
-        found = self.folder.find("/".join([f"{_WRITE}=c*", *["*=*"] * len(head.partition_by)]))
-        ended = (name for name in found if int(name.removeprefix(f"{_WRITE}=c").split("-")[0]) <= head.number)
-        return sorted({(self.folder / name).path for name in ended} - self._needed_folders(head))
+        found = self.folder.find("/".join([f"{_WRITE_PREFIX}*", *["*=*"] * len(head.partition_by)]))
+        old = (name for name in found if int(name.removeprefix(_WRITE_PREFIX).split("-")[0]) <= head.oldest_retained)
+        return sorted({(self.folder / name).path for name in old} - self._needed_folders(head))
 
     def _folder_columns(self, schema: StructType) -> dict[str, Column]:
         names = {_folder_column(schema[name]): name for name in self.partition_by}
-        return {added: column(name) if added == name else folder_name(column(name)) for added, name in names.items()}
-
-    def _write_files(self, rows: DataFrame, target: Folder) -> dict[str, str]:
-        """Returns the location of each partition that got rows."""
-        if self._parallelism:
-            rows = rows.repartition(self._parallelism)
-        elif self._rebalance:
-            rows = rows.hint("rebalance", *map(column, self.partition_by))
-        if not self.partition_by:
-            rows.write.parquet(target.path)
-            return {WHOLE_TABLE: target.path}
-        folder_columns = self._folder_columns(rows.schema)
-        rows.withColumns(folder_columns).write.partitionBy(*folder_columns).parquet(target.path)
-        return {name: (target / name).path for name in self._own.split(target, "/".join(["*=*"] * len(folder_columns)))}
+        return {added: column(name) if added == name else folder_name(name) for added, name in names.items()}
 
-    def _commit(
+    def _publish(
         self,
         head: Commit,
         schema: StructType,
         locations: Mapping[str, str],
+        mark: Mark | None = None,
         notes: Mapping[str, Any] | None = None,
         retained: int | None = None,
     ) -> Commit:
         number = head.number + 1
         unmoved = {name: part for name, part in head.parts.items() if locations.get(name) == part.location}
         commit = Commit(
-            number,
-            max(head.oldest_retained, number + 1 - (retained or self._retained)),
-            schema.toNullable(),
-            self.partition_by,
-            {name: unmoved.get(name, Part(location, number)) for name, location in locations.items()},
-            {**head.notes, **(notes or {})},
+            number=number,
+            oldest_retained=max(head.oldest_retained, number + 1 - (retained or self._retained)),
+            schema=schema.toNullable(),
+            partition_by=self.partition_by,
+            parts={name: unmoved.get(name, Part(location, number)) for name, location in locations.items()},
+            marks={**head.marks, **({mark.source: mark.number} if mark else {})},
+            notes={**head.notes, **(notes or {})},
         )
         self._records.write_text(_record_name(number), commit.to_json())
         self._known = {n: known for n, known in self._known.items() if n >= commit.oldest_retained} | {number: commit}
