@@ -43,6 +43,16 @@ def test_load_then_compact(spark, lake, folder, run, settings):
     assert run("expired", curated=lake.root) == (0, [])
 
 
+def test_load_then_reconcile(spark, lake, folder, run, settings):
+    places = {"curated": lake.root, "settings": settings}
+    RawZone(folder / "raw").land(feed(spark, [Change(1, None, 1), Change(2, None, 2)]))
+    run("load-lake", raw=folder / "raw", **places)
+    RawZone(folder / "reload").land(feed(spark, [Change(3, None, 2, price=9)]))
+    outcome = run("reconcile", "--complete", database="shop", table="item", folder=folder / "reload", **places)
+    assert outcome == (0, ["shop.item: 1 x D", "shop.item: 1 x U"])
+    assert change_ids(lake.catalog.entry("shop", "item").read()) == [3]
+
+
 def test_crawl_then_upsert(lake, folder, run):
     # Made-up telemetry whose last line is cut off.
     lines = ['{"id":1,"ts":1,"change_id":1}', '{"id":1,"ts":2,"change_id":2}', '{"id":2,"ts":1,"Op":"D"}', '{"id":']

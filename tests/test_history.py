@@ -3,12 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, random_stored, replay, stored_frame, timed_feed
-from tidemere.errors import CommitNotRetained, OutOfOrderDelivery
+from tidemere.errors import CommitNotRetained, IncompatibleSchema, OutOfOrderDelivery
 from tidemere.operators.versions import rollup_by_commit, row_versions, write_statistics
 from tidemere.storage import Folder
-from tidemere.tables import HistoryTable, TableSpec
+from tidemere.tables import HistoryTable, Mark, TableSpec
 
 COMMITS = [0, 1, 2, 4, 5, 7, 9]
 STORED = random_stored(8)
@@ -59,6 +60,23 @@ def test_rolling_back_and_resuming_equals_a_history_without_the_faulty_delivery(
         history.read_as_of(7)
 
 
+def test_changes_without_a_key_are_set_aside_and_a_marked_delivery_counts_once(spark, history):
+    later = [Change(6000, "I", 99, batch_no=10), Change(6001, "I", None, batch_no=10)]
+    for _ in range(2):
+        history.apply(feed(spark, later), Mark("inbox", 0))
+    assert change_ids(history.read()) == change_ids(replay(table_after(9), later))
+    assert change_ids(history.rejected.read()) == change_ids([c for c in CHANGES + later if c.id is None])
+
+
+def test_a_new_column_is_null_in_earlier_versions_and_a_new_type_must_fit_them(spark, history):
+    later = feed(spark, [Change(6000, "I", 99, batch_no=10)])
+    with pytest.raises(IncompatibleSchema):
+        history.apply(later.withColumn("price", F.lit("free")))
+    history.apply(later.withColumn("colour", F.lit("red")))
+    assert bag(history.read(), "colour") == {("red",): 1, (None,): len(table_after(9))}
+    assert bag(history.read_as_of(7), "colour") == {(None,): len(table_after(7))}
+
+
 def test_net_changes_lead_from_one_commit_to_the_other(history):
     old, new = ({row.id: row.change_id for row in table_after(commit)} for commit in (4, 7))
     expected = Counter(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed
-from tidemere.errors import CommitNotRetained, LakeError, UnusableSetting
+from tidemere.errors import CommitNotRetained, IncompatibleSchema, LakeError, UnusableSetting
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table
 from tidemere.jobs.validation import validate_feed
@@ -145,6 +145,21 @@ def test_a_new_column_is_noticed_from_the_files(spark, shop):
     assert bag(shop.lake.catalog.entry(*SALE).read(), "colour") == {(None,): 4, ("red",): 1}
 
 
+def test_a_type_that_changes_within_one_run_is_widened(spark, shop):
+    for number, price in enumerate(["int(1)", "int(2)", "bigint(5000000000)"]):
+        shop.zone.land(feed(spark, [Change(number, "I", number)], "sale").withColumn("price", F.expr(price)))
+    shop.load()
+    assert bag(shop.lake.catalog.entry(*SALE).read(), "price") == {(1,): 1, (2,): 1, (5_000_000_000,): 1}
+
+
+def test_types_within_one_run_that_nothing_holds_together_are_refused(spark, shop):
+    for number, price in enumerate(["1", "true"]):
+        shop.zone.land(feed(spark, [Change(number, "I", number)], "sale").withColumn("price", F.expr(price)))
+    with pytest.raises(IncompatibleSchema):
+        shop.load()
+    assert shop.lake.tables() == []
+
+
 def test_the_plan_reads_settings_strictly(spark):
     # Made-up settings with the slips of hand-typed JSON.
     settings = {"a": KEYED, "b": '{"primarykey": "id"}', "c": '{"primaryKey": 7}', "d": "[]", "e": '{"primaryKey": "id"} x'}

@@ -19,6 +19,7 @@ from tests.rows import (
 from tidemere.functions.envelope import BY_SOURCE_TIME, ChangeKind
 from tidemere.operators import merge
 from tidemere.operators.changes import deleted_keys, precombine
+from tidemere.operators.joins import split_by_few_keys
 from tidemere.runtime import materialize, small_frame
 
 SEEDS = [1, 2, 3]
@@ -67,7 +68,8 @@ def test_the_way_for_small_batches_gives_the_same_rows(spark, name):
     first, second = random_changes(5, count=30), random_changes(6, count=30)
     stored = materialize(run(spark, policy.apply, random_stored(5), first, keys=keys))
     changes = timed_feed(spark, second).where("id IS NOT NULL")
-    untouched, changed = policy.apply_to_few(stored, changes, keys, BY_SOURCE_TIME)
+    untouched, met = split_by_few_keys(stored, policy.acting(changes), keys)
+    changed = policy.apply_to_met(met, stored.limit(0), changes, keys, BY_SOURCE_TIME)
     assert bag(untouched.unionByName(changed)) == bag(policy.apply(stored, changes, keys, BY_SOURCE_TIME))
 
 

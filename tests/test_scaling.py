@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.settings import configured
+from tidemere.functions.envelope import ACCEPTED, ChangeKind
 from tidemere.operators.audits import orphan_rows
 from tidemere.operators.changes import precombine
+from tidemere.operators.joins import split_by_bucket
 from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.ordered import last_before, scan_in_order
+from tidemere.operators.profile import profile_batch
 from tidemere.runtime import materialize
 from tidemere.tables import KeyedTable, TableSpec
 
@@ -81,3 +84,23 @@ def test_a_hot_partition_is_written_by_several_tasks_and_reads_are_pruned(spark,
         table.bulk_load(skewed)
     files = table.store.read({"area_part=hot"}).inputFiles()
     assert len(files) > 1 and all("area_part=hot" in file for file in files)
+
+
+@pytest.mark.parametrize("partition_by", [None, "area"])
+def test_a_large_batch_does_not_shuffle_a_bucketed_table(spark, lake, skewed, capsys, partition_by):
+    spec = TableSpec("shop", "item", ("id",), partition_by, key_buckets=4)
+    table = KeyedTable(lake, spec)
+    parts = table.bulk_load(skewed, clean=True).parts
+    with configured(spark, AS_IF_LARGE):
+        unmet, _ = split_by_bucket(table.store.read_bucketed(parts), skewed.where("id > 9"), spec.identity, spec.buckets)
+        plan = final_plan(unmet, capsys)
+    assert "SortMergeJoin" in plan
+    assert plan.index("FileScan parquet spark_catalog") < plan.index("Exchange")
+
+
+def test_the_broadcast_limit_is_spent_on_the_partitions_and_changes_that_need_least(spark, skewed):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500k"}):
+        profile = profile_batch(skewed, ["id"], ["area"], F.col("area"))
+    assert not profile.is_small
+    assert profile.labels_with(ACCEPTED) - profile.light_labels(ACCEPTED) == {"hot"}
+    assert profile.light_labels([ChangeKind.DELETE]) == profile.labels_with(ACCEPTED)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, replay
+from tests.settings import NO_BROADCASTS, configured
 from tidemere.errors import IncompatibleSchema, UnusableSetting
-from tidemere.operators.merge import DELETE, SOFT_DELETE, UPSERT_THEN_DELETE
+from tidemere.operators.merge import DELETE, OP_AWARE, PARTIAL_UPDATE, SOFT_DELETE, UPSERT_THEN_DELETE
 from tidemere.tables import AppendTable, KeyedTable, Mark, TableSpec
 
 ITEMS = TableSpec("shop", "item", ("id",))
@@ -145,7 +146,9 @@ def test_the_first_soft_delete_flags_the_rows_of_untouched_partitions_too(spark,
     assert bag(table.read(), "change_id", "is_deleted") == {(1, True): 1, (2, True): 1, (3, False): 1}
 
 
-@pytest.mark.parametrize("spec", [ITEMS, BY_AREA, replace(BY_AREA, global_key=True, key_buckets=2)])
+@pytest.mark.parametrize(
+    "spec", [ITEMS, BY_AREA, replace(BY_AREA, key_buckets=3), replace(BY_AREA, global_key=True, key_buckets=2)]
+)
 def test_merges_equal_a_replay_whether_or_not_keys_are_broadcast(spark, lake, broadcasts, spec):
     table, expected, changes = KeyedTable(lake, spec), [], random_changes(6)
     for number in (1, 2, 3):
@@ -186,3 +189,40 @@ def test_consolidation_keeps_every_row_and_rewrites_none_twice(spark, lake):
     second = table.consolidate()
     assert first.parts.items() < second.parts.items() and len(table.entry.partitions()) == 5
     assert change_ids(table.read()) == change_ids(changes * 3 + changes[:1] * 2)
+
+
+@pytest.mark.parametrize("policy", [OP_AWARE, UPSERT_THEN_DELETE, PARTIAL_UPDATE])
+@pytest.mark.parametrize(
+    ("spec", "settings"),
+    [(BY_AREA, {"spark.sql.autoBroadcastJoinThreshold": "600"}), (replace(BY_AREA, key_buckets=3), NO_BROADCASTS)],
+    ids=["some partitions broadcast", "buckets"],
+)
+def test_leaving_stored_rows_unshuffled_changes_no_result(spark, lake, policy, spec, settings):
+    table = KeyedTable(lake, spec)
+    table.bulk_load(feed(spark, [change._replace(change_id=-1 - change.change_id) for change in random_changes(3)]))
+    changes = spec.prepare(feed(spark, random_changes(4))).where("id IS NOT NULL")
+    expected = policy.apply(table.store.read(), changes, spec.identity, spec.ranking_of(changes))
+    with configured(spark, settings):
+        table.merge(changes, policy)
+    assert bag(table.read(), *expected.columns) == bag(expected)
+
+
+def test_a_wider_key_type_moves_every_row_to_its_new_bucket(spark, lake, broadcasts):
+    table = KeyedTable(lake, replace(ITEMS, key_buckets=4))
+    table.bulk_load(feed(spark, [Change(key, "I", key) for key in range(20)]).withColumn("id", F.col("id").cast("int")))
+    table.merge(feed(spark, [Change(20, "U", 0)]))
+    table.merge(feed(spark, [Change(20 + key, "D", key) for key in range(1, 19)]))
+    assert change_ids(table.read()) == [19, 20]
+    assert change_ids(table.read().where("id = 19")) == [19]
+
+
+@pytest.mark.parametrize("spec", [ITEMS, BY_AREA])
+def test_only_partitions_with_many_small_files_are_consolidated(spark, lake, spec):
+    rows = [*(Change(key, "I", key) for key in range(40)), Change(40, "I", 40, area="south")]
+    KeyedTable(lake, replace(spec, parallelism=6)).bulk_load(feed(spark, rows))
+    table = KeyedTable(lake, spec)
+    assert table.consolidate() == []
+    assert table.consolidate(max_small_files=4) == ["area_part=north" if spec.partition_by else ""]
+    assert table.consolidate(max_small_files=4) == []
+    assert len(table.store.read().inputFiles()) == len(table.store.head().parts)
+    assert change_ids(table.read()) == change_ids(rows)

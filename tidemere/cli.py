@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemere.errors import LakeError
-from tidemere.functions.envelope import SOURCE_TABLE
+from tidemere.functions.envelope import OP, SOURCE_TABLE
 from tidemere.jobs.crawler import JsonCrawler
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.jobs.table_upsert import upsert_table, upsert_tables
-from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table
+from tidemere.jobs.upkeep import compact_lake, expired_folders, reconcile_table, restore_table, rewrite_small_files
 from tidemere.jobs.validation import validate_zone
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.discovery import FILES_PER_FOLDER
@@ -23,7 +23,7 @@ from tidemere.plans.job_specs import JobSpec, load_job_specs
 from tidemere.plans.load_plan import COPY_ON_WRITE, plan_loads
 from tidemere.plans.settings import TableSettings
 from tidemere.runtime import collect_metadata, scratch_scope
-from tidemere.sources.files import stream_files
+from tidemere.sources.files import read_files, stream_files
 from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import Folder
 from tidemere.streaming.increments import reading_once, run_stream
@@ -85,9 +85,20 @@ class Commands:
         print(f"{run_stream(feed, self._folder('state'), sink, self.args.every)} increments")
 
     def compact(self) -> None:
-        """Fold the logs and consolidate the append-only tables that are due."""
-        for table, folded in compact_lake(self._lake(), self._settings(), self.args.threshold).items():
+        """Fold the logs, consolidate the append-only tables and rewrite the small files that are due."""
+        lake, settings = self._lake(), self._settings()
+        for table, folded in compact_lake(lake, settings, self.args.threshold).items():
             print(f"{table}: folded {folded} commits")
+        for table, partitions in rewrite_small_files(lake, settings).items():
+            print(f"{table}: rewrote {len(partitions)} partitions")
+
+    def reconcile(self) -> None:
+        """Correct a table where it disagrees with a reload of its source."""
+        table = SourceTable(self.args.database, self.args.table)
+        reload = read_files(self.spark, [self._folder("folder")])
+        corrections = reconcile_table(self._lake(), self._settings(), table, reload, complete=self.args.complete)
+        for op, n_rows in sorted(collect_metadata(corrections.groupBy(OP).count(), "ops")):
+            print(f"{table}: {n_rows} x {op}")
 
     def restore(self) -> None:
         """Give a table the content of one of its retained commits again."""
@@ -177,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--threshold", type=int, default=COMMITS_PER_COMPACTION, help="commits that make it due")
     restore = add(Commands.restore, "curated", "settings", "database", "table")
     restore.add_argument("--commit", type=int, required=True, help="as printed by load-lake")
+    reconcile = add(Commands.reconcile, "curated", "settings", "database", "table", "folder")
+    reconcile.add_argument("--complete", action="store_true", help="delete the stored keys that the reload lacks")
     add(Commands.expired, "curated")
 
     one = add(Commands.upsert_table, "target", "datasource", "database", "table", "primary-key", "ranking")

@@ -1,4 +1,4 @@
-"""Quoting for names and texts that come from data, such as columns discovered in JSON."""
+"""Names that come from data, such as those of files or of columns discovered in JSON, and their quoting."""
 
 from collections.abc import Iterable
 
@@ -34,3 +34,8 @@ def columns(names: Iterable[str | Column]) -> list[str | Column]:
 def has_column(names: Iterable[str], wanted: str) -> bool:
     """Whether Spark, which ignores case, would find `wanted` among these names."""
     return wanted.lower() in {name.lower() for name in names}
+
+
+def folder_of(file_path: str | Column = "file_path") -> Column:
+    """A file's path up to its last slash; empty if it has none."""
+    return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column
@@ -38,9 +38,20 @@ def folder_name(name: str) -> Column:
     return F.expr(f"IF({text} RLIKE {sql_text(_PLAIN_NAME)}, {text}, concat({hint}, '~', sha1({text})))")
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A key's bucket. It follows from the key's text form, so it survives a widening of the key's type."""
-    return F.pmod(F.xxhash64(*(column(key).cast("string") for key in keys)), F.lit(buckets)).cast("int")
+class Buckets(NamedTuple):
+    """Spark's bucketing of a table: by a hash of these columns, into this number of buckets."""
+
+    columns: tuple[str, ...]
+    number: int
+
+    @property
+    def column_name(self) -> str:
+        """The partition column that gives each bucket a folder of its own."""
+        return f"_bucket_of_{self.number}"
+
+    def of_row(self) -> Column:
+        """The bucket in which Spark puts a row. It depends on the types of the columns too."""
+        return F.pmod(F.hash(*map(column, self.columns)), F.lit(self.number))
 
 
 def partition_values(name: str) -> dict[str, str | None]:

@@ -11,15 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tidemere.functions import json
-from tidemere.functions.names import has_column
+from tidemere.functions.names import folder_of, has_column
 from tidemere.functions.partitions import WHOLE_TABLE
-from tidemere.operators.discovery import (
-    FILES_PER_FOLDER,
-    discover_columns,
-    extend_columns,
-    folder_of,
-    sample_files,
-)
+from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, extend_columns, sample_files
 from tidemere.runtime import collect_metadata, empty_frame, materialize
 from tidemere.sources.files import list_files
 from tidemere.sources.json_lines import MAX_COLUMNS, Path, read_json_lines
@@ -62,7 +56,7 @@ class JsonCrawler:
 
     def crawl(self, per_folder: int | None = FILES_PER_FOLDER, *, new_folders_only: bool = False) -> DataFrame:
         """Crawl the files below the root. Only sampled files are opened. Returns the columns found."""
-        files = list_files(self.root)
+        files = list_files(self.root.spark, [self.root])
         if new_folders_only:
             files = files.where(~folder_of().isin(list(self._state.head().notes.get(_FOLDERS, {}).values())))
         if per_folder is not None:

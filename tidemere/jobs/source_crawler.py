@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemere.functions.names import folder_of
 from tidemere.jobs.crawler import MAX_SAMPLED_FILES, folder_layout, nested_schema
-from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, folder_of, sample_files
+from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, sample_files
 from tidemere.operators.folders import group_folders
 from tidemere.operators.schema import merge_schemas
 from tidemere.runtime import collect_metadata, in_parallel, materialize, small_frame
@@ -78,7 +79,7 @@ def crawl_source(
 def _data_files(root: Folder) -> DataFrame:
     """The `file_path`, `file_format` and `folder`, relative to the root, of every Parquet and JSON file."""
     path = F.col("file_path")
-    files = list_files(root).select(
+    files = list_files(root.spark, [root]).select(
         path,
         F.when(path.rlike(_PARQUET_FILE), "parquet").when(path.rlike(_JSON_FILE), "json").alias("file_format"),
         F.substring(folder_of(), len(root.path) + 1, F.length(path)).alias("folder"),

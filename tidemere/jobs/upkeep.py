@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from tidemere.errors import UnusableSetting
+from tidemere.jobs.reconciliation import reconcile
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.plans.settings import TableSettings
-from tidemere.runtime import in_parallel
+from tidemere.runtime import Result, in_parallel
 from tidemere.sources.raw_zone import SourceTable
-from tidemere.tables import AppendTable, KeyedTable, Lake, MergeOnReadTable
+from tidemere.tables import AppendTable, KeyedTable, Lake, MergeOnReadTable, TableSpec
+from tidemere.tables.keyed import MAX_SMALL_FILES
 from tidemere.tables.merge_on_read import LOG_FOLDER
 from tidemere.tables.quarantine import QUARANTINE_FOLDER
 from tidemere.tables.store import Commit, TableStore
@@ -33,8 +39,26 @@ def compact_lake(
         target.compact(pending[-1].number)
         return len(pending)
 
-    tables = [SourceTable(*names) for names in lake.tables()]
-    return {table: folded for table, folded in zip(tables, in_parallel(lake.root.spark, compact, tables)) if folded}
+    return _for_all_tables(lake, compact)
+
+
+def rewrite_small_files(
+    lake: Lake, settings: TableSettings, threshold: int = MAX_SMALL_FILES
+) -> dict[SourceTable, list[str]]:
+    """Rewrite the partitions of keyed tables that have gathered `threshold` small files, and return them.
+
+    A merge that shuffles no stored row adds a file to each partition that it touches, and over many
+    runs such files slow down every reader.
+    """
+
+    def rewrite(table: SourceTable) -> list[str]:
+        spec = settings.spec(table)
+        if not spec.keys:
+            return []
+        target = MergeOnReadTable(lake, spec).base if _has_log(lake, spec) else KeyedTable(lake, spec)
+        return target.consolidate(threshold)
+
+    return _for_all_tables(lake, rewrite)
 
 
 def restore_table(lake: Lake, settings: TableSettings, table: SourceTable, commit: int) -> Commit:
@@ -43,14 +67,34 @@ def restore_table(lake: Lake, settings: TableSettings, table: SourceTable, commi
     The loader's bookmark stays, so the undone files aren't loaded again unless they are delivered anew.
     """
     spec = settings.spec(table)
-    if (lake.folder(spec) / LOG_FOLDER).exists():
+    if _has_log(lake, spec):
         raise UnusableSetting(f"{table} is a merge-on-read table, whose base can't be restored without its log")
     target = KeyedTable(lake, spec) if spec.keys else AppendTable(lake, spec)
     return target.store.restore(commit)
 
 
+def reconcile_table(
+    lake: Lake, settings: TableSettings, table: SourceTable, reload: DataFrame, *, complete: bool = False
+) -> DataFrame:
+    """Correct a copy-on-write table by a reload of its source; see `reconcile`."""
+    spec = settings.spec(table, reload.columns)
+    if not spec.keys or _has_log(lake, spec):
+        raise UnusableSetting(f"{table} is no copy-on-write table with a primary key")
+    return reconcile(KeyedTable(lake, spec), reload, complete=complete)
+
+
 def expired_folders(lake: Lake) -> list[str]:
     """The folders of all tables, logs and quarantines that no retained commit needs. Nothing is removed."""
     tables = [lake.root / database / name for database, name in lake.tables()]
     stores = (folder for table in tables for folder in (table, table / LOG_FOLDER, table / QUARANTINE_FOLDER))
     return [path for folder in stores for path in TableStore(folder).expired_folders()]
+
+
+def _has_log(lake: Lake, spec: TableSpec) -> bool:
+    return (lake.folder(spec) / LOG_FOLDER).exists()
+
+
+def _for_all_tables(lake: Lake, work: Callable[[SourceTable], Result]) -> dict[SourceTable, Result]:
+    """Work on all tables side by side. Returns the results of those that had something to do."""
+    tables = [SourceTable(*names) for names in lake.tables()]
+    return {table: done for table, done in zip(tables, in_parallel(lake.root.spark, work, tables)) if done}

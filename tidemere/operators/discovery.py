@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemere.functions import json
+from tidemere.functions.names import folder_of
 from tidemere.operators.joins import with_keys_of
 from tidemere.runtime import materialize, union_all
 
@@ -11,11 +12,6 @@ from tidemere.runtime import materialize, union_all
 FILES_PER_FOLDER = 249
 
 
-def folder_of(file_path: str | Column = "file_path") -> Column:
-    """A file's path up to its last slash; empty if it has none."""
-    return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
-
-
 def sample_files(files: DataFrame, per_folder: int = FILES_PER_FOLDER) -> DataFrame:
     """Of distinct files, those with the smallest `file_path` in each folder.
 

@@ -3,7 +3,8 @@
 Every merge function takes the stored rows, the changes, the columns that identify a row and the
 ranking of a key's changes, and returns the rows to store next. The changes have `op` and all stored
 columns. Null is a value in `keys`, because a partition column can be part of a row's identity;
-rows whose primary key is null are set aside by the caller.
+rows whose primary key is null are set aside by the caller. A key that is stored several times, as
+after a bulk load, keeps all its rows until a change meets it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemere.functions.envelope import ACCEPTED, BY_SOURCE_TIME, OP, ChangeKind, is_delete, is_one_of
 from tidemere.functions.names import column, columns, has_column
 from tidemere.operators.changes import Ranking, delete_rows, latest, latest_per_key, rank_of, row_of, upsert_rows
-from tidemere.operators.joins import split_by_few_keys, without_keys_of
+from tidemere.operators.joins import with_keys_of, without_keys_of
 
 IS_DELETED = "is_deleted"
 DELETED_AT = "deleted_at"
@@ -72,15 +73,15 @@ def merge_soft_delete(
     flagged = changes.withColumns({IS_DELETED: is_delete(), DELETED_AT: F.when(is_delete(), column(ranking[0]))})
     order = [_IS_CHANGE, *ranking]
     folded = (
-        _stored_then_changes(stored, flagged)
+        _met_then_changes(stored, flagged, keys)
         .groupBy(columns(keys))
         .agg(
             latest(row_of(values), order, among=~(F.col(_IS_CHANGE) & F.col(IS_DELETED))).alias("_values"),
             latest(row_of([IS_DELETED, DELETED_AT]), order).alias("_status"),
         )
     )
-    flat = folded.select(*columns(keys), "_values.*", "_status.*")
-    return flat.select(columns(dict.fromkeys([*stored.columns, DELETED_AT])))
+    written = folded.select(*columns(keys), "_values.*", "_status.*")
+    return without_keys_of(stored, changes, keys).unionByName(written, allowMissingColumns=True)
 
 
 def merge_partial_update(
@@ -91,7 +92,7 @@ def merge_partial_update(
     A delete discards everything before it. One aggregate finds each column's last value together
     with its rank, and the value counts only if it outranks the key's last delete.
     """
-    rows = _stored_then_changes(stored, changes).withColumn("_rank", rank_of([_IS_CHANGE, *ranking]))
+    rows = _met_then_changes(stored, changes, keys).withColumn("_rank", rank_of([_IS_CHANGE, *ranking]))
     slots = {name: f"_last_{position}" for position, name in enumerate(stored.columns) if name not in keys}
     rank = F.col("_rank")
     folded = rows.groupBy(columns(keys)).agg(
@@ -107,13 +108,14 @@ def merge_partial_update(
         return F.coalesce(F.col(position) > F.col("_last_delete"), F.lit(True))
 
     values = [F.when(survives(f"{slot}._rank"), F.col(f"{slot}.value")).alias(name) for name, slot in slots.items()]
-    return folded.where(survives("_last_row")).select(*columns(keys), *values).select(columns(stored.columns))
+    written = folded.where(survives("_last_row")).select(*columns(keys), *values)
+    return without_keys_of(stored, changes, keys).unionByName(written)
 
 
-def _stored_then_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.withColumn(_IS_CHANGE, F.lit(False)).unionByName(
-        changes.withColumn(_IS_CHANGE, F.lit(True)), allowMissingColumns=True
-    )
+def _met_then_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes and the stored rows that they meet, told apart by `_IS_CHANGE`."""
+    met = with_keys_of(stored, changes, keys).withColumn(_IS_CHANGE, F.lit(False))
+    return met.unionByName(changes.withColumn(_IS_CHANGE, F.lit(True)), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -141,15 +143,18 @@ class MergePolicy:
         """The single phase that covers these kinds of change, if there is one."""
         return next((phase for phase in self.phases if self.acts_on.intersection(kinds) <= phase.acts_on), self)
 
-    def apply_to_few(
-        self, stored: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking
-    ) -> tuple[DataFrame, DataFrame]:
-        """The result of `apply` in two parts: the stored rows that stay, and the rows of the changed keys.
+    def acting(self, changes: DataFrame) -> DataFrame:
+        """The changes that have an effect."""
+        return changes.where(is_one_of(self.acts_on))
+
+    def apply_to_met(
+        self, met: DataFrame, others: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking
+    ) -> DataFrame:
+        """`apply` to the stored rows of `met`, which all have an acting change, and of `others`, which may.
 
-        The first part is never shuffled. The batch must have been measured as small.
+        Most policies replace or remove a met row whole, and then don't read it at all.
         """
-        untouched, met = split_by_few_keys(stored, changes.where(is_one_of(self.acts_on)), keys)
-        return untouched, self.apply(met if self.reads_stored else stored.limit(0), changes, keys, ranking)
+        return self.apply(others.unionByName(met) if self.reads_stored else others, changes, keys, ranking)
 
 
 UPSERT = MergePolicy(upsert, frozenset({ChangeKind.UPSERT}))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +24,36 @@ class BatchProfile:
     """What a batch holds.
 
     Attributes:
-        labels: For each kind of change in the batch, the partitions or deliveries in which it occurs.
-        is_small: Whether its keys, repeats included, were measured to fit the session's broadcast limit.
+        key_bytes: The measured size of the keys, repeats included, for each kind of change and each
+            label under which it occurs. A label names a partition or a delivery.
+        broadcast_limit: How many bytes the session allows to be broadcast.
     """
 
-    labels: Mapping[ChangeKind, set]
-    is_small: bool
+    key_bytes: Mapping[tuple[ChangeKind, Hashable], int]
+    broadcast_limit: int
 
-    def has(self, kind: ChangeKind) -> bool:
-        return kind in self.labels
+    @property
+    def kinds(self) -> set[ChangeKind]:
+        return {kind for kind, _ in self.key_bytes}
+
+    @property
+    def is_small(self) -> bool:
+        """Whether all keys of the batch may be broadcast."""
+        return sum(self.key_bytes.values()) <= self.broadcast_limit
 
     def labels_with(self, kinds: Collection[ChangeKind]) -> set:
-        """The partitions or deliveries that have a change of one of these kinds."""
-        return {label for kind in kinds for label in self.labels.get(kind, ())}
+        """The labels that have a change of one of these kinds."""
+        return {label for kind, label in self.key_bytes if kind in kinds}
+
+    def light_labels(self, kinds: Collection[ChangeKind]) -> set:
+        """As many of `labels_with` as possible whose keys, taken together, may be broadcast."""
+        sizes: Counter = Counter()
+        for (kind, label), size in self.key_bytes.items():
+            if kind in kinds:
+                sizes[label] += size
+        lightest_first = sorted(sizes, key=sizes.get)
+        totals = accumulate(sizes[label] for label in lightest_first)
+        return {label for label, total in zip(lightest_first, totals) if total <= self.broadcast_limit}
 
 
 def profile_batch(
@@ -45,14 +64,12 @@ def profile_batch(
     Only the key, op and `by` columns are read, and one row per group and kind is fetched.
     """
     key_bytes = " + ".join(_size_sql(changes.schema[name]) for name in (*keys, *by))
-    groups = changes.groupBy(change_kind(keys).alias("_kind"), *columns(by)).agg(
-        F.expr(f"sum({key_bytes}) AS _bytes")
-    )
+    groups = changes.groupBy(change_kind(keys).alias("_kind"), *columns(by)).agg(F.expr(f"sum({key_bytes}) AS _bytes"))
     fetched = collect_metadata(groups.select("_kind", F.lit(label), "_bytes"), "groups in one batch")
-    labels: dict[ChangeKind, set] = {}
-    for kind, name, _ in fetched:
-        labels.setdefault(ChangeKind(kind), set()).add(name)
-    return BatchProfile(labels, sum(size for *_, size in fetched) <= broadcast_limit(changes.sparkSession))
+    sizes: Counter = Counter()
+    for kind, name, size in fetched:
+        sizes[ChangeKind(kind), name] += size
+    return BatchProfile(sizes, broadcast_limit(changes.sparkSession))
 
 
 def _size_sql(field: T.StructField) -> str:

@@ -87,7 +87,7 @@ class FilmService:
 
     def stream_envelopes(self, increments: int) -> DataFrame:
         """The envelope of all feeds as one stream of their files, in about this many increments."""
-        total_bytes = list_files(*map(self.location, FEEDS)).agg(F.sum("length")).first()[0]
+        total_bytes = list_files(self.spark, map(self.location, FEEDS)).agg(F.sum("length")).first()[0]
         any_feed = self.location("{" + ",".join(FEEDS) + "}")
         return stream_files(any_feed, ENVELOPE, max_bytes=total_bytes // increments + 1)
 

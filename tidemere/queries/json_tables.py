@@ -13,7 +13,7 @@ from tidemere.operators.discovery import discover_columns, sample_lines
 from tidemere.operators.schema import conform, merge_schemas
 from tidemere.plans.job_specs import JobSpec
 from tidemere.queries.workspace import Workspace
-from tidemere.runtime import as_schema, in_parallel, materialize
+from tidemere.runtime import as_schema, in_parallel, materialize, tasks_to_spread_over
 from tidemere.sources.json_lines import IS_MALFORMED, REFUSED_VALUES, JsonSchema, write_json_folders
 from tidemere.tables import KeyedTable
 from tidemere.tables.catalog import CatalogEntry
@@ -34,7 +34,18 @@ DEVICE_JOB = JobSpec(
 _MERGE_MEMBERS = {"device_id": IDENTIFIER, "ts": BIGINT, "Op": STRING}
 
 
-def _two_deliveries(lines: DataFrame) -> list[DataFrame]:
+def _ready_to_parse(work: Workspace, lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than reading, so every core gets a share even of a small table."""
+    tasks = tasks_to_spread_over(work.data.location("device_lines"))
+    return lines.repartition(tasks) if tasks else lines
+
+
+def _sampled_lines(work: Workspace) -> DataFrame:
+    return _ready_to_parse(work, sample_lines(work.data.table("device_lines")))
+
+
+def _two_deliveries(work: Workspace) -> list[DataFrame]:
+    lines = work.data.table("device_lines")
     return [lines.where("batch_no <= 12"), lines.where("batch_no > 12")]
 
 
@@ -42,7 +53,9 @@ def _register_typed_view(work: Workspace, schema: JsonSchema) -> CatalogEntry:
     """List the captured lines in the raw database, and over them the device table with this schema."""
     lines = work.raw_table(DEVICE_JOB.source_database, "device_lines")
     devices = work.catalog.entry(DEVICE_JOB.source_database, DEVICE_JOB.source_table)
-    devices.define_view(schema.query(str(lines), lines.read().columns))
+    tasks = tasks_to_spread_over(work.data.location("device_lines"))
+    source = f"(SELECT /*+ REPARTITION({tasks}) */ * FROM {lines})" if tasks else str(lines)
+    devices.define_view(schema.query(source, lines.read().columns))
     return devices
 
 
@@ -87,7 +100,7 @@ def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl the lines, register them as a raw table, and upsert that table into the processed layer."""
     work = Workspace(spark, sf_dir)
     relied_on = JsonSchema.declare({**_MERGE_MEMBERS, "model": STRING, "app.version": STRING})
-    _register_typed_view(work, relied_on.extended(discover_columns(sample_lines(work.data.table("device_lines")))))
+    _register_typed_view(work, relied_on.extended(discover_columns(_sampled_lines(work))))
     devices = upsert_table(DEVICE_JOB, work.lake.root, catalog=work.catalog)
     return devices.read().selectExpr("device_id", "line_id", "ts", "Op AS op", "model", "app.version AS app_version")
 
@@ -95,8 +108,8 @@ def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 def crawl_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover the table's columns from a sample of each folder's files, and register table and folders."""
     work = Workspace(spark, sf_dir)
-    lines = work.data.table("device_lines")
-    found = _device_crawler(work).crawl_lines(sample_lines(lines), write_json_folders(lines, work.raw.root))
+    folders = write_json_folders(work.data.table("device_lines"), work.raw.root)
+    found = _device_crawler(work).crawl_lines(_sampled_lines(work), folders)
     return found.select(F.array_join("path", ".").alias("column_path"), "column_type", "nullable", "n_files")
 
 
@@ -104,8 +117,8 @@ def crawl_merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crawl two deliveries in turn, each in full. Tells which crawl found each column, and if they disagree."""
     work = Workspace(spark, sf_dir)
     crawler = _device_crawler(work)
-    for lines in _two_deliveries(work.data.table("device_lines")):
-        crawler.crawl_lines(lines, write_json_folders(lines, work.raw.root))
+    for lines in _two_deliveries(work):
+        crawler.crawl_lines(_ready_to_parse(work, lines), write_json_folders(lines, work.raw.root))
 
     found_by = F.when(F.col("last_crawl") == 0, "first").when(F.col("first_crawl") == 0, "both").otherwise("second")
     return crawler.inventory().select(
@@ -129,7 +142,8 @@ def crawl_group_folders_into_tables(spark: SparkSession, sf_dir: str) -> DataFra
 def _merge_as_delivered(work: Workspace, schema: JsonSchema) -> KeyedTable:
     """Merge two deliveries, each with just the columns that have been discovered by then."""
     devices = KeyedTable(work.lake, replace(DEVICE_JOB.table_spec(), commit_column="commit_no"))
-    for lines in _two_deliveries(work.data.table("device_lines")):
+    for delivered in _two_deliveries(work):
+        lines = _ready_to_parse(work, delivered)
         schema = schema.extended(discover_columns(lines))
         devices.merge(materialize(schema.read(lines), "parsed"))
     return devices

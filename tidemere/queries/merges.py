@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import has_key
 from tidemere.operators.changes import precombine
-from tidemere.operators.joins import join_on
 from tidemere.operators.merge import DELETE, OP_AWARE, PARTIAL_UPDATE, SOFT_DELETE, UPSERT, MergePolicy
 from tidemere.queries.film_service import (
     ACCOUNT_COLUMNS,
@@ -121,11 +120,12 @@ def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     accounts.merge(backlog)
     commit = accounts.merge(daily)
 
-    touched = daily.where(has_key(ACCOUNT_KEY)).select("market", F.lit(True).alias("touched")).distinct()
-    return join_on(accounts.read(), touched, ["market"], "left").select(
+    rewritten = [name for name, part in commit.parts.items() if part.since == commit.number] if commit else []
+    stored = accounts.read()
+    return stored.select(
         *ACCOUNT_COLUMNS,
         (F.col("commit_no").eqNullSafe(commit.number) if commit else F.lit(False)).alias("from_daily_batch"),
-        F.col("touched").isNotNull().alias("market_touched"),
+        accounts.store.partition_name(stored.schema).isin(rewritten).alias("market_touched"),
     )
 
 

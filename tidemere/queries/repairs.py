@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BY_SOURCE_TIME, OP, has_key
 from tidemere.jobs.erasure import erase_keys
+from tidemere.jobs.reconciliation import reconcile
 from tidemere.operators.cascade import descendants_of_deleted
-from tidemere.operators.changes import current_rows, deleted_keys
-from tidemere.operators.merge import merge_op_aware
+from tidemere.operators.changes import current_rows, deleted_keys, precombine
+from tidemere.operators.merge import UPSERT_THEN_DELETE, merge_op_aware
 from tidemere.operators.replays import first_copies
+from tidemere.operators.snapshots import CHANGED_COLUMNS
 from tidemere.queries.film_service import ACCOUNT_KEY, FEEDS, RATING_KEY, FilmService
 from tidemere.queries.workspace import Workspace, stack
 from tidemere.sources.raw_zone import SourceTable, for_each_table
@@ -49,6 +51,22 @@ def append_table_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def reconcile_ignored_reloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the account feed as the lake loader does, then make up for the reloads that it ignored.
+
+    A reloaded row has no op, so an incremental load drops it, and an account whose latest change is
+    one stays wrong. Returns one row per corrected account: 'I' if it was missing, or 'U' with the
+    columns that differed. Accounts that agree with their reload aren't written.
+    """
+    work = Workspace(spark, sf_dir)
+    changes = work.data.timed("account_changes")
+    accounts = work.stored_accounts()
+    accounts.merge(changes, UPSERT_THEN_DELETE)
+    last_words = precombine(changes, ACCOUNT_KEY, keep=["change_id", OP]).where(F.col(OP).isNull())
+    corrections = reconcile(accounts, changes.where(F.col(OP).isNull()).join(last_words, "change_id", "left_semi"))
+    return corrections.select("account_id", OP, "change_id", F.array_join(CHANGED_COLUMNS, ",").alias(CHANGED_COLUMNS))
+
+
 def current_ratings_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring accounts and ratings to their current state and summarise the ratings by market and tier."""
     data = FilmService(spark, sf_dir)

@@ -1,7 +1,7 @@
 """The results of `repairs` in DuckDB SQL."""
 
 from tidemere.queries.audits_sql import CURRENT_RATINGS, DELETED_ACCOUNTS
-from tidemere.queries.common_sql import op_aware
+from tidemere.queries.common_sql import ACCOUNT_CHANGES, latest, op_aware, two_phase
 
 CASCADE_DELETES_SQL = f"""
 WITH RECURSIVE live AS (FROM {op_aware("account_id", shown="account_id, parent_id")}),
@@ -35,3 +35,14 @@ SELECT market, tier, count(*) AS n_ratings, count(DISTINCT account_id) AS n_rate
        avg(stars) FILTER (isfinite(stars)) AS mean_stars
 FROM {CURRENT_RATINGS} JOIN {op_aware("account_id")} USING (account_id) GROUP BY market, tier
 """
+
+_PAYLOAD = "schema_name, market, tier, balance_cents, parent_id, email, address, interests, remark"
+_DIFFERING = ", ".join(f"if(r.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in _PAYLOAD.split(", "))
+
+RECONCILE_IGNORED_RELOADS_SQL = f"""
+SELECT r.account_id, if(s.account_id IS NULL, 'I', 'U') AS op, r.change_id,
+       if(s.account_id IS NULL, NULL, concat_ws(',', {_DIFFERING})) AS changed_columns
+FROM (FROM {latest(ACCOUNT_CHANGES, "account_id")} WHERE op IS NULL) r
+LEFT JOIN {two_phase("account_id", f"account_id, {_PAYLOAD}")} s ON r.account_id = s.account_id
+WHERE changed_columns IS DISTINCT FROM ''
+"""

@@ -81,8 +81,21 @@ def materialize(rows: DataFrame, stem: str = "step") -> DataFrame:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """How many bytes the session allows to be broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def tasks_to_spread_over(parquet: Folder) -> int | None:
+    """Over how many tasks to deal out a table's rows before costly work on each; None if its scan will do.
+
+    Spark can't split a row group, and a table that fits one input split may well be a single one.
+    """
+    spark = parquet.spark
+    is_one_split = parquet.size() <= _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return spark.sparkContext.defaultParallelism if is_one_split else None
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * _BYTES_PER_UNIT[unit]
 
 

@@ -1,10 +1,14 @@
 """Raw files in nested folders, and their names as a DataFrame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemere.functions.names import folder_of
+from tidemere.operators.schema import merge_schemas, widen
 from tidemere.storage import Folder, literal_path
 
 # By default a stream ignores a new file that is a week older than the newest one it has seen.
@@ -29,6 +33,23 @@ def read_files(
     return reader.load([literal_path(str(path)) for path in paths])
 
 
+def read_widened(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Read Parquet files as one table, although a column may have changed its type among them.
+
+    Spark merges only equal types. Where it refuses, each half of the files is read on its own and the
+    two are widened as in `merge_schemas`. Given oldest first, a change of type takes few such cuts.
+    """
+    try:
+        return read_files(spark, files)
+    except Py4JJavaError as error:
+        if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    middle = len(files) // 2
+    older, newer = read_widened(spark, files[:middle]), read_widened(spark, files[middle:])
+    schema = merge_schemas(older.schema, newer.schema)
+    return widen(older, schema).unionByName(widen(newer, schema))
+
+
 def stream_files(
     folder: Folder, schema: StructType | str, file_format: str = "parquet", max_bytes: int | None = None
 ) -> DataFrame:
@@ -40,11 +61,18 @@ def stream_files(
     return reader.load(folder.path)
 
 
-def list_files(*folders: Folder) -> DataFrame:
+def list_files(spark: SparkSession, folders: Iterable[str | Folder]) -> DataFrame:
     """The `file_path` and `length` of every file below the folders. No file is opened."""
-    return read_files(folders[0].spark, folders, _FILE_SCHEMA, "binaryFile").selectExpr("path AS file_path", "length")
+    return read_files(spark, folders, _FILE_SCHEMA, "binaryFile").selectExpr("path AS file_path", "length")
+
+
+def count_small_files(spark: SparkSession, folders: Iterable[str | Folder], small_bytes: int) -> DataFrame:
+    """For each `folder` with files: `n_files`, and in `n_small` how many of them are below a size."""
+    per_folder = list_files(spark, folders).groupBy(folder_of().alias("folder"))
+    return per_folder.agg(F.count("*").alias("n_files"), F.count_if(F.col("length") < small_bytes).alias("n_small"))
 
 
 def stream_file_names(folder: Folder) -> DataFrame:
-    """The `file_path` of every file that arrives below a folder. No file is opened."""
-    return stream_files(folder, _FILE_SCHEMA, "binaryFile").selectExpr("path AS file_path")
+    """The time `written_at` and the `file_path` of every file that arrives below a folder. No file is opened."""
+    files = stream_files(folder, _FILE_SCHEMA, "binaryFile")
+    return files.selectExpr("unix_millis(modificationTime) AS written_at", "path AS file_path")

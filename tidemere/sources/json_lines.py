@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.functions import json
-from tidemere.functions.names import quoted, sql_text
+from tidemere.functions.names import folder_of, quoted, sql_text
 from tidemere.functions.partitions import folder_name
-from tidemere.operators.discovery import folder_of
 from tidemere.runtime import collect_metadata
 from tidemere.sources.files import read_files
 from tidemere.storage import Folder, unique_suffix

@@ -50,6 +50,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._handle).getLength()
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._handle)
         return self

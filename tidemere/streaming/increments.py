@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tidemere.runtime import collect_metadata
-from tidemere.sources.files import read_files, stream_file_names
+from tidemere.sources.files import read_widened, stream_file_names
 from tidemere.storage import Folder
 from tidemere.tables import Mark
 
@@ -58,8 +58,8 @@ def for_new_files(folder: Folder, checkpoint: Folder, sink: Sink) -> int:
     """
 
     def read_and_pass_on(names: DataFrame, mark: Mark) -> None:
-        if paths := [row.file_path for row in collect_metadata(names, "new files", MAX_FILES_PER_RUN)]:
-            sink(read_files(folder.spark, paths), mark)
+        if oldest_first := sorted(collect_metadata(names, "new files", MAX_FILES_PER_RUN)):
+            sink(read_widened(folder.spark, [file.file_path for file in oldest_first]), mark)
 
     return run_stream(stream_file_names(folder), checkpoint, read_and_pass_on)
 

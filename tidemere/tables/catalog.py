@@ -11,12 +11,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemere.errors import WriteConflict
 from tidemere.functions.names import quoted, quoted_list, sql_text
-from tidemere.functions.partitions import WHOLE_TABLE, partition_values
+from tidemere.functions.partitions import WHOLE_TABLE, Buckets, partition_values
 from tidemere.runtime import small_frame
 from tidemere.storage import Folder, unique_suffix
 
@@ -47,10 +47,12 @@ class Layout:
     version: int = 0
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    buckets: Buckets | None = None
 
     def properties(self) -> dict[str, str]:
         """What an entry records of its layout. Texts are digests, because Spark redacts some of them."""
-        texts = {_ROOT: self.root, _PARTITIONING: repr(self.partition_columns), _SCHEMA: self.schema.json()}
+        partitioning = repr((self.partition_columns, self.buckets))
+        texts = {_ROOT: self.root, _PARTITIONING: partitioning, _SCHEMA: self.schema.json()}
         digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
         return {**digests, _VERSION: str(self.version)}
 
@@ -125,6 +127,13 @@ class CatalogEntry:
         parts = {WHOLE_TABLE: Part(folder.path)}
         self.sync(Layout(folder.path, schema.toNullable(), (), parts, 0, file_format, {"recursiveFileLookup": "true"}))
 
+    def write_bucketed(self, writer: DataFrameWriter, buckets: Buckets, target: Folder) -> None:
+        """Write bucketed Parquet files. Spark does that only for a listed table, so a draft is listed meanwhile."""
+        self.catalog.ensure_database(self.database)
+        draft = self._draft()
+        writer.bucketBy(buckets.number, *buckets.columns).saveAsTable(str(draft), "parquet", path=target.path)
+        self._sql(f"DROP TABLE {draft}")
+
     def sync(self, layout: Layout) -> dict[str, str]:
         """Make the entry match a layout, creating the database if needed. Returns each partition's action.
 
@@ -173,10 +182,12 @@ class CatalogEntry:
         """Define the table. Unless one statement does it, that happens under a draft name, to appear whole."""
         self.catalog.ensure_database(self.database)
         replaces = self.exists()
-        draft = replace(self, name=f"draft_{unique_suffix()}") if replaces or layout.partition_columns else self
+        draft = self._draft() if replaces or layout.partition_columns else self
         clauses = [f"CREATE TABLE {draft} ({layout.schema.toDDL()}) USING {layout.file_format}"]
         if layout.options:
             clauses.append(f"OPTIONS ({_pairs(layout.options)})")
+        if layout.buckets:
+            clauses.append(f"CLUSTERED BY ({quoted_list(layout.buckets.columns)}) INTO {layout.buckets.number} BUCKETS")
         if layout.partition_columns:
             clauses.append(f"PARTITIONED BY ({quoted_list(layout.partition_columns)}) LOCATION {sql_text(layout.root)}")
         else:
@@ -190,6 +201,9 @@ class CatalogEntry:
         if draft is not self:
             self._sql(f"ALTER TABLE {draft} RENAME TO {self}")
 
+    def _draft(self) -> CatalogEntry:
+        return replace(self, name=f"draft_{unique_suffix()}")
+
     def _partition_statements(self, layout: Layout, actions: Mapping[str, str]) -> list[str]:
         def having(wanted: str) -> list[str]:
             return [name for name, action in actions.items() if action == wanted]

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.errors import CommitNotRetained, OutOfOrderDelivery
-from tidemere.functions.envelope import BATCH_NO, ChangeKind, has_key
+from tidemere.errors import CommitNotRetained, IncompatibleSchema, OutOfOrderDelivery
+from tidemere.functions.envelope import BATCH_NO, OP, ChangeKind, has_key
 from tidemere.functions.names import column, quoted_list
 from tidemere.functions.partitions import partition_values
 from tidemere.operators.joins import split_by_few_keys
 from tidemere.operators.profile import profile_batch
+from tidemere.operators.schema import merge_schemas, reads_in_place, widen
 from tidemere.operators.versions import COMMIT_NO, ENDED_COMMIT_NO, net_changes, row_versions, visible_at
+from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import TableStore
+from tidemere.tables.store import Mark, TableStore
 
 _COMMITS = "commits"
 
@@ -26,33 +30,37 @@ class HistoryTable:
     before, and cleaning drops whole partitions without reading a row.
 
     The catalog lists the versions as `<name>_history` and the current state as the view `<name>`.
-    The table keeps the columns that it was created with, and leaves out changes without a key.
+    New columns are null in earlier versions. Changes with a null key column go to `rejected`.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
-        self.spec = spec
+        self.spec = replace(spec, dropped=(*spec.dropped, OP, BATCH_NO))
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.versions = lake.catalog.entry(spec.database, f"{spec.name}_history")
         # The rows hold the history; the files of one earlier write stay for readers that are under way.
         self.store = TableStore(
             lake.folder(spec), self.versions, [ENDED_COMMIT_NO], retained=2, parallelism=spec.parallelism
         )
+        self.rejected = Quarantine.of(self.store)
 
     def create(self, stored: DataFrame, changes: DataFrame) -> None:
         """Start the history with `stored`, one row per key, as commit 0, and apply the first deliveries."""
-        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), [0], changes, replacing=None)
-        shown = quoted_list([*stored.columns, COMMIT_NO])
-        self.entry.define_view(f"SELECT {shown} FROM {self.versions} WHERE {ENDED_COMMIT_NO} IS NULL")
+        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), [0], changes)
+        self._register()
 
-    def apply(self, changes: DataFrame) -> None:
-        """Commit further deliveries. Only the current versions are read; ended ones stay untouched."""
-        current = self._partitions_ended_after(None)
-        self._extend(self.store.read(current).drop(ENDED_COMMIT_NO), self._commits(), changes, current)
+    def apply(self, changes: DataFrame, mark: Mark | None = None) -> None:
+        """Commit further deliveries, once per mark. Only the current versions are read; ended ones stay untouched."""
+        if not self.store.skips(mark):
+            current = self._partitions_ended_after(None)
+            self._extend(self.store.read(current).drop(ENDED_COMMIT_NO), self._commits(), changes, current, mark)
+        self._register()
 
     def retained_commits(self) -> list[int]:
+        """The commits that can be read or rolled back to, ascending."""
         return self._commits()[-self.spec.retained_commits :]
 
     def read(self) -> DataFrame:
+        """The current state, with the `commit_no` that wrote each row."""
         return self.entry.read()
 
     def read_as_of(self, commit: int) -> DataFrame:
@@ -84,24 +92,41 @@ class HistoryTable:
             self.store.amend(dropping=unseen, notes={_COMMITS: retained}, retained=1)
         return sorted(unseen)
 
-    def _extend(self, current: DataFrame, commits: list[int], changes: DataFrame, replacing: set[str] | None) -> None:
-        keys = self.spec.keys
+    def _extend(
+        self,
+        current: DataFrame,
+        commits: list[int],
+        changes: DataFrame,
+        replacing: set[str] | None = None,
+        mark: Mark | None = None,
+    ) -> None:
+        """Write what the deliveries in `changes` make of the `current` versions, which `commits` led to."""
+        keys, is_new = self.spec.keys, replacing is None
         rows = self.spec.prepare(changes)
         profile = profile_batch(rows, keys, [BATCH_NO], column(BATCH_NO))
         batches = sorted(profile.labels_with(ChangeKind))
         if batches and batches[0] <= commits[-1]:
             raise OutOfOrderDelivery(f"delivery {batches[0]} came after commit {commits[-1]}")
-        if not batches and replacing is not None:
+        if not (batches or is_new):
             return
+        schema = merge_schemas(current.schema, self.spec.stored_schema(rows))
+        if not (is_new or reads_in_place(current.schema, schema)):
+            raise IncompatibleSchema(f"the delivered column types would need {self.versions} rewritten")
 
-        rows, ranking = rows.where(has_key(keys)), self.spec.ranking_of(rows)
+        current, rows = widen(current, schema), widen(rows, schema).where(has_key(keys))
+        ranking = self.spec.ranking_of(rows)
         if profile.is_small:
-            untouched, met = split_by_few_keys(current, rows, keys)
-            versions = _as_current(untouched).unionByName(self.store.regrouped(row_versions(met, rows, keys, ranking)))
+            unmet, met = split_by_few_keys(current, rows, keys)
+            versions = _as_current(unmet).unionByName(self.store.regrouped(row_versions(met, rows, keys, ranking)))
         else:
             versions = row_versions(current, rows, keys, ranking)
-        regroup = len(batches) > 1 and not profile.is_small
-        self.store.write(versions, replacing=replacing, notes={_COMMITS: commits + batches}, regroup=regroup)
+        with self.rejected.setting_aside(changes, keys, profile, mark):
+            staged = self.store.stage(versions, regroup=len(batches) > 1 and not profile.is_small)
+        self.store.commit(staged, replacing=replacing, mark=mark, notes={_COMMITS: commits + batches})
+
+    def _register(self) -> None:
+        shown = quoted_list(name for name in self.store.head().schema.names if name != ENDED_COMMIT_NO)
+        self.entry.define_view(f"SELECT {shown} FROM {self.versions} WHERE {ENDED_COMMIT_NO} IS NULL")
 
     def _commits(self) -> list[int]:
         return self.store.head().notes[_COMMITS]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,28 @@ from pyspark.sql.types import StructType
 from tidemere.functions.envelope import ACCEPTED, OP, has_key, is_delete
 from tidemere.functions.names import columns
 from tidemere.operators.changes import Ranking, current_rows, latest_per_key
-from tidemere.operators.joins import split_by_few_keys, with_keys_of
+from tidemere.operators.joins import split_by_bucket, split_by_few_keys, with_keys_of
 from tidemere.operators.merge import OP_AWARE, MergePolicy
 from tidemere.operators.profile import BatchProfile, profile_batch
-from tidemere.operators.schema import merge_schemas, reads_in_place, widen
-from tidemere.runtime import collect_metadata, meanwhile
+from tidemere.operators.schema import conform, merge_schemas, widen
+from tidemere.runtime import collect_metadata
+from tidemere.sources.files import count_small_files
 from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
 from tidemere.tables.store import Commit, Mark, TableStore
 
+# A partition is worth rewriting once it has this many files below this size, and they are most of its files.
+MAX_SMALL_FILES = 20
+SMALL_FILE_BYTES = 4 * 2**20
+
+
+class _Split(NamedTuple):
+    """The stored rows of some partitions, told apart without a shuffle by whether a change meets them."""
+
+    partitions: set[str]
+    unmet: DataFrame
+    met: DataFrame
+
 
 class KeyedTable:
     """The current state of one source table.
@@ -36,6 +49,7 @@ class KeyedTable:
             lake.folder(spec),
             self.entry,
             spec.partitioning,
+            buckets=spec.buckets,
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
         )
@@ -61,7 +75,7 @@ class KeyedTable:
         keys = self.spec.keys
         rows = self._prepare(changes)
         profile = profile_batch(rows, keys)
-        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+        with self.rejected.setting_aside(changes, keys, profile, mark):
             if not profile.labels_with(ACCEPTED):
                 return None
             stored_columns = self.spec.stored_schema(rows).names
@@ -81,34 +95,52 @@ class KeyedTable:
     ) -> Commit | None:
         """Apply a batch in one commit, creating the table if it is missing. `ranking` overrides the spec's.
 
-        The batch is profiled first, to skip the phases and partitions without work. If its keys can be
-        broadcast, the stored rows that it leaves alone go from old files to new ones without a shuffle.
+        The batch is profiled first, to skip the phases and partitions without work. Wherever they can,
+        the stored rows that it leaves alone go from old files to new ones without a shuffle.
         The schema grows with the batch; only a type that old files can't be read as rewrites everything.
         """
         if self.store.skips(mark):
             return None
-        head, keys = self.store.head(), self.spec.keys
+        head, keys, identity = self.store.head(), self.spec.keys, self.spec.identity
         rows = self._prepare(changes)
         schema = merge_schemas(head.schema, self.spec.stored_schema(rows))
-        rows = widen(rows, schema)
+        rows = self.spec.with_bucket(widen(rows, schema))
         ranking = ranking or self.spec.ranking_of(rows)
         profile = profile_batch(rows, keys, self.spec.partitioning, self.store.partition_name(schema))
-        policy = policy.narrowed_to(profile.labels)
+        policy = policy.narrowed_to(profile.kinds)
 
-        # The rejected rows are committed first, because a restart skips a delivery that the table holds.
-        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+        with self.rejected.setting_aside(changes, keys, profile, mark):
             if head and policy.fits(head.schema.names) and not profile.labels_with(policy.acts_on):
                 return None
             rows = rows.where(has_key(keys))
             touched = self._partitions_to_rewrite(rows, ranking, schema, profile, policy)
-            stored = widen(self.store.read(touched), schema)
-            if profile.is_small and touched is not None:
-                untouched, changed = policy.apply_to_few(stored, rows, self.spec.identity, ranking)
-                staged = self.store.stage(untouched.unionByName(self.store.regrouped(changed)), regroup=False)
+            if split := self._split_in_place(policy.acting(rows), schema, touched, profile, policy):
+                others = conform(self.store.read(touched - split.partitions), schema)
+                merged = policy.apply_to_met(split.met, others, rows, identity, ranking)
+                staged = self.store.stage(split.unmet.unionByName(self.store.regrouped(merged)), regroup=False)
             else:
-                staged = self.store.stage(policy.apply(stored, rows, self.spec.identity, ranking))
+                stored = self.spec.with_bucket(widen(self.store.read(touched), schema))
+                staged = self.store.stage(policy.apply(stored, rows, identity, ranking))
         return self.store.commit(staged, replacing=touched, mark=mark)
 
+    def consolidate(self, max_small_files: int = MAX_SMALL_FILES) -> list[str]:
+        """Rewrite the partitions in which merges have piled up small files, and return them. No row changes."""
+        locations = self.store.head().locations()
+        counts = count_small_files(self.store.folder.spark, locations.values(), SMALL_FILE_BYTES)
+        n_small = F.col("n_small")
+        crowded = counts.where((n_small >= max_small_files) & (2 * n_small > F.col("n_files")))
+        folders = {row.folder for row in collect_metadata(crowded, "partitions")}
+        partitions = {name for name, location in locations.items() if location in folders}
+        if partitions:
+            rows = self.store.read(partitions)
+            self.store.write(rows if self.spec.partitioning else rows.hint("rebalance"), replacing=partitions)
+        return sorted(partitions)
+
+    @property
+    def _rows_move(self) -> bool:
+        """Whether a change can meet a stored row in another partition than the one that it names."""
+        return self.spec.global_key and self.spec.partition_by is not None
+
     def _prepare(self, changes: DataFrame) -> DataFrame:
         rows = self.spec.prepare(changes)
         if self.spec.commit_column:
@@ -120,10 +152,10 @@ class KeyedTable:
     ) -> set[str] | None:
         """The partitions that may gain, change or lose rows; None if every stored row has to change."""
         head = self.store.head()
-        if not reads_in_place(head.schema, schema) or not policy.fits(head.schema.names):
+        if not head.reads_as(schema) or not policy.fits(head.schema.names):
             return None
         named = profile.labels_with(policy.acts_on)
-        if not (head and self.spec.global_key and self.spec.partition_by):
+        if not (head and self._rows_move):
             return named
 
         # A global key's row may lie anywhere now, and goes where its deciding change says.
@@ -134,3 +166,25 @@ class KeyedTable:
             winners = latest_per_key(rows, keys, ranking, [*self.spec.partitioning, OP])
             names, named = names.union(winners.where(~is_delete()).select(partition)), set()
         return named | {row[0] for row in collect_metadata(names.distinct(), "partitions in one batch")}
+
+    def _split_in_place(
+        self, rows: DataFrame, schema: StructType, touched: set[str] | None, profile: BatchProfile, policy: MergePolicy
+    ) -> _Split | None:
+        """Bring the batch's keys to the stored rows, for as many touched partitions as possible.
+
+        Keys that fit the broadcast limit go to every task. More than that go to the table's buckets,
+        if it has some. Otherwise the limit is spent on the partitions with the fewest changes, so a
+        flood in one partition doesn't make a whole table shuffle that has a trickle in all others.
+        """
+        if not (touched and self.store.head()):
+            return None
+        identity, light = self.spec.identity, profile.light_labels(policy.acts_on)
+        if light == profile.labels_with(policy.acts_on):
+            return _Split(touched, *split_by_few_keys(conform(self.store.read(touched), schema), rows, identity))
+        if self.spec.buckets:
+            stored = conform(self.store.read_bucketed(touched), schema)
+            return _Split(touched, *split_by_bucket(stored, rows, identity, self.spec.buckets))
+        if light and not self._rows_move:
+            stored = conform(self.store.read(light), schema)
+            return _Split(light, *split_by_few_keys(stored, self.store.bound_for(rows, light), identity))
+        return None

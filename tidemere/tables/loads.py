@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemere.errors import IncompatibleSchema
 from tidemere.functions.names import columns
 from tidemere.functions.partitions import partition_values
-from tidemere.operators.schema import merge_schemas, reads_in_place, widen
+from tidemere.operators.schema import merge_schemas, widen
 from tidemere.tables.store import Commit, Mark, TableStore
 
 LOAD_NO = "_load_no"
@@ -41,7 +41,7 @@ def append_load(
     rows = as_load(rows, head.number + 1)
     schema = merge_schemas(head.schema, rows.schema)
     rows = widen(rows, schema).select(columns(schema.names))
-    if reads_in_place(head.schema, schema):
+    if head.reads_as(schema):
         return store.write(rows, replacing=(), mark=mark, regroup=regroup)
     if not may_rewrite:
         raise IncompatibleSchema(f"the delivered column types would need the files of {store.folder} rewritten")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,8 +22,8 @@ from tidemere.operators.changelog import (
     realtime_query,
 )
 from tidemere.operators.profile import BatchProfile, profile_batch
-from tidemere.operators.schema import merge_schemas, reads_in_place, widen
-from tidemere.runtime import meanwhile, small_frame
+from tidemere.operators.schema import merge_schemas, widen
+from tidemere.runtime import small_frame
 from tidemere.tables.keyed import KeyedTable
 from tidemere.tables.spec import Lake, TableSpec
 from tidemere.tables.store import Commit, Mark, TableStore
@@ -132,7 +131,7 @@ class MergeOnReadTable:
         profile = profile_batch(rows, keys, [DELIVERY_NO], column(DELIVERY_NO))
         commits = _number_commits(profile, head)
 
-        with meanwhile(changes.sparkSession, partial(self.rejected.set_aside, changes, keys, profile, mark)):
+        with self.rejected.setting_aside(changes, keys, profile, mark):
             if not commits:
                 return None
             entries = log_entries(rows.where(has_key(keys)), self.spec.identity, schema.names, DELIVERY_NO, ranking)
@@ -185,7 +184,7 @@ class MergeOnReadTable:
         if not base:
             raise LakeError(f"{self.base.entry} needs its first load before changes can be logged")
         schema = merge_schemas(base.schema, self.spec.stored_schema(rows))
-        if not reads_in_place(base.schema, schema):
+        if not base.reads_as(schema):
             raise IncompatibleSchema(f"the delivered column types would need {self.base.entry} rewritten")
         if schema != base.schema:
             self.base.store.amend(schema=schema)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import ACCEPTED, has_key
+from tidemere.functions.names import columns
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.newest_wins import RANK, TOMBSTONE, as_contenders, best_contenders, living_rows_query
 from tidemere.operators.profile import profile_batch
-from tidemere.operators.schema import merge_schemas, reads_in_place, widen
-from tidemere.tables.loads import LOAD_NO, append_load, as_load
+from tidemere.operators.schema import merge_schemas, widen
+from tidemere.tables.loads import LOAD_NO, as_load
 from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
 from tidemere.tables.store import Commit, Mark, TableStore
@@ -54,7 +55,8 @@ class NewestWinsTable:
 
     def start_with(self, stored: DataFrame) -> Commit:
         """Make these rows, one per key, the table's content."""
-        commit = self._settle(self._contenders(self.spec.prepare(stored), are_changes=False))
+        contenders = self._contenders(self.spec.prepare(stored), are_changes=False)
+        commit = self.store.write(as_load(contenders, _SETTLED), regroup=False)
         self._register()
         return commit
 
@@ -71,19 +73,18 @@ class NewestWinsTable:
         head, keys = self.store.head(), self.spec.keys
         rows = self.spec.prepare(changes)
         profile = profile_batch(rows, keys)
-        self.rejected.set_aside(changes, keys, profile, mark)
-        if head and not profile.labels_with(ACCEPTED):
-            return None
-
-        contenders = self._contenders(rows.where(has_key(keys)), are_changes=True)
-        schema = merge_schemas(head.schema, contenders.schema)
-        if len(head.parts) < self._max_loads and reads_in_place(head.schema, schema):
-            return append_load(self.store, best_contenders(contenders, keys), mark, regroup=False)
-        all_loads = widen(self.store.read(), schema).unionByName(widen(contenders, schema))
-        return self._settle(best_contenders(all_loads, keys), mark)
-
-    def _settle(self, contenders: DataFrame, mark: Mark | None = None) -> Commit:
-        return self.store.write(as_load(contenders, _SETTLED), mark=mark, regroup=False)
+        with self.rejected.setting_aside(changes, keys, profile, mark):
+            if head and not profile.labels_with(ACCEPTED):
+                return None
+            contenders = self._contenders(rows.where(has_key(keys)), are_changes=True)
+            schema = merge_schemas(head.schema, contenders.schema)
+            contenders = widen(contenders, schema).select(columns(schema.names))
+            folds = len(head.parts) >= self._max_loads or not head.reads_as(schema)
+            if folds:
+                contenders = widen(self.store.read(), schema).unionByName(contenders)
+            load = as_load(best_contenders(contenders, keys), _SETTLED if folds else head.number + 1)
+            staged = self.store.stage(load, regroup=False)
+        return self.store.commit(staged, replacing=None if folds else (), mark=mark)
 
     def _contenders(self, rows: DataFrame, *, are_changes: bool) -> DataFrame:
         time, *tie_break = self.spec.ranking_of(rows)

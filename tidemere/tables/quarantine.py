@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tidemere.functions.envelope import ChangeKind, has_key
 from tidemere.operators.profile import BatchProfile
+from tidemere.runtime import meanwhile
 from tidemere.storage import Folder
 from tidemere.tables.loads import LOAD_NO, append_load
 from tidemere.tables.store import Mark, TableStore
@@ -30,10 +33,17 @@ class Quarantine:
         """Keep these rows. Without `regroup`, every task that finds one writes a file."""
         append_load(self.store, rows, mark, regroup=regroup, may_rewrite=True)
 
-    def set_aside(self, changes: DataFrame, keys: Sequence[str], profile: BatchProfile, mark: Mark | None) -> None:
-        """Keep a batch's rows that have a null key column. The batch is read only if it has some."""
-        if profile.has(ChangeKind.REJECTED):
-            self.add(changes.where(~has_key(keys)), mark, regroup=not profile.is_small)
+    def setting_aside(
+        self, changes: DataFrame, keys: Sequence[str], profile: BatchProfile, mark: Mark | None
+    ) -> AbstractContextManager[None]:
+        """Keep a batch's rows that have a null key column, if it has any, while a block writes the others.
+
+        Commit the others only after the block, because a restart skips a delivery that their table holds.
+        """
+        if ChangeKind.REJECTED not in profile.kinds:
+            return nullcontext()
+        keep = partial(self.add, changes.where(~has_key(keys)), mark, regroup=not profile.is_small)
+        return meanwhile(changes.sparkSession, keep)
 
     def clear(self) -> None:
         """Forget the rows so far, before a run that reads its whole source again."""
@@ -41,4 +51,5 @@ class Quarantine:
             self.store.amend(dropping=loads)
 
     def read(self) -> DataFrame:
+        """All rows set aside so far."""
         return self.store.read().drop(LOAD_NO)

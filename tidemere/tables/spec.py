@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tidemere.errors import UnusableSetting
 from tidemere.functions.envelope import CHANGE_ID, CHANGE_TIME, OP, TRANSPORT_COLUMNS
 from tidemere.functions.names import columns, has_column
-from tidemere.functions.partitions import key_bucket
+from tidemere.functions.partitions import Buckets
 from tidemere.operators.changes import Ranking, row_of, with_change_time
 from tidemere.storage import Folder
 from tidemere.tables.catalog import Catalog
@@ -52,8 +52,9 @@ class TableSpec:
         partition_by: The column that partitions the table, if any.
         global_key: Whether a key is unique across partitions. By default it is unique only within
             its partition, so a row whose partition value changes leaves its old copy behind.
-        key_buckets: Spread the rows over this many further partitions by a hash of their key. A merge
-            rewrites only the buckets that it touches, which pays if batches have fewer keys than that.
+        key_buckets: Spread the rows over this many buckets by a hash of their key. A merge then shuffles
+            no stored row, however large its batch, and rewrites only the buckets that it touches. Each
+            bucket is one task, so choose a number that leaves a bucket a few gigabytes at most.
         ranking: Of several changes of one key, the one with the greatest value here is the latest.
         tie_break: Decides between equal ranks. Without this column, op and a hash of the row do.
         parse_time: Whether to store the source time as a timestamp when it arrives as text.
@@ -77,13 +78,14 @@ class TableSpec:
     retained_commits: int = RETAINED_COMMITS
 
     @property
-    def bucket_column(self) -> str | None:
-        """Its name holds the number of buckets, so that a stored table refuses another number."""
-        return f"_bucket_of_{self.key_buckets}" if self.keys and self.key_buckets else None
+    def buckets(self) -> Buckets | None:
+        return Buckets(self.keys, self.key_buckets) if self.keys and self.key_buckets else None
 
     @property
     def partitioning(self) -> tuple[str, ...]:
-        return tuple(name for name in (self.partition_by, self.bucket_column) if name is not None)
+        """The columns by which the table's folders go."""
+        names = (self.partition_by, self.buckets and self.buckets.column_name)
+        return tuple(name for name in names if name is not None)
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -104,9 +106,11 @@ class TableSpec:
             changes = changes.withColumn(OP, F.lit(None).cast("string"))
         if self.parse_time:
             changes = with_change_time(changes)
-        if self.bucket_column:
-            changes = changes.withColumn(self.bucket_column, key_bucket(self.keys, self.key_buckets))
-        return changes
+        return self.with_bucket(changes)
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Work out each row's bucket afresh, if the table has buckets."""
+        return rows.withColumn(self.buckets.column_name, self.buckets.of_row()) if self.buckets else rows
 
     def stored_schema(self, prepared: DataFrame) -> StructType:
         """The columns of prepared rows that the table keeps. One that identifies a row is never dropped."""

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from tidemere.errors import CommitNotRetained, UnusableSetting, WriteConflict
-from tidemere.functions.names import column, columns
-from tidemere.functions.partitions import NULL_PARTITION, WHOLE_TABLE, folder_name
+from tidemere.functions.names import column, columns, sql_text
+from tidemere.functions.partitions import NULL_PARTITION, WHOLE_TABLE, Buckets, folder_name
+from tidemere.operators.schema import reads_in_place
 from tidemere.runtime import empty_frame
 from tidemere.storage import Folder, OwnFolders, literal_path
 from tidemere.tables.catalog import CatalogEntry, Layout, Part
@@ -47,6 +48,7 @@ class Commit:
     oldest_retained: int = 0
     schema: StructType = field(default_factory=StructType)
     partition_by: tuple[str, ...] = ()
+    buckets: Buckets | None = None
     parts: Mapping[str, Part] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -55,7 +57,13 @@ class Commit:
         """False for the state before the first commit."""
         return self.number >= 0
 
+    def reads_as(self, wider: StructType) -> bool:
+        """Whether the files can stay as they are under a wider schema. A new key type moves rows between buckets."""
+        hashed = self.buckets.columns if self.buckets else ()
+        return reads_in_place(self.schema, wider) and all(self.schema[name] == wider[name] for name in hashed)
+
     def holds(self, mark: Mark | None) -> bool:
+        """Whether the delivery with this mark has taken effect."""
         return mark is not None and self.marks.get(mark.source, -1) >= mark.number
 
     def locations(self, without: Collection[str] = ()) -> dict[str, str]:
@@ -70,6 +78,8 @@ class Commit:
         record = json.loads(text)
         record["schema"] = StructType.fromJson(record["schema"])
         record["partition_by"] = tuple(record["partition_by"])
+        if buckets := record["buckets"]:
+            record["buckets"] = Buckets(tuple(buckets[0]), buckets[1])
         record["parts"] = {name: Part(*part) for name, part in record["parts"].items()}
         return cls(**record)
 
@@ -88,7 +98,7 @@ class TableStore:
     Dates and integers partition the folders directly. Any other column `c` stays in the files, where
     its values are exact, and the folders go by an added column `c_part` (see `folder_name`).
 
-    `parallelism` fixes the number of writing tasks, which Spark otherwise sizes.
+    `parallelism` fixes the number of writing tasks, which Spark otherwise sizes. `buckets` needs an `entry`.
     """
 
     def __init__(
@@ -97,12 +107,14 @@ class TableStore:
         entry: CatalogEntry | None = None,
         partition_by: Sequence[str] = (),
         *,
+        buckets: Buckets | None = None,
         retained: int = RETAINED_COMMITS,
         parallelism: int | None = None,
     ) -> None:
         self.folder = folder
         self.entry = entry
         self.partition_by = tuple(partition_by)
+        self.buckets = buckets
         self.last_sync: dict[str, str] = {}
         self._retained = retained
         self._parallelism = parallelism
@@ -146,13 +158,21 @@ class TableStore:
         rows = reader.option("basePath", self.folder.path).parquet(*map(literal_path, paths))
         return rows.select(columns(commit.schema.names))
 
+    def read_bucketed(self, partitions: Collection[str]) -> DataFrame:
+        """Like `read`, but through the catalog, from which Spark learns that a join needn't shuffle the rows."""
+        self._require_same_layout(self.head())
+        self.sync()
+        schema = self.head().schema
+        name = _partition_name({name: column(name) for name in self._folder_columns(schema)})
+        return _within(self.entry.read(), name, partitions).select(columns(schema.names))
+
     def partition_name(self, schema: StructType) -> Column:
         """The name of the partition in which a row with this schema belongs."""
-        segments = [
-            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
-            for name, value in self._folder_columns(schema).items()
-        ]
-        return F.concat_ws("/", *segments) if segments else F.lit(WHOLE_TABLE)
+        return _partition_name(self._folder_columns(schema))
+
+    def bound_for(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The rows that belong in one of these partitions."""
+        return _within(rows, self.partition_name(rows.schema), partitions)
 
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. A large one is split over many tasks."""
@@ -170,7 +190,11 @@ class TableStore:
             rows.write.parquet(target.path)
             return Staged(head, rows.schema, {WHOLE_TABLE: target.path})
         folder_columns = self._folder_columns(rows.schema)
-        rows.withColumns(folder_columns).write.partitionBy(*folder_columns).parquet(target.path)
+        writer = rows.withColumns(folder_columns).write.partitionBy(*folder_columns)
+        if self.buckets:
+            self.entry.write_bucketed(writer, self.buckets, target)
+        else:
+            writer.parquet(target.path)
         names = self._own.split(target, "/".join(["*=*"] * len(folder_columns)))
         return Staged(head, rows.schema, {name: (target / name).path for name in names})
 
@@ -187,8 +211,8 @@ class TableStore:
         Other partitions keep their files. A replaced partition that got no rows is gone.
         """
         head = self.head()
-        if head and replacing is not None and head.partition_by != self.partition_by:
-            raise UnusableSetting(f"{self.folder} is partitioned by {head.partition_by}, not {self.partition_by}")
+        if head and replacing is not None:
+            self._require_same_layout(head)
         replaced = set(head.parts if replacing is None else replacing)
         kept = head.locations(without=replaced)
         overtaken = any(head.parts.get(name) != staged.based_on.parts.get(name) for name in replaced)
@@ -218,7 +242,8 @@ class TableStore:
         retained: int | None = None,
     ) -> Commit:
         """Commit without writing rows: drop partitions, or set a schema that the files can be read with."""
-        head = self.head()
+        if head := self.head():
+            self._require_same_layout(head)
         return self._publish(head, schema or head.schema, head.locations(without=dropping), mark, notes, retained)
 
     def adopt(self, parquet: Folder, schema: StructType) -> Commit:
@@ -230,8 +255,7 @@ class TableStore:
     def restore(self, number: int) -> Commit:
         """Commit the content of a retained commit again. No rows are copied, and marks stay as they are."""
         earlier = self.retained(number)
-        if earlier.partition_by != self.partition_by:
-            raise UnusableSetting(f"commit {number} is partitioned by {earlier.partition_by}, not {self.partition_by}")
+        self._require_same_layout(earlier)
         return self._publish(self.head(), earlier.schema, earlier.locations())
 
     def sync(self) -> dict[str, str]:
@@ -240,7 +264,8 @@ class TableStore:
         if self.entry is not None and head:
             names = tuple(_folder_column(head.schema[name]) for name in head.partition_by)
             added = [StructField(name, StringType()) for name in names if name not in head.partition_by]
-            layout = Layout(self.folder.path, StructType([*head.schema, *added]), names, head.parts, head.number)
+            schema = StructType([*head.schema, *added])
+            layout = Layout(self.folder.path, schema, names, head.parts, head.number, buckets=head.buckets)
             self.last_sync = self.entry.sync(layout)
         return self.last_sync
 
@@ -255,6 +280,12 @@ class TableStore:
         old = (name for name in found if int(name.removeprefix(_WRITE_PREFIX).split("-")[0]) <= head.oldest_retained)
         return sorted({(self.folder / name).path for name in old} - self._needed_folders(head))
 
+    def _require_same_layout(self, commit: Commit) -> None:
+        """Files can be kept only under the partitioning and bucketing with which they were written."""
+        written, wanted = (commit.partition_by, commit.buckets), (self.partition_by, self.buckets)
+        if written != wanted:
+            raise UnusableSetting(f"commit {commit.number} of {self.folder} is partitioned by {written}, not {wanted}")
+
     def _folder_columns(self, schema: StructType) -> dict[str, Column]:
         names = {_folder_column(schema[name]): name for name in self.partition_by}
         return {added: column(name) if added == name else folder_name(name) for added, name in names.items()}
@@ -275,6 +306,7 @@ class TableStore:
             oldest_retained=max(head.oldest_retained, number + 1 - (retained or self._retained)),
             schema=schema.toNullable(),
             partition_by=self.partition_by,
+            buckets=self.buckets,
             parts={name: unmoved.get(name, Part(location, number)) for name, location in locations.items()},
             marks={**head.marks, **({mark.source: mark.number} if mark else {})},
             notes={**head.notes, **(notes or {})},
@@ -299,5 +331,18 @@ def _folder_column(partition: StructField) -> str:
     return partition.name if isinstance(partition.dataType, (IntegralType, DateType)) else f"{partition.name}_part"
 
 
+def _partition_name(folder_columns: Mapping[str, Column]) -> Column:
+    segments = [
+        F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
+        for name, value in folder_columns.items()
+    ]
+    return F.concat_ws("/", *segments) if segments else F.lit(WHOLE_TABLE)
+
+
+def _within(rows: DataFrame, name: Column, partitions: Collection[str]) -> DataFrame:
+    wanted = ", ".join(map(sql_text, partitions)) or "NULL"
+    return rows.withColumn("_partition", name).where(f"_partition IN ({wanted})").drop("_partition")
+
+
 def _record_name(number: int) -> str:
     return f"{number:09d}.json"
