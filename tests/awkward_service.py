@@ -27,7 +27,9 @@ _TIMES = [
     datetime(9999, 12, 31, 23, 59, 59, 999_999),
 ]
 _UNREADABLE_TIMES = [None, "", "n/a", "2024-02-30 10:00:00", "2024-03-01 25:00:00", "0000-00-00 00:00:00"]
-_MARKETS = ["north"] * 12 + [None, "", " ", "North", "north ", "a/b", "a=b", "%2F", "..", "{*}", "霧野", "a\nb", "x" * 300]
+_MARKETS = ["north"] * 12 + [
+    None, "", " ", "North", "north ", "a/b", "a=b", "%2F", "..", "{*}", "霧野", "a\nb", "x" * 300
+]
 _MARKETS += ["__HIVE_DEFAULT_PARTITION__", "null", "1", "01", "1.0", "1e5", "2024-01-01", "it's"]
 _TEXTS = [None, "", "null", "a", "A", "a ", "a,b", "b", "café", "café", "\U0001f3ac", "Ａ"]
 _NUMBERS = [None, 0.5, 4.0, 0.0, float("nan"), float("inf")]
@@ -80,7 +82,8 @@ def write_service(folder: Path, seed: int, rows: int, batches: tuple[int, ...] =
     def account_values() -> tuple:
         address = pick([None, {"city": pick(_TEXTS), "postcode": None}])
         balance = pick([None, -5, 300, 2**40])
-        return pick(_MARKETS), pick(_TEXTS), balance, pick([None, 99, *_ACCOUNTS]), "e", address, pick([None, [], [None]]), None
+        market, tier, parent = pick(_MARKETS), pick(_TEXTS), pick([None, 99, *_ACCOUNTS])
+        return market, tier, balance, parent, "e", address, pick([None, [], [None]]), None
 
     def repeated(table: list[tuple]) -> list[tuple]:
         return rng.sample(table, len(table) // 8) + table
@@ -112,7 +115,8 @@ def write_service(folder: Path, seed: int, rows: int, batches: tuple[int, ...] =
 
     def profile(change_id: int) -> tuple:
         scores = pick(_NUMBERS[:4]), pick(_NUMBERS[:4])
-        return change_id, pick(batches), pick(_OPS), pick(_TEXTS), pick([None, *_TIMES]), pick(_TEXTS), *scores, pick(_TEXTS)
+        batch, op, user, time = pick(batches), pick(_OPS), pick(_TEXTS), pick([None, *_TIMES])
+        return change_id, batch, op, user, time, pick(_TEXTS), *scores, pick(_TEXTS)
 
     play_tables = ["player.play", "player.preview", "partner.play", "_shop._order", "select.from", "default.t1"]
     stored_ids = rng.sample(_ACCOUNTS, min(rows, 30))
@@ -122,11 +126,17 @@ def write_service(folder: Path, seed: int, rows: int, batches: tuple[int, ...] =
         "watchlist_changes": feed(["members.watchlist"], lambda: (account(), pick(_TEXTS[:7]), pick(_TEXTS), 1)),
         "play_changes": feed(play_tables, play),
         "account_stored": [
-            (key, 2 * 10**6 + n, pick([None, *_TIMES]), "members", *account_values()) for n, key in enumerate(stored_ids)
+            (key, 2 * 10**6 + n, pick([None, *_TIMES]), "members", *account_values())
+            for n, key in enumerate(stored_ids)
         ],
         "profile_changes": repeated([profile(change_id) for change_id in rng.sample(range(10**6), rows // 3)]),
         "device_lines": [
-            (line_id, pick(batches), f"telemetry/device/landed_on=2024-03-0{pick('123')}/{pick('aBc')}.json", device_line())
+            (
+                line_id,
+                pick(batches),
+                f"telemetry/device/landed_on=2024-03-0{pick('123')}/{pick('aBc')}.json",
+                device_line(),
+            )
             for line_id in rng.sample(range(10**6), rows)
         ],
         "table_settings": [(SETTING_PREFIX + table, json.dumps(setting)) for table, setting in _SETTINGS.items()],

@@ -37,7 +37,10 @@ class Change(NamedTuple):
 
 
 def feed(spark: SparkSession, changes: list[Change], table: str = "item") -> DataFrame:
-    rows = [(c.change_id, c.batch_no, c.op, str(c.time or "n/a"), c.id, c.area, c.price, "shop", table, "main") for c in changes]
+    rows = [
+        (c.change_id, c.batch_no, c.op, str(c.time or "n/a"), c.id, c.area, c.price, "shop", table, "main")
+        for c in changes
+    ]
     return small_frame(spark, rows, FEED_SCHEMA)
 
 
@@ -96,7 +99,8 @@ def in_batch(changes: list[Change], *numbers: int) -> list[Change]:
 
 
 def change_ids(rows: DataFrame | list[Change]) -> list[int]:
-    return sorted(row.change_id for row in (rows.select("change_id").collect() if isinstance(rows, DataFrame) else rows))
+    fetched = rows.select("change_id").collect() if isinstance(rows, DataFrame) else rows
+    return sorted(row.change_id for row in fetched)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

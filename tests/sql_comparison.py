@@ -27,7 +27,8 @@ def assert_same_result(actual: DataFrame | pa.Table, sql: str, data_dir: str | P
     found_rows, expected_rows = _rows(found), _rows(expected)
     surplus, missing = found_rows - expected_rows, expected_rows - found_rows
     assert not (surplus or missing), (
-        f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; {missing.total()} missing, such as {list(missing)[:3]}"
+        f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; "
+        f"{missing.total()} missing, such as {list(missing)[:3]}"
     )
 
 

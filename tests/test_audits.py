@@ -2,7 +2,16 @@ from collections import Counter
 
 import pytest
 
-from tests.rows import Change, bag, random_changes, random_stored, replay, replay_in_two_phases, stored_frame, timed_feed
+from tests.rows import (
+    Change,
+    bag,
+    random_changes,
+    random_stored,
+    replay,
+    replay_in_two_phases,
+    stored_frame,
+    timed_feed,
+)
 from tidemere.operators.audits import late_changes, loader_disagreement, orphan_rows, stale_partition_copies
 from tidemere.runtime import small_frame
 

@@ -62,7 +62,9 @@ def test_crawl_then_upsert(lake, folder, run):
     assert run("upsert-table", target=lake.root, datasource="iot", primary_key="id", ranking="ts", **table)[0] == 0
     assert change_ids(lake.catalog.entry("iot_processed", "device").read()) == [2]
 
-    assert run("crawl-source", folder=folder / "raw", database="all_raw") == (0, ["device: json, 4 columns, 1 partitions"])
+    assert run("crawl-source", folder=folder / "raw", database="all_raw") == (
+        0, ["device: json, 4 columns, 1 partitions"]
+    )
     jobs = [("good", "all_raw", "device", "iot", "id", "ts"), ("bad", "all_raw", "gone", "iot", "id", "ts")]
     folder.write_text("jobs.json", "\n".join(json.dumps(dict(zip(METADATA_COLUMNS, job))) for job in jobs))
     status, report = run("upsert-tables", "--bookmark", target=lake.root, jobs=folder / "jobs.json")

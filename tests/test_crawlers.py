@@ -38,7 +38,9 @@ def test_partition_columns_come_from_folder_names():
     assert partition_names(["t/day=1"]) == (("day",), {"t/day=1": "day=1"})
     assert partition_names(["t/only"]) == ((), {"t/only": ""})
     assert partition_names(["t/id=1"], taken=["ID"]) == (("partition_0",), {"t/id=1": "partition_0=id%3D1"})
-    assert partition_names(["t/2024/h=1", "t/2025"])[1] == {"t/2024/h=1": "partition_0=2024/h=1", "t/2025": "partition_0=2025/h="}
+    assert partition_names(["t/2024/h=1", "t/2025"])[1] == {
+        "t/2024/h=1": "partition_0=2024/h=1", "t/2025": "partition_0=2025/h="
+    }
 
 
 def test_lines_written_to_folders_come_back_and_stay_below_the_root(spark, folder):
@@ -61,7 +63,9 @@ def test_folders_are_partitions_only_if_named_like_values_and_alike_in_content(s
         ("/shop/offer", "parquet", tuple(usual)): "/shop/offer",
     }
     folders = small_frame(spark, list(expected), "folder string, file_format string, columns array<string>")
-    assert set(bag(group_folders(folders), "folder", "table_folder")) == {(key[0], table) for key, table in expected.items()}
+    assert set(bag(group_folders(folders), "folder", "table_folder")) == {
+        (key[0], table) for key, table in expected.items()
+    }
     assert bag(group_folders(folders, table_depth=1), "table_folder")["/shop",] == 5
 
 
@@ -85,14 +89,17 @@ def test_every_table_of_a_source_can_be_read_back_by_its_catalog_name(spark, lak
 
     rows.write.parquet((root / "shop/sale/day=3").path)
     crawl_source(root, "raw", catalog=lake.catalog)
-    assert bag(lake.catalog.entry("raw", "shop_sale").read(), "day", "extra") == {("1", None): 3, ("2", 1): 3, ("3", None): 3}
+    assert bag(lake.catalog.entry("raw", "shop_sale").read(), "day", "extra") == {
+        ("1", None): 3, ("2", 1): 3, ("3", None): 3
+    }
 
 
 def test_the_crawl_of_the_raw_zone_recovers_its_source_tables_and_days(spark, data_root):
     data_dir = data_root / "sf0.001"
     with connect(data_dir) as connection:
         expected = connection.sql(f"""
-            SELECT schema_name || '/' || table_name, 'landed_on', count(DISTINCT landed_at::DATE) FROM {ALL_FEEDS} GROUP BY 1
+            SELECT schema_name || '/' || table_name, 'landed_on', count(DISTINCT landed_at::DATE)
+            FROM {ALL_FEEDS} GROUP BY 1
             UNION ALL SELECT 'telemetry/device', 'landed_on', count(DISTINCT parse_dirpath(file_path)) FROM device_lines
         """).fetchall()
     found = crawl_group_folders_into_tables(spark, str(data_dir))

@@ -47,7 +47,9 @@ def assert_quantiles(row, lags):
 def assert_hot_keys(reported, keys):
     counts, total = Counter(keys), len(keys)
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= reported.keys()
-    assert all(counts[key] >= 0.005 * total and abs(rows - counts[key]) <= 0.005 * total for key, rows in reported.items())
+    assert all(
+        counts[key] >= 0.005 * total and abs(rows - counts[key]) <= 0.005 * total for key, rows in reported.items()
+    )
 
 
 def test_distinct_keys_of_the_feeds(spark, data_root):
@@ -83,8 +85,10 @@ def test_replication_lag_of_the_feeds(spark, data_root):
 
 def test_replication_lag_with_negative_huge_and_missing_lags(spark):
     times = [MONDAY + HOUR, MONDAY, datetime(1, 1, 1, 0, 0, 0, 1), None]
-    rows = small_frame(spark, [(time, MONDAY) for time in times], "update_ts_dms timestamp_ntz, landed_at timestamp_ntz")
-    assert_quantiles(replication_lag(one_table(rows)).first(), [(MONDAY - t) // timedelta(microseconds=1) for t in times[:3]])
+    arrivals = [(time, MONDAY) for time in times]
+    rows = small_frame(spark, arrivals, "update_ts_dms timestamp_ntz, landed_at timestamp_ntz")
+    lags = [(MONDAY - time) // timedelta(microseconds=1) for time in times[:3]]
+    assert_quantiles(replication_lag(one_table(rows)).first(), lags)
     assert replication_lag(one_table(rows.where("update_ts_dms IS NULL"))).isEmpty()
 
 
@@ -105,7 +109,10 @@ def test_hot_keys_at_the_threshold_among_far_more_keys_than_the_sketch_holds(spa
 
 def errors_of_forecast_and_hourly_mean(forecast, arrivals):
     """Checks the shape of a forecast, and returns its total error and that of the mean per hour of day."""
-    counts = {table: Counter(time.replace(minute=0, second=0, microsecond=0) for time in times) for table, times in arrivals.items()}
+    counts = {
+        table: Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
+        for table, times in arrivals.items()
+    }
     first, last = min(map(min, counts.values())), max(map(max, counts.values()))
     hours = [first + step * HOUR for step in range((last - first) // HOUR + 1)]
     rows = {tuple(row[:3]): row for row in forecast.collect()}
@@ -123,7 +130,9 @@ def errors_of_forecast_and_hourly_mean(forecast, arrivals):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_of_the_feeds_is_no_worse_than_the_hourly_mean(spark, data_root, scale):
     arrivals = per_table(data_root / scale, "landed_at", where="batch_no > 0")
-    own, plain = errors_of_forecast_and_hourly_mean(estimates.forecast_change_volume(spark, str(data_root / scale)), arrivals)
+    own, plain = errors_of_forecast_and_hourly_mean(
+        estimates.forecast_change_volume(spark, str(data_root / scale)), arrivals
+    )
     assert own <= 1.1 * plain
 
 
@@ -138,10 +147,21 @@ def test_the_forecast_learns_weekends_and_never_sees_the_held_out_week(spark):
     assert own < 0.2 * plain
 
     flooded = forecast_of(spark, times + [hours[-3]] * 5000)
-    predictions = [sorted(rows.select("hour_start", "predicted_rows").collect()) for rows in (flooded, forecast_of(spark, times))]
+    predictions = [
+        sorted(rows.select("hour_start", "predicted_rows").collect()) for rows in (flooded, forecast_of(spark, times))
+    ]
     assert predictions[0] == predictions[1]
 
 
+@pytest.mark.parametrize("incident", ["flood", "stall"])
+def test_the_forecast_does_not_learn_a_single_incident(spark, incident):
+    hours = [MONDAY + step * HOUR for step in range(24 * 24)]
+    volume = {hour: 10 + hour.hour for hour in hours}
+    volume |= {hours[200]: 7000} if incident == "flood" else dict.fromkeys(hours[192:216], 0)
+    forecast = forecast_of(spark, list(Counter(volume).elements())).collect()
+    assert all(row.predicted_rows == pytest.approx(row.actual_rows, rel=0.2) for row in forecast)
+
+
 @pytest.mark.parametrize(("span", "rows"), [(190, 0), (191, 168), (500_000, 168)])
 def test_the_forecast_needs_a_day_to_learn_from(spark, span, rows):
     assert forecast_of(spark, [MONDAY - span * HOUR, MONDAY]).where("predicted_rows >= 0").count() == rows

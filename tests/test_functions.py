@@ -32,7 +32,12 @@ def test_hours_ignore_the_change_of_clocks(spark):
 
 def test_spans_are_exact_and_may_be_negative(spark):
     early, late = datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 4, 0, 0, 1)
-    spans = apply(spark, micros_between(F.col("a"), F.col("b")), [(early, late), (late, early)], "a timestamp_ntz, b timestamp_ntz")
+    spans = apply(
+        spark,
+        micros_between(F.col("a"), F.col("b")),
+        [(early, late), (late, early)],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
     assert spans == [10_800_000_001, -10_800_000_001]
 
 

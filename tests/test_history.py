@@ -5,7 +5,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, random_stored, replay, stored_frame, timed_feed
+from tests.rows import (
+    Change,
+    bag,
+    change_ids,
+    feed,
+    in_batch,
+    random_changes,
+    random_stored,
+    replay,
+    stored_frame,
+    timed_feed,
+)
 from tidemere.errors import CommitNotRetained, IncompatibleSchema, OutOfOrderDelivery
 from tidemere.operators.versions import rollup_by_commit, row_versions, write_statistics
 from tidemere.storage import Folder
@@ -89,7 +100,8 @@ def test_net_changes_lead_from_one_commit_to_the_other(history):
 
 def test_write_statistics_account_for_every_commit(spark):
     rows = sorted(write_statistics(stored_frame(spark, STORED), timed_feed(spark, CHANGES), ["id"]).collect())
-    assert [(row.commit_no, row.n_live) for row in rows] == [(commit, len(table_after(commit))) for commit in COMMITS[1:]]
+    sizes = [(commit, len(table_after(commit))) for commit in COMMITS[1:]]
+    assert [(row.commit_no, row.n_live) for row in rows] == sizes
     for row in rows:
         deciding = {change.id for change in in_batch(CHANGES, row.commit_no)} - {None}
         assert row.n_inserted + row.n_updated + row.n_deleted + row.n_missed_deletes == len(deciding)

@@ -21,7 +21,21 @@ def read(spark, declared, *bodies):
 
 
 def test_only_exactly_one_object_is_well_formed(spark):
-    broken = ["", " ", "null", "7", '"x"', "[]", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},2', '{"a":1}]', "{'a':1}"]
+    broken = [
+        "",
+        " ",
+        "null",
+        "7",
+        '"x"',
+        "[]",
+        '[{"a":1}]',
+        '{"a":1',
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},2',
+        '{"a":1}]',
+        "{'a':1}",
+    ]
     rows = JsonSchema.declare({"a": BIGINT}).read(lines(spark, ' { "a" : 1 } ', "{}", *broken))
     assert bag(rows, "is_malformed", "a") == {(False, 1): 1, (False, None): 1, (True, None): len(broken)}
 

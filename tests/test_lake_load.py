@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import Change, bag, change_ids, feed
 from tidemere.errors import CommitNotRetained, IncompatibleSchema, LakeError, UnusableSetting
 from tidemere.jobs.lake_load import load_lake
-from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table
+from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table, sync_catalog
 from tidemere.jobs.validation import validate_feed
 from tidemere.operators.monitoring import change_summary
 from tidemere.plans.load_plan import plan_loads
@@ -17,7 +17,7 @@ from tidemere.queries.film_service import ENVELOPE
 from tidemere.queries.workspace import PlannedStop, stop_now
 from tidemere.runtime import small_frame, union_all
 from tidemere.sources.raw_zone import MAX_FILTERED_TABLES, RawZone, SourceTable, for_each_table
-from tidemere.tables import KeyedTable, Quarantine, TableSpec
+from tidemere.tables import KeyedTable, NewestWinsTable, Quarantine, TableSpec
 
 ITEM, SALE = SourceTable("shop", "item"), SourceTable("shop", "sale")
 KEYED = '{"primaryKey": "id", "partitionKey": "area"}'
@@ -41,7 +41,9 @@ class Shop:
         self.zone.land(union_all(feed(self.spark, changes, table) for table in tables))
 
     def load(self, storage_type="CoW", **options):
-        loads = load_lake(self.zone.root, self.lake.root, self.settings, storage_type, catalog=self.lake.catalog, **options)
+        loads = load_lake(
+            self.zone.root, self.lake.root, self.settings, storage_type, catalog=self.lake.catalog, **options
+        )
         return [(load.table.table_name, load.mode) for load in loads]
 
     def ids(self, name):
@@ -98,6 +100,20 @@ def test_an_unusable_setting_fails_the_run_and_holds_back_only_its_table(spark,
     assert shop.ids("item") == shop.ids("sale") == [1, 2, 3]
 
 
+def test_a_new_catalog_can_be_filled_with_every_kind_of_table(spark, shop):
+    for changes in (FIRST, SECOND):
+        shop.deliver(changes)
+        shop.load("MoR")
+    settings = TableSettings.load(settings_frame(spark, item=KEYED, plain=KEYED, streamed=KEYED))
+    KeyedTable(shop.lake, settings.spec(SourceTable("shop", "plain"))).merge(feed(spark, FIRST))
+    NewestWinsTable(shop.lake, settings.spec(SourceTable("shop", "streamed"))).merge(feed(spark, FIRST))
+
+    other = replace(shop.lake.catalog, prefix=f"{shop.lake.catalog.prefix}other_")
+    assert len(sync_catalog(replace(shop.lake, catalog=other), settings)) == 4
+    for name in ("item_ro", "item_rt", "sale", "plain", "streamed"):
+        assert change_ids(other.entry("shop", name).read()) == shop.ids(name)
+
+
 def test_the_compaction_job_folds_only_what_is_due(shop):
     for changes in (FIRST, SECOND):
         shop.deliver(changes)
@@ -162,10 +178,14 @@ def test_types_within_one_run_that_nothing_holds_together_are_refused(spark, sho
 
 def test_the_plan_reads_settings_strictly(spark):
     # Made-up settings with the slips of hand-typed JSON.
-    settings = {"a": KEYED, "b": '{"primarykey": "id"}', "c": '{"primaryKey": 7}', "d": "[]", "e": '{"primaryKey": "id"} x'}
+    settings = {
+        "a": KEYED, "b": '{"primarykey": "id"}', "c": '{"primaryKey": 7}', "d": "[]", "e": '{"primaryKey": "id"} x'
+    }
     changes = union_all(feed(spark, FIRST, table) for table in "abcdef")
     entries = small_frame(spark, [("shop", "a_ro"), ("Shop", "a")], "database_name string, table_name string")
-    plan = bag(plan_loads(changes, settings_frame(spark, **settings), entries), "table_name", "storage_type", "load_mode")
+    plan = bag(
+        plan_loads(changes, settings_frame(spark, **settings), entries), "table_name", "storage_type", "load_mode"
+    )
     fixed = {"b": "append", "c": "append", "d": "invalid", "e": "invalid", "f": "append"}
     expected = {(table, storage, mode) for table, mode in fixed.items() for storage in ("CoW", "MoR")}
     assert set(plan) == expected | {("a", "CoW", "initial"), ("a", "MoR", "incremental")}
@@ -173,7 +193,9 @@ def test_the_plan_reads_settings_strictly(spark):
 
 def test_validation_names_every_problem_and_quarantines_rows_without_a_key(spark, folder):
     sound, broken = Change(1, None, 1, area="", batch_no=0), Change(2, "d", None, None, None)
-    changes = feed(spark, [sound, broken, broken, Change(3, None, 1)]).union(feed(spark, [Change(4, "I", None)], "sale"))
+    changes = feed(spark, [sound, broken, broken, Change(3, None, 1)]).union(
+        feed(spark, [Change(4, "I", None)], "sale")
+    )
     settings = TableSettings.load(settings_frame(spark, item=KEYED, sale='{"primaryKey": "id", "partitionKey": "day"}'))
     quarantine = Quarantine(folder)
     problems = bag(validate_feed(changes, settings, quarantine), "change_id", "problem", "n_copies")

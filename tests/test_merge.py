@@ -42,7 +42,8 @@ def test_op_aware_merge_equals_a_replay(spark, seed):
 def test_one_pass_equals_upsert_followed_by_delete_within_partitions(spark, seed):
     stored, changes = random_stored(seed), random_changes(seed)
     expected = replay_in_two_phases(stored, changes, lambda row: (row.id, row.area))
-    assert change_ids(run(spark, merge.upsert_then_delete, stored, changes, keys=["id", "area"])) == change_ids(expected)
+    merged = run(spark, merge.upsert_then_delete, stored, changes, keys=["id", "area"])
+    assert change_ids(merged) == change_ids(expected)
 
 
 def test_the_two_loaders_differ_over_a_key_that_comes_back(spark):
@@ -62,7 +63,9 @@ def test_merging_a_batch_twice_changes_nothing(spark, policy):
     assert bag(run(spark, policy, stored, changes, changes[::-1])) == bag(run(spark, policy, stored, changes))
 
 
-@pytest.mark.parametrize("name", ["UPSERT", "DELETE", "UPSERT_THEN_DELETE", "OP_AWARE", "SOFT_DELETE", "PARTIAL_UPDATE"])
+@pytest.mark.parametrize(
+    "name", ["UPSERT", "DELETE", "UPSERT_THEN_DELETE", "OP_AWARE", "SOFT_DELETE", "PARTIAL_UPDATE"]
+)
 def test_the_way_for_small_batches_gives_the_same_rows(spark, name):
     policy, keys = getattr(merge, name), ["id", "area"]
     first, second = random_changes(5, count=30), random_changes(6, count=30)
@@ -77,7 +80,8 @@ def test_soft_delete_keeps_last_values_across_commits(spark):
     stored = [Change(1, None, 1, price=10), Change(2, None, 2, price=20)]
     first = [Change(3, "D", 1, minute=5, price=99), Change(4, "D", 2), Change(5, "D", 3, minute=None)]
     second = [Change(6, "I", 2, price=21)]
-    assert bag(run(spark, merge.merge_soft_delete, stored, first, second), "id", "is_deleted", "deleted_at", "price") == {
+    merged = run(spark, merge.merge_soft_delete, stored, first, second)
+    assert bag(merged, "id", "is_deleted", "deleted_at", "price") == {
         (1, True, first[0].time, 10): 1,
         (2, False, None, 21): 1,
         (3, True, None, None): 1,
@@ -104,7 +108,9 @@ def test_composite_keys_that_look_alike_stay_apart(spark):
 
 
 def test_a_key_counts_as_deleted_only_by_its_latest_change(spark):
-    changes = [Change(1, "D", 1, 1), Change(2, "I", 1, 2), Change(3, "D", 2, 1), Change(4, "I", 2, None), Change(5, "D", None)]
+    changes = [
+        Change(1, "D", 1, 1), Change(2, "I", 1, 2), Change(3, "D", 2, 1), Change(4, "I", 2, None), Change(5, "D", None)
+    ]
     assert bag(deleted_keys(timed_feed(spark, changes), ["id"])) == {(2,): 1}
 
 

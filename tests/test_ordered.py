@@ -18,7 +18,8 @@ STORED, CHANGES = random_stored(9), random_changes(9, count=120)
 
 def events_of(key):
     rows = [row for row in [*STORED, *CHANGES] if row.id == key and key is not None and row.time]
-    return list({row.time: row for row in sorted(rows, key=lambda row: (row.time, row.batch_no > 0, row.change_id))}.values())
+    in_order = sorted(rows, key=lambda row: (row.time, row.batch_no > 0, row.change_id))
+    return list({row.time: row for row in in_order}.values())
 
 
 def events(spark):
@@ -36,7 +37,9 @@ def test_scans_equal_a_walk_over_each_key(spark, slice_rows):
         expected[place, earlier[-1] if earlier else None, min(later, default=None), len(earlier)] += 1
     value = F.col("value")
     scans = {"last": last_before(value), "next": next_after(F.col("place")), "count": count_before(value.isNotNull())}
-    scanned = scan_in_order(small_frame(spark, rows, "key int, place int, value int"), ["key"], ["place"], scans, slice_rows)
+    scanned = scan_in_order(
+        small_frame(spark, rows, "key int, place int, value int"), ["key"], ["place"], scans, slice_rows
+    )
     assert bag(scanned, "place", "last", "next", "count") == expected
 
 

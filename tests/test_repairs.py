@@ -12,7 +12,8 @@ from tidemere.tables.store import TableStore
 
 def cascade(spark, parents, deleted):
     live = small_frame(spark, list(parents.items()), "id bigint, parent bigint")
-    return bag(descendants_of_deleted(live, small_frame(spark, [(key,) for key in deleted], "id bigint"), "id", "parent"))
+    gone = small_frame(spark, [(key,) for key in deleted], "id bigint")
+    return bag(descendants_of_deleted(live, gone, "id", "parent"))
 
 
 def test_cascade_follows_long_chains_and_ignores_rings_roots_and_unknown_parents(spark):
@@ -44,7 +45,14 @@ def test_copies_are_equal_in_all_but_their_delivery(spark):
 
 
 def test_fingerprints_tell_apart_what_merely_looks_alike(spark):
-    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", "null", 0.0), ("a", None, float("nan")), ("a", None, -0.0)]
+    rows = [
+        ("a", None, 0.0),
+        (None, "a", 0.0),
+        ("a", "", 0.0),
+        ("a", "null", 0.0),
+        ("a", None, float("nan")),
+        ("a", None, -0.0),
+    ]
     changes = small_frame(spark, rows, "x string, y string, z double")
     prints = [bytes(row[0]) for row in changes.select(change_fingerprint(changes)).collect()]
     assert len(set(prints)) == 5 and prints[0] == prints[-1]

@@ -72,7 +72,9 @@ def test_a_hot_key_in_a_large_join_is_split(spark, skewed, capsys, join):
 
 def test_no_task_of_an_ordered_scan_gets_the_whole_hot_key(spark, skewed):
     with configured(spark, AS_IF_LARGE):
-        scanned = scan_in_order(skewed, ["id"], ["change_id"], {"before": last_before(F.col("change_id"))}, slice_rows=1000)
+        scanned = scan_in_order(
+            skewed, ["id"], ["change_id"], {"before": last_before(F.col("change_id"))}, slice_rows=1000
+        )
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("before")).collect()
     assert sum(task[2] for task in tasks) == ROWS // 3 - 1
     assert max(task[1] for task in tasks) < ROWS / 8
@@ -92,7 +94,9 @@ def test_a_large_batch_does_not_shuffle_a_bucketed_table(spark, lake, skewed, ca
     table = KeyedTable(lake, spec)
     parts = table.bulk_load(skewed, clean=True).parts
     with configured(spark, AS_IF_LARGE):
-        unmet, _ = split_by_bucket(table.store.read_bucketed(parts), skewed.where("id > 9"), spec.identity, spec.buckets)
+        unmet, _ = split_by_bucket(
+            table.store.read_bucketed(parts), skewed.where("id > 9"), spec.identity, spec.buckets
+        )
         plan = final_plan(unmet, capsys)
     assert "SortMergeJoin" in plan
     assert plan.index("FileScan parquet spark_catalog") < plan.index("Exchange")

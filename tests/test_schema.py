@@ -15,7 +15,9 @@ def merged(known, delivered):
 def test_columns_are_added_at_every_level_and_never_removed(spark):
     known = "Id int, old string, app struct<version string>, tags array<struct<a int>>"
     delivered = "tags array<struct<b int>>, id int, app struct<channel string>, new date"
-    expected = "Id int, old string, app struct<version string, channel string>, tags array<struct<a int, b int>>, new date"
+    expected = (
+        "Id int, old string, app struct<version string, channel string>, tags array<struct<a int, b int>>, new date"
+    )
     assert merged(known, delivered) == as_schema(expected)
 
 
@@ -51,7 +53,9 @@ def test_a_lossy_change_of_type_is_refused(spark, known, delivered):
         merged(f"outer struct<v {known}>", f"outer struct<v {delivered}>")
 
 
-@pytest.mark.parametrize(("shape", "wrap"), [("{}", lambda v: v), ("array<struct<n {}>>", lambda v: [{"n": 1}, {"n": v}])])
+@pytest.mark.parametrize(
+    ("shape", "wrap"), [("{}", lambda v: v), ("array<struct<n {}>>", lambda v: [{"n": 1}, {"n": v}])]
+)
 def test_bigint_becomes_double_only_if_every_value_stays_exact(spark, shape, wrap):
     wider = as_schema(f"v {shape.format('double')}")
     widen(small_frame(spark, [(wrap(2**53),), (None,)], f"v {shape.format('bigint')}"), wider)

@@ -33,7 +33,9 @@ def test_awkward_partition_values_survive_exactly(spark, lake):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
     store = open_store(lake)
     store.write(items(spark, ("a", 1)))
-    failing = spark.range(100, numPartitions=4).select(F.lit("b").alias("area"), (1 / (F.col("id") - 99)).cast("int").alias("price"))
+    failing = spark.range(100, numPartitions=4).select(
+        F.lit("b").alias("area"), (1 / (F.col("id") - 99)).cast("int").alias("price")
+    )
     with pytest.raises(PySparkException):
         store.write(failing)
     assert bag(store.entry.read()) == bag(open_store(lake).read()) == {("a", 1): 1}
@@ -80,7 +82,9 @@ def test_sync_adds_refreshes_and_drops_and_then_has_nothing_to_do(spark, lake, i
     store.write(items(spark, ("kept", 1), (None, 1), ("gone", 1)))
     null = "area_part=__HIVE_DEFAULT_PARTITION__"
     store.write(items(spark, (None, 2), ("new", 2)), replacing={null, "area_part=gone"})
-    assert store.last_sync == {"area_part=kept": "untouched", null: "refreshed", "area_part=gone": "dropped", "area_part=new": "added"}
+    assert store.last_sync == {
+        "area_part=kept": "untouched", null: "refreshed", "area_part=gone": "dropped", "area_part=new": "added"
+    }
     assert bag(store.entry.read(), "area", "price") == {("kept", 1): 1, (None, 2): 1, ("new", 2): 1}
     assert set(store.sync().values()) == {"untouched"}
 

@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import FEED_SCHEMA, Change, bag, change_ids, feed, in_batch, random_changes, random_stored, replay_in_two_phases
+from tests.rows import (
+    FEED_SCHEMA,
+    Change,
+    bag,
+    change_ids,
+    feed,
+    in_batch,
+    random_changes,
+    random_stored,
+    replay_in_two_phases,
+)
 from tidemere.operators.changes import with_change_time
 from tidemere.operators.monitoring import hourly_counts
 from tidemere.plans.settings import SETTING_PREFIX, TableSettings
@@ -39,8 +49,11 @@ def test_every_file_counts_once_across_a_stop_and_anew_under_a_new_checkpoint(sp
 
 
 def test_only_keyed_tables_are_served_and_only_when_they_change(spark, lake):
-    texts = {"item": '{"primaryKey": "id"}', "part": '{"primaryKey": "id"}', "bad": '{"primaryKey": "nope"}', "sale": "{}"}
-    settings = small_frame(spark, [(f"{SETTING_PREFIX}shop.{t}", s) for t, s in texts.items()], "setting_name string, setting_value string")
+    texts = {
+        "item": '{"primaryKey": "id"}', "part": '{"primaryKey": "id"}', "bad": '{"primaryKey": "nope"}', "sale": "{}"
+    }
+    named = [(f"{SETTING_PREFIX}shop.{table}", text) for table, text in texts.items()]
+    settings = small_frame(spark, named, "setting_name string, setting_value string")
     sink = merge_by_table(lake, TableSettings.load(settings))
     first = feed(spark, [Change(1, "D", 1, 9)]).union(feed(spark, [Change(2, "I", 1)], "part"))
     skipped = feed(spark, [Change(3, "I", 1)], "bad").union(feed(spark, [Change(4, "I", 1)], "sale"))

@@ -20,7 +20,9 @@ THREE_AREAS = [Change(1, "I", 1, area="north"), Change(2, "I", 2, area="south"),
 def test_bulk_load_keeps_deletes_and_repeats_and_drops_the_transport_columns(spark, lake):
     table = KeyedTable(lake, ITEMS)
     table.bulk_load(feed(spark, THREE_AREAS))
-    table.bulk_load(feed(spark, [Change(4, "D", 1), Change(5, None, 1), Change(5, None, 1), Change(6, "I", None, None)]))
+    table.bulk_load(
+        feed(spark, [Change(4, "D", 1), Change(5, None, 1), Change(5, None, 1), Change(6, "I", None, None)])
+    )
     assert change_ids(table.read()) == [4, 5, 5]
     assert table.read().columns == ["change_id", "batch_no", "update_ts_dms", "id", "area", "price", "schema_name"]
     assert bag(table.rejected.read(), "change_id", "op", "update_ts_dms") == {(6, "I", "n/a"): 1}
@@ -74,7 +76,9 @@ def test_new_nested_columns_reach_the_catalog_without_a_rewrite(spark, lake):
     grown = feed(spark, [Change(4, "U", 1)]).drop("price").withColumn("box", F.struct(F.lit(2).alias("height")))
     after = table.merge(grown.withColumn("colour", F.lit("red")))
     assert after.parts["area_part=south"] == before.parts["area_part=south"]
-    assert bag(table.read(), "price", "box.width", "box.height", "colour") == {(None, None, 2, "red"): 1, (1, 1, None, None): 2}
+    assert bag(table.read(), "price", "box.width", "box.height", "colour") == {
+        (None, None, 2, "red"): 1, (1, 1, None, None): 2
+    }
 
 
 def test_a_widened_type_rewrites_the_partitions_that_could_not_be_read(spark, lake):
@@ -166,7 +170,9 @@ def test_appending_keeps_every_row_and_every_earlier_file(spark, lake):
     table.append(grown, Mark("feed", 1))
     assert table.append(grown, Mark("feed", 1)) is None
     assert earlier_files < set(table.store.read().inputFiles())
-    assert bag(table.read(), "change_id", "area", "colour") == {(1, "north", None): 2, (2, "north", "red"): 1, (3, None, "red"): 1}
+    assert bag(table.read(), "change_id", "area", "colour") == {
+        (1, "north", None): 2, (2, "north", "red"): 1, (3, None, "red"): 1
+    }
 
 
 def test_appending_refuses_a_type_that_needs_old_files_rewritten(spark, lake):

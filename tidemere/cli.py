@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemere.errors import LakeError
 from tidemere.functions.envelope import OP, SOURCE_TABLE
+from tidemere.jobs import upkeep
 from tidemere.jobs.crawler import JsonCrawler
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.jobs.table_upsert import upsert_table, upsert_tables
-from tidemere.jobs.upkeep import compact_lake, expired_folders, reconcile_table, restore_table, rewrite_small_files
 from tidemere.jobs.validation import validate_zone
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.discovery import FILES_PER_FOLDER
@@ -87,27 +87,33 @@ class Commands:
     def compact(self) -> None:
         """Fold the logs, consolidate the append-only tables and rewrite the small files that are due."""
         lake, settings = self._lake(), self._settings()
-        for table, folded in compact_lake(lake, settings, self.args.threshold).items():
+        for table, folded in upkeep.compact_lake(lake, settings, self.args.threshold).items():
             print(f"{table}: folded {folded} commits")
-        for table, partitions in rewrite_small_files(lake, settings).items():
+        for table, partitions in upkeep.rewrite_small_files(lake, settings).items():
             print(f"{table}: rewrote {len(partitions)} partitions")
 
     def reconcile(self) -> None:
         """Correct a table where it disagrees with a reload of its source."""
         table = SourceTable(self.args.database, self.args.table)
         reload = read_files(self.spark, [self._folder("folder")])
-        corrections = reconcile_table(self._lake(), self._settings(), table, reload, complete=self.args.complete)
+        corrections = upkeep.reconcile_table(self._lake(), self._settings(), table, reload, complete=self.args.complete)
         for op, n_rows in sorted(collect_metadata(corrections.groupBy(OP).count(), "ops")):
             print(f"{table}: {n_rows} x {op}")
 
     def restore(self) -> None:
         """Give a table the content of one of its retained commits again."""
         table = SourceTable(self.args.database, self.args.table)
-        print(f"{table}: commit {restore_table(self._lake(), self._settings(), table, self.args.commit).number}")
+        commit = upkeep.restore_table(self._lake(), self._settings(), table, self.args.commit)
+        print(f"{table}: commit {commit.number}")
+
+    def sync_catalog(self) -> None:
+        """List every stored table in the catalog, whether or not it has changed."""
+        for table in upkeep.sync_catalog(self._lake(), self._settings()):
+            print(f"{table}: listed")
 
     def expired(self) -> None:
         """List the folders that no retained commit needs. Nothing is removed."""
-        for path in expired_folders(self._lake()):
+        for path in upkeep.expired_folders(self._lake()):
             print(path)
 
     def upsert_table(self) -> None:
@@ -164,6 +170,7 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command for each public method of `Commands`."""
     parser = argparse.ArgumentParser(prog="tidemere", description=__doc__)
     parser.add_argument("--database-prefix", default="", help="put this before every database name")
     parser.add_argument("--sync-in-place", action="store_true", help="alter catalog partitions one by one")
@@ -190,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     restore.add_argument("--commit", type=int, required=True, help="as printed by load-lake")
     reconcile = add(Commands.reconcile, "curated", "settings", "database", "table", "folder")
     reconcile.add_argument("--complete", action="store_true", help="delete the stored keys that the reload lacks")
+    add(Commands.sync_catalog, "curated", "settings")
     add(Commands.expired, "curated")
 
     one = add(Commands.upsert_table, "target", "datasource", "database", "table", "primary-key", "ranking")

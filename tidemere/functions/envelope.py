@@ -53,6 +53,7 @@ def is_one_of(kinds: Collection[ChangeKind]) -> Column:
 
 
 def is_delete() -> Column:
+    """True for a row whose op is exactly 'D', and false, not null, for any other."""
     return is_one_of([ChangeKind.DELETE])
 
 

@@ -53,6 +53,7 @@ def members_of(value: str) -> str:
 
 
 def member(members: str, name: str) -> str:
+    """The value of the member with exactly this name, given the object's `members_of`."""
     return f"{members}[{sql_text(name)}]"
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
+    """A SQL identifier for exactly this name."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def quoted_list(names: Iterable[str]) -> str:
+    """SQL identifiers, separated by commas."""
     return ", ".join(map(quoted, names))
 
 

@@ -19,6 +19,7 @@ def parse_time(name: str) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The exact microseconds from one time to another; negative if `end` is earlier."""
     return ((end - start).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
 
 

@@ -86,7 +86,8 @@ def nested_schema(column_types: Mapping[Path, str], parent: Path = ()) -> T.Stru
     struct = T.StructType()
     for path, column_type in column_types.items():
         if path[:-1] == parent and path[-1] and not has_column(struct.names, path[-1]):
-            struct.add(path[-1], nested_schema(column_types, path) if column_type == json.STRUCT else _LEAF_TYPES[column_type])
+            is_nested = column_type == json.STRUCT
+            struct.add(path[-1], nested_schema(column_types, path) if is_nested else _LEAF_TYPES[column_type])
     return struct
 
 
@@ -98,10 +99,8 @@ def folder_layout(
         schema = T.StructType([*schema, T.StructField(MALFORMED_LINE, T.StringType())])
     keys, names = partition_names(locations, schema.names)
     parts = {names[folder]: Part(location) for folder, location in locations.items()}
-    columns = [T.StructField(key, T.StringType()) for key in keys]
-    return Layout(
-        root.path, T.StructType([*schema, *columns]), keys, parts or {WHOLE_TABLE: Part(root.path)}, version, file_format
-    )
+    schema = T.StructType([*schema, *(T.StructField(key, T.StringType()) for key in keys)])
+    return Layout(root.path, schema, keys, parts or {WHOLE_TABLE: Part(root.path)}, version, file_format)
 
 
 def partition_names(folders: Iterable[str], taken: Sequence[str] = ()) -> tuple[tuple[str, ...], dict[str, str]]:

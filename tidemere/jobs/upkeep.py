@@ -1,4 +1,4 @@
-"""Upkeep of a curated lake. The loader does none of it; these jobs run on a schedule of their own."""
+"""Upkeep of a curated lake. The loaders do none of it; these jobs run on a schedule of their own."""
 
 from __future__ import annotations
 
@@ -12,12 +12,40 @@ from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.plans.settings import TableSettings
 from tidemere.runtime import Result, in_parallel
 from tidemere.sources.raw_zone import SourceTable
-from tidemere.tables import AppendTable, KeyedTable, Lake, MergeOnReadTable, TableSpec
+from tidemere.tables import AppendTable, KeyedTable, Lake, MergeOnReadTable, NewestWinsTable, TableSpec
 from tidemere.tables.keyed import MAX_SMALL_FILES
+from tidemere.tables.loads import LOAD_NO
 from tidemere.tables.merge_on_read import LOG_FOLDER
 from tidemere.tables.quarantine import QUARANTINE_FOLDER
 from tidemere.tables.store import Commit, TableStore
 
+LoadedTable = AppendTable | KeyedTable | MergeOnReadTable | NewestWinsTable
+
+
+def open_table(lake: Lake, spec: TableSpec) -> LoadedTable:
+    """A table that the lake loader or a stream has written, as the kind that its folder shows it to be."""
+    if not spec.keys:
+        return AppendTable(lake, spec)
+    if (lake.folder(spec) / LOG_FOLDER).exists():
+        return MergeOnReadTable(lake, spec)
+    if LOAD_NO in TableStore(lake.folder(spec)).head().partition_by:
+        return NewestWinsTable(lake, spec)
+    return KeyedTable(lake, spec)
+
+
+def sync_catalog(lake: Lake, settings: TableSettings) -> list[SourceTable]:
+    """List every stored table and its views in the catalog, and return the tables. No row is read.
+
+    A load registers only the tables that it changes. This fills a new catalog, such as another team's,
+    and repairs one that has lost entries.
+    """
+
+    def register(table: LoadedTable) -> bool:
+        table.register()
+        return True
+
+    return list(_for_all_tables(lake, settings, register))
+
 
 def compact_lake(
     lake: Lake, settings: TableSettings, threshold: int = COMMITS_PER_COMPACTION
@@ -27,19 +55,17 @@ def compact_lake(
     Returns how many commits each such table had. Deliveries may go on arriving meanwhile.
     """
 
-    def compact(table: SourceTable) -> int:
-        spec = settings.spec(table)
-        target = MergeOnReadTable(lake, spec) if spec.keys else AppendTable(lake, spec)
-        pending = target.pending()
+    def compact(table: LoadedTable) -> int:
+        pending = table.pending() if isinstance(table, (AppendTable, MergeOnReadTable)) else []
         if len(pending) < max(threshold, 1):
             return 0
-        if isinstance(target, AppendTable):
-            return len(pending) if target.consolidate() else 0
-        target.register()
-        target.compact(pending[-1].number)
+        if isinstance(table, AppendTable):
+            return len(pending) if table.consolidate() else 0
+        table.register()
+        table.compact(pending[-1].number)
         return len(pending)
 
-    return _for_all_tables(lake, compact)
+    return _for_all_tables(lake, settings, compact)
 
 
 def rewrite_small_files(
@@ -51,36 +77,34 @@ def rewrite_small_files(
     runs such files slow down every reader.
     """
 
-    def rewrite(table: SourceTable) -> list[str]:
-        spec = settings.spec(table)
-        if not spec.keys:
-            return []
-        target = MergeOnReadTable(lake, spec).base if _has_log(lake, spec) else KeyedTable(lake, spec)
-        return target.consolidate(threshold)
+    def rewrite(table: LoadedTable) -> list[str]:
+        merged_into = table.base if isinstance(table, MergeOnReadTable) else table
+        return merged_into.consolidate(threshold) if isinstance(merged_into, KeyedTable) else []
 
-    return _for_all_tables(lake, rewrite)
+    return _for_all_tables(lake, settings, rewrite)
 
 
 def restore_table(lake: Lake, settings: TableSettings, table: SourceTable, commit: int) -> Commit:
-    """Undo a faulty load: give a copy-on-write or append-only table the content of a retained commit again.
+    """Undo a faulty load: give a table the content of a retained commit again.
 
     The loader's bookmark stays, so the undone files aren't loaded again unless they are delivered anew.
     """
-    spec = settings.spec(table)
-    if _has_log(lake, spec):
+    target = open_table(lake, settings.spec(table))
+    if isinstance(target, MergeOnReadTable):
         raise UnusableSetting(f"{table} is a merge-on-read table, whose base can't be restored without its log")
-    target = KeyedTable(lake, spec) if spec.keys else AppendTable(lake, spec)
-    return target.store.restore(commit)
+    restored = target.store.restore(commit)
+    target.register()
+    return restored
 
 
 def reconcile_table(
     lake: Lake, settings: TableSettings, table: SourceTable, reload: DataFrame, *, complete: bool = False
 ) -> DataFrame:
     """Correct a copy-on-write table by a reload of its source; see `reconcile`."""
-    spec = settings.spec(table, reload.columns)
-    if not spec.keys or _has_log(lake, spec):
+    target = open_table(lake, settings.spec(table, reload.columns))
+    if not isinstance(target, KeyedTable):
         raise UnusableSetting(f"{table} is no copy-on-write table with a primary key")
-    return reconcile(KeyedTable(lake, spec), reload, complete=complete)
+    return reconcile(target, reload, complete=complete)
 
 
 def expired_folders(lake: Lake) -> list[str]:
@@ -90,11 +114,10 @@ def expired_folders(lake: Lake) -> list[str]:
     return [path for folder in stores for path in TableStore(folder).expired_folders()]
 
 
-def _has_log(lake: Lake, spec: TableSpec) -> bool:
-    return (lake.folder(spec) / LOG_FOLDER).exists()
-
-
-def _for_all_tables(lake: Lake, work: Callable[[SourceTable], Result]) -> dict[SourceTable, Result]:
+def _for_all_tables(
+    lake: Lake, settings: TableSettings, work: Callable[[LoadedTable], Result]
+) -> dict[SourceTable, Result]:
     """Work on all tables side by side. Returns the results of those that had something to do."""
     tables = [SourceTable(*names) for names in lake.tables()]
-    return {table: done for table, done in zip(tables, in_parallel(lake.root.spark, work, tables)) if done}
+    results = in_parallel(lake.root.spark, lambda table: work(open_table(lake, settings.spec(table))), tables)
+    return {table: result for table, result in zip(tables, results) if result}

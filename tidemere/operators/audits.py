@@ -35,7 +35,8 @@ def _stored_and_changes(
     """The identifying columns of both, in one frame in which every stored row ranks below all changes."""
     shared = [*keys, *also, CHANGE_ID]
     changed = changes.where(has_key(keys)).select(*columns(shared), CHANGE_TIME, OP, F.lit(True).alias(_IS_CHANGE))
-    return changed.unionByName(stored.select(*columns(shared), F.lit(False).alias(_IS_CHANGE)), allowMissingColumns=True)
+    unchanged = stored.select(*columns(shared), F.lit(False).alias(_IS_CHANGE))
+    return changed.unionByName(unchanged, allowMissingColumns=True)
 
 
 def loader_disagreement(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,9 +95,8 @@ def late_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     winners = late.groupBy(columns(group)).agg(
         F.max(F.when(F.col(CHANGE_TIME) == F.col("_newest"), F.col(CHANGE_ID))).alias("_winner")
     )
-    return join_on(late, winners, group, "left").select(
-        *columns(rows.columns), "newest_earlier_ts", F.col(CHANGE_ID).eqNullSafe(F.col("_winner")).alias("wins_its_batch")
-    )
+    wins = F.col(CHANGE_ID).eqNullSafe(F.col("_winner")).alias("wins_its_batch")
+    return join_on(late, winners, group, "left").select(*columns(rows.columns), "newest_earlier_ts", wins)
 
 
 def impossible_ops(

@@ -104,7 +104,9 @@ def view_staleness(
     """
     shown = F.struct(column(group).alias("group"), F.zeroifnull(column(amount)).alias("amount"))
     logged = changes.where(has_key(keys) & F.col(OP).isNotNull()).select(
-        *columns(keys), F.when(~is_delete(), shown).alias("logged"), rank_of([BATCH_NO, is_delete(), *ranking]).alias("rank")
+        *columns(keys),
+        F.when(~is_delete(), shown).alias("logged"),
+        rank_of([BATCH_NO, is_delete(), *ranking]).alias("rank"),
     )
     per_key = (
         logged.unionByName(base.select(*columns(keys), shown.alias("ro")), allowMissingColumns=True)

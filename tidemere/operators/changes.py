@@ -21,10 +21,12 @@ def with_change_time(changes: DataFrame, name: str = CHANGE_TIME) -> DataFrame:
 
 
 def upsert_rows(changes: DataFrame) -> DataFrame:
+    """The rows that have an op other than delete."""
     return changes.where(is_upsert())
 
 
 def delete_rows(changes: DataFrame) -> DataFrame:
+    """The rows whose op is exactly 'D'."""
     return changes.where(is_delete())
 
 
@@ -34,6 +36,7 @@ def rank_of(ranking: Ranking) -> Column:
 
 
 def row_of(names: Sequence[str]) -> Column:
+    """These columns as one struct, so that an aggregate takes them all from the same row."""
     return F.expr(f"struct({quoted_list(names)})")
 
 

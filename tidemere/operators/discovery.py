@@ -1,6 +1,6 @@
 """Discover the columns of raw JSON lines, nested ones included."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemere.functions import json
@@ -55,15 +55,17 @@ def discover_columns(lines: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("kind")).alias("kinds"), (F.count("*") < examples.count()).alias("nullable")
     )
     spread = file_shapes.join(members, "shape").groupBy("path").agg(F.count_distinct("file_path").alias("n_files"))
-    return found.join(spread, "path", "left").select("path", kinds, column_type.alias("column_type"), "nullable", "n_files")
+    described = found.join(spread, "path", "left")
+    return described.select("path", kinds, column_type.alias("column_type"), "nullable", "n_files")
 
 
 def _members(examples: DataFrame) -> DataFrame:
     """The `shape`, `path` and `kind` of every non-null member of the examples, level by level."""
-    objects = examples.select("shape", F.array().cast("array<string>").alias("path"), F.parse_json("example").alias("value"))
+    objects = examples.selectExpr("shape", "CAST(array() AS ARRAY<STRING>) AS path", "parse_json(example) AS value")
     levels = []
     while True:
-        level = objects.selectExpr("shape", "path", f"explode({json.members_of('value')}) AS (name, member)").selectExpr(
+        named = objects.selectExpr("shape", "path", f"explode({json.members_of('value')}) AS (name, member)")
+        level = named.selectExpr(
             "shape", "array_append(path, name) AS path", "member AS value", f"{json.kind_of('member')} AS kind"
         )
         levels.append(level.select("shape", "path", "kind").dropna(subset="kind"))

@@ -10,7 +10,9 @@ MIN_SIMILARITY = 0.5
 _PARTITION_LEVELS = r"(/([^/=]+=[^/]*|\d[\d_.:T-]*|delivery-[^/]+))+\z"
 
 
-def group_folders(folders: DataFrame, table_depth: int | None = None, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def group_folders(
+    folders: DataFrame, table_depth: int | None = None, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Add the `table_folder` and the `similarity` of each (`folder`, `file_format`, `columns`).
 
     `folder` is relative to the data source and starts with a slash. Folders named like values are
@@ -42,7 +44,8 @@ def group_folders(folders: DataFrame, table_depth: int | None = None, min_simila
     judged = candidates.join(cores, family, "left").withColumn(
         "similarity", F.when(F.size("columns") == 0, 1.0).otherwise(F.zeroifnull(overlap))
     )
-    fits = F.coalesce(F.col("file_format") == F.col("usual_format"), F.lit(True)) & (F.col("similarity") >= min_similarity)
+    has_usual_format = F.coalesce(F.col("file_format") == F.col("usual_format"), F.lit(True))
+    fits = has_usual_format & (F.col("similarity") >= min_similarity)
     return judged.select(
         *folders.columns, F.when(fits, F.col("parent")).otherwise(F.col("folder")).alias("table_folder"), "similarity"
     )

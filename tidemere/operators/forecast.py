@@ -1,20 +1,33 @@
-"""A seasonal model of each source table's hourly volume.
+"""A seasonal model of each source table's usual hourly volume.
 
-A prediction is the table's level, times a factor for the hour of the day, times a factor for the
-day of the week. Both factors are drawn towards 1 as far as chance could explain them, so a quiet
-table gets a flat forecast instead of its own noise.
+A prediction is the table's mean for that hour of the day, times a factor for the day of the week.
+Floods and stalls are what the forecast should reveal, so it must not learn them: an hour counts
+only up to a multiple of what is typical, and a weekday stands out only if it does so repeatedly.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import LANDED_AT, SOURCE_TABLE
 from tidemere.functions.times import hour_number, hour_start
+from tidemere.runtime import empty_frame, materialize
 
 HOURS_PER_DAY = 24
-HOURS_PER_WEEK = 7 * HOURS_PER_DAY
+DAYS_PER_WEEK = 7
+HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 MIN_TRAINING_HOURS = HOURS_PER_DAY
 
+# Volumes drift, so older weeks than this say little about the next.
+TRAINING_WEEKS = 8
+
+# An hour with more than this many times its typical rows is a flood.
+FLOOD_FACTOR = 3
+
+# A difference of this many rows is chance, however quiet a table is.
+CHANCE_ROWS = 10
+
+_FORECAST = "schema_name string, table_name string, hour_start timestamp_ntz, actual_rows bigint, predicted_rows double"
+
 
 def backtest_weekly_volume(changes: DataFrame) -> DataFrame:
     """Hold out the last week of arrivals and predict it from the hours before.
@@ -23,61 +36,62 @@ def backtest_weekly_volume(changes: DataFrame) -> DataFrame:
     rows if less than a day is left to learn from. All tables share one span of hours, and an hour
     without rows counts as 0.
     """
-    week = _week_slots(changes).where(F.col("training_span") >= MIN_TRAINING_HOURS)
-    table = Window.partitionBy(*SOURCE_TABLE)
-    model = week.withColumn("predicted_rows", F.sum("seen").over(table) / F.sum("hours_seen").over(table))
-    model = _with_season(model, F.pmod("hour", F.lit(HOURS_PER_DAY)), HOURS_PER_DAY)
-    model = _with_season(model, F.pmod(F.floor(F.col("hour") / HOURS_PER_DAY), F.lit(7)), 7)
-    return model.select(*SOURCE_TABLE, hour_start(F.col("hour")).alias("hour_start"), "actual_rows", "predicted_rows")
+    per_hour = changes.groupBy(*SOURCE_TABLE, hour_number(F.col(LANDED_AT)).alias("hour"))
+    counts = materialize(per_hour.agg(F.count("*").alias("actual_rows")), "hourly")
+    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+    if first is None or last - first + 1 < HOURS_PER_WEEK + MIN_TRAINING_HOURS:
+        return empty_frame(changes.sparkSession, _FORECAST)
+
+    held_out_from = last - HOURS_PER_WEEK + 1
+    hours = _every_hour(counts, max(first, held_out_from - TRAINING_WEEKS * HOURS_PER_WEEK), last)
+    model = _with_weekday_factor(_with_daily_profile(_with_training_rows(hours, held_out_from)))
+    return model.where(F.col("hour") >= held_out_from).select(
+        *SOURCE_TABLE,
+        hour_start(F.col("hour")).alias("hour_start"),
+        "actual_rows",
+        (F.col("profile") * F.col("weekday_factor")).alias("predicted_rows"),
+    )
+
+
+def _every_hour(counts: DataFrame, first: int, last: int) -> DataFrame:
+    """One row per table and hour of a span. A table's hours share a task, which serves all later windows."""
+    span = F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))
+    zeros = counts.select(*SOURCE_TABLE).distinct().withColumn("hour", F.explode(span))
+    both = counts.where(F.col("hour").between(first, last)).unionByName(zeros.withColumn("actual_rows", F.lit(0)))
+    return both.repartition(*SOURCE_TABLE).groupBy(*SOURCE_TABLE, "hour").agg(F.sum("actual_rows").alias("actual_rows"))
 
 
-def _week_slots(changes: DataFrame) -> DataFrame:
-    """One row per table and held-out hour, with the rows `seen` in the `hours_seen` earlier hours of that slot.
+def _with_training_rows(hours: DataFrame, held_out_from: int) -> DataFrame:
+    """Add `seen`: an hour's rows if the model may learn from it, otherwise null.
 
-    Empty training hours are counted, not generated, so a stray date costs nothing.
+    The silence before a table's first row says nothing about it, but a week is always learned from.
     """
-    hours = changes.groupBy(*SOURCE_TABLE, hour_number(F.col(LANDED_AT)).alias("hour")).agg(F.count("*").alias("n"))
-    slots = hours.groupBy(*SOURCE_TABLE, F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot")).agg(
-        F.min("hour").alias("first"), F.struct(F.sum("n").alias("total"), F.max(F.struct("hour", "n")).alias("last"))
-        .alias("rows")
-    )
-    tables = slots.groupBy(*SOURCE_TABLE).agg(
-        F.min("first").alias("first"),
-        F.max("rows.last.hour").alias("last"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "rows"))).alias("slots"),
-    )
-    every_table = Window.partitionBy()
-    spans = tables.withColumns({"first": F.min("first").over(every_table), "last": F.max("last").over(every_table)})
-    held_out_from = F.col("last") - HOURS_PER_WEEK + 1
-    week = spans.withColumn("hour", F.explode(F.sequence(held_out_from, "last")))
-
-    rows = F.col("slots")[F.pmod("hour", F.lit(HOURS_PER_WEEK))]
-    actual = F.when(rows["last"]["hour"] == F.col("hour"), rows["last"]["n"]).otherwise(0)
-    return week.select(
-        *SOURCE_TABLE,
-        "hour",
-        actual.alias("actual_rows"),
-        (F.zeroifnull(rows["total"]) - actual).alias("seen"),
-        F.floor((F.col("hour") - F.col("first")) / HOURS_PER_WEEK).alias("hours_seen"),
-        (held_out_from - F.col("first")).alias("training_span"),
-    )
+    hour = F.col("hour")
+    first_row = F.min(F.when(F.col("actual_rows") > 0, hour)).over(Window.partitionBy(*SOURCE_TABLE))
+    start = F.least(first_row, F.lit(held_out_from - HOURS_PER_WEEK))
+    return hours.withColumn("seen", F.when((hour >= start) & (hour < held_out_from), F.col("actual_rows")))
 
 
-def _with_season(model: DataFrame, season: Column, seasons: int) -> DataFrame:
-    """Scale `predicted_rows` by each season's ratio of rows seen to rows expected so far.
+def _with_daily_profile(hours: DataFrame) -> DataFrame:
+    """Cut the floods in `seen` down, and add its mean for each hour of the day as `profile`."""
+    same_time_of_day = Window.partitionBy(*SOURCE_TABLE, F.pmod("hour", F.lit(HOURS_PER_DAY)))
+    flood = FLOOD_FACTOR * F.median("seen").over(same_time_of_day) + CHANCE_ROWS
+    calm = hours.withColumn("seen", F.when(F.col("seen") > flood, flood).otherwise(F.col("seen")))
+    return calm.withColumn("profile", F.avg("seen").over(same_time_of_day))
 
-    The ratios are trusted to the degree that their chi-square exceeds what Poisson noise gives.
+
+def _with_weekday_factor(hours: DataFrame) -> DataFrame:
+    """Add `weekday_factor`: the median of how that weekday's days compared with the profile.
+
+    One more day that met the profile exactly takes part, so a single odd day can't win the vote.
     """
-    table = Window.partitionBy(*SOURCE_TABLE)
-    same_season = Window.partitionBy(*SOURCE_TABLE, season)
-    model = model.withColumns(
-        {
-            "observed": F.sum("seen").over(same_season),
-            "expected": F.sum(F.col("predicted_rows") * F.col("hours_seen")).over(same_season),
-        }
-    )
-    surprise = F.try_divide(F.pow(F.col("observed") - F.col("expected"), 2), "expected")
-    chi_square = F.sum(surprise).over(table) * seasons / HOURS_PER_WEEK
-    trust = F.greatest(1 - F.try_divide(F.lit(seasons - 1), chi_square), F.lit(0.0))
-    ratio = F.coalesce(F.try_divide("observed", "expected"), F.lit(1.0))
-    return model.withColumn("predicted_rows", F.col("predicted_rows") * (1 + trust * (ratio - 1)))
+    day = F.floor(F.col("hour") / HOURS_PER_DAY)
+    same_day = Window.partitionBy(*SOURCE_TABLE, day)
+    expected = F.sum(F.when(F.col("seen").isNotNull(), F.col("profile"))).over(same_day)
+    ratio = (F.sum("seen").over(same_day) + CHANCE_ROWS) / (expected + CHANCE_ROWS)
+    days = hours.withColumn("ratio", F.when(F.col("hour") == F.min("hour").over(same_day), ratio))
+
+    same_weekday = Window.partitionBy(*SOURCE_TABLE, F.pmod(day, F.lit(DAYS_PER_WEEK)))
+    weekdays = days.withColumn("votes", F.sort_array(F.array_append(F.collect_list("ratio").over(same_weekday), 1.0)))
+    median = F.expr("(votes[(size(votes) - 1) DIV 2] + votes[size(votes) DIV 2]) / 2")
+    return weekdays.withColumn("weekday_factor", median)

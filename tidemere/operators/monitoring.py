@@ -115,7 +115,5 @@ def hot_keys(changes: DataFrame, key: str, share: float = 0.01) -> DataFrame:
         .groupBy(*SOURCE_TABLE)
         .agg(F.count("*").alias("table_rows"), F.expr(f"approx_top_k(item, {candidates}, {tracked})").alias("top"))
     )
-    return (
-        per_table.select(*SOURCE_TABLE, F.inline("top").alias(key, "estimated_rows"), "table_rows")
-        .where(F.col("estimated_rows") >= cut * F.col("table_rows"))
-    )
+    found = per_table.select(*SOURCE_TABLE, F.inline("top").alias(key, "estimated_rows"), "table_rows")
+    return found.where(F.col("estimated_rows") >= cut * F.col("table_rows"))

@@ -57,6 +57,7 @@ class JobSpec:
 
     @property
     def target_database(self) -> str:
+        """The source database's name with every 'raw' replaced, inside words too."""
         return self.source_database.replace(RAW_LAYER, PROCESSED_LAYER)
 
     @property

@@ -57,6 +57,7 @@ class TableSettings:
 
     @classmethod
     def load(cls, settings: DataFrame) -> TableSettings:
+        """Fetch them from a table of `setting_name` and `setting_value`."""
         return cls({row.setting_name: row for row in collect_metadata(parse_settings(settings), "table settings")})
 
     def spec(self, table: SourceTable, columns: Sequence[str] | None = None) -> TableSpec:

@@ -20,27 +20,44 @@ def _accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def audit_loader_disagreement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The accounts that would change if the lake switched between upsert-then-delete and the op-aware merge."""
+    """List the accounts that would change if the lake switched between its two loaders.
+
+    Returns for each the change that the op-aware merge leaves as its row, and the one that
+    upsert-then-delete does.
+    """
     return loader_disagreement(*_accounts(spark, sf_dir), ACCOUNT_KEY)
 
 
 def audit_stale_partition_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The outdated rows that a table partitioned by market keeps of accounts that moved or were deleted."""
+    """Find the outdated rows that a table partitioned by market keeps, and that reports then count twice.
+
+    Returns each such row with the account's latest change, which moved or deleted it under another market.
+    """
     return stale_partition_copies(*_accounts(spark, sf_dir), ACCOUNT_KEY, "market")
 
 
 def audit_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes that arrived after a newer one of their account, and which of them would set it back."""
+    """List the changes that arrived in a later delivery than a newer change of their account.
+
+    `wins_its_batch` marks those that would set the account back when deliveries are merged one by one.
+    """
     return late_changes(FilmService(spark, sf_dir).timed("account_changes"), ACCOUNT_KEY)
 
 
 def audit_op_sequence(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes that can't follow the one before them, which betrays a lost or replayed change."""
+    """Detect lost or replayed changes from ops that can't follow each other.
+
+    Returns every insert of an account that exists, and every update or delete of one that doesn't, with the
+    change before it.
+    """
     return impossible_ops(*_accounts(spark, sf_dir), ACCOUNT_KEY)
 
 
 def audit_orphan_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current ratings and watchlist entries whose account was deleted or never arrived."""
+    """Check the references between tables, which nothing enforces once they are loaded separately.
+
+    Returns the current ratings and watchlist entries whose account was deleted or never arrived.
+    """
     data = FilmService(spark, sf_dir)
     shown = [*SOURCE_TABLE, "change_id", "account_id"]
 
@@ -48,5 +65,6 @@ def audit_orphan_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         needed = dict.fromkeys([*shown, *keys, *BY_SOURCE_TIME, OP])
         return current_rows(data.timed(feed).select(*needed), keys).select(shown)
 
-    children = current("rating_changes", ("schema_name", *RATING_KEY)).union(current("watchlist_changes", WATCHLIST_KEY))
-    return orphan_rows(children, *_accounts(spark, sf_dir), ACCOUNT_KEY)
+    ratings = current("rating_changes", ("schema_name", *RATING_KEY))
+    watchlists = current("watchlist_changes", WATCHLIST_KEY)
+    return orphan_rows(ratings.union(watchlists), *_accounts(spark, sf_dir), ACCOUNT_KEY)

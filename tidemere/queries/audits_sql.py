@@ -3,10 +3,13 @@
 from tidemere.queries.common_sql import ACCOUNT_CHANGES, LATEST_FIRST, NOT_DELETE, latest, op_aware, timed, two_phase
 
 DELETED_ACCOUNTS = f"(SELECT account_id FROM {latest(ACCOUNT_CHANGES, 'account_id')} WHERE op = 'D')"
-CURRENT_RATINGS = f"(FROM {latest(timed('rating_changes'), 'schema_name, rating_id', 'rating_id IS NOT NULL')} WHERE {NOT_DELETE})"
+CURRENT_RATINGS = f"""
+(FROM {latest(timed('rating_changes'), 'schema_name, rating_id', 'rating_id IS NOT NULL')} WHERE {NOT_DELETE})
+"""
 
 _TIMED_CHANGES = f"""(
-    SELECT DISTINCT change_id, account_id, batch_no, update_ts_dms, op FROM {ACCOUNT_CHANGES} WHERE update_ts_dms IS NOT NULL
+    SELECT DISTINCT change_id, account_id, batch_no, update_ts_dms, op
+    FROM {ACCOUNT_CHANGES} WHERE update_ts_dms IS NOT NULL
 )"""
 
 AUDIT_LOADER_DISAGREEMENT_SQL = f"""
@@ -36,7 +39,8 @@ FROM {_TIMED_CHANGES} QUALIFY newest_earlier_ts > update_ts_dms
 
 AUDIT_OP_SEQUENCE_SQL = f"""
 SELECT change_id, account_id,
-       CASE op WHEN 'I' THEN 'insert_of_present' WHEN 'U' THEN 'update_of_absent' ELSE 'delete_of_absent' END AS problem,
+       CASE op WHEN 'I' THEN 'insert_of_present' WHEN 'U' THEN 'update_of_absent'
+               ELSE 'delete_of_absent' END AS problem,
        previous_change_id
 FROM (
     SELECT *, lag(change_id) OVER w AS previous_change_id,
@@ -53,7 +57,8 @@ AUDIT_ORPHAN_ROWS_SQL = f"""
 SELECT * FROM (
     SELECT schema_name, table_name, change_id, account_id,
            CASE WHEN account_id IN {DELETED_ACCOUNTS} THEN 'deleted'
-                WHEN account_id NOT IN (SELECT account_id FROM account_stored UNION SELECT account_id FROM {ACCOUNT_CHANGES})
+                WHEN account_id NOT IN (SELECT account_id FROM account_stored
+                                        UNION SELECT account_id FROM {ACCOUNT_CHANGES})
                 THEN 'unknown' END AS reason
     FROM (FROM {CURRENT_RATINGS} UNION ALL BY NAME FROM {_LATEST_ENTRIES} WHERE {NOT_DELETE})
     WHERE account_id IS NOT NULL

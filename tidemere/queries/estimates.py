@@ -10,21 +10,36 @@ from tidemere.runtime import union_all
 
 
 def estimate_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many keys each delivery touches, and all deliveries so far, per keyed source table."""
+    """Estimate how many keys each delivery touches, which is what the cost of its merge depends on.
+
+    Returns per keyed table and delivery its exact rows, its distinct keys, and those of all deliveries so
+    far.
+    """
     data = FilmService(spark, sf_dir)
     return union_all(distinct_keys(data.table(feed), keys) for feed, keys in KEYED_FEEDS.items())
 
 
 def estimate_replication_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of the delay between a change and its arrival, per source table."""
+    """Estimate how fresh the raw zone is, from the delay between a change and its arrival.
+
+    Returns per source table the greatest delay, the median, and the 90th and 99th percentile, in
+    microseconds.
+    """
     return replication_lag(with_change_time(FilmService(spark, sf_dir).shared_columns()))
 
 
 def estimate_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The accounts that hold 1% or more of a source table's changes."""
+    """Find the accounts that hold 1% or more of a source table's changes and would unbalance work by account.
+
+    Returns each with its estimated rows and the table's exact ones.
+    """
     return hot_keys(FilmService(spark, sf_dir).shared_columns(), "account_id")
 
 
 def forecast_change_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict each source table's hourly rows in the last week from the weeks before, full load aside."""
+    """Learn each source table's usual rows per hour, to size runs and to notice a stalled or flooding feed.
+
+    The full load is left out. Returns the predicted and the actual rows for every hour of the last week,
+    which the model never sees.
+    """
     return backtest_weekly_volume(FilmService(spark, sf_dir).shared_columns().where("batch_no > 0"))

@@ -23,25 +23,37 @@ def _account_history(spark: SparkSession, data_dir: str) -> HistoryTable:
 
 
 def _account_versions(data: FilmService, *values: str) -> DataFrame:
-    return row_versions(data.table("account_stored").select("account_id", *values), data.timed("account_changes"), ACCOUNT_KEY)
+    stored = data.table("account_stored").select("account_id", *values)
+    return row_versions(stored, data.timed("account_changes"), ACCOUNT_KEY)
 
 
 def retention_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all commits, then clean. Returns the versions that the last ten commits still see."""
+    """Store all commits, then remove the row versions that none of the last ten can see.
+
+    This keeps a history from growing for ever. Returns the remaining versions, each with the commit that
+    wrote it and the one that ended it.
+    """
     history = _account_history(spark, sf_dir)
     history.clean()
     return history.versions.read().select("account_id", "commit_no", "ended_commit_no", "change_id", "balance_cents")
 
 
 def read_as_of_commit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all commits, then read the accounts as they stood at the oldest one that is retained."""
+    """Store all commits, then read the accounts as they stood at the oldest one that is retained.
+
+    Such a read reproduces an earlier report. Returns those accounts with the commit that wrote each.
+    """
     history = _account_history(spark, sf_dir)
     oldest = history.retained_commits()[0]
     return history.read_as_of(oldest).select(*ACCOUNT_COLUMNS, "commit_no", F.lit(oldest).alias("as_of_commit"))
 
 
 def rollback_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find a delivery faulty two commits later, roll back to before it, and load the later ones again."""
+    """Find a delivery faulty two commits later, roll back to before it, and load the later ones again.
+
+    The earlier state comes from the stored history, not from the raw files. Returns the accounts as they
+    would be had that delivery never come, with the commit that wrote each.
+    """
     work = Workspace(spark, sf_dir)
     changes = work.data.table("account_changes")
     history = HistoryTable(work.lake, ACCOUNTS)
@@ -52,7 +64,10 @@ def rollback_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def changes_between_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a consumer that last read commit 15 must apply: net changes with values before and after."""
+    """Give a consumer that last read commit 15 the net changes since, so that it needn't read the table again.
+
+    Returns one insert, update or delete per account that differs, with its values before and after.
+    """
     values = ("change_id", "market", "balance_cents")
     changed = net_changes(_account_versions(FilmService(spark, sf_dir), *values), ACCOUNT_KEY, LAST_CONSUMED_COMMIT)
     sides = (F.col(side)[name].alias(f"{side}_{name}") for name in values for side in ("old", "new"))
@@ -60,13 +75,20 @@ def changes_between_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def commit_write_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per commit: accounts inserted, updated and deleted, deletes that found nothing, and the table's size."""
+    """Account for every commit, so that an unusual delivery stands out.
+
+    Returns per commit the accounts inserted, updated and deleted, the deletes that found nothing, and the
+    size of the table afterwards.
+    """
     data = FilmService(spark, sf_dir)
     return write_statistics(data.table("account_stored"), data.timed("account_changes"), ACCOUNT_KEY)
 
 
 def rollup_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the number of accounts and their balance per market, as they stand after every commit."""
+    """Store the number of accounts and their balance per market, as they stand after every commit.
+
+    The summary follows updates, moves and deletes without a scan of the table for each commit. Returns it.
+    """
     work = Workspace(spark, sf_dir)
     commits = [0, *batch_numbers(work.data.table("account_changes"))]
     versions = _account_versions(work.data, "market", "balance_cents")
@@ -75,7 +97,11 @@ def rollup_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store every version of every account with the span of source time in which it was valid."""
+    """Store every version of every account with the span of source time in which it was valid.
+
+    This answers what was true at a moment, whenever the change arrived. Returns the numbered versions,
+    whose spans never overlap within an account.
+    """
     work = Workspace(spark, sf_dir)
     stored = work.data.table("account_stored").select(*ACCOUNT_COLUMNS)
     versions = validity_intervals(timeline(stored, work.data.timed("account_changes"), ACCOUNT_KEY), ACCOUNT_KEY)
@@ -83,10 +109,19 @@ def version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def as_of_enrichment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each play with the market, tier and balance that its account had at that moment."""
+    """Attach to each play the market, tier and balance that its account had at that moment.
+
+    Joining the current state instead would rewrite the past whenever an account changes. Returns one row
+    per play, with nulls if the account didn't exist then or the play has no time.
+    """
     data = FilmService(spark, sf_dir)
     plays = data.timed("play_changes").selectExpr("change_id", "account_id", "update_ts_dms AS played_at").distinct()
-    accounts = timeline(data.table("account_stored").select(*ACCOUNT_COLUMNS), data.timed("account_changes"), ACCOUNT_KEY)
+    stored = data.table("account_stored").select(*ACCOUNT_COLUMNS)
+    accounts = timeline(stored, data.timed("account_changes"), ACCOUNT_KEY)
     return as_of_join(plays, accounts, ACCOUNT_KEY, "played_at", state="account").selectExpr(
-        *plays.columns, "account.change_id AS account_change_id", "account.market", "account.tier", "account.balance_cents"
+        *plays.columns,
+        "account.change_id AS account_change_id",
+        "account.market",
+        "account.tier",
+        "account.balance_cents",
     )

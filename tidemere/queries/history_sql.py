@@ -7,33 +7,40 @@ _EVENTS = f"""(
     UNION ALL SELECT {ACCOUNT}, op, batch_no FROM {latest(ACCOUNT_CHANGES, "batch_no, account_id")}
 )"""
 _COMMITS = "(SELECT 0 AS at_commit UNION SELECT batch_no FROM account_changes)"
+_EVENTS_UP_TO_EACH_COMMIT = f"{_COMMITS} JOIN {_EVENTS} ON commit_no <= at_commit"
 _OLDEST_RETAINED = f"(SELECT min(at_commit) FROM (FROM {_COMMITS} ORDER BY at_commit DESC LIMIT 10))"
 
 # The whole table as it stands just after each commit.
 _SNAPSHOTS = f"""(
-    FROM {latest(f"{_COMMITS} JOIN {_EVENTS} ON commit_no <= at_commit", "at_commit, account_id", order="commit_no DESC")}
+    FROM {latest(_EVENTS_UP_TO_EACH_COMMIT, "at_commit, account_id", order="commit_no DESC")}
     WHERE {NOT_DELETE}
 )"""
 
 
 def _table_from(commits: str) -> str:
-    return f"(SELECT {ACCOUNT}, commit_no FROM {latest(_EVENTS, 'account_id', commits, 'commit_no DESC')} WHERE {NOT_DELETE})"
+    return f"""
+        (SELECT {ACCOUNT}, commit_no FROM {latest(_EVENTS, 'account_id', commits, 'commit_no DESC')} WHERE {NOT_DELETE})
+    """
 
 
 RETENTION_CLEAN_SQL = f"""
 SELECT DISTINCT account_id, commit_no,
-       (SELECT min(e.commit_no) FROM {_EVENTS} e WHERE e.account_id = s.account_id AND e.commit_no > s.commit_no) AS ended_commit_no,
+       (SELECT min(e.commit_no) FROM {_EVENTS} e
+           WHERE e.account_id = s.account_id AND e.commit_no > s.commit_no) AS ended_commit_no,
        change_id, balance_cents
 FROM {_SNAPSHOTS} s WHERE at_commit >= {_OLDEST_RETAINED}
 """
 
-READ_AS_OF_COMMIT_SQL = f"SELECT *, {_OLDEST_RETAINED} AS as_of_commit FROM {_table_from(f'commit_no <= {_OLDEST_RETAINED}')}"
+READ_AS_OF_COMMIT_SQL = f"""
+SELECT *, {_OLDEST_RETAINED} AS as_of_commit FROM {_table_from(f'commit_no <= {_OLDEST_RETAINED}')}
+"""
 
 ROLLBACK_AND_RESUME_SQL = f"SELECT * FROM {_table_from('commit_no <> 18')}"
 
 CHANGES_BETWEEN_COMMITS_SQL = f"""
 SELECT account_id,
-       CASE WHEN o.commit_no IS NULL THEN 'insert' WHEN n.commit_no IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN o.commit_no IS NULL THEN 'insert' WHEN n.commit_no IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
        o.change_id AS old_change_id, n.change_id AS new_change_id, o.market AS old_market, n.market AS new_market,
        o.balance_cents AS old_balance_cents, n.balance_cents AS new_balance_cents
 FROM {_table_from("commit_no <= 15")} o FULL JOIN {_table_from("true")} n USING (account_id)
@@ -63,7 +70,8 @@ FROM {_SNAPSHOTS} GROUP BY at_commit, market
 """
 
 _TIMELINE = latest(
-    f"(SELECT {ACCOUNT}, op, 1 AS is_change FROM {ACCOUNT_CHANGES} UNION ALL SELECT {ACCOUNT}, NULL, 0 FROM account_stored)",
+    f"(SELECT {ACCOUNT}, op, 1 AS is_change FROM {ACCOUNT_CHANGES} "
+    f"UNION ALL SELECT {ACCOUNT}, NULL, 0 FROM account_stored)",
     "account_id, update_ts_dms",
     "update_ts_dms IS NOT NULL",
     "is_change DESC, change_id DESC",

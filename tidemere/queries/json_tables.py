@@ -70,7 +70,11 @@ def _with_at_least(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def catalog_read_json_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read old and new lines by their catalog name with one declared schema. Malformed lines stay visible."""
+    """Read old and new lines by their catalog name with one declared, nested schema.
+
+    Returns one row per line. A malformed line is flagged rather than dropped, and a member of the wrong
+    type is null.
+    """
     declared = {
         "device_id": IDENTIFIER,
         "ts": BIGINT,
@@ -97,7 +101,10 @@ def catalog_read_json_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crawl the lines, register them as a raw table, and upsert that table into the processed layer."""
+    """Crawl the lines, register them as a raw table, and upsert that table into the processed layer.
+
+    Lines without a usable device id are set aside with their text. Returns each live device's latest line.
+    """
     work = Workspace(spark, sf_dir)
     relied_on = JsonSchema.declare({**_MERGE_MEMBERS, "model": STRING, "app.version": STRING})
     _register_typed_view(work, relied_on.extended(discover_columns(_sampled_lines(work))))
@@ -106,7 +113,11 @@ def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crawl_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Discover the table's columns from a sample of each folder's files, and register table and folders."""
+    """Discover the table's columns from a sample of each folder's files, and register table and folders.
+
+    Returns every column, nested ones too, with its type, whether it can be null, and how many sampled files
+    have it.
+    """
     work = Workspace(spark, sf_dir)
     folders = write_json_folders(work.data.table("device_lines"), work.raw.root)
     found = _device_crawler(work).crawl_lines(_sampled_lines(work), folders)
@@ -114,7 +125,11 @@ def crawl_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crawl_merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crawl two deliveries in turn, each in full. Tells which crawl found each column, and if they disagree."""
+    """Crawl two deliveries in turn, each in full. The second adds columns, and removes or retypes none.
+
+    Queries on the table therefore keep working as the source changes. Returns every column with its type,
+    the crawls that found it, and whether they disagree.
+    """
     work = Workspace(spark, sf_dir)
     crawler = _device_crawler(work)
     for lines in _two_deliveries(work):
@@ -150,7 +165,11 @@ def _merge_as_delivered(work: Workspace, schema: JsonSchema) -> KeyedTable:
 
 
 def merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert while the source adds top-level and nested members and stops sending `pairing_word`."""
+    """Upsert two deliveries while the source adds top-level and nested members and stops sending `pairing_word`.
+
+    The table gains each column when it first appears and loses none. Returns the live devices with old and
+    new columns.
+    """
     expected = {
         "pairing_word": STRING,
         "app.version": STRING,

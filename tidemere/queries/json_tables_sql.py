@@ -44,7 +44,8 @@ def _members(lines: str) -> str:
 
 
 CATALOG_READ_JSON_TABLE_SQL = f"""
-SELECT line_id, is_malformed, device_id, ts, model, battery, app_version, app_channel, screen_width, n_codecs FROM {_DEVICES}
+SELECT line_id, is_malformed, device_id, ts, model, battery, app_version, app_channel, screen_width, n_codecs
+FROM {_DEVICES}
 """
 
 RAW_TO_PROCESSED_JSON_SQL = f"""
@@ -80,7 +81,8 @@ FROM {_members("sampled")} GROUP BY column_path
 
 CRAWL_MERGE_NEW_COLUMNS_SQL = f"""
 SELECT column_path, arg_min(column_type, crawl) AS column_type,
-       CASE WHEN count(*) = 2 THEN 'both' ELSE min(crawl) END AS found_by, count(DISTINCT column_type) > 1 AS type_conflict
+       CASE WHEN count(*) = 2 THEN 'both' ELSE min(crawl) END AS found_by,
+       count(DISTINCT column_type) > 1 AS type_conflict
 FROM (
     SELECT column_path, CASE WHEN batch_no <= 12 THEN 'first' ELSE 'second' END AS crawl, {_COLUMN_TYPE} AS column_type
     FROM {_members(_DOCUMENTS)} GROUP BY column_path, crawl

@@ -22,6 +22,7 @@ from tidemere.tables.catalog import UNTOUCHED
 from tidemere.tables.loads import LOAD_NO
 
 _ACCOUNT_TABLE = SourceTable("members", "account")
+_CHANGE = "change_id bigint, update_ts_dms timestamp_ntz"
 _PLAY_PARTITION = "schema_name string, table_name string, play_date date"
 _RATING_ROWS = (
     "schema_name string, rating_id bigint, change_id bigint, update_ts_dms timestamp_ntz, "
@@ -38,16 +39,24 @@ class _Loader(Workspace):
         self.storage_type = storage_type
 
     def run(self, **options) -> list[TableLoad]:
-        return load_lake(self.raw.root, self.lake.root, self.settings, self.storage_type, catalog=self.catalog, **options)
+        return load_lake(
+            self.raw.root, self.lake.root, self.settings, self.storage_type, catalog=self.catalog, **options
+        )
 
     def read_targets(self, suffix: str = "") -> dict[SourceTable, DataFrame]:
         """The rows behind each catalog name that is a source table's name with this suffix."""
-        entries = {table: self.catalog.entry(table.schema_name, table.table_name + suffix) for table in self.raw.tables()}
+        tables = self.raw.tables()
+        entries = {table: self.catalog.entry(table.schema_name, table.table_name + suffix) for table in tables}
         return {table: named_after(table, entry.read()) for table, entry in entries.items() if entry.exists()}
 
 
 def lake_load_copy_on_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three loader runs over all feeds, into a lake that already holds the accounts. Returns every stored row."""
+    """Run the lake loader three times as the feeds arrive: deliveries up to 1, up to 12, and the rest.
+
+    The lake starts with just the stored accounts. From its setting and the catalog, each source table is
+    then appended to, loaded in bulk, or given its upserts and deletes by a rewrite. Returns one row per
+    stored row of all tables, with the label of its partition.
+    """
     loader = _Loader(spark, sf_dir)
     spec = loader.settings.spec(_ACCOUNT_TABLE)
     if spec.keys:
@@ -63,12 +72,16 @@ def lake_load_copy_on_write(spark: SparkSession, sf_dir: str) -> DataFrame:
         rows.withColumn("partition_path", partition_label(loader.settings.spec(table).partition_by))
         for table, rows in loader.read_targets().items()
     )
-    shown = "schema_name string, table_name string, change_id bigint, update_ts_dms timestamp_ntz, partition_path string"
-    return stack(spark, labelled, shown)
+    return stack(spark, labelled, f"schema_name string, table_name string, {_CHANGE}, partition_path string")
 
 
 def lake_load_merge_on_read(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three loader runs that log changes instead of rewriting. Returns the rows of every registered view."""
+    """Run the lake loader three times on an empty lake, logging changes instead of rewriting tables.
+
+    This suits deliveries that are too frequent to rewrite a table for each. Returns the rows behind every
+    catalog name: a keyed table's first load as `<table>_ro` and its current state as `<table>_rt`, and a
+    table without a key under its own name.
+    """
     loader = _Loader(spark, sf_dir, MERGE_ON_READ)
     for _ in deliveries(loader.raw, loader.data.feeds(), last_batches=[1, 12]):
         loader.run()
@@ -79,14 +92,14 @@ def lake_load_merge_on_read(spark: SparkSession, sf_dir: str) -> DataFrame:
         for table, rows in loader.read_targets(suffix).items()
         if bool(suffix) == bool(loader.settings.spec(table).keys)
     )
-    return stack(spark, views, "schema_name string, view_name string, change_id bigint, update_ts_dms timestamp_ntz")
+    return stack(spark, views, f"schema_name string, view_name string, {_CHANGE}")
 
 
 def lake_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop the loader's second run midway and start it again. Returns how often each change is stored.
+    """Stop the loader's second run midway and start it again, to show that nothing is lost or doubled.
 
-    At the stop one keyed and one append-only table are written but not yet bookmarked, and the other
-    tables are untouched.
+    At the stop one keyed and one append-only table are written but not yet bookmarked, and the other tables
+    are untouched. Returns how often each change is stored in the end.
     """
     loader = _Loader(spark, sf_dir)
     arrivals = deliveries(loader.raw, loader.data.feeds(), last_batches=[0])
@@ -120,17 +133,29 @@ def _load_ratings(spark: SparkSession, data_dir: str, *, clean: bool) -> DataFra
 
 
 def initial_load_unpartitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bulk-load the ratings of each source database as they are: deletes and repeats stay."""
+    """Load the ratings of each source database for the first time, in bulk and without a shuffle.
+
+    A first load trusts its input, so deletes and repeats are stored like any row; only rows without a key
+    are set aside. Returns the stored rows.
+    """
     return _load_ratings(spark, sf_dir, clean=False)
 
 
 def initial_load_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the ratings of each source database so that only each live rating's latest row is stored."""
+    """Load the ratings of each source database for the first time, keeping each live rating's latest row.
+
+    Use it where changes piled up behind the full load before the table was made. Equal ids in two databases
+    are different ratings. Returns the stored rows.
+    """
     return _load_ratings(spark, sf_dir, clean=True)
 
 
 def initial_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bulk-load the account feed into one partition per market, however skewed or oddly named."""
+    """Load the account feed in bulk into one partition per market, however skewed or oddly named.
+
+    Null, empty text, case twins and names with slashes all stay apart. Returns every stored row with the
+    label of its partition.
+    """
     work = Workspace(spark, sf_dir)
     feed = work.data.table("account_changes")
     work.raw.land(feed)
@@ -141,7 +166,11 @@ def initial_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incremental_load_unpartitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the account feed as the loader does: all upserts, then all deletes."""
+    """Apply the account feed to the stored accounts as the lake loader does: all upserts, then all deletes.
+
+    Rows without an op are ignored, and an account that is deleted and inserted again ends up absent.
+    Returns the remaining accounts.
+    """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts()
     accounts.merge(work.data.table("account_changes"), UPSERT_THEN_DELETE)
@@ -149,7 +178,11 @@ def incremental_load_unpartitioned(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def incremental_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert, then delete, within each market. An account that moves leaves its old copy behind."""
+    """Apply all upserts and then all deletes within each market, rewriting only the markets that get any.
+
+    An account is unique only within its market, so one that moves leaves its old copy behind. Returns the
+    remaining rows with the label of their partition.
+    """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(ACCOUNTS_BY_MARKET)
     accounts.merge(work.data.table("account_changes"), UPSERT_THEN_DELETE)
@@ -157,7 +190,12 @@ def incremental_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def catalog_sync_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per market: its accounts before and after a load, and what the sync did to its catalog partition."""
+    """Load the account feed by market, and report how the catalog's partition list had to follow.
+
+    Readers find files through the catalog, so it must list exactly the markets that hold rows. Returns per
+    market its accounts before and after, and whether its partition was added, refreshed, dropped or
+    untouched.
+    """
     work = Workspace(spark, sf_dir, sync_in_place=True)
     accounts = work.stored_accounts(ACCOUNTS_BY_MARKET)
     before = accounts.store.read()
@@ -186,7 +224,11 @@ def _append_plays_in_two_runs(work: Workspace) -> dict[SourceTable, AppendTable]
 
 
 def append_load_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the plays in two runs to tables partitioned by play date. Returns totals per partition."""
+    """Append the plays, which have no key, in two runs to tables partitioned by play date.
+
+    Every row is kept, and a late one joins its own date without a rewrite. Returns per table and date the
+    rows, distinct changes, seconds played and latest source time.
+    """
     targets = _append_plays_in_two_runs(Workspace(spark, sf_dir))
     stored = stack(
         spark,

@@ -38,7 +38,8 @@ def _loader_runs(last_batches: list[int], existing: str = "false") -> str:
         batch = f"(FROM keyed WHERE run = {number} AND NOT is_bulk)"
         steps.append(f"""after_{number} AS (
             FROM (
-                FROM after_{number - 1} s WHERE NOT EXISTS (FROM {batch} u WHERE u.op <> 'D' AND {same(_IDENTITY, "s", "u")})
+                FROM after_{number - 1} s
+                WHERE NOT EXISTS (FROM {batch} u WHERE u.op <> 'D' AND {same(_IDENTITY, "s", "u")})
                 UNION ALL SELECT {_STORED} FROM {latest(batch, _IDENTITY, "op <> 'D'")}
             ) r WHERE NOT EXISTS (FROM {batch} d WHERE d.op = 'D' AND {same(_IDENTITY, "r", "d")})
         )""")
@@ -67,23 +68,28 @@ FROM (FROM final UNION ALL SELECT {_STORED} FROM appended) GROUP BY ALL
 INITIAL_LOAD_UNPARTITIONED_SQL = f"SELECT {_RATING} FROM {timed('rating_changes')} WHERE rating_id IS NOT NULL"
 
 INITIAL_LOAD_CLEAN_SQL = f"""
-SELECT {_RATING} FROM {latest(timed("rating_changes"), "schema_name, rating_id", "rating_id IS NOT NULL")} WHERE {NOT_DELETE}
+SELECT {_RATING} FROM {latest(timed("rating_changes"), "schema_name, rating_id", "rating_id IS NOT NULL")}
+WHERE {NOT_DELETE}
 """
 
 INITIAL_LOAD_PARTITIONED_SQL = f"SELECT {ACCOUNT}, 'market=' || market AS partition_path FROM {ACCOUNT_CHANGES}"
 
 INCREMENTAL_LOAD_UNPARTITIONED_SQL = f"SELECT * FROM {two_phase('account_id', f'{ACCOUNT}, email')}"
 
-INCREMENTAL_LOAD_PARTITIONED_SQL = f"SELECT *, 'market=' || market AS partition_path FROM {two_phase('market, account_id')}"
+INCREMENTAL_LOAD_PARTITIONED_SQL = f"""
+SELECT *, 'market=' || market AS partition_path FROM {two_phase('market, account_id')}
+"""
 
 CATALOG_SYNC_PARTITIONS_SQL = f"""
 SELECT *, CASE WHEN n_before = 0 THEN 'added'
                WHEN n_after = 0 THEN 'dropped'
-               WHEN EXISTS (FROM {ACCOUNT_CHANGES} c WHERE op IS NOT NULL AND {same("market", "c", "m")}) THEN 'refreshed'
+               WHEN EXISTS (FROM {ACCOUNT_CHANGES} c WHERE op IS NOT NULL AND {same("market", "c", "m")})
+               THEN 'refreshed'
                ELSE 'untouched' END AS sync_action
 FROM (
     SELECT market, count(*) FILTER (NOT is_after) AS n_before, count(*) FILTER (is_after) AS n_after
-    FROM (SELECT market, false AS is_after FROM account_stored UNION ALL SELECT market, true FROM {two_phase("market, account_id")})
+    FROM (SELECT market, false AS is_after FROM account_stored
+        UNION ALL SELECT market, true FROM {two_phase("market, account_id")})
     GROUP BY market
 ) m
 """

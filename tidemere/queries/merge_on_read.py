@@ -18,6 +18,7 @@ from tidemere.tables import MergeOnReadTable
 
 
 def accounts_with_empty_log(work: Workspace) -> MergeOnReadTable:
+    """A merge-on-read table whose base holds the accounts that are already loaded."""
     accounts = MergeOnReadTable(work.lake, ACCOUNTS)
     accounts.base.store.write(work.data.table("account_stored"))
     accounts.register()
@@ -32,24 +33,39 @@ def _accounts_with_full_log(spark: SparkSession, data_dir: str) -> MergeOnReadTa
 
 
 def mor_delta_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log after all deliveries: for each a commit of upserts, then one of deletes."""
+    """Log every delivery of the account feed and leave the base as it is. Returns the log.
+
+    A delivery adds a commit with each account's latest upsert and then one with its deletes, which carry
+    only the key. Commits are numbered from 1, and empty ones are skipped.
+    """
     return (
         _accounts_with_full_log(spark, sf_dir)
         .log.entry.read()
         .selectExpr(
-            f"{LOG_COMMIT_NO} AS commit_no", f"{DELIVERY_NO} AS batch_no", f"{LOGGED_DELETE} AS is_delete", *ACCOUNT_COLUMNS
+            f"{LOG_COMMIT_NO} AS commit_no",
+            f"{DELIVERY_NO} AS batch_no",
+            f"{LOGGED_DELETE} AS is_delete",
+            *ACCOUNT_COLUMNS,
         )
     )
 
 
 def mor_realtime_view(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current accounts, read through the real-time view over a log that was never compacted."""
+    """Read the current accounts through the real-time view, over a log that was never compacted.
+
+    An account's last log entry decides, and one without entries shows its base row; `from_log` tells which.
+    """
     current = _accounts_with_full_log(spark, sf_dir).read()
     return current.select(*ACCOUNT_COLUMNS, F.col(LOG_COMMIT_NO).isNotNull().alias("from_log"))
 
 
 def mor_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Plan a compaction after delivery 12 and run it when the rest has arrived too. Returns both views."""
+    """Plan a compaction after delivery 12, and run it when the later deliveries have been logged too.
+
+    Compaction is a job of its own, so that loads never wait for it. It folds the planned commits into a new
+    base, if there are enough, and leaves the later ones in the log. Returns the accounts in both views,
+    'ro' and 'rt'.
+    """
     work = Workspace(spark, sf_dir)
     accounts = accounts_with_empty_log(work)
     changes = work.data.table("account_changes")
@@ -64,12 +80,20 @@ def mor_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mor_compaction_due(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every keyed source table: the commits it would log, and the deliveries after which it is compacted."""
+    """Work out from the feeds when each keyed table's log gets long enough for compaction.
+
+    Returns per table its commits, its compactions, the commits left over, and the deliveries after which
+    the first and the last compaction run.
+    """
     return compaction_schedule(FilmService(spark, sf_dir).shared_columns(tuple(KEYED_FEEDS)))
 
 
 def mor_view_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per market: how far the read-optimised view lags behind the real-time view, in accounts and balance."""
+    """Show how far the read-optimised view lags behind the real-time view, to judge if it is still good enough.
+
+    Returns per market the accounts in each view, the base rows that have log entries, and the gap in
+    balance.
+    """
     data = FilmService(spark, sf_dir)
     staleness = view_staleness(
         data.table("account_stored"), data.timed("account_changes"), ACCOUNT_KEY, "market", "balance_cents"

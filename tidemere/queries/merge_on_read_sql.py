@@ -5,7 +5,8 @@ from tidemere.queries.common_sql import ACCOUNT, ACCOUNT_CHANGES, latest
 LOG = f"""(
     SELECT dense_rank() OVER (ORDER BY batch_no, is_delete)::INT AS commit_no, *
     FROM (
-        SELECT batch_no, false AS is_delete, {ACCOUNT} FROM {latest(ACCOUNT_CHANGES, "batch_no, account_id", "op <> 'D'")}
+        SELECT batch_no, false AS is_delete, {ACCOUNT}
+        FROM {latest(ACCOUNT_CHANGES, "batch_no, account_id", "op <> 'D'")}
         UNION ALL BY NAME
         SELECT DISTINCT batch_no, true AS is_delete, account_id FROM {ACCOUNT_CHANGES} WHERE op = 'D'
     )
@@ -15,14 +16,15 @@ LOG = f"""(
 def base_with(entries: str) -> str:
     """The stored accounts with these log entries applied."""
     return f"""(
-        SELECT {ACCOUNT}, false AS from_log FROM account_stored WHERE account_id NOT IN (SELECT account_id FROM {entries})
+        SELECT {ACCOUNT}, false AS from_log FROM account_stored
+        WHERE account_id NOT IN (SELECT account_id FROM {entries})
         UNION ALL
         SELECT {ACCOUNT}, true FROM {latest(entries, "account_id", order="commit_no DESC")} WHERE NOT is_delete
     )"""
 
 
 def pending_commits(deliveries: str) -> str:
-    """A recursive CTE `walk` over (name, batch_no, commits): the commits `pending` after each batch, before compaction."""
+    """A recursive CTE `walk` over (name, batch_no, commits): those `pending` after each batch, before compaction."""
     return f"""WITH RECURSIVE
     steps AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_no) AS step FROM {deliveries}),
     walk AS (
@@ -38,7 +40,8 @@ MOR_DELTA_LOG_SQL = f"SELECT * FROM {LOG}"
 MOR_REALTIME_VIEW_SQL = f"SELECT * FROM {base_with(LOG)}"
 
 MOR_COMPACTION_SQL = f"""
-SELECT 'ro' AS view_name, {ACCOUNT} FROM {base_with(f"(FROM {LOG} WHERE batch_no <= 12 QUALIFY max(commit_no) OVER () >= 20)")}
+SELECT 'ro' AS view_name, {ACCOUNT}
+FROM {base_with(f"(FROM {LOG} WHERE batch_no <= 12 QUALIFY max(commit_no) OVER () >= 20)")}
 UNION ALL SELECT 'rt', {ACCOUNT} FROM {base_with(LOG)}
 """
 

@@ -31,7 +31,10 @@ def _merged_accounts(work: Workspace, spec: TableSpec = ACCOUNTS, policy: MergeP
 
 
 def precombine_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's latest change, deletes included, and from how many rows and changes it was picked."""
+    """Reduce the account feed to each account's latest change, deletes included: the first step of a merge.
+
+    Returns that change with the number of rows, and of distinct changes, from which it was picked.
+    """
     changes = FilmService(spark, sf_dir).timed("account_changes")
     winners = precombine(changes, ACCOUNT_KEY, keep=[*ACCOUNT_COLUMNS, "op", "remark"])
     counts = (
@@ -43,7 +46,10 @@ def precombine_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply only inserts and updates, and tell for each account whether it was inserted, updated or kept."""
+    """Apply only the feed's inserts and updates, for a table that must never lose a key.
+
+    Returns every account afterwards, and whether it was inserted, updated or kept.
+    """
     work = Workspace(spark, sf_dir)
     after = _merged_accounts(work, replace(ACCOUNTS, commit_column="commit_no"), UPSERT)
     before = work.data.table("account_stored").select("account_id", F.lit(True).alias("was_stored"))
@@ -53,29 +59,46 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply only inserts and updates, within each market. Markets without any keep their files."""
+    """Apply only the feed's inserts and updates, within each market. Returns the stored rows afterwards.
+
+    Markets without any keep their files.
+    """
     return _merged_accounts(Workspace(spark, sf_dir), ACCOUNTS_BY_MARKET, UPSERT).select(*ACCOUNT_COLUMNS)
 
 
 def delete_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored accounts that the feed never deletes."""
+    """Remove every account that the feed deletes anywhere, whatever follows. Returns the remaining accounts.
+
+    Only the keys of the deletes are read, and nothing is written if there are none.
+    """
     return _merged_accounts(Workspace(spark, sf_dir), ACCOUNTS, DELETE).select(*ACCOUNT_COLUMNS)
 
 
 def delete_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply only deletes, within each market. One that names another market than the stored row misses it."""
+    """Apply only the feed's deletes, within each market. Returns the remaining accounts.
+
+    A delete that names another market than the stored row misses it. A market left empty is dropped.
+    """
     return _merged_accounts(Workspace(spark, sf_dir), ACCOUNTS_BY_MARKET, DELETE).select(*ACCOUNT_COLUMNS)
 
 
 def merge_op_aware(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current accounts: the whole feed merged in one commit, with each account's latest change deciding."""
+    """Merge the whole account feed in one commit, with each account's latest change deciding.
+
+    A delete removes the account, and anything else replaces its row, so one that is deleted and inserted
+    again is present. Returns the current accounts.
+    """
     return _merged_accounts(Workspace(spark, sf_dir)).selectExpr(
         *ACCOUNT_COLUMNS, "parent_id", "email", "address.city", "array_size(interests) AS n_interests", "remark"
     )
 
 
 def merge_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the later deliveries before the earlier ones. No old change overwrites or revives anything."""
+    """Merge the later deliveries before the earlier ones, into a table that order can't harm.
+
+    The stored row competes with the changes by its source time, and a deleted account is remembered, so no
+    old change overwrites or revives anything. Returns the current accounts.
+    """
     work = Workspace(spark, sf_dir)
     accounts = NewestWinsTable(work.lake, ACCOUNTS, max_loads=1)
     accounts.start_with(work.data.table("account_stored"))
@@ -86,7 +109,10 @@ def merge_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_global_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge into market partitions with accounts unique across them, and show which accounts moved."""
+    """Merge into market partitions with accounts unique across them, so that a changed market moves the row.
+
+    Returns the current accounts, and for those that moved the market in which they were stored.
+    """
     work = Workspace(spark, sf_dir)
     after = _merged_accounts(work, replace(ACCOUNTS_BY_MARKET, global_key=True))
     before = work.data.table("account_stored").select("account_id", F.struct("market").alias("before"))
@@ -97,7 +123,10 @@ def merge_global_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The watchlists after their full load and one merge. Keys are compared column by column."""
+    """Merge the full load of the watchlists and then their changes. Returns the current entries.
+
+    The key has three columns, which are compared one by one: strung together, different keys look alike.
+    """
     work = Workspace(spark, sf_dir)
     watchlists = KeyedTable(work.lake, TableSpec("members", "watchlist", WATCHLIST_KEY))
     changes = work.data.table("watchlist_changes")
@@ -113,7 +142,10 @@ def _backlog_and_last_day(work: Workspace) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the backlog, then the last day alone. Shows the rows that day wrote and the markets it touched."""
+    """Merge the backlog by market, then the last day alone, which rewrites only the markets that it names.
+
+    Returns every stored row, whether that day wrote it, and whether that day touched its market.
+    """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(replace(ACCOUNTS_BY_MARKET, commit_column="commit_no"))
     backlog, daily = _backlog_and_last_day(work)
@@ -121,18 +153,18 @@ def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     commit = accounts.merge(daily)
 
     rewritten = [name for name, part in commit.parts.items() if part.since == commit.number] if commit else []
-    stored = accounts.read()
-    return stored.select(
+    return accounts.read().select(
         *ACCOUNT_COLUMNS,
         (F.col("commit_no").eqNullSafe(commit.number) if commit else F.lit(False)).alias("from_daily_batch"),
-        accounts.store.partition_name(stored.schema).isin(rewritten).alias("market_touched"),
+        accounts.store.listed_partition_name().isin(rewritten).alias("market_touched"),
     )
 
 
 def merge_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the backlog, then the last day, into accounts that are spread over buckets by a hash of their key.
+    """Merge the backlog, then the last day, into accounts that are bucketed by a hash of their key.
 
-    A table without a partition column then rewrites only the buckets that a batch touches.
+    The changes are brought to the buckets, so no stored row is shuffled however large a batch is, and a
+    bucket without changes keeps its files. Returns the current accounts.
     """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(replace(ACCOUNTS, key_buckets=ACCOUNT_BUCKETS))
@@ -142,14 +174,21 @@ def merge_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_soft_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every account ever seen. Deleted ones are flagged and keep their last known values."""
+    """Merge the account feed so that a deleted account stays, flagged, for reports that still refer to it.
+
+    Returns every account ever seen with its last known values and, if it is deleted, since when.
+    """
     return _merged_accounts(Workspace(spark, sf_dir), ACCOUNTS, SOFT_DELETE).select(
         "account_id", "is_deleted", "deleted_at", "change_id", "market", "tier", "balance_cents"
     )
 
 
 def merge_partial_update(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The viewer profiles with each column's last non-null value since the profile's last delete."""
+    """Merge the viewer profiles, whose source sends only changed columns and null for the others.
+
+    Returns each live profile with every column's last non-null value. Values from before a delete never
+    return.
+    """
     work = Workspace(spark, sf_dir)
     profiles = KeyedTable(work.lake, PROFILE_JOB.table_spec())
     profiles.merge(work.data.table("profile_changes"), PARTIAL_UPDATE)

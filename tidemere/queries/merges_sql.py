@@ -39,7 +39,8 @@ FROM {op_aware("account_id", shown=f"{ACCOUNT}, parent_id, email, address, inter
 """
 
 _STORED_AND_CHANGES = f"""(
-    SELECT {ACCOUNT}, op, true AS is_change FROM {ACCOUNT_CHANGES} UNION ALL SELECT {ACCOUNT}, NULL, false FROM account_stored
+    SELECT {ACCOUNT}, op, true AS is_change FROM {ACCOUNT_CHANGES}
+    UNION ALL SELECT {ACCOUNT}, NULL, false FROM account_stored
 )"""
 
 MERGE_NEWEST_WINS_SQL = f"""
@@ -81,13 +82,17 @@ SELECT * FROM {op_aware("account_id", op_aware("account_id", changes="backlog"),
 """
 
 MERGE_SOFT_DELETE_SQL = f"""
-WITH deleted AS (SELECT account_id, update_ts_dms AS deleted_at FROM {latest(ACCOUNT_CHANGES, "account_id")} WHERE op = 'D')
+WITH deleted AS (
+    SELECT account_id, update_ts_dms AS deleted_at FROM {latest(ACCOUNT_CHANGES, "account_id")} WHERE op = 'D'
+)
 SELECT account_id, deleted.account_id IS NOT NULL AS is_deleted, deleted_at, change_id, market, tier, balance_cents
-FROM {op_aware("account_id", changes=f"(FROM {ACCOUNT_CHANGES} WHERE {NOT_DELETE})")} FULL JOIN deleted USING (account_id)
+FROM {op_aware("account_id", changes=f"(FROM {ACCOUNT_CHANGES} WHERE {NOT_DELETE})")}
+FULL JOIN deleted USING (account_id)
 """
 
 _LAST_VALUES = ", ".join(
-    f"arg_max({name}, place) FILTER ({name} IS NOT NULL) AS {name}" for name in ("cohort", "curiosity", "patience", "self_portrait")
+    f"arg_max({name}, place) FILTER ({name} IS NOT NULL) AS {name}"
+    for name in ("cohort", "curiosity", "patience", "self_portrait")
 )
 
 MERGE_PARTIAL_UPDATE_SQL = f"""

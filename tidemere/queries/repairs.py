@@ -17,7 +17,11 @@ from tidemere.sources.raw_zone import SourceTable, for_each_table
 
 
 def cascade_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the account feed, then remove every account that hangs under a deleted one. Returns those."""
+    """Merge the account feed, then remove every account that hangs, at any depth, under a deleted one.
+
+    A source database cascades such deletes without logging them. Returns the removed accounts, each with
+    its nearest deleted ancestor and the number of links up to it.
+    """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts()
     accounts.merge(work.data.table("account_changes"))
@@ -29,7 +33,11 @@ def cascade_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def erase_deleted_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the stored accounts and all feeds without any row of a deleted account. Returns counts per table."""
+    """Write the stored accounts and all feeds without any row of a deleted account, and check what was written.
+
+    A merge removes an account from one table only; its past lives on in the others. Returns per table the
+    rows erased and kept, and how many accounts were erased from it.
+    """
     work = Workspace(spark, sf_dir)
     datasets = {name: work.data.table(name) for name in ("account_stored", *FEEDS)}
     erased = deleted_keys(work.data.timed("account_changes"), ACCOUNT_KEY)
@@ -37,7 +45,10 @@ def erase_deleted_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def append_table_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write each table of plays with every change once, and tell in how many copies it had come."""
+    """Repair the tables of plays, where no key stops a retry or replay from storing a change again.
+
+    Returns the first copy of each change, with its number of copies and the last delivery that brought one.
+    """
     work = Workspace(spark, sf_dir)
 
     def repair(table: SourceTable, plays: DataFrame) -> DataFrame:
@@ -68,7 +79,11 @@ def reconcile_ignored_reloads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def current_ratings_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring accounts and ratings to their current state and summarise the ratings by market and tier."""
+    """Bring accounts and ratings to their current state and summarise the ratings by market and tier.
+
+    Returns the numbers of ratings, raters and films, and the mean of the stars. Ratings of accounts that
+    are gone don't count.
+    """
     data = FilmService(spark, sf_dir)
     stored = data.table("account_stored").select("account_id", "market", "tier")
     accounts = merge_op_aware(stored, data.timed("account_changes").where(has_key(ACCOUNT_KEY)), ACCOUNT_KEY)

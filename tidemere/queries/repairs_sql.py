@@ -25,7 +25,8 @@ SELECT change_id, schema_name, table_name, batch_no, account_id, film_id, play_d
        count(*) OVER copies AS n_copies, max(batch_no) OVER copies AS last_batch_no
 FROM play_changes
 WINDOW copies AS (
-    PARTITION BY op, update_ts_dms, schema_name, table_name, db, account_id, film_id, play_date, seconds_played, fee, bitrate_kbps
+    PARTITION BY op, update_ts_dms, schema_name, table_name, db, account_id, film_id, play_date, seconds_played, fee,
+    bitrate_kbps
 )
 QUALIFY row_number() OVER (copies ORDER BY change_id) = 1
 """

@@ -60,7 +60,11 @@ def _all_targets(work: Workspace, schema: str, *, named: bool = True) -> DataFra
 
 
 def stream_merge_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the accounts current from their stream. Each account's latest change decides, whenever it arrives."""
+    """Keep the stored accounts current from their stream. Returns the accounts at its end.
+
+    Each account's latest change decides whenever it arrives, so the result doesn't depend on how the stream
+    is cut or ordered.
+    """
     work = Workspace(spark, sf_dir)
 
     def open_accounts() -> NewestWinsTable:
@@ -72,7 +76,11 @@ def stream_merge_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_append_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append the stream of plays to one table per source table. Every file counts exactly once."""
+    """Append the stream of plays to one table per source table. Returns the rows of all of them.
+
+    Without a key, a file that is read twice could never be told from true repeats, so each must count
+    exactly once.
+    """
     work = Workspace(spark, sf_dir)
     _stream_with_a_stop(work, "play_changes", lambda: append_by_table(work.lake), idle_start=True)
     return _all_targets(
@@ -83,7 +91,10 @@ def stream_append_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_multi_table_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Serve every keyed source table from three streams, creating each target when it is first seen."""
+    """Serve every keyed source table from three streams, creating each target when it is first seen.
+
+    Tables without a usable primary key are skipped. Returns the current rows of all targets.
+    """
     work = Workspace(spark, sf_dir)
     settings = work.data.settings()
 
@@ -107,7 +118,11 @@ def stream_mor_with_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count upserts, deletes, full-load rows and late rows per source table and hour, increment by increment."""
+    """Monitor replication as it runs, by adding each increment's counts to a stored table.
+
+    Returns per source table and hour of source time the upserts, deletes, rows without an op, and rows that
+    landed over an hour late.
+    """
     work = Workspace(spark, sf_dir)
     envelopes, checkpoint = work.data.stream_envelopes(increments=3), work.root / "checkpoint"
 
@@ -121,7 +136,11 @@ def stream_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_drop_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn the stream of ratings into a table that holds each change once."""
+    """Turn the stream of ratings into a table that holds each change once, for readers that can't take repeats.
+
+    Rows are copies if they differ only in how they were delivered, however far apart they arrive. Returns
+    the table.
+    """
     work = Workspace(spark, sf_dir)
     _stream_with_a_stop(work, "rating_changes", lambda: FirstCopies(work.lake, "reviews", "distinct_changes"))
     changes = (

@@ -18,11 +18,16 @@ ANTI JOIN play_changes USING (schema_name, table_name)
 WHERE {NOT_DELETE}
 """
 
+_COMMITS_PER_BATCH = f"""(
+    SELECT 'account' AS name, batch_no, count(DISTINCT commit_no) AS commits FROM {LOG} GROUP BY batch_no
+)"""
+
 STREAM_MOR_WITH_COMPACTION_SQL = f"""
-{pending_commits(f"(SELECT 'account' AS name, batch_no, count(DISTINCT commit_no) AS commits FROM {LOG} GROUP BY batch_no)")},
+{pending_commits(_COMMITS_PER_BATCH)},
 folded AS (FROM {LOG} WHERE batch_no <= (SELECT max(batch_no) FROM walk WHERE pending >= 20))
 SELECT {ACCOUNT}, base_change_id
-FROM {base_with(LOG)} LEFT JOIN (SELECT account_id, change_id AS base_change_id FROM {base_with("folded")}) USING (account_id)
+FROM {base_with(LOG)}
+LEFT JOIN (SELECT account_id, change_id AS base_change_id FROM {base_with("folded")}) USING (account_id)
 """
 
 STREAM_CHANGE_COUNTS_SQL = f"""

@@ -22,7 +22,10 @@ PROFILE_JOB = JobSpec(
 
 
 def raw_to_processed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the profile job twice over its whole raw table. The second run changes no value."""
+    """Run the profile job twice over its whole raw table, as a schedule without a bookmark does.
+
+    Each user's latest row by `ts` decides, so the second run changes no value. Returns the processed table.
+    """
     work = Workspace(spark, sf_dir)
     work.raw_table(PROFILE_JOB.source_database, PROFILE_JOB.source_table)
     upsert_table(PROFILE_JOB, work.lake.root, catalog=work.catalog)
@@ -31,7 +34,11 @@ def raw_to_processed_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_to_processed_bookmarked(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the profile job with its bookmark after each of three deliveries. `run_no` wrote the row."""
+    """Run the profile job with its bookmark after each of three deliveries, so that it reads only new files.
+
+    That is cheaper, but a late row then replaces a newer stored one. Returns the processed table, with the
+    `run_no` that wrote each row.
+    """
     work = Workspace(spark, sf_dir)
     job = replace(PROFILE_JOB, commit_column="commit_no")
     source = SourceTable(job.source_database, job.source_table)
@@ -54,7 +61,11 @@ def raw_to_processed_bookmarked(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_to_processed_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run every job in the job metadata. Returns the stored rows of those that succeed, and where they lie."""
+    """Run every job in the job metadata, each with its own key, ranking column and target.
+
+    A job that fails is logged and doesn't stop the others. Returns the stored rows of those that succeed,
+    and where they lie.
+    """
     work = Workspace(spark, sf_dir)
     jobs = load_job_specs(work.data.table("job_specs"))
     for database, table in {(job.source_database.lower(), job.source_table) for job in jobs}:

@@ -21,6 +21,7 @@ class PlannedStop(Exception):
 
 
 def stop_now(*_: object) -> None:
+    """A callback that ends the run which calls it."""
     raise PlannedStop("stopping on purpose, to be restarted")
 
 
@@ -67,6 +68,7 @@ def deliveries(
 
 
 def named_after(table: SourceTable, rows: DataFrame) -> DataFrame:
+    """The rows with this table's `schema_name` and `table_name`."""
     return rows.withColumns({name: F.lit(value) for name, value in table._asdict().items()})
 
 

@@ -20,7 +20,10 @@ def _landed_zone(spark: SparkSession, data_dir: str) -> RawZone:
 
 
 def zone_route_by_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split the feeds into one folder per source table, and count what each folder then holds."""
+    """Split feeds that mix source tables into the folders `schema/table` from which the loader reads.
+
+    Returns per folder, as read back, its rows, its distinct changes and its first and last arrival.
+    """
     zone = _landed_zone(spark, sf_dir)
     folders = (zone.read_table(table, ENVELOPE).withColumn("folder", F.lit("/".join(table))) for table in zone.tables())
     return (
@@ -36,7 +39,10 @@ def zone_route_by_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zone_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Scan the whole raw zone once for the upserts, deletes and full-load rows of each table and delivery."""
+    """Scan the whole raw zone once, reading only the envelope, to see where a load has work.
+
+    Returns per source table and delivery its rows, split into upserts, deletes and rows without an op.
+    """
     return change_summary(_landed_zone(spark, sf_dir).read_all(ENVELOPE))
 
 
@@ -46,13 +52,21 @@ def zone_changed_databases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def zone_load_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the loader would do with each changed table, under either storage type."""
+    """Show what the loader would do with each changed table under either storage type, before it does it.
+
+    Returns the table's key and partition column, whether its target exists, and the load mode: append,
+    initial, incremental, or invalid for a malformed setting.
+    """
     data = FilmService(spark, sf_dir)
     return plan_loads(data.shared_columns(), data.table("table_settings"), data.table("catalog_entries"))
 
 
 def zone_validate_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes that a load would reject, ignore or misplace. Rows without a key are quarantined."""
+    """Find the changes that a load would reject, ignore or misplace, and quarantine those without a key.
+
+    Returns one row per change and problem: a null key or partition, a bad time, a missing or unknown op, or
+    a repeat. No value stops the check.
+    """
     work = Workspace(spark, sf_dir)
     settings = work.data.settings()
 

@@ -11,7 +11,9 @@ SELECT schema_name || '/' || table_name AS folder, count(*) AS n_rows, count(DIS
 FROM {ALL_FEEDS} GROUP BY ALL
 """
 
-ZONE_CHANGE_SUMMARY_SQL = f"SELECT schema_name, table_name, batch_no, count(*) AS n_rows, {OP_COUNTS} FROM {ALL_FEEDS} GROUP BY ALL"
+ZONE_CHANGE_SUMMARY_SQL = f"""
+SELECT schema_name, table_name, batch_no, count(*) AS n_rows, {OP_COUNTS} FROM {ALL_FEEDS} GROUP BY ALL
+"""
 
 ZONE_CHANGED_DATABASES_SQL = f"""
 SELECT schema_name, count(DISTINCT table_name) AS n_tables, count(*) AS n_rows FROM {ALL_FEEDS} GROUP BY ALL

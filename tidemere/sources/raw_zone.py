@@ -35,6 +35,7 @@ class SourceTable(NamedTuple):
         return f"{self.schema_name}.{self.table_name}"
 
     def owns_row(self) -> Column:
+        """Whether a feed's row names this table."""
         return (F.col("schema_name") == self.schema_name) & (F.col("table_name") == self.table_name)
 
 
@@ -64,6 +65,7 @@ class RawZone:
         return self.root / table.schema_name / table.table_name
 
     def tables(self) -> list[SourceTable]:
+        """The source tables that have a folder."""
         folders = self.root.find("[!.]*/[!.]*", folders_only=True)
         return [SourceTable(*name.split("/")) for name in folders]
 

@@ -30,6 +30,7 @@ class Folder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | Folder) -> Folder:
+        """The folder at a path, which may be relative or lack a scheme. It needn't exist."""
         given = cls(spark, str(path))
         return cls(spark, given._fs.makeQualified(given._handle).toString().rstrip("/"))
 
@@ -83,6 +84,7 @@ class Folder:
             raise WriteConflict(f"{target} already exists")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._fs.open((self / name)._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -111,6 +113,7 @@ class OwnFolders:
         self._made: set[Folder] = set()
 
     def new(self, parent: Folder, stem: str) -> Folder:
+        """A path below `parent` that nothing has used yet."""
         folder = parent / f"{stem}-{unique_suffix()}"
         self._made.add(folder)
         return folder

@@ -26,8 +26,13 @@ class AppendTable:
         )
 
     def read(self) -> DataFrame:
+        """All rows, with the `_load_no` that brought each."""
         return self.entry.read()
 
+    def register(self) -> None:
+        """Bring the catalog entry up to date with the latest commit."""
+        self.store.sync()
+
     def append(self, changes: DataFrame, mark: Mark | None = None) -> Commit | None:
         """Store all rows. Returns None if the table already holds the delivery with this mark."""
         return append_load(self.store, self.spec.stored_rows(changes), mark, regroup=bool(self.spec.partitioning))

@@ -76,9 +76,11 @@ class Catalog:
     in_place: bool = False
 
     def database_name(self, database: str) -> str:
+        """The name under which the catalog lists a database."""
         return legal_name(self.prefix + database)
 
     def ensure_database(self, database: str) -> None:
+        """Create a database unless it exists."""
         name = self.database_name(database)
         location = f" LOCATION {sql_text(self.home / name)}" if self.home else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{location}")
@@ -116,9 +118,11 @@ class CatalogEntry:
         return self.catalog.spark.table(str(self))
 
     def partitions(self) -> list[str]:
+        """The listed partitions, by names such as `day=2024-03-01`."""
         return [row[0] for row in self._sql(f"SHOW PARTITIONS {self}").collect()]
 
     def define_view(self, query: str) -> None:
+        """Make this name a view, replacing an earlier one in one step."""
         self.catalog.ensure_database(self.database)
         self._sql(f"CREATE OR REPLACE VIEW {self} AS {query}")
 
@@ -168,6 +172,7 @@ class CatalogEntry:
         return actions
 
     def partition_columns(self) -> tuple[str, ...]:
+        """The columns by which the listed table is partitioned."""
         names = [row[0] for row in self._sql(f"DESCRIBE TABLE {self}").collect()]
         return tuple(names[names.index("# col_name") + 1 :]) if "# col_name" in names else ()
 

@@ -59,12 +59,17 @@ class KeyedTable:
         """Whether the catalog lists the table, once it has caught up with any commit that it missed."""
         if self.entry.exists():
             return True
-        self.store.sync()
+        self.register()
         return bool(self.store.head())
 
     def read(self) -> DataFrame:
+        """The table as any reader of the catalog sees it."""
         return self.entry.read()
 
+    def register(self) -> None:
+        """Bring the catalog entry up to date with the latest commit."""
+        self.store.sync()
+
     def bulk_load(self, changes: DataFrame, mark: Mark | None = None, *, clean: bool = False) -> Commit | None:
         """Replace the table's content with the rows as they are, deletes and repeated keys included.
 

@@ -19,6 +19,7 @@ LOAD_NO = "_load_no"
 
 
 def as_load(rows: DataFrame, number: int) -> DataFrame:
+    """The rows, bound for the load with this number."""
     return rows.withColumn(LOAD_NO, F.lit(number))
 
 

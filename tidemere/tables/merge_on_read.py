@@ -84,9 +84,11 @@ class MergeOnReadTable:
         return self.base.exists()
 
     def read(self) -> DataFrame:
+        """The real-time view: the current state."""
         return self.realtime.read()
 
     def read_optimized(self) -> DataFrame:
+        """The read-optimised view: the state at the last compaction."""
         return self.base.read()
 
     def bulk_load(self, changes: DataFrame, mark: Mark | None = None, *, clean: bool = False) -> Commit | None:

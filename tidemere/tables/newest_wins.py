@@ -51,13 +51,19 @@ class NewestWinsTable:
         self._first_rows_compete = first_rows_compete
 
     def read(self) -> DataFrame:
+        """Each live key's newest row."""
         return self.entry.read()
 
+    def register(self) -> None:
+        """Bring both catalog names up to date with the latest commit."""
+        self.store.sync()
+        self._define_view()
+
     def start_with(self, stored: DataFrame) -> Commit:
         """Make these rows, one per key, the table's content."""
         contenders = self._contenders(self.spec.prepare(stored), are_changes=False)
         commit = self.store.write(as_load(contenders, _SETTLED), regroup=False)
-        self._register()
+        self._define_view()
         return commit
 
     def merge(self, changes: DataFrame, mark: Mark | None = None) -> Commit | None:
@@ -66,7 +72,7 @@ class NewestWinsTable:
         Rows with a null key column go to `rejected`. Returns None if there was nothing to write.
         """
         commit = None if self.store.skips(mark) else self._merge(changes, mark)
-        self._register()
+        self._define_view()
         return commit
 
     def _merge(self, changes: DataFrame, mark: Mark | None) -> Commit | None:
@@ -92,7 +98,7 @@ class NewestWinsTable:
         ranking = [time, origin, *tie_break] if self._first_rows_compete else [origin, time, *tie_break]
         return as_contenders(rows, self.spec.keys, self.spec.stored_schema(rows).names, ranking)
 
-    def _register(self) -> None:
+    def _define_view(self) -> None:
         shown = [name for name in self.store.head().schema.names if name not in (RANK, TOMBSTONE, LOAD_NO)]
         settled = f"(SELECT * FROM {self.store.entry} WHERE {LOAD_NO} = {_SETTLED})"
         recent = f"(SELECT * FROM {self.store.entry} WHERE {LOAD_NO} > {_SETTLED})"

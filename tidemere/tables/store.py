@@ -134,6 +134,7 @@ class TableStore:
         return self._record(number) if number >= 0 else Commit()
 
     def retained(self, number: int) -> Commit:
+        """An earlier commit. Raises `CommitNotRetained` if it is unknown or too old."""
         head = self.head()
         if not head.oldest_retained <= number <= head.number:
             span = f"{head.oldest_retained} to {head.number}"
@@ -162,9 +163,12 @@ class TableStore:
         """Like `read`, but through the catalog, from which Spark learns that a join needn't shuffle the rows."""
         self._require_same_layout(self.head())
         self.sync()
-        schema = self.head().schema
-        name = _partition_name({name: column(name) for name in self._folder_columns(schema)})
-        return _within(self.entry.read(), name, partitions).select(columns(schema.names))
+        rows = _within(self.entry.read(), self.listed_partition_name(), partitions)
+        return rows.select(columns(self.head().schema.names))
+
+    def listed_partition_name(self) -> Column:
+        """The name of the partition from which a row was read through the catalog."""
+        return _partition_name({name: column(name) for name in self._folder_columns(self.head().schema)})
 
     def partition_name(self, schema: StructType) -> Column:
         """The name of the partition in which a row with this schema belongs."""
