@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed
+from tests.settings import NO_BROADCASTS, configured
 from tidemere.errors import CommitNotRetained, IncompatibleSchema, LakeError, UnusableSetting
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table, sync_catalog
@@ -100,6 +101,19 @@ def test_an_unusable_setting_fails_the_run_and_holds_back_only_its_table(spark,
     assert shop.ids("item") == shop.ids("sale") == [1, 2, 3]
 
 
+@pytest.mark.parametrize(("storage_type", "current"), [("CoW", "item"), ("MoR", "item_rt")])
+def test_a_setting_with_buckets_changes_the_layout_but_no_result(spark, shop, storage_type, current):
+    shop.settings = TableSettings.load(settings_frame(spark, item=KEYED.replace("}", ', "keyBuckets": 2}')))
+    with configured(spark, NO_BROADCASTS):
+        for changes in (FIRST, SECOND):
+            shop.deliver(changes, ["item"])
+            shop.load(storage_type)
+        assert shop.ids(current) == [3, 4]
+        compact_lake(shop.lake, shop.settings, threshold=1)
+        assert shop.ids(current) == [3, 4]
+    assert "_bucket_of_2" in shop.lake.catalog.entry("shop", current).read().columns
+
+
 def test_a_new_catalog_can_be_filled_with_every_kind_of_table(spark, shop):
     for changes in (FIRST, SECOND):
         shop.deliver(changes)

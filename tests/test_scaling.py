@@ -12,7 +12,7 @@ from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.ordered import last_before, scan_in_order
 from tidemere.operators.profile import profile_batch
 from tidemere.runtime import materialize
-from tidemere.tables import KeyedTable, TableSpec
+from tidemere.tables import KeyedTable, MergeOnReadTable, TableSpec
 
 ROWS = 120_000
 
@@ -102,6 +102,16 @@ def test_a_large_batch_does_not_shuffle_a_bucketed_table(spark, lake, skewed, ca
     assert plan.index("FileScan parquet spark_catalog") < plan.index("Exchange")
 
 
+def test_a_long_log_does_not_shuffle_a_bucketed_base(spark, lake, skewed, capsys):
+    table = MergeOnReadTable(lake, TableSpec("shop", "item", ("id",), key_buckets=4))
+    table.bulk_load(skewed, clean=True)
+    table.log_changes(skewed.where("id > 9"))
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(table.read(), capsys)
+    assert "SortMergeJoin" in plan
+    assert plan.index("shop.item_ro") < plan.index("Exchange")
+
+
 def test_the_broadcast_limit_is_spent_on_the_partitions_and_changes_that_need_least(spark, skewed):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500k"}):
         profile = profile_batch(skewed, ["id"], ["area"], F.col("area"))

@@ -20,7 +20,7 @@ def validate_feed(feed: DataFrame, settings: TableSettings, quarantine: Quaranti
     """
     specs = {table: settings.usable_spec(table, feed.columns) for table in source_tables(feed)}
     null_key = _any_null({table: spec.keys for table, spec in specs.items()})
-    null_partition = _any_null({table: spec.partitioning for table, spec in specs.items()})
+    null_partition = _any_null({table: spec.partition_columns for table, spec in specs.items()})
     if any(spec.keys for spec in specs.values()):
         quarantine.add(feed.where(null_key))
     return row_problems(feed, null_key, null_partition)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BATCH_NO, BY_SOURCE_TIME, OP, SOURCE_TABLE, has_key, is_delete, is_upsert
 from tidemere.functions.names import column, columns, quoted_list
+from tidemere.functions.partitions import Buckets
 from tidemere.operators.changes import Ranking, latest, rank_of, row_of
 from tidemere.operators.joins import same_key_sql
 
@@ -38,18 +39,21 @@ def log_entries(
     return entries.select(DELIVERY_NO, LOGGED_DELETE, *columns(keys), "_values.*")
 
 
-def realtime_query(base: str, log: str, keys: Sequence[str], stored_columns: Sequence[str]) -> str:
+def realtime_query(
+    base: str, log: str, keys: Sequence[str], stored_columns: Sequence[str], buckets: Buckets | None = None
+) -> str:
     """SQL for the current state: base rows without a log entry, and each key's last entry if it is an upsert.
 
     `_commit_no` is the commit that logged a row, null for base rows. A key has at most one entry
-    per commit, so no group of the window is larger than the log is long.
+    per commit, so no group of the window is larger than the log is long. A base with `buckets` isn't shuffled.
     """
     shown = quoted_list(stored_columns)
-    same_key = same_key_sql("base", "logged", keys)
+    same_key = same_key_sql("base", "logged", keys, buckets)
+    to_buckets = f"/*+ REPARTITION({buckets.number}, {quoted_list(buckets.columns)}) */" if buckets else ""
     return f"""
         SELECT {shown}, CAST(NULL AS INT) AS {LOG_COMMIT_NO}
         FROM {base} AS base
-        LEFT ANTI JOIN (SELECT DISTINCT {quoted_list(keys)} FROM {log}) AS logged ON {same_key}
+        LEFT ANTI JOIN (SELECT {to_buckets} DISTINCT {quoted_list(keys)} FROM {log}) AS logged ON {same_key}
         UNION ALL
         SELECT {shown}, {LOG_COMMIT_NO}
         FROM (

@@ -16,7 +16,7 @@ from tidemere.functions.partitions import Buckets
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns and keep the left side's copy of them."""
-    aliases = _aliases(keys)
+    aliases = {key: f"_joined_{position}" for position, key in enumerate(keys)}
     same = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
@@ -43,30 +43,26 @@ def split_by_few_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> t
 def split_by_bucket(
     bucketed: DataFrame, others: DataFrame, keys: Sequence[str], buckets: Buckets
 ) -> tuple[DataFrame, DataFrame]:
-    """Like `split_by_few_keys` for any number of keys: these are shuffled to the buckets of a catalog table.
-
-    Spark uses the buckets only if the join's equalities are exactly those on the bucket columns, which
-    are never null. Any further key column is therefore compared in a form that is no equality.
-    """
-    aliases = _aliases(keys)
+    """Like `split_by_few_keys` for any number of keys: these are shuffled to the buckets of a catalog table."""
+    stored = bucketed.alias("stored")
     known = others.select(columns(keys)).distinct().repartition(buckets.number, *columns(buckets.columns))
-    tests = [
-        f"{quoted(key)} = {alias}" if key in buckets.columns else f"arrays_overlap({_boxed(key)}, {_boxed(alias)})"
-        for key, alias in aliases.items()
-    ]
-    known, same = known.withColumnsRenamed(aliases), F.expr(" AND ".join(tests))
-    return bucketed.join(known, same, "left_anti"), bucketed.join(known, same, "left_semi")
+    known, same = known.alias("known"), F.expr(same_key_sql("stored", "known", keys, buckets))
+    return stored.join(known, same, "left_anti"), stored.join(known, same, "left_semi")
 
 
-def same_key_sql(left: str, right: str, keys: Sequence[str]) -> str:
-    """The condition of these joins for the text of a view."""
-    return " AND ".join(f"{left}.{quoted(key)} <=> {right}.{quoted(key)}" for key in keys)
+def same_key_sql(left: str, right: str, keys: Sequence[str], buckets: Buckets | None = None) -> str:
+    """The condition of these joins as SQL.
 
+    Spark uses a table's `buckets` only if the join's equalities are exactly those on the bucket columns,
+    which are never null. Any further key column is then compared in a form that is no equality.
+    """
 
-def _aliases(keys: Sequence[str]) -> dict[str, str]:
-    return {key: f"_joined_{position}" for position, key in enumerate(keys)}
-
+    def same(key: str) -> str:
+        first, second = f"{left}.{quoted(key)}", f"{right}.{quoted(key)}"
+        if buckets is None:
+            return f"{first} <=> {second}"
+        if key in buckets.columns:
+            return f"{first} = {second}"
+        return f"array_contains(array(array({first})), array({second}))"
 
-def _boxed(name: str) -> str:
-    """A list whose one element holds the column's value and isn't null even if that is."""
-    return f"array(array({quoted(name)}))"
+    return " AND ".join(map(same, keys))

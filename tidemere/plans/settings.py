@@ -1,4 +1,4 @@
-"""Per-table settings: a JSON object with an optional primary key and an optional partition column."""
+"""Per-table settings: a JSON object that may give a primary key, a partition column and a number of buckets."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from tidemere.tables import TableSpec
 SETTING_PREFIX = "lakehouse-table-"
 PRIMARY_KEY_MEMBER = "primaryKey"
 PARTITION_KEY_MEMBER = "partitionKey"
+KEY_BUCKETS_MEMBER = "keyBuckets"
 
 
 def setting_name() -> Column:
@@ -26,9 +27,9 @@ def setting_name() -> Column:
 
 
 def parse_settings(settings: DataFrame) -> DataFrame:
-    """From `setting_name` and `setting_value` to `is_object`, `primary_key` and `partition_key`.
+    """From `setting_name` and `setting_value` to `is_object`, `primary_key`, `partition_key` and `key_buckets`.
 
-    Unrelated settings are left out. A member that is no string counts as missing.
+    Unrelated settings are left out. A member of the wrong JSON type counts as missing.
     """
     text = "setting_value"
     members = json.unseal(json.parse_sealed(text), text, json.MEMBERS)
@@ -40,6 +41,7 @@ def parse_settings(settings: DataFrame) -> DataFrame:
             "members IS NOT NULL AS is_object",
             f"{json.typed(json.member('members', PRIMARY_KEY_MEMBER), json.STRING)} AS primary_key",
             f"{json.typed(json.member('members', PARTITION_KEY_MEMBER), json.STRING)} AS partition_key",
+            f"{json.typed(json.member('members', KEY_BUCKETS_MEMBER), json.BIGINT)} AS key_buckets",
         )
     )
 
@@ -71,8 +73,9 @@ class TableSettings:
         if not setting.is_object:
             raise UnusableSetting(f"the setting of {table} is no JSON object")
         keys = () if setting.primary_key is None else split_names(setting.primary_key)
-        spec = TableSpec(*table, keys, setting.partition_key)
-        if missing := [name for name in (*keys, *spec.partitioning) if columns is not None and name not in columns]:
+        spec = TableSpec(*table, keys, setting.partition_key, key_buckets=setting.key_buckets)
+        named = (*keys, *spec.partition_columns)
+        if missing := [name for name in named if columns is not None and name not in columns]:
             raise UnusableSetting(f"the setting of {table} names unknown columns: {', '.join(map(repr, missing))}")
         return spec
 

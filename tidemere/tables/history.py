@@ -34,7 +34,7 @@ class HistoryTable:
     """
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
-        self.spec = replace(spec, dropped=(*spec.dropped, OP, BATCH_NO))
+        self.spec = replace(spec, key_buckets=None, dropped=(*spec.dropped, OP, BATCH_NO))
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.versions = lake.catalog.entry(spec.database, f"{spec.name}_history")
         # The rows hold the history; the files of one earlier write stay for readers that are under way.

@@ -111,8 +111,8 @@ class MergeOnReadTable:
             self.log.sync()
         else:
             self.log.amend(schema=schema)
-        query = realtime_query(str(self.base.entry), str(self.log.entry), self.spec.identity, base.schema.names)
-        self.realtime.define_view(query)
+        entries = str(self.base.entry), str(self.log.entry)
+        self.realtime.define_view(realtime_query(*entries, self.spec.identity, base.schema.names, base.buckets))
 
     def log_changes(self, changes: DataFrame, mark: Mark | None = None, delivery: str | None = None) -> Commit | None:
         """Log a commit of upserts and then one of deletes; an empty commit is skipped.

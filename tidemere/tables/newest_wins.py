@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ class NewestWinsTable:
     than the batch. Once `max_loads` have gathered, the next merge folds them all into one. The loads
     lie in `<name>_state`; readers use the view `<name>`, which picks the winners and hides tombstones.
 
-    The primary key alone identifies a row, and the spec's partition column isn't used.
+    The primary key alone identifies a row, and the spec's partition column and buckets aren't used.
 
     Args:
         max_loads: How many loads a reader may have to merge. With 1, every merge rewrites the table.
@@ -37,7 +39,7 @@ class NewestWinsTable:
     def __init__(
         self, lake: Lake, spec: TableSpec, *, max_loads: int = COMMITS_PER_COMPACTION, first_rows_compete: bool = True
     ) -> None:
-        self.spec = spec
+        self.spec = replace(spec, key_buckets=None)
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.store = TableStore(
             lake.folder(spec),

@@ -81,11 +81,15 @@ class TableSpec:
     def buckets(self) -> Buckets | None:
         return Buckets(self.keys, self.key_buckets) if self.keys and self.key_buckets else None
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        """`partition_by`, if there is one."""
+        return () if self.partition_by is None else (self.partition_by,)
+
     @property
     def partitioning(self) -> tuple[str, ...]:
         """The columns by which the table's folders go."""
-        names = (self.partition_by, self.buckets and self.buckets.column_name)
-        return tuple(name for name in names if name is not None)
+        return (*self.partition_columns, self.buckets.column_name) if self.buckets else self.partition_columns
 
     @property
     def identity(self) -> tuple[str, ...]:
