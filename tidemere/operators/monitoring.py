@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemere.functions.envelope import BATCH_NO, CHANGE_TIME, LANDED_AT, SOURCE_TABLE, has_key, op_counts
+from tidemere.functions.envelope import BATCH_NO, CHANGE_TIME, LANDED_AT, SOURCE_TABLE, has_key, is_delete, op_counts
 from tidemere.functions.names import column, columns
 from tidemere.functions.times import hour_number, hour_start, micros_between
 from tidemere.operators.schema import MAX_EXACT_IN_DOUBLE
@@ -42,6 +42,28 @@ def change_summary(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SOURCE_TABLE, BATCH_NO).agg(F.count("*").alias("n_rows"), *op_counts())
 
 
+def column_fill(changes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per source table and column: in how many rows it is filled, and in which deliveries.
+
+    Deletes are left out, since they often carry only their key. All columns are counted in one pass.
+    """
+    counts = (F.struct(F.lit(name).alias("column_name"), F.count(column(name)).alias("n_filled")) for name in names)
+    per_delivery = (
+        changes.where(~is_delete())
+        .groupBy(*SOURCE_TABLE, BATCH_NO)
+        .agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
+        .select("*", F.inline("counts"))
+    )
+    filled_batch = F.when(F.col("n_filled") > 0, F.col(BATCH_NO))
+    return per_delivery.groupBy(*SOURCE_TABLE, "column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_filled").alias("n_filled"),
+        F.min(filled_batch).alias("first_batch_no"),
+        F.max(filled_batch).alias("last_batch_no"),
+        F.count_if(filled_batch.isNull()).alias("n_batches_without"),
+    )
+
+
 def hourly_counts(changes: DataFrame, late_after: str = "1 HOUR") -> DataFrame:
     """Counts per source table and hour of source time. Rows without a time share the null hour."""
     late = F.col(LANDED_AT) - F.col(CHANGE_TIME) > F.expr(f"INTERVAL {late_after}")

@@ -7,7 +7,7 @@ one row per commit, however many changes the key has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BATCH_NO, BY_SOURCE_TIME, OP, has_key, is_delete
@@ -27,7 +27,7 @@ def _commit_events(stored: DataFrame, changes: DataFrame, keys: Sequence[str], r
     return stored.unionByName(deciding, allowMissingColumns=True)
 
 
-def _by_commit(keys: Sequence[str]):
+def _by_commit(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*columns(keys)).orderBy(COMMIT_NO)
 
 
@@ -86,6 +86,33 @@ def write_statistics(
     return per_commit.withColumn("n_live", live).where(F.col(COMMIT_NO) > 0)
 
 
+def write_amplification(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], partition: str, ranking: Ranking = BY_SOURCE_TIME
+) -> DataFrame:
+    """Per commit: what it changes, and how many rows copy-on-write has to write for that.
+
+    `n_changed` counts the keys with a change, each within its partition, and `n_partitions` their
+    partitions. `n_rewritten` is the size of those partitions afterwards, and `n_live` that of the table.
+    """
+    identity = [*keys, partition]
+    events = _commit_events(stored.select(columns(identity)), changes.where(has_key(keys)), identity, ranking)
+    present = (~is_delete()).cast("int")
+    touched = (
+        events.withColumn("_growth", present - F.lag(present, 1, 0).over(_by_commit(identity)))
+        .groupBy(COMMIT_NO, column(partition))
+        .agg(F.count("*").alias("n_changed"), F.sum("_growth").alias("_growth"))
+        .withColumn("_size", F.sum("_growth").over(_by_commit([partition])))
+    )
+    per_commit = touched.groupBy(COMMIT_NO).agg(
+        F.sum("n_changed").alias("n_changed"),
+        F.count("*").alias("n_partitions"),
+        F.sum("_size").alias("n_rewritten"),
+        F.sum("_growth").alias("_growth"),
+    )
+    live = F.sum("_growth").over(Window.orderBy(COMMIT_NO))
+    return per_commit.withColumn("n_live", live).drop("_growth").where(F.col(COMMIT_NO) > 0)
+
+
 def rollup_by_commit(
     versions: DataFrame, groups: Sequence[str], sums: Sequence[str], commits: Sequence[int], count_as: str = "n_rows"
 ) -> DataFrame:

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from tidemere.operators.changes import batch_numbers
 from tidemere.operators.timeline import as_of_join, timeline, validity_intervals
-from tidemere.operators.versions import net_changes, rollup_by_commit, row_versions, write_statistics
-from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNTS, FilmService
+from tidemere.operators.versions import (
+    net_changes,
+    rollup_by_commit,
+    row_versions,
+    write_amplification,
+    write_statistics,
+)
+from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNTS, ACCOUNTS_BY_MARKET, FilmService
 from tidemere.queries.workspace import Workspace
 from tidemere.tables import HistoryTable
 
@@ -63,6 +69,23 @@ def rollback_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.read().select(*ACCOUNT_COLUMNS, "commit_no")
 
 
+def restore_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Undo a faulty merge into the accounts by market, then merge the deliveries that came after it.
+
+    A copy-on-write table keeps the files of its last commits, so going back copies no row: the catalog is
+    pointed at the earlier files again, those of emptied markets included. Returns the stored rows at the end.
+    """
+    work = Workspace(spark, sf_dir)
+    changes, batch = work.data.table("account_changes"), F.col("batch_no")
+    accounts = work.stored_accounts(ACCOUNTS_BY_MARKET)
+    accounts.merge(changes.where(batch < FAULTY_BATCH))
+    sound = accounts.store.head()
+    accounts.merge(changes.where(batch == FAULTY_BATCH))
+    accounts.store.restore(sound.number)
+    accounts.merge(changes.where(batch > FAULTY_BATCH))
+    return accounts.read().select(*ACCOUNT_COLUMNS)
+
+
 def changes_between_commits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give a consumer that last read commit 15 the net changes since, so that it needn't read the table again.
 
@@ -84,6 +107,16 @@ def commit_write_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_statistics(data.table("account_stored"), data.timed("account_changes"), ACCOUNT_KEY)
 
 
+def commit_write_amplification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Work out what each delivery would cost a table that is partitioned by market, without writing it.
+
+    Returns per commit the rows changed, the markets touched, the rows rewritten and the table's size. Far more
+    rewritten than changed rows speak for merge-on-read; nearly the whole table, for another partition column.
+    """
+    data = FilmService(spark, sf_dir)
+    return write_amplification(data.table("account_stored"), data.timed("account_changes"), ACCOUNT_KEY, "market")
+
+
 def rollup_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the number of accounts and their balance per market, as they stand after every commit.
 

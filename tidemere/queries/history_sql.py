@@ -1,6 +1,15 @@
 """The results of `history` in DuckDB SQL."""
 
-from tidemere.queries.common_sql import ACCOUNT, ACCOUNT_CHANGES, NOT_DELETE, latest, timed
+from tidemere.queries.common_sql import (
+    ACCOUNT,
+    ACCOUNT_CHANGES,
+    LATEST_FIRST,
+    NOT_DELETE,
+    latest,
+    op_aware,
+    same,
+    timed,
+)
 
 _EVENTS = f"""(
     SELECT {ACCOUNT}, NULL AS op, 0 AS commit_no FROM account_stored
@@ -93,3 +102,31 @@ FROM (SELECT DISTINCT change_id, account_id, update_ts_dms AS played_at FROM {ti
 ASOF LEFT JOIN (SELECT account_id, update_ts_dms, CASE WHEN {NOT_DELETE} THEN t END AS state FROM {_TIMELINE} t) a
 ON p.account_id = a.account_id AND p.played_at >= a.update_ts_dms
 """
+
+_IN_MARKET = "market, account_id"
+_BEFORE_FAULT = op_aware(_IN_MARKET, changes=f"(FROM {ACCOUNT_CHANGES} WHERE batch_no < 18)")
+
+RESTORE_AND_RESUME_SQL = f"""
+SELECT * FROM {op_aware(_IN_MARKET, _BEFORE_FAULT, f"(FROM {ACCOUNT_CHANGES} WHERE batch_no > 18)")}
+"""
+
+COMMIT_WRITE_AMPLIFICATION_SQL = f"""
+WITH touched AS (
+    SELECT batch_no AS commit_no, market, count(DISTINCT account_id) AS n FROM {ACCOUNT_CHANGES} GROUP BY ALL
+),
+so_far AS (
+    FROM (SELECT DISTINCT commit_no FROM touched)
+    JOIN (SELECT {ACCOUNT}, 0 AS batch_no FROM account_stored UNION ALL BY NAME FROM {ACCOUNT_CHANGES})
+    ON batch_no <= commit_no
+),
+sizes AS (
+    SELECT commit_no, market, count(*) AS size
+    FROM {latest("so_far", f"commit_no, {_IN_MARKET}", order=f"batch_no DESC, {LATEST_FIRST}")}
+    WHERE {NOT_DELETE} GROUP BY ALL
+)
+SELECT t.commit_no, sum(n)::BIGINT AS n_changed, count(*) AS n_partitions,
+       coalesce(sum(size), 0)::BIGINT AS n_rewritten,
+       coalesce((SELECT sum(size) FROM sizes a WHERE a.commit_no = t.commit_no), 0)::BIGINT AS n_live
+FROM touched t LEFT JOIN sizes s ON {same("commit_no, market", "t", "s")}
+GROUP BY t.commit_no
+"""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.jobs.validation import validate_feed
-from tidemere.operators.monitoring import change_summary, changed_databases
+from tidemere.operators.monitoring import change_summary, changed_databases, column_fill
 from tidemere.plans.load_plan import plan_loads
 from tidemere.queries.film_service import ENVELOPE, FEEDS, FilmService
 from tidemere.queries.workspace import Workspace, stack
-from tidemere.runtime import in_parallel, union_all
+from tidemere.runtime import as_schema, in_parallel, union_all
 from tidemere.sources.raw_zone import RawZone
 from tidemere.tables import Quarantine
 
@@ -51,6 +51,16 @@ def zone_changed_databases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changed_databases(FilmService(spark, sf_dir).shared_columns())
 
 
+def zone_column_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show when each source table began or stopped filling a column, which a load takes over without a word.
+
+    Returns per table and payload column its rows and filled rows, the first and last delivery that filled it,
+    and how many deliveries didn't.
+    """
+    envelope = as_schema(ENVELOPE).names
+    return union_all(column_fill(feed, feed.drop(*envelope).columns) for feed in FilmService(spark, sf_dir).feeds())
+
+
 def zone_load_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show what the loader would do with each changed table under either storage type, before it does it.
 

@@ -1,6 +1,6 @@
 """The results of `zone` in DuckDB SQL."""
 
-from tidemere.queries.common_sql import ALL_FEEDS, CONFIGURED_ROWS, SETTINGS
+from tidemere.queries.common_sql import ALL_FEEDS, CONFIGURED_ROWS, NOT_DELETE, SETTINGS
 
 OP_COUNTS = """count(*) FILTER (op <> 'D') AS n_upserts, count(*) FILTER (op = 'D') AS n_deletes,
                count(*) FILTER (op IS NULL) AS n_null_op"""
@@ -49,3 +49,18 @@ SELECT * FROM (
     FROM (SELECT *, count(*) AS n_copies FROM {CONFIGURED_ROWS} GROUP BY ALL)
 ) WHERE problem IS NOT NULL
 """
+
+_ENVELOPE = "change_id, batch_no, landed_at, op, update_ts_dms, schema_name, table_name, db"
+
+ZONE_COLUMN_FILL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT schema_name, table_name, column_name, count(*) AS n_rows, count(*) FILTER (filled) AS n_filled,
+               min(batch_no) FILTER (filled) AS first_batch_no, max(batch_no) FILTER (filled) AS last_batch_no,
+               count(DISTINCT batch_no) - count(DISTINCT batch_no) FILTER (filled) AS n_batches_without
+        FROM (
+            UNPIVOT (SELECT schema_name, table_name, batch_no, COLUMNS(* EXCLUDE ({_ENVELOPE})) IS NOT NULL
+                     FROM {feed} WHERE {NOT_DELETE})
+            ON COLUMNS(* EXCLUDE (schema_name, table_name, batch_no)) INTO NAME column_name VALUE filled
+        )
+        GROUP BY ALL"""
+    for feed in ("account_changes", "rating_changes", "watchlist_changes", "play_changes")
+)
