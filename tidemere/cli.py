@@ -30,6 +30,9 @@ from tidemere.streaming.increments import reading_once, run_stream
 from tidemere.streaming.sinks import merge_by_table
 from tidemere.tables import Catalog, Lake
 
+# An increment is kept on the executors while it is merged, so a backlog is taken in parts of this size.
+_INCREMENT_BYTES = 256 * 2**30
+
 _REQUIRED_ARGUMENTS = {
     "raw": "folder with the raw Parquet files, as schema/table/...",
     "curated": "folder that holds the tables, as database/table",
@@ -189,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = add(Commands.stream_merge, "folder", "schema", "curated", "settings", "state")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
-    stream.add_argument("--max-bytes", type=int, help="limit on the files of one increment")
+    stream.add_argument("--max-bytes", type=int, default=_INCREMENT_BYTES, help="limit on the files of one increment")
 
     compact = add(Commands.compact, "curated", "settings")
     compact.add_argument("--threshold", type=int, default=COMMITS_PER_COMPACTION, help="commits that make it due")

@@ -25,6 +25,7 @@ Result = TypeVar("Result")
 
 MAX_METADATA_ROWS = 200_000
 CONCURRENT_TABLES = 8
+MIN_BYTES_PER_TASK = 128 * 2**10
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -89,9 +90,9 @@ def tasks_to_spread_over(parquet: Folder) -> int | None:
 
     Spark can't split a row group, and a table that fits one input split may well be a single one.
     """
-    spark = parquet.spark
-    is_one_split = parquet.size() <= _size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return spark.sparkContext.defaultParallelism if is_one_split else None
+    spark, size = parquet.spark, parquet.size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    return tasks if tasks > 1 and size <= _size_setting(spark, "spark.sql.files.maxPartitionBytes") else None
 
 
 def _size_setting(spark: SparkSession, name: str) -> int:
