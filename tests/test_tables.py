@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, replay
 from tests.settings import NO_BROADCASTS, configured
-from tidemere.errors import IncompatibleSchema, UnusableSetting
+from tidemere.errors import IncompatibleSchema, UnusableSetting, WriteConflict
 from tidemere.operators.merge import DELETE, OP_AWARE, PARTIAL_UPDATE, SOFT_DELETE, UPSERT_THEN_DELETE
 from tidemere.tables import AppendTable, KeyedTable, Mark, TableSpec
 
@@ -232,3 +232,23 @@ def test_only_partitions_with_many_small_files_are_consolidated(spark, lake, spe
     assert table.consolidate(max_small_files=4) == []
     assert len(table.store.read().inputFiles()) == len(table.store.head().parts)
     assert change_ids(table.read()) == change_ids(rows)
+
+
+def test_a_partition_column_that_becomes_a_fraction_still_meets_its_stored_rows(spark, lake):
+    table = KeyedTable(lake, replace(ITEMS, partition_by="size"))
+    table.merge(feed(spark, THREE_AREAS).withColumn("size", F.col("id").cast("int")))
+    table.merge(feed(spark, [Change(4, "U", 1)]).withColumn("size", F.lit(1.0)))
+    assert bag(table.read(), "change_id", "size") == {(4, 1.0): 1, (2, 2.0): 1, (3, 3.0): 1}
+
+
+def test_a_merge_does_not_overwrite_one_that_committed_after_it_had_read(spark, lake):
+    table = KeyedTable(lake, ITEMS)
+    table.merge(feed(spark, THREE_AREAS))
+
+    def overtaken(*arguments):
+        KeyedTable(lake, ITEMS).merge(feed(spark, [Change(4, "I", 4)]))
+        return OP_AWARE.apply(*arguments)
+
+    with pytest.raises(WriteConflict):
+        table.merge(feed(spark, [Change(5, "I", 5)]), replace(OP_AWARE, apply=overtaken))
+    assert change_ids(table.read()) == [1, 2, 3, 4]

@@ -48,9 +48,9 @@ class AppendTable:
 
         No row is changed, and none is rewritten a second time. Appends may go on meanwhile.
         """
-        loads = self.pending()
+        head, loads = self.store.head(), self.pending()
         if len(loads) < 2:
             return None
-        partitions = {name for name in self.store.head().parts if loads[0] <= load_of(name) <= loads[-1]}
+        partitions = {name for name in head.parts if loads[0] <= load_of(name) <= loads[-1]}
         rows = as_load(self.store.read(partitions), loads[-1])
-        return self.store.write(rows, replacing=partitions, mark=Mark(_CONSOLIDATED, loads[-1]))
+        return self.store.write(rows, head, replacing=partitions, mark=Mark(_CONSOLIDATED, loads[-1]))

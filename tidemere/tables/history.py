@@ -17,7 +17,7 @@ from tidemere.operators.schema import merge_schemas, reads_in_place, widen
 from tidemere.operators.versions import COMMIT_NO, ENDED_COMMIT_NO, net_changes, row_versions, visible_at
 from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Mark, TableStore
+from tidemere.tables.store import Commit, Mark, TableStore
 
 _COMMITS = "commits"
 
@@ -45,14 +45,14 @@ class HistoryTable:
 
     def create(self, stored: DataFrame, changes: DataFrame) -> None:
         """Start the history with `stored`, one row per key, as commit 0, and apply the first deliveries."""
-        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), [0], changes)
+        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), changes)
         self._register()
 
     def apply(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Commit further deliveries, once per mark. Only the current versions are read; ended ones stay untouched."""
         if not self.store.skips(mark):
-            current = self._partitions_ended_after(None)
-            self._extend(self.store.read(current).drop(ENDED_COMMIT_NO), self._commits(), changes, current, mark)
+            head = self.store.head()
+            self._extend(self._seen_since(None).drop(ENDED_COMMIT_NO), changes, head, mark)
         self._register()
 
     def retained_commits(self) -> list[int]:
@@ -76,10 +76,11 @@ class HistoryTable:
 
     def roll_back_to(self, commit: int) -> None:
         """Undo all later commits: their versions vanish, and the versions that they ended are current again."""
+        head = self.store.head()
         restored = _as_current(self.read_as_of(commit))
         kept = [number for number in self._commits() if number <= commit]
         undone = self._partitions_ended_after(commit)
-        self.store.write(restored, replacing=undone, notes={_COMMITS: kept}, regroup=False)
+        self.store.write(restored, head, replacing=undone, notes={_COMMITS: kept}, regroup=False)
 
     def clean(self) -> list[str]:
         """Remove the versions that no retained commit sees. Returns the partitions that held them.
@@ -93,15 +94,12 @@ class HistoryTable:
         return sorted(unseen)
 
     def _extend(
-        self,
-        current: DataFrame,
-        commits: list[int],
-        changes: DataFrame,
-        replacing: set[str] | None = None,
-        mark: Mark | None = None,
+        self, current: DataFrame, changes: DataFrame, head: Commit | None = None, mark: Mark | None = None
     ) -> None:
-        """Write what the deliveries in `changes` make of the `current` versions, which `commits` led to."""
-        keys, is_new = self.spec.keys, replacing is None
+        """Write what the deliveries make of the `current` versions: those at `head`, or the first of a new history."""
+        keys, is_new = self.spec.keys, head is None
+        commits = [0] if is_new else head.notes[_COMMITS]
+        replacing = None if is_new else self._partitions_ended_after(None)
         rows = self.spec.prepare(changes)
         profile = profile_batch(rows, keys, [BATCH_NO], column(BATCH_NO))
         batches = sorted(profile.labels_with(ChangeKind))
@@ -121,7 +119,7 @@ class HistoryTable:
         else:
             versions = row_versions(current, rows, keys, ranking)
         with self.rejected.setting_aside(changes, keys, profile, mark):
-            staged = self.store.stage(versions, regroup=len(batches) > 1 and not profile.is_small)
+            staged = self.store.stage(versions, head, regroup=len(batches) > 1 and not profile.is_small)
         self.store.commit(staged, replacing=replacing, mark=mark, notes={_COMMITS: commits + batches})
 
     def _register(self) -> None:
@@ -135,7 +133,7 @@ class HistoryTable:
         if commit not in self.retained_commits():
             raise CommitNotRetained(f"{self.entry} retains the commits {self.retained_commits()}, not {commit}")
 
-    def _seen_since(self, commit: int) -> DataFrame:
+    def _seen_since(self, commit: int | None) -> DataFrame:
         return self.store.read(self._partitions_ended_after(commit))
 
     def _partitions_ended_after(self, commit: int | None) -> set[str]:

@@ -122,15 +122,16 @@ class KeyedTable:
             if split := self._split_in_place(policy.acting(rows), schema, touched, profile, policy):
                 others = conform(self.store.read(touched - split.partitions), schema)
                 merged = policy.apply_to_met(split.met, others, rows, identity, ranking)
-                staged = self.store.stage(split.unmet.unionByName(self.store.regrouped(merged)), regroup=False)
+                staged = self.store.stage(split.unmet.unionByName(self.store.regrouped(merged)), head, regroup=False)
             else:
                 stored = self.spec.with_bucket(widen(self.store.read(touched), schema))
-                staged = self.store.stage(policy.apply(stored, rows, identity, ranking))
+                staged = self.store.stage(policy.apply(stored, rows, identity, ranking), head)
         return self.store.commit(staged, replacing=touched, mark=mark)
 
     def consolidate(self, max_small_files: int = MAX_SMALL_FILES) -> list[str]:
         """Rewrite the partitions in which merges have piled up small files, and return them. No row changes."""
-        locations = self.store.head().locations()
+        head = self.store.head()
+        locations = head.locations()
         counts = count_small_files(self.store.folder.spark, locations.values(), SMALL_FILE_BYTES)
         n_small = F.col("n_small")
         crowded = counts.where((n_small >= max_small_files) & (2 * n_small > F.col("n_files")))
@@ -138,7 +139,7 @@ class KeyedTable:
         partitions = {name for name, location in locations.items() if location in folders}
         if partitions:
             rows = self.store.read(partitions)
-            self.store.write(rows if self.spec.partitioning else rows.hint("rebalance"), replacing=partitions)
+            self.store.write(rows if self.spec.partitioning else rows.hint("rebalance"), head, replacing=partitions)
         return sorted(partitions)
 
     @property

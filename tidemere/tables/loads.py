@@ -43,7 +43,7 @@ def append_load(
     schema = merge_schemas(head.schema, rows.schema)
     rows = widen(rows, schema).select(columns(schema.names))
     if head.reads_as(schema):
-        return store.write(rows, replacing=(), mark=mark, regroup=regroup)
+        return store.write(rows, head, replacing=(), mark=mark, regroup=regroup)
     if not may_rewrite:
         raise IncompatibleSchema(f"the delivered column types would need the files of {store.folder} rewritten")
-    return store.write(rows.unionByName(widen(store.read(), schema)), mark=mark)
+    return store.write(rows.unionByName(widen(store.read(), schema)), head, mark=mark)

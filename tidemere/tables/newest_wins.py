@@ -91,7 +91,7 @@ class NewestWinsTable:
             if folds:
                 contenders = widen(self.store.read(), schema).unionByName(contenders)
             load = as_load(best_contenders(contenders, keys), _SETTLED if folds else head.number + 1)
-            staged = self.store.stage(load, regroup=False)
+            staged = self.store.stage(load, head, regroup=False)
         return self.store.commit(staged, replacing=None if folds else (), mark=mark)
 
     def _contenders(self, rows: DataFrame, *, are_changes: bool) -> DataFrame:

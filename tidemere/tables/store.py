@@ -58,9 +58,15 @@ class Commit:
         return self.number >= 0
 
     def reads_as(self, wider: StructType) -> bool:
-        """Whether the files can stay as they are under a wider schema. A new key type moves rows between buckets."""
-        hashed = self.buckets.columns if self.buckets else ()
-        return reads_in_place(self.schema, wider) and all(self.schema[name] == wider[name] for name in hashed)
+        """Whether the files can stay as and where they are under a wider schema.
+
+        A new type gives a key another bucket, and a partition value other than an integer another folder.
+        """
+        named = [name for name in self.partition_by if not isinstance(wider[name].dataType, IntegralType)]
+        placing = (*named, *(self.buckets.columns if self.buckets else ()))
+        return reads_in_place(self.schema, wider) and all(
+            self.schema[name].dataType == wider[name].dataType for name in placing
+        )
 
     def holds(self, mark: Mark | None) -> bool:
         """Whether the delivery with this mark has taken effect."""
@@ -182,9 +188,13 @@ class TableStore:
         """Bring each partition's rows together, so that it gets few files. A large one is split over many tasks."""
         return rows.hint("rebalance", *map(column, self.partition_by)) if self.partition_by else rows
 
-    def stage(self, rows: DataFrame, *, regroup: bool = True) -> Staged:
-        """Write rows to a new folder. Turn `regroup` off if each task has rows for few partitions anyway."""
-        head = self.head()
+    def stage(self, rows: DataFrame, based_on: Commit | None = None, *, regroup: bool = True) -> Staged:
+        """Write rows to a new folder. Turn `regroup` off if each task has rows for few partitions anyway.
+
+        If the rows derive from stored ones, `based_on` is the latest commit from before those were read,
+        so that `commit` notices any write since.
+        """
+        head = self.head() if based_on is None else based_on
         if self._parallelism:
             rows = rows.repartition(self._parallelism)
         elif regroup:
@@ -227,6 +237,7 @@ class TableStore:
     def write(
         self,
         rows: DataFrame,
+        based_on: Commit | None = None,
         *,
         replacing: Collection[str] | None = None,
         mark: Mark | None = None,
@@ -234,7 +245,7 @@ class TableStore:
         regroup: bool = True,
     ) -> Commit:
         """`stage` and `commit` in one go."""
-        return self.commit(self.stage(rows, regroup=regroup), replacing=replacing, mark=mark, notes=notes)
+        return self.commit(self.stage(rows, based_on, regroup=regroup), replacing=replacing, mark=mark, notes=notes)
 
     def amend(
         self,
