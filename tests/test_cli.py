@@ -32,6 +32,11 @@ def settings(folder):
     return folder / "settings.json"
 
 
+def test_a_raw_folder_that_does_not_exist_is_refused_but_an_empty_one_is_not(lake, folder, run, settings):
+    assert run("load-lake", raw=folder / "mistyped", curated=lake.root, settings=settings) == (1, [])
+    assert run("load-lake", raw=(folder / "empty").create(), curated=lake.root, settings=settings) == (0, [])
+
+
 def test_load_then_compact(spark, lake, folder, run, settings):
     places = {"curated": lake.root, "settings": settings}
     for change in (Change(1, None, 1), Change(2, "U", 1)):

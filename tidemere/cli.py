@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemere.errors import LakeError
+from tidemere.errors import LakeError, UnusableSetting
 from tidemere.functions.envelope import OP, SOURCE_TABLE
 from tidemere.jobs import upkeep
 from tidemere.jobs.crawler import JsonCrawler
@@ -61,7 +61,7 @@ class Commands:
 
     def plan_load(self) -> None:
         """Show how load-lake would treat each source table in the raw zone."""
-        zone = RawZone(self._folder("raw"))
+        zone = RawZone(self._existing("raw"))
         listed = self.catalog.listing({table.schema_name for table in zone.tables()})
         changes = zone.read_all(", ".join(f"{name} string" for name in SOURCE_TABLE))
         plan = plan_loads(changes, self._configuration("settings"), listed, [self.args.storage_type])
@@ -70,21 +70,21 @@ class Commands:
 
     def validate(self) -> None:
         """Report the raw rows that a load would reject, ignore or misplace."""
-        counts = validate_zone(RawZone(self._folder("raw")), self._settings(), self._folder("report"))
+        counts = validate_zone(RawZone(self._existing("raw")), self._settings(), self._folder("report"))
         for (table, problem), n_changes in sorted(counts.items()):
             print(f"{table}: {n_changes} x {problem}")
 
     def load_lake(self) -> None:
         """Load the new files of every source table in the raw zone."""
-        raw, curated = self._folder("raw"), self._folder("curated")
+        raw, curated = self._existing("raw"), self._folder("curated")
         for load in load_lake(raw, curated, self._settings(), self.args.storage_type, catalog=self.catalog):
             outcome = "no change" if load.commit is None else f"commit {load.commit}"
             print(f"{load.table}: {load.mode} load, {outcome}")
 
     def stream_merge(self) -> None:
         """Keep the keyed tables of one feed current, whatever the order in which its files arrive."""
-        feed = stream_files(self._folder("folder"), self.args.schema, max_bytes=self.args.max_bytes)
-        sink = reading_once(merge_by_table(self._lake(), self._settings()))
+        feed = stream_files(self._existing("folder"), self.args.schema, max_bytes=self.args.max_bytes)
+        sink = reading_once(merge_by_table(Lake(self._folder("curated"), self.catalog), self._settings()))
         print(f"{run_stream(feed, self._folder('state'), sink, self.args.every)} increments")
 
     def compact(self) -> None:
@@ -98,7 +98,7 @@ class Commands:
     def reconcile(self) -> None:
         """Correct a table where it disagrees with a reload of its source."""
         table = SourceTable(self.args.database, self.args.table)
-        reload = read_files(self.spark, [self._folder("folder")])
+        reload = read_files(self.spark, [self._existing("folder")])
         corrections = upkeep.reconcile_table(self._lake(), self._settings(), table, reload, complete=self.args.complete)
         for op, n_rows in sorted(collect_metadata(corrections.groupBy(OP).count(), "ops")):
             print(f"{table}: {n_rows} x {op}")
@@ -147,22 +147,29 @@ class Commands:
     def crawl_table(self) -> None:
         """Discover the columns of one JSON table and register it."""
         entry = self.catalog.entry(self.args.database, self.args.table)
-        crawler = JsonCrawler(entry, self._folder("folder"), self._folder("state"))
+        crawler = JsonCrawler(entry, self._existing("folder"), self._folder("state"))
         crawler.crawl(self.args.files_per_folder, new_folders_only=self.args.new_folders_only)
         entry.read().printSchema()
 
     def crawl_source(self) -> None:
         """Find and register all Parquet and JSON tables below a folder."""
         options = {"per_folder": self.args.files_per_folder, "table_depth": self.args.depth}
-        found = crawl_source(self._folder("folder"), self.args.database, catalog=self.catalog, **options)
+        found = crawl_source(self._existing("folder"), self.args.database, catalog=self.catalog, **options)
         for row in collect_metadata(found, "tables"):
             print(f"{row.table_name}: {row.file_format}, {row.n_columns} columns, {row.n_partitions} partitions")
 
     def _folder(self, argument: str) -> Folder:
         return Folder.at(self.spark, getattr(self.args, argument))
 
+    def _existing(self, argument: str) -> Folder:
+        """A folder to read. A mistyped one must not pass for one with nothing to do."""
+        folder = self._folder(argument)
+        if not folder.exists():
+            raise UnusableSetting(f"--{argument} names {folder}, which doesn't exist")
+        return folder
+
     def _lake(self) -> Lake:
-        return Lake(self._folder("curated"), self.catalog)
+        return Lake(self._existing("curated"), self.catalog)
 
     def _settings(self) -> TableSettings:
         return TableSettings.load(self._configuration("settings"))

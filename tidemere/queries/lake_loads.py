@@ -13,7 +13,7 @@ from tidemere.operators.merge import UPSERT_THEN_DELETE
 from tidemere.plans.load_plan import COPY_ON_WRITE, MERGE_ON_READ
 from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS_BY_MARKET, RATING_KEY, SCHEMAS
 from tidemere.queries.workspace import PlannedStop, Workspace, deliveries, named_after, stack, stop_now
-from tidemere.runtime import in_parallel, small_frame
+from tidemere.runtime import in_parallel, meanwhile, small_frame
 from tidemere.sources.files import read_files
 from tidemere.sources.raw_zone import SourceTable
 from tidemere.streaming.sinks import append_by_table
@@ -38,6 +38,15 @@ class _Loader(Workspace):
         self.settings = self.data.settings()
         self.storage_type = storage_type
 
+    def store_accounts(self) -> None:
+        """Put the accounts that are already loaded into the lake, laid out as their setting says."""
+        spec = self.settings.spec(_ACCOUNT_TABLE)
+        if spec.keys:
+            self.stored_accounts(spec)
+        else:
+            AppendTable(self.lake, spec).append(self.data.table("account_stored"))
+        self.raw.folder(_ACCOUNT_TABLE).create()
+
     def run(self, **options) -> list[TableLoad]:
         return load_lake(
             self.raw.root, self.lake.root, self.settings, self.storage_type, catalog=self.catalog, **options
@@ -58,14 +67,11 @@ def lake_load_copy_on_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored row of all tables, with the label of its partition.
     """
     loader = _Loader(spark, sf_dir)
-    spec = loader.settings.spec(_ACCOUNT_TABLE)
-    if spec.keys:
-        loader.stored_accounts(spec)
-    else:
-        AppendTable(loader.lake, spec).append(loader.data.table("account_stored"))
-    loader.raw.folder(_ACCOUNT_TABLE).create()
-
-    for _ in deliveries(loader.raw, loader.data.feeds(), last_batches=[1, 12]):
+    arrivals = deliveries(loader.raw, loader.data.feeds(), last_batches=[1, 12])
+    with meanwhile(spark, loader.store_accounts):
+        next(arrivals)
+    loader.run()
+    for _ in arrivals:
         loader.run()
 
     labelled = (
