@@ -11,7 +11,7 @@ from tidemere.operators.joins import split_by_bucket
 from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.ordered import last_before, scan_in_order
 from tidemere.operators.profile import profile_batch
-from tidemere.runtime import materialize
+from tidemere.runtime import materialize, tasks_to_spread_over
 from tidemere.tables import KeyedTable, MergeOnReadTable, TableSpec
 
 ROWS = 120_000
@@ -118,3 +118,13 @@ def test_the_broadcast_limit_is_spent_on_the_partitions_and_changes_that_need_le
     assert not profile.is_small
     assert profile.labels_with(ACCEPTED) - profile.light_labels(ACCEPTED) == {"hot"}
     assert profile.light_labels([ChangeKind.DELETE]) == profile.labels_with(ACCEPTED)
+
+
+def test_only_a_lone_file_that_fits_one_split_is_spread(spark, folder):
+    folder.write_text("table.parquet", "x" * 2000)
+    file, cores = folder / "table.parquet", spark.sparkContext.defaultParallelism
+    assert tasks_to_spread_over(file, bytes_per_task=1000) == (2 if cores > 1 else None)
+    assert tasks_to_spread_over(file, bytes_per_task=1500) is None
+    assert tasks_to_spread_over(folder, bytes_per_task=1000) is None
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert tasks_to_spread_over(file, bytes_per_task=1000) is None

@@ -34,9 +34,13 @@ DEVICE_JOB = JobSpec(
 _MERGE_MEMBERS = {"device_id": IDENTIFIER, "ts": BIGINT, "Op": STRING}
 
 
-def _ready_to_parse(work: Workspace, lines: DataFrame) -> DataFrame:
+def _parsing_tasks(work: Workspace) -> int | None:
     """Parsing costs far more than reading, so every core gets a share even of a small table."""
-    tasks = tasks_to_spread_over(work.data.location("device_lines"))
+    return tasks_to_spread_over(work.data.location("device_lines"), bytes_per_task=128 * 2**10)
+
+
+def _ready_to_parse(work: Workspace, lines: DataFrame) -> DataFrame:
+    tasks = _parsing_tasks(work)
     return lines.repartition(tasks) if tasks else lines
 
 
@@ -53,7 +57,7 @@ def _register_typed_view(work: Workspace, schema: JsonSchema) -> CatalogEntry:
     """List the captured lines in the raw database, and over them the device table with this schema."""
     lines = work.raw_table(DEVICE_JOB.source_database, "device_lines")
     devices = work.catalog.entry(DEVICE_JOB.source_database, DEVICE_JOB.source_table)
-    tasks = tasks_to_spread_over(work.data.location("device_lines"))
+    tasks = _parsing_tasks(work)
     source = f"(SELECT /*+ REPARTITION({tasks}) */ * FROM {lines})" if tasks else str(lines)
     devices.define_view(schema.query(source, lines.read().columns))
     return devices

@@ -36,7 +36,7 @@ def _stream_with_a_stop(work: Workspace, feed: str, open_sink: Callable[[], Sink
     fourth one makes sure that nothing happens without new files.
     """
     inbox = SourceTable("feeds", feed)
-    arrivals = deliveries(work.raw, [work.data.table(feed)], last_batches=[8, 16], table=inbox)
+    arrivals = deliveries(work.raw, [work.data.spread(feed)], last_batches=[8, 16], table=inbox)
     stream = stream_files(work.raw.folder(inbox).create(), SCHEMAS[feed])
 
     def start(sink: Sink) -> int:

@@ -25,7 +25,6 @@ Result = TypeVar("Result")
 
 MAX_METADATA_ROWS = 200_000
 CONCURRENT_TABLES = 8
-MIN_BYTES_PER_TASK = 128 * 2**10
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -85,14 +84,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def tasks_to_spread_over(parquet: Folder) -> int | None:
+def tasks_to_spread_over(parquet: Folder, bytes_per_task: int) -> int | None:
     """Over how many tasks to deal out a table's rows before costly work on each; None if its scan will do.
 
-    Spark can't split a row group, and a table that fits one input split may well be a single one.
+    Spark can't split a row group, and a lone file that fits one input split may well be a single one.
+    Any larger table is left as it is.
     """
-    spark, size = parquet.spark, parquet.size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
-    return tasks if tasks > 1 and size <= _size_setting(spark, "spark.sql.files.maxPartitionBytes") else None
+    spark, size = parquet.spark, parquet.file_size()
+    if size is None or size > _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return None
+    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+    return tasks if tasks > 1 else None
 
 
 def _size_setting(spark: SparkSession, name: str) -> int:
