@@ -8,7 +8,6 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import test_neighbours, test_pseudonyms, test_repeated_spans

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.llm.html_blocks import HEADINGS, Element, Page, read_page
+from tidemere.llm.html_blocks import HEADINGS, Element, Page, TextBlock, read_page
 
 THRESHOLD = 0.5
 
