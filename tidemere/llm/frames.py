@@ -50,12 +50,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, value: str, how: str = "left") -> tuple[DataFrame, str]:
-    """Join one column of `findings`, which has one row per `KEY`, to the documents. Returns its new name too."""
+    """Join one column of `findings`, which has one row per `KEY`, to the documents. Returns its new name too.
+
+    Findings grow with the corpus, so they are never broadcast, and a trial run has the plan of a full one.
+    """
     name = free_name(docs, value)
     keys = [free_name(docs, key) for key in KEY]
     renamed = findings.select(*KEY, value).toDF(*keys, name)
     same_document = [own == F.col(key) for own, key in zip(key_values(), keys)]
-    return docs.join(renamed, same_document, how).drop(*keys), name
+    return docs.join(renamed.hint("merge"), same_document, how).drop(*keys), name
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

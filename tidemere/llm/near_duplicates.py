@@ -220,6 +220,7 @@ def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             for first, end in portions(offsets_of(batch["n_bytes"].to_numpy())[meetings], SLICE_BYTES):
                 yield link(batch.slice(meetings[first], meetings[end] - meetings[first]))
 
-    invited = members.select("set_id", *KEY, F.explode("meetings").alias("meeting")).join(texts, list(KEY))
-    gathered = invited.drop(*KEY).repartition("meeting").sortWithinPartitions("meeting", "set_id")
+    invited = members.select("set_id", *KEY, "meetings").hint("merge").join(texts, list(KEY))
+    sent = invited.select(F.explode("meetings").alias("meeting"), "set_id", "text")
+    gathered = sent.repartition("meeting").sortWithinPartitions("meeting", "set_id")
     return gathered.withColumn("n_bytes", F.octet_length("text")).mapInArrow(compare_sets, "node long, root long")
