@@ -19,7 +19,7 @@ from tidemere.llm.arrays import matrix_rows, offsets_of, owners, ranges, run_sta
 from tidemere.llm.texts import NOT_SPACE, Texts, shingles
 
 N_TOKENS = 128
-SKETCH_BITS = 64
+SKETCH_BITS = 32
 
 _MULTIPLIERS = scramble(np.arange(N_TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _CELLS_MULTIPLIED_AT_ONCE = 2**22
@@ -39,7 +39,7 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: Texts, width: int) -> pa.StructArray:
-    """Each set's size, a 128-bit digest of it, its minwise tokens, and a sketch of one bit per token."""
+    """Each set's size, a 128-bit digest of it, and its minwise tokens."""
     hashes, sizes = shingle_sets(texts, width)
     filled = np.flatnonzero(sizes)
     firsts = offsets_of(sizes)[filled]
@@ -49,8 +49,12 @@ def signatures(texts: Texts, width: int) -> pa.StructArray:
         digests[filled] = np.column_stack([np.add.reduceat(values, firsts) for values in (hashes, scramble(hashes))])
         short = hashes.astype(np.uint32)
         tokens[filled] = np.column_stack([np.minimum.reduceat(short * factor, firsts) for factor in _MULTIPLIERS])
-    sketches = np.packbits(tokens[:, :SKETCH_BITS] & 1, axis=1).view(np.int64).ravel()
-    return struct_array(n_shingles=sizes, digest=matrix_rows(digests), sketch=sketches, tokens=matrix_rows(tokens))
+    return struct_array(n_shingles=sizes, digest=matrix_rows(digests), tokens=matrix_rows(tokens))
+
+
+def sketches(tokens: np.ndarray) -> np.ndarray:
+    """One bit each of `SKETCH_BITS` tokens. Two sets of similarity `s` agree in a bit with chance `(1 + s) / 2`."""
+    return np.packbits(tokens[:, :SKETCH_BITS] & 1, axis=1).view(np.int32).ravel()
 
 
 @dataclass(frozen=True)

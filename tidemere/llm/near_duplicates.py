@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemere.llm.arrays import offsets_of, owners, portions, rows_matrix, run_starts, runs, whole_groups
-from tidemere.llm.chosen_paths import N_TOKENS, SKETCH_BITS, Forest, first_similar, shingle_sets, signatures
+from tidemere.llm.chosen_paths import N_TOKENS, SKETCH_BITS, Forest, first_similar, shingle_sets, signatures, sketches
 from tidemere.llm.components import connected_components
 from tidemere.llm.frames import KEY, attach, key_columns, key_values, save_small_step, save_step
 from tidemere.llm.texts import SLICE_BYTES, Texts, text_function
 from tidemere.runtime import union_all
 
-_SIGNATURE = "n_shingles long, digest binary, sketch long, tokens binary"
+_SIGNATURE = "n_shingles long, digest binary, tokens binary"
 _SHINGLES_PER_SLOT = 2048
 
 
@@ -90,7 +90,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sign = text_function("sign_sets", lambda part: signatures(part, similarity.shingle_words), _SIGNATURE)
     signed = save_step(texts.withColumn("set", sign("text")).select(*KEY, "doc_id", "set.*"), "signatures")
 
-    first_copy = F.min(F.struct(*KEY, "doc_id", "n_shingles", "sketch", "tokens")).alias("first")
+    first_copy = F.min(F.struct(*KEY, "doc_id", "n_shingles", "tokens")).alias("first")
     different = signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(first_copy)
     sets = save_step(different.select(F.monotonically_increasing_id().alias("set_id"), "digest", "first.*"), "sets")
 
@@ -117,8 +117,11 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("group", "set_id", F.lit(deal)), "n_blocks"))
 
     is_large = F.col("n_blocks") > 1
-    meetings = F.when(is_large, F.array(dealt(1), dealt(2))).otherwise(F.array(dealt(0)))
-    stars = connected_components(_compare(members.withColumn("meetings", meetings), texts, similarity))
+    # Two deals tie the blocks of a large group together. A set's further large groups would only repeat that.
+    of_first_large = F.min(F.when(is_large, F.struct("group", F.array(dealt(1), dealt(2)).alias("blocks"))))["blocks"]
+    meetings = F.concat(F.collect_list(F.when(~is_large, dealt(0))), F.coalesce(of_first_large, F.array()))
+    invited = members.groupBy(*KEY, "set_id").agg(meetings.alias("meetings"))
+    stars = connected_components(_compare(invited, texts, similarity))
     if members.where(is_large).isEmpty():
         return stars
     remaining = save_small_step(_remaining_meetings(members.where(is_large), stars, similarity), "meetings")
@@ -145,7 +148,7 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         if not passes_left or shared.where(is_large).isEmpty():
             leaves.append(shared)
             break
-        large = save_step(_with_density(shared.where(is_large), sets), "large-nodes")
+        large = save_step(_with_density(shared.where(is_large)), "large-nodes")
         is_dense = F.col("mean_similarity") >= 0.85 * similarity.threshold
         leaves += [shared.where(~is_large), large.where(is_dense)]
         if large.where(~is_dense).isEmpty():
@@ -158,22 +161,20 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _descend(sets: DataFrame, forest: Forest) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, rows = forest.descend(
-                batch["nodes"].flatten().to_numpy().view(np.uint64),
-                owners(batch["nodes"].value_lengths().to_numpy()),
-                rows_matrix(batch["tokens"], np.uint16, N_TOKENS),
+            tokens, lists = rows_matrix(batch["tokens"], np.uint16, N_TOKENS), batch["nodes"]
+            nodes, rows = lists.flatten().to_numpy().view(np.uint64), owners(lists.value_lengths().to_numpy())
+            nodes, rows = forest.descend(nodes, rows, tokens)
+            yield pa.RecordBatch.from_pydict(
+                {"node": nodes.view(np.int64), "set_id": batch["set_id"].take(rows), "sketch": sketches(tokens)[rows]}
             )
-            yield pa.RecordBatch.from_pydict({"node": nodes.view(np.int64), "set_id": batch["set_id"].take(rows)})
 
-    return sets.select("set_id", "tokens", "nodes").mapInArrow(descend, "node long, set_id long")
+    return sets.select("set_id", "tokens", "nodes").mapInArrow(descend, "node long, set_id long, sketch int")
 
 
-def _with_density(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each node's `mean_similarity` to its first set, as far as the sketches tell."""
-    sketches = sets.select("set_id", "sketch")
-    sketched = members.join(sketches, "set_id").join(sketches.toDF("group", "first_sketch"), "group")
-    estimate = 1 - 2 * F.bit_count(F.col("sketch").bitwiseXOR(F.col("first_sketch"))) / SKETCH_BITS
-    return members.join(sketched.groupBy("node").agg(F.avg(estimate).alias("mean_similarity")), "node")
+def _with_density(members: DataFrame) -> DataFrame:
+    """Add the `mean_similarity` of each node's sets to one another. The more alike, the more lopsided each bit."""
+    lopsided = (F.pow(2 * F.avg(F.bit_get("sketch", F.lit(bit))) - 1, 2) for bit in range(SKETCH_BITS))
+    return members.join(members.groupBy("node").agg((sum(lopsided) / SKETCH_BITS).alias("mean_similarity")), "node")
 
 
 def _remaining_meetings(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
