@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.llm.frames import KEY, attach, key_columns, let, save_step, with_fields
+from tidemere.operators.joins import join_on
 
 MIN_LINES = 3
 
@@ -106,7 +107,7 @@ def _after_the_earliest(positions: DataFrame, by: str, *carried: str) -> DataFra
     """Join each position to the `earliest` one with the same value, and leave out that one itself."""
     place = F.struct(*KEY, "line", *carried)
     groups = positions.groupBy(by).agg(F.min(place).alias("earliest"), F.count("*").alias("n_positions"))
-    joined = positions.join(groups.where(F.col("n_positions") > 1).drop("n_positions"), by)
+    joined = join_on(positions, groups.where(F.col("n_positions") > 1).drop("n_positions"), [by])
     return joined.where(place > F.col("earliest"))
 
 
