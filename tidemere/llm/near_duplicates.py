@@ -110,7 +110,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """The `connected_components` of the sets. A long text takes up several of a block's `node_size` slots."""
     slots = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT).alias("slots")
     members = _groups(sets, similarity).join(sets.select("set_id", *KEY, slots), "set_id")
-    sizes = members.groupBy("group").agg(_n_blocks(F.col("slots"), similarity).alias("n_blocks"))
+    sizes = members.groupBy("group").agg(_n_blocks(F.count("*"), F.sum("slots"), similarity).alias("n_blocks"))
     members = save_small_step(members.join(sizes, "group"), "groups")
 
     def dealt(deal: int) -> Column:
@@ -120,19 +120,20 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     # Two deals tie the blocks of a large group together. A set's further large groups would only repeat that.
     of_first_large = F.min(F.when(is_large, F.struct("group", F.array(dealt(1), dealt(2)).alias("blocks"))))["blocks"]
     meetings = F.concat(F.collect_list(F.when(~is_large, dealt(0))), F.coalesce(of_first_large, F.array()))
-    invited = members.groupBy(*KEY, "set_id").agg(meetings.alias("meetings"))
-    stars = connected_components(_compare(invited, texts, similarity))
+    invited = members.groupBy(*KEY, "set_id").agg(meetings.alias("meetings"), F.max("n_blocks").alias("n_blocks"))
+    invited = save_step(invited.hint("merge").join(texts, list(KEY)), "group-texts")
+    stars = connected_components(_compare(invited, similarity))
     if members.where(is_large).isEmpty():
         return stars
     remaining = save_small_step(_remaining_meetings(members.where(is_large), stars, similarity), "meetings")
     if remaining.isEmpty():
         return stars
-    return connected_components(stars.unionByName(_compare(remaining, texts, similarity)))
+    remaining = remaining.join(invited.where(is_large).select("set_id", "text"), "set_id")
+    return connected_components(stars.unionByName(_compare(remaining, similarity)))
 
 
-def _n_blocks(slots: Column, similarity: Similarity) -> Column:
-    """Into how many blocks to deal the sets whose `slots` aren't null."""
-    return F.least(F.ceil(F.sum(slots) / similarity.node_size), F.count(slots))
+def _n_blocks(n_sets: Column, slots: Column, similarity: Similarity) -> Column:
+    return F.least(F.ceil(slots / similarity.node_size), n_sets)
 
 
 def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,28 +183,28 @@ def _remaining_meetings(members: DataFrame, stars: DataFrame, similarity: Simila
 
     Groups whose first sets are linked by now overlap for the most part, and are united.
     """
-    united = _with_component(members, stars, of="group", name="group").select("group", "set_id", *KEY, "slots")
+    united = _with_component(members, stars, of="group", name="group").select("group", "set_id", "slots")
     labelled = save_small_step(_with_component(united.distinct(), stars), "large-groups")
-    sizes = labelled.groupBy("group", "component").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    placed = labelled.join(largest, "group").withColumn("outside", F.col("component") != F.col("largest"))
-
-    outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
-    blocks = placed.groupBy("group").agg(
-        _n_blocks(F.when(outside, F.col("slots")), similarity).alias("n_outer"),
-        _n_blocks(F.when(~outside, F.col("slots")), similarity).alias("n_inner"),
+    sizes = labelled.groupBy("group", "component").agg(F.count("*").alias("n_sets"), F.sum("slots").alias("slots"))
+    largest = F.max(F.struct("n_sets", "slots", "component"))
+    blocks = sizes.groupBy("group").agg(
+        largest["component"].alias("largest"),
+        _n_blocks(largest["n_sets"], largest["slots"], similarity).alias("n_inner"),
+        _n_blocks(F.sum("n_sets") - largest["n_sets"], F.sum("slots") - largest["slots"], similarity).alias("n_outer"),
     )
+
+    outside, n_outer, n_inner = F.col("component") != F.col("largest"), F.col("n_outer"), F.col("n_inner")
     dice = F.xxhash64("set_id")
     own = F.when(outside, F.pmod(dice, n_outer)).otherwise(n_outer + F.pmod(dice, n_inner))
     others = F.sequence(F.lit(0).cast("long"), F.when(outside, n_outer + n_inner).otherwise(n_outer) - 1)
     meetings = F.transform(
         F.array_remove(others, own), lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     )
-    return placed.join(blocks.where(n_outer > 0), "group").select("set_id", *KEY, meetings.alias("meetings"))
+    return labelled.join(blocks.where(n_outer > 0), "group").select("set_id", meetings.alias("meetings"))
 
 
-def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each member's text to its `meetings`, and link the sets within each meeting."""
+def _compare(invited: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each set's `text` to its `meetings`, and link the sets within each meeting."""
     width, threshold = similarity.shingle_words, Fraction(similarity.threshold).limit_denominator(10**6)
 
     def link(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -221,7 +222,6 @@ def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             for first, end in portions(offsets_of(batch["n_bytes"].to_numpy())[meetings], SLICE_BYTES):
                 yield link(batch.slice(meetings[first], meetings[end] - meetings[first]))
 
-    invited = members.select("set_id", *KEY, "meetings").hint("merge").join(texts, list(KEY))
     sent = invited.select(F.explode("meetings").alias("meeting"), "set_id", "text")
     gathered = sent.repartition("meeting").sortWithinPartitions("meeting", "set_id")
     return gathered.withColumn("n_bytes", F.octet_length("text")).mapInArrow(compare_sets, "node long, root long")
