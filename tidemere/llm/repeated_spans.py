@@ -8,7 +8,7 @@ mostly share their anchor, and travel together as one *piece* of text.
 1. Anchors are counted. The only window with its anchor can't be repeated, and isn't sent anywhere.
 2. The other pieces are shuffled by anchor. Each task sorts their suffixes block by block, and two
    neighbours in that order which share `min_bytes` bytes are repeats.
-3. An anchor with too many pieces for one block is split beforehand: equal pieces are sorted only once,
+3. An anchor with too many pieces for one block is split before it is sorted: equal pieces count only once,
    and the different ones are cut again with longer anchors until every group is small.
 
 Hashes only decide where a window is sorted. Whether it is repeated is always decided on its bytes.
@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ from tidemere.llm.arrays import (
     struct_array,
     whole_groups,
 )
-from tidemere.llm.frames import KEY, attach, key_columns, save_step, with_fields
+from tidemere.llm.frames import KEY, attach, key_columns, save_small_step, save_step, with_fields
 from tidemere.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from tidemere.llm.texts import Spans, Texts, eight_bytes_at, low_bytes, text_function
 from tidemere.runtime import union_all
@@ -48,7 +49,7 @@ _BLOCK_BYTES = 2**19
 
 _PLACES = "key_id long, key_text int, start int, anchor long, size int, repeats_anchor boolean"
 _PIECES = "key_id long, key_text int, start int, anchor long, piece binary"
-_SPANS = "key_id long, key_text int, start int, end int"
+_SPANS = "key_id long, key_text int, start int, piece binary, end int"
 _CUT = "removed_spans array<struct<start int, end int>>, kept_bytes binary"
 
 
@@ -69,21 +70,22 @@ def remove_repeated_spans(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(*key_columns(), "text")
     anchor_bytes = max(min_bytes // 6, min(min_bytes, 8))
     places = _places_with_shared_anchor(texts, min_bytes, anchor_bytes)
 
+    # Crowded pieces are scattered and pass through the sort as they are, so that one pass fetches all pieces.
     is_crowded = F.col("n_pieces") > max_pieces_per_anchor
-    pieces, spans = [_fetch_pieces(texts, places.where(~is_crowded))], []
-    if not places.where(is_crowded).isEmpty():
-        crowded = save_step(_fetch_pieces(texts, places.where(is_crowded)), "crowded-pieces")
-        for spread, copies in _split_crowded(crowded, min_bytes, anchor_bytes, max_pieces_per_anchor):
-            pieces.append(spread)
-            spans.append(copies)
+    scattered = F.when(is_crowded, F.xxhash64(*KEY, "start")).otherwise(F.col("anchor"))
+    pieces = _fetch_pieces(texts, places.withColumns({"anchor": scattered, "crowded": is_crowded}))
+    outcome = save_step(_sort_by_anchor(pieces, min_bytes), "repeats")
 
-    by_anchor = union_all(pieces).repartition("anchor").sortWithinPartitions("anchor")
-    spans.append(by_anchor.mapInArrow(partial(_find_repeats, min_bytes=min_bytes), _SPANS))
-    found = union_all(spans).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans, crowded = [outcome.where(F.col("piece").isNull())], outcome.where(F.col("piece").isNotNull())
+    if passes := list(_split_crowded(crowded, min_bytes, anchor_bytes, max_pieces_per_anchor)):
+        spread, copies = zip(*passes)
+        spans += [*copies, _sort_by_anchor(union_all(spread).withColumn("crowded", F.lit(False)), min_bytes)]
+    all_spans = union_all(own.select(*KEY, F.struct("start", "end").alias("span")) for own in spans)
+    found = all_spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
     marked, name = attach(docs, found, "spans")
     cut = with_fields(marked, text_function("cut_spans", _cut_spans, _CUT)("text", name)).drop(name)
@@ -101,7 +103,7 @@ def _places_with_shared_anchor(texts: DataFrame, min_bytes: int, anchor_bytes: i
                 yield _with_keys(batch, done + rows, **places)
                 done += len(part)
 
-    places = save_step(texts.select(*key_columns(), "text").mapInArrow(locate_pieces, _PLACES), "piece-places")
+    places = save_step(texts.mapInArrow(locate_pieces, _PLACES), "piece-places")
     return save_step(_sharing_their_anchor(places), "shared-places")
 
 
@@ -119,14 +121,26 @@ def _fetch_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
             for part in Texts.slices(batch["text"]):
                 lists = batch["places"].slice(done, len(part))
                 rows = owners(lists.value_lengths().to_numpy())
-                start, anchor, size = (field.to_numpy() for field in lists.flatten().flatten())
-                first = part.offsets[rows] + start
-                yield _with_keys(batch, done + rows, start=start, anchor=anchor, piece=part.take(first, first + size))
+                start, anchor, size, crowded = lists.flatten().flatten()
+                first = part.offsets[rows] + start.to_numpy()
+                piece = part.take(first, first + size.to_numpy())
+                yield _with_keys(batch, done + rows, start=start, anchor=anchor, piece=piece, crowded=crowded)
                 done += len(part)
 
-    wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("start", "anchor", "size")).alias("places"))
-    # With the same columns as the join that cuts the texts, this one can share its shuffle of them.
-    return attach(texts, wanted, "places", "inner")[0].select("*", *key_columns()).mapInArrow(copy_pieces, _PIECES)
+    wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct("start", "anchor", "size", "crowded")).alias("places"))
+    return texts.join(wanted.hint("merge"), list(KEY)).mapInArrow(copy_pieces, f"{_PIECES}, crowded boolean")
+
+
+def _sort_by_anchor(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """The repeated spans, with a null `piece`, and the `crowded` pieces as they came."""
+
+    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "anchor"):
+            crowded = batch.filter(batch["crowded"]).select([*KEY, "start", "piece"])
+            yield crowded.append_column("end", pc.add(crowded["start"], pc.binary_length(crowded["piece"])))
+            yield from _repeats_by_block(batch.filter(pc.invert(batch["crowded"])), min_bytes)
+
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(find_repeats, _SPANS)
 
 
 def _split_crowded(
@@ -137,24 +151,24 @@ def _split_crowded(
     Every pass halves the part of a window that its anchor leaves open. Once the anchor is the whole
     window, the different pieces of a group are runs of one byte, of which there are few.
     """
-    while True:
-        first_place = F.min(F.struct(*KEY, "start", "anchor")).alias("first")
+    anchors_are_whole = False
+    while not crowded.isEmpty():
+        first_place = F.min(F.struct(*crowded.drop("piece").columns)).alias("first")
         variants = save_step(crowded.groupBy("piece").agg(first_place, F.count("*").alias("n_copies")), "variants")
         twins = crowded.join(variants.where(F.col("n_copies") > 1), "piece", "left_semi")
-        copies = twins.select(*KEY, "start", (F.col("start") + F.length("piece")).alias("end"))
+        copies = save_small_step(twins.selectExpr(*KEY, "start", "start + length(piece) AS end"), "twins")
         different = variants.select("first.*", "piece")
-        if anchor_bytes == min_bytes:
+        if anchors_are_whole:
             yield different, copies
             return
         anchor_bytes = (anchor_bytes + min_bytes + 1) // 2
+        anchors_are_whole = anchor_bytes == min_bytes
         recut = different.mapInArrow(
             partial(_cut_again, min_bytes=min_bytes, anchor_bytes=anchor_bytes), f"{_PIECES}, repeats_anchor boolean"
         )
-        pieces = save_step(_sharing_their_anchor(recut), "split-pieces")
-        yield pieces.where(F.col("n_pieces") <= max_pieces).drop("n_pieces"), copies
+        pieces = save_step(_sharing_their_anchor(save_step(recut, "recut-pieces")), "split-pieces")
+        yield pieces.where(F.col("n_pieces") <= max_pieces), copies
         crowded = pieces.where(F.col("n_pieces") > max_pieces)
-        if crowded.isEmpty():
-            return
 
 
 def _with_keys(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -237,14 +251,13 @@ def _widen(values: np.ndarray, covered: int, width: int, combine: Callable) -> n
     return values
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "anchor"):
-        groups = np.append(np.flatnonzero(run_starts(batch["anchor"].to_numpy())), len(batch))
-        for first, end in portions(Texts.of(batch["piece"]).offsets[groups], _BLOCK_BYTES):
-            block = batch.slice(groups[first], groups[end] - groups[first])
-            rows, starts, ends = _repeats_in_block(Texts.of(block["piece"]), min_bytes)
-            shift = block["start"].to_numpy()[rows]
-            yield _with_keys(block, rows, start=(shift + starts).astype(np.int32), end=(shift + ends).astype(np.int32))
+def _repeats_by_block(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    groups = np.append(np.flatnonzero(run_starts(batch["anchor"].to_numpy())), len(batch))
+    for first, end in portions(Texts.of(batch["piece"]).offsets[groups], _BLOCK_BYTES):
+        block = batch.slice(groups[first], groups[end] - groups[first])
+        rows, starts, ends = _repeats_in_block(Texts.of(block["piece"]), min_bytes)
+        start, end = ((block["start"].to_numpy()[rows] + own).astype(np.int32) for own in (starts, ends))
+        yield _with_keys(block, rows, start=start, piece=pa.nulls(len(rows), pa.binary()), end=end)
 
 
 def _repeats_in_block(pieces: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
