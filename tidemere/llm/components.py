@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.llm.frames import save_small_step
+from tidemere.operators.joins import join_on
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,10 +39,10 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its least one."""
     above = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_on(edges, above, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to its least one."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(tied.alias("node"), F.col("least").alias("root"))
+    return join_on(edges, _least_neighbours(edges), ["node"]).select(tied.alias("node"), F.col("least").alias("root"))

@@ -28,6 +28,7 @@ from tidemere.llm.chosen_paths import N_TOKENS, SKETCH_BITS, Forest, first_simil
 from tidemere.llm.components import connected_components
 from tidemere.llm.frames import KEY, attach, key_columns, key_values, save_small_step, save_step
 from tidemere.llm.texts import SLICE_BYTES, Texts, text_function
+from tidemere.operators.joins import join_on
 from tidemere.runtime import union_all
 
 _SIGNATURE = "n_shingles long, digest binary, tokens binary"
@@ -96,7 +97,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     labelled = _with_component(sets, _link_sets(sets, texts.drop("doc_id"), similarity))
     own = F.struct(*KEY, "doc_id")
-    keepers = labelled.join(labelled.groupBy("component").agg(F.min(own).alias("keeper")), "component")
+    keepers = join_on(labelled, labelled.groupBy("component").agg(F.min(own).alias("keeper")), ["component"])
     judged = signed.join(keepers.select("digest", "keeper"), "digest", "left")
     return judged.select(*KEY, "doc_id", "n_shingles", F.coalesce("keeper", own).alias("keeper"))
 
@@ -111,7 +112,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     slots = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT).alias("slots")
     members = _groups(sets, similarity).join(sets.select("set_id", *KEY, slots), "set_id")
     sizes = members.groupBy("group").agg(_n_blocks(F.count("*"), F.sum("slots"), similarity).alias("n_blocks"))
-    members = save_small_step(members.join(sizes, "group"), "groups")
+    members = save_small_step(join_on(members, sizes, ["group"]), "groups")
 
     def dealt(deal: int) -> Column:
         return F.xxhash64("group", F.lit(deal), F.pmod(F.xxhash64("group", "set_id", F.lit(deal)), "n_blocks"))
@@ -144,7 +145,7 @@ def _groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     for passes_left in reversed(range(forest.max_passes)):
         paths = _descend(branching, forest)
         nodes = paths.groupBy("node").agg(F.min("set_id").alias("group"), F.count("*").alias("n_sets"))
-        shared = save_step(paths.join(nodes.where(F.col("n_sets") > 1), "node"), "tree-nodes")
+        shared = save_step(join_on(paths, nodes.where(F.col("n_sets") > 1), ["node"]), "tree-nodes")
         is_large = F.col("n_sets") > similarity.node_size
         if not passes_left or shared.where(is_large).isEmpty():
             leaves.append(shared)
@@ -175,7 +176,8 @@ def _descend(sets: DataFrame, forest: Forest) -> DataFrame:
 def _with_density(members: DataFrame) -> DataFrame:
     """Add the `mean_similarity` of each node's sets to one another. The more alike, the more lopsided each bit."""
     lopsided = (F.pow(2 * F.avg(F.bit_get("sketch", F.lit(bit))) - 1, 2) for bit in range(SKETCH_BITS))
-    return members.join(members.groupBy("node").agg((sum(lopsided) / SKETCH_BITS).alias("mean_similarity")), "node")
+    densities = members.groupBy("node").agg((sum(lopsided) / SKETCH_BITS).alias("mean_similarity"))
+    return join_on(members, densities, ["node"])
 
 
 def _remaining_meetings(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +202,7 @@ def _remaining_meetings(members: DataFrame, stars: DataFrame, similarity: Simila
     meetings = F.transform(
         F.array_remove(others, own), lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     )
-    return labelled.join(blocks.where(n_outer > 0), "group").select("set_id", meetings.alias("meetings"))
+    return join_on(labelled, blocks.where(n_outer > 0), ["group"]).select("set_id", meetings.alias("meetings"))
 
 
 def _compare(invited: DataFrame, similarity: Similarity) -> DataFrame:
