@@ -38,6 +38,7 @@ from tidemere.llm.arrays import (
 from tidemere.llm.frames import KEY, attach, key_columns, save_small_step, save_step, with_fields
 from tidemere.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from tidemere.llm.texts import Spans, Texts, eight_bytes_at, low_bytes, text_function
+from tidemere.operators.joins import join_on
 from tidemere.runtime import union_all
 
 MIN_BYTES = 200
@@ -111,7 +112,7 @@ def _sharing_their_anchor(pieces: DataFrame) -> DataFrame:
     """The pieces whose anchor occurs again, in the piece itself or in another, with the anchor's `n_pieces`."""
     anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces"), F.max("repeats_anchor").alias("within"))
     shared = anchors.where((F.col("n_pieces") > 1) | F.col("within")).drop("within")
-    return pieces.drop("repeats_anchor").join(shared, "anchor")
+    return join_on(pieces.drop("repeats_anchor"), shared, ["anchor"])
 
 
 def _fetch_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def _split_crowded(
     while not crowded.isEmpty():
         first_place = F.min(F.struct(*crowded.drop("piece").columns)).alias("first")
         variants = save_step(crowded.groupBy("piece").agg(first_place, F.count("*").alias("n_copies")), "variants")
-        twins = crowded.join(variants.where(F.col("n_copies") > 1), "piece", "left_semi")
+        twins = join_on(crowded, variants.where(F.col("n_copies") > 1), ["piece"], "left_semi")
         copies = save_small_step(twins.selectExpr(*KEY, "start", "start + length(piece) AS end"), "twins")
         different = variants.select("first.*", "piece")
         if anchors_are_whole:
