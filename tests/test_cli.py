@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.rows import FEED_SCHEMA, Change, change_ids, feed
+from tests.rows import FEED_SCHEMA, Change, bag, change_ids, feed
 from tidemere.cli import main
 from tidemere.plans.job_specs import METADATA_COLUMNS
 from tidemere.sources.raw_zone import RawZone
@@ -103,3 +103,18 @@ def test_stream_merge(spark, lake, folder, run, settings):
         feed(spark, [change]).write.parquet((folder / "feed" / name).path)
         assert run("stream-merge", curated=lake.root, **options) == (0, ["1 increments"])
     assert change_ids(lake.catalog.entry("shop", "item").read()) == [1]
+
+
+def test_crawled_files_are_read_strictly_and_lose_no_value_to_an_earlier_schema(lake, folder, run):
+    # Made-up telemetry, with an object that junk follows and a line that is an array.
+    junk = ['{"id":3,"ts":1} junk', '[{"id":4,"ts":1},{"id":5,"ts":1}]']
+    days = [['{"id":17,"ts":1,"battery":50}', *junk], ['{"id":"17","ts":2,"battery":49.5}', '{"id":"017","ts":1}']]
+    table = {"database": "iot_raw", "table": "device"}
+    for day, lines in enumerate(days):
+        (folder / f"raw/day={day}").write_text("a.json", "\n".join(lines))
+        assert run("crawl-table", folder=folder / "raw", state=folder / "state", member="ts=bigint", **table)[0] == 0
+        assert run("upsert-table", target=lake.root, datasource="iot", primary_key="id", ranking="ts", **table)[0] == 0
+    stored = lake.catalog.entry("iot_processed", "device").read()
+    assert bag(stored, "id", "battery") == {("17", 49.5): 1, ("017", None): 1}
+    rejected = Quarantine(lake.root / "iot/iot_processed/device/_rejected").read()
+    assert bag(rejected, "body") == {(line,): 1 for line in junk}

@@ -1,10 +1,12 @@
 """Crawls over real folders of made-up files."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bag
 from tests.sql_comparison import connect
-from tidemere.jobs.crawler import JsonCrawler, partition_names
+from tidemere.errors import IncompatibleSchema
+from tidemere.jobs.crawler import JsonCrawler, lines_entry, partition_names
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.operators.folders import group_folders
 from tidemere.queries.common_sql import ALL_FEEDS
@@ -19,14 +21,14 @@ def test_a_second_crawl_extends_old_partitions_without_reading_them(lake, folder
     (root / "day=1").write_text("b.json", '{"id":2,"late":true,"unsampled":1}')
     entry = lake.catalog.entry("raw", "device")
     JsonCrawler(entry, root, folder / "state").crawl(per_folder=1)
-    assert entry.read().columns == ["app", "id", "old", "_corrupt_record", "day"]
+    assert entry.read().columns == ["body", "day", "_folder", "is_malformed", "app", "id", "old"]
 
     (root / "day=2").write_text("a.json", '{"id":3,"late":false,"app":{"w":2}}')
     crawler = JsonCrawler(entry, root, folder / "state")
     crawler.crawl(per_folder=None, new_folders_only=True)
     crawler.crawl(new_folders_only=True)
-    assert entry.partitions() == ["day=1", "day=2"] and "unsampled" not in entry.read().columns
-    assert bag(entry.read(), "day", "id", "old", "late", "app.w", "_corrupt_record") == {
+    assert lines_entry(entry).partitions() == ["day=1", "day=2"] and "unsampled" not in entry.read().columns
+    assert bag(entry.read(), "day", "id", "old", "late", "app.w", F.when(F.col("is_malformed"), F.col("body"))) == {
         ("1", 1, "x", None, None, None): 1,
         ("1", None, None, None, None, '{"id":'): 1,
         ("1", 2, None, True, None, None): 1,
@@ -104,3 +106,11 @@ def test_the_crawl_of_the_raw_zone_recovers_its_source_tables_and_days(spark, da
         """).fetchall()
     found = crawl_group_folders_into_tables(spark, str(data_dir))
     assert sorted(bag(found, "table_folder", "partition_keys", "n_partitions")) == sorted(expected)
+
+
+def test_a_table_whose_files_no_one_schema_can_read_is_reported_and_not_listed(spark, lake, folder):
+    for day, price in enumerate(["1L", "0.5D"]):
+        spark.range(1).selectExpr(f"{price} AS price").write.parquet((folder / f"source/sale/day={day}").path)
+    with pytest.raises(IncompatibleSchema, match="day=0"):
+        crawl_source(folder / "source", "raw", catalog=lake.catalog)
+    assert not lake.catalog.entry("raw", "sale").exists()

@@ -165,3 +165,9 @@ def test_the_forecast_does_not_learn_a_single_incident(spark, incident):
 @pytest.mark.parametrize(("span", "rows"), [(190, 0), (191, 168), (500_000, 168)])
 def test_the_forecast_needs_a_day_to_learn_from(spark, span, rows):
     assert forecast_of(spark, [MONDAY - span * HOUR, MONDAY]).where("predicted_rows >= 0").count() == rows
+
+
+def test_the_forecast_learns_from_all_weeks_and_not_only_from_a_late_quiet_spell(spark):
+    times = [MONDAY + step * HOUR for step in range(40 * 168) for _ in range(1 if 31 <= step // 168 < 39 else 6)]
+    own, plain = errors_of_forecast_and_hourly_mean(forecast_of(spark, times), {("shop", "item"): times})
+    assert own <= 1.1 * plain

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import Change, bag, change_ids, feed
 from tests.settings import NO_BROADCASTS, configured
-from tidemere.errors import CommitNotRetained, IncompatibleSchema, LakeError, UnusableSetting
+from tidemere.errors import CommitNotRetained, IncompatibleSchema, LakeError, UnusableSetting, WriteConflict
+from tidemere.jobs.conversion import convert_lake, rebuild_lake
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.upkeep import compact_lake, expired_folders, restore_table, sync_catalog
 from tidemere.jobs.validation import validate_feed
@@ -18,6 +19,7 @@ from tidemere.queries.film_service import ENVELOPE
 from tidemere.queries.workspace import PlannedStop, stop_now
 from tidemere.runtime import small_frame, union_all
 from tidemere.sources.raw_zone import MAX_FILTERED_TABLES, RawZone, SourceTable, for_each_table
+from tidemere.streaming import increments
 from tidemere.tables import KeyedTable, NewestWinsTable, Quarantine, TableSpec
 
 ITEM, SALE = SourceTable("shop", "item"), SourceTable("shop", "sale")
@@ -41,7 +43,7 @@ class Shop:
     def deliver(self, changes, tables=("item", "sale")):
         self.zone.land(union_all(feed(self.spark, changes, table) for table in tables))
 
-    def load(self, storage_type="CoW", **options):
+    def load(self, storage_type=None, **options):
         loads = load_lake(
             self.zone.root, self.lake.root, self.settings, storage_type, catalog=self.lake.catalog, **options
         )
@@ -216,3 +218,74 @@ def test_validation_names_every_problem_and_quarantines_rows_without_a_key(spark
     of_broken = ("null_key", "null_partition", "bad_time", "unknown_op", "repeated")
     assert set(problems) == {(3, "null_op", 1), *((2, problem, 2) for problem in of_broken)}
     assert bag(quarantine.read()) == bag(feed(spark, [broken, broken]))
+
+
+def test_the_wrong_storage_type_is_refused_until_the_lake_is_converted(shop):
+    shop.settings = replace(shop.settings, storage_type="MoR")
+    for changes in (FIRST, SECOND):
+        shop.deliver(changes, ["item"])
+        shop.load()
+    shop.deliver([Change(8, "I", 8)])
+    shop.settings = replace(shop.settings, storage_type="CoW")
+    before = shop.lake.root.find("*/*/*/*"), shop.lake.root.find(".bookmarks/*/*/*/*")
+    with pytest.raises(UnusableSetting, match="converted"):
+        shop.load()
+    with pytest.raises(UnusableSetting, match="stored as MoR"):
+        KeyedTable(shop.lake, shop.settings.spec(ITEM)).merge(feed(shop.spark, SECOND))
+    assert before == (shop.lake.root.find("*/*/*/*"), shop.lake.root.find(".bookmarks/*/*/*/*"))
+
+    assert [convert_lake(shop.lake, shop.settings) for _ in range(2)] == [[ITEM], []]
+    shop.load()
+    assert shop.ids("item") == [3, 4, 8] and not shop.lake.catalog.entry("shop", "item_rt").exists()
+
+
+def list_plain_table(shop, table, changes, *partition_by):
+    shop.lake.catalog.ensure_database("shop")
+    spec = TableSpec(*table)
+    writer = spec.stored_rows(feed(shop.spark, changes)).write.partitionBy(*partition_by)
+    writer.saveAsTable(str(shop.lake.catalog.entry(*table)), "parquet", path=shop.lake.folder(spec).path)
+
+
+def test_tables_that_the_catalog_lists_are_taken_over_with_their_rows_and_files(shop):
+    existing = [*FIRST, Change(20, None, 1, area="South/East"), Change(21, None, None, area=None)]
+    list_plain_table(shop, ITEM, existing, "area")
+    list_plain_table(shop, SALE, existing)
+    untouched = shop.lake.catalog.entry(*ITEM).read().where("area = 'South/East'").inputFiles()
+    shop.deliver(SECOND)
+    assert shop.load() == [("item", "incremental"), ("sale", "append")]
+    assert (shop.ids("item"), shop.ids("sale")) == ([3, 4, 20, 21], [1, 2, 3, 4, 5, 6, 7, 20, 21])
+    assert shop.lake.catalog.entry(*ITEM).read().where("area = 'South/East'").inputFiles() == untouched
+    compact_lake(shop.lake, shop.settings, threshold=1)
+    assert shop.ids("sale") == [1, 2, 3, 4, 5, 6, 7, 20, 21] and expired_folders(shop.lake) == []
+
+
+def test_a_listed_table_that_cannot_be_taken_over_gets_no_commit(shop):
+    list_plain_table(shop, ITEM, FIRST, "price")
+    shop.deliver(SECOND, ["item"])
+    with pytest.raises(WriteConflict, match="partitioned"):
+        shop.load()
+    assert shop.lake.tables() == [] and shop.ids("item") == [1, 2, 3]
+
+
+def test_a_late_setting_rebuilds_its_table_from_the_files_read_so_far(shop):
+    settings, shop.settings = shop.settings, TableSettings({})
+    shop.deliver(FIRST)
+    shop.load()
+    shop.deliver(SECOND)
+    shop.settings = settings
+    with pytest.raises(UnusableSetting, match="append-only"):
+        shop.load()
+    assert [rebuild_lake(shop.lake, settings) for _ in range(2)] == [[ITEM], []]
+    assert shop.ids("item") == [1, 2]
+    assert shop.load() == [("item", "incremental")] and shop.ids("item") == [4]
+
+
+def test_many_groups_of_files_are_one_batch_and_an_unchanged_folder_starts_no_stream(shop, folder, monkeypatch):
+    for change in FIRST + SECOND:
+        shop.deliver([change], ["item"])
+    batches = []
+    arguments = shop.zone.folder(ITEM), folder / "bookmark", lambda rows, _: batches.append(bag(rows))
+    increments.for_new_files(*arguments, files_per_group=3)
+    assert batches == [bag(feed(shop.spark, FIRST + SECOND))]
+    monkeypatch.setattr(increments, "run_stream", stop_now)
+    assert increments.for_new_files(*arguments) == 0

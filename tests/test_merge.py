@@ -72,7 +72,7 @@ def test_the_way_for_small_batches_gives_the_same_rows(spark, name):
     stored = materialize(run(spark, policy.apply, random_stored(5), first, keys=keys))
     changes = timed_feed(spark, second).where("id IS NOT NULL")
     untouched, met = split_by_few_keys(stored, policy.acting(changes), keys)
-    changed = policy.apply_to_met(met, stored.limit(0), changes, keys, BY_SOURCE_TIME)
+    changed = policy.apply_to_met(met, changes, keys, BY_SOURCE_TIME)
     assert bag(untouched.unionByName(changed)) == bag(policy.apply(stored, changes, keys, BY_SOURCE_TIME))
 
 

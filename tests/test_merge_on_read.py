@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.rows import Change, bag, change_ids, feed, in_batch, random_changes, random_stored, replay_in_two_phases
 from tidemere.errors import OutOfOrderDelivery
 from tidemere.operators.changelog import compaction_schedule
-from tidemere.tables import MergeOnReadTable, TableSpec
+from tidemere.streaming.sinks import log_and_compact
+from tidemere.tables import Mark, MergeOnReadTable, TableSpec
 
 ITEMS = TableSpec("shop", "item", ("id",))
 STORED, CHANGES = random_stored(7), random_changes(7, batches=(1, 2, 5))
@@ -84,3 +85,20 @@ def test_table_and_schedule_agree_on_when_compaction_is_due(spark, lake):
     assert bag(schedule) == {("shop", "item", 8, 2, 1, 2, 6): 1}
     table = logged_table(spark, lake, changes=changes)
     assert (table.due_commit(threshold=3), table.due_commit(threshold=9)) == (7, None)
+
+
+def test_a_type_that_old_files_cannot_be_read_as_rewrites_base_and_log(spark, lake):
+    table = logged_table(spark, lake)
+    before = bag(table.read(), "change_id", "price")
+    table.log_changes(feed(spark, [Change(5000, "I", 5000)]).withColumn("price", F.lit(0.5)))
+    assert bag(table.read(), "change_id", "price") == {**before, (5000, 0.5): 1}
+    assert change_ids(table.read_optimized()) == rewritten()
+
+
+def test_a_stream_that_is_cut_inside_its_deliveries_gives_the_same_views(spark, lake):
+    table, in_order = logged_table(spark, lake, changes=[]), sorted(CHANGES, key=lambda change: change.batch_no)
+    for number, first in enumerate(range(0, len(in_order), 25)):
+        log_and_compact(table, threshold=2)(feed(spark, in_order[first : first + 25]), Mark("feed", number))
+    assert change_ids(table.read()) == rewritten(1, 2, 5)
+    assert change_ids(table.read_optimized()) == rewritten(1, 2)
+    assert [(commit.number, commit.delivery) for commit in table.pending()] == [(5, 5), (6, 5)]

@@ -7,7 +7,7 @@ from tests.settings import configured
 from tidemere.functions.envelope import ACCEPTED, ChangeKind
 from tidemere.operators.audits import orphan_rows
 from tidemere.operators.changes import precombine
-from tidemere.operators.joins import split_by_bucket
+from tidemere.operators.joins import split_by_bucket, without_keys_in_order, without_keys_of
 from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.ordered import last_before, scan_in_order
 from tidemere.operators.profile import profile_batch
@@ -102,6 +102,18 @@ def test_a_large_batch_does_not_shuffle_a_bucketed_table(spark, lake, skewed, ca
     assert plan.index("FileScan parquet spark_catalog") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("changed", ["id % 2 = 1", "id % 2 = 0"], ids=["hot key kept", "hot key replaced"])
+def test_a_large_partitioned_merge_shuffles_stored_rows_once_and_a_hot_key_not_at_all(spark, skewed, capsys, changed):
+    arguments = skewed, skewed.where(changed), ["area", "id"]
+    with configured(spark, AS_IF_LARGE):
+        unmet = without_keys_in_order(*arguments)
+        plan = final_plan(unmet, capsys)
+        tasks = unmet.groupBy(F.spark_partition_id()).agg(F.count("payload"), F.count_distinct("area")).collect()
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+    assert sum(task[1] for task in tasks) == without_keys_of(*arguments).count()
+    assert max(task[1] for task in tasks) < ROWS / 8 and max(task[2] for task in tasks) <= 2
+
+
 def test_a_long_log_does_not_shuffle_a_bucketed_base(spark, lake, skewed, capsys):
     table = MergeOnReadTable(lake, TableSpec("shop", "item", ("id",), key_buckets=4))
     table.bulk_load(skewed, clean=True)
@@ -114,7 +126,8 @@ def test_a_long_log_does_not_shuffle_a_bucketed_base(spark, lake, skewed, capsys
 
 def test_the_broadcast_limit_is_spent_on_the_partitions_and_changes_that_need_least(spark, skewed):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500k"}):
-        profile = profile_batch(skewed, ["id"], ["area"], F.col("area"))
+        profile = profile_batch(skewed, ["change_id"], ["area"], F.col("area"))
+        assert profile_batch(skewed, ["id"], ["area"], F.col("area")).is_small, "a hot key counts once"
     assert not profile.is_small
     assert profile.labels_with(ACCEPTED) - profile.light_labels(ACCEPTED) == {"hot"}
     assert profile.light_labels([ChangeKind.DELETE]) == profile.labels_with(ACCEPTED)

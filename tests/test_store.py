@@ -10,6 +10,7 @@ from tests.rows import bag
 from tidemere.errors import CommitNotRetained, MetadataTooLarge, UnusableSetting, WriteConflict
 from tidemere.runtime import collect_metadata, materialize, scratch_scope, small_frame
 from tidemere.storage import Folder
+from tidemere.tables.catalog import CatalogEntry
 from tidemere.tables.store import TableStore
 
 
@@ -123,3 +124,40 @@ def test_metadata_is_refused_rather_than_cut_short(spark):
     assert len(collect_metadata(spark.range(3), "things", at_most=3)) == 3
     with pytest.raises(MetadataTooLarge):
         collect_metadata(spark.range(4), "things", at_most=3)
+
+
+def test_a_plain_filter_on_a_text_partition_column_opens_one_partition(spark, lake):
+    areas = [None, "", "DE", "de", "a/b=c ", "~61", "霧野"]
+    store = open_store(lake, ["area"])
+    store.write(items(spark, *((area, price) for price, area in enumerate(areas))))
+    for price, area in enumerate(areas):
+        rows = store.entry.read().where(F.col("area").isNull() if area is None else F.col("area") == area)
+        assert bag(rows, "price") == {(price,): 1} and len(rows.inputFiles()) == 1
+
+
+def test_readers_see_whole_commits_throughout_and_only_changed_partitions_are_sent(spark, lake, monkeypatch):
+    store = open_store(lake, ["area"])
+    store.write(items(spark, *((f"p{number}", 0) for number in range(12))))
+
+    def change_two(price):
+        store.write(items(spark, ("p0", price), ("p1", price)), replacing={"area_part=p0", "area_part=p1"})
+
+    def run_then_read(entry, statement):
+        result = spark.sql(statement)
+        if not statement.startswith(("DESCRIBE", "SHOW")):
+            seen.append((statement, store.entry.read().agg(F.sum("price")).first()[0]))
+        return result
+
+    change_two(1)
+    seen = []
+    monkeypatch.setattr(CatalogEntry, "_sql", run_then_read)
+    change_two(10)
+    assert {total for _, total in seen} == {2, 20}
+    assert sum(statement.count("LOCATION") for statement, _ in seen) == 2
+
+
+def test_parquet_files_that_a_first_write_superseded_are_listed(spark, lake):
+    store = open_store(lake)
+    items(spark, ("a", 1)).coalesce(1).write.parquet(store.folder.path)
+    store.write(items(spark, ("b", 2)))
+    assert [path.rpartition("/")[0] for path in store.expired_folders()] == [store.folder.path]

@@ -74,3 +74,26 @@ def test_jobs_over_one_raw_table_each_get_a_target_of_their_own(lake, deliver):
     assert [change_ids(target.read()) for target in targets] == [[2], [1, 2]]
     assert [target.entry.name for target in targets] == ["item_items", "item____all"]
     assert targets[1].store.folder == lake.root / JOB.target_path / "___all"
+
+
+def test_jobs_with_different_datasources_lie_exactly_at_their_paths(lake, deliver):
+    deliver("first", Change(1, "I", 1))
+    outcomes = upsert_tables([JOB, replace(JOB, name="copy", datasource="depot")], lake.root, catalog=lake.catalog)
+    assert all(target.store.folder == lake.root / job.target_path for job, target, _ in outcomes)
+    assert [target.entry.name for _, target, _ in outcomes] == ["item_items", "item_copy"]
+
+
+def test_a_stored_target_gains_and_changes_buckets_and_keeps_its_bookmark(lake, deliver):
+    deliver("first", *(Change(key, "I", key) for key in range(30)))
+    for n_buckets, n_commits in ((None, 1), (2, 2), (2, 2), (3, 3), (0, 4)):
+        target = upsert_table(replace(JOB, key_buckets=n_buckets), lake.root, catalog=lake.catalog, bookmark=True)
+        assert change_ids(target.read()) == list(range(30))
+        assert (len(target.store.head().parts), target.store.head().number + 1) == (n_buckets or 1, n_commits)
+
+
+def test_a_failed_run_keeps_the_rows_that_were_set_aside(lake, deliver):
+    deliver("first", Change(1, "I", 1), Change(2, "I", None))
+    target = upsert_table(JOB, lake.root, catalog=lake.catalog)
+    with pytest.raises(UnusableSetting):
+        upsert_table(replace(JOB, ranking="gone"), lake.root, catalog=lake.catalog)
+    assert change_ids(target.rejected.read()) == [2]

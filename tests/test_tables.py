@@ -175,11 +175,15 @@ def test_appending_keeps_every_row_and_every_earlier_file(spark, lake):
     }
 
 
-def test_appending_refuses_a_type_that_needs_old_files_rewritten(spark, lake):
-    table = AppendTable(lake, TableSpec("shop", "sale"))
+def test_appending_rewrites_old_files_for_a_wider_type_unless_a_value_would_change(spark, lake):
+    fractions = feed(spark, THREE_AREAS).withColumn("price", F.lit(0.5))
+    table, large = (AppendTable(lake, TableSpec("shop", name)) for name in ("sale", "large"))
     table.append(feed(spark, THREE_AREAS))
+    table.append(fractions)
+    assert bag(table.read(), "price") == {(1.0,): 3, (0.5,): 3}
+    large.append(feed(spark, [Change(1, "I", 1, price=2**53 + 1)]))
     with pytest.raises(IncompatibleSchema):
-        table.append(feed(spark, THREE_AREAS).withColumn("price", F.lit(0.5)))
+        large.append(fractions)
 
 
 def test_consolidation_keeps_every_row_and_rewrites_none_twice(spark, lake):

@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemere.errors import LakeError, UnusableSetting
-from tidemere.functions.envelope import OP, SOURCE_TABLE
+from tidemere.functions import json
+from tidemere.functions.envelope import CHANGE_ID, OP, SOURCE_TABLE
 from tidemere.jobs import upkeep
+from tidemere.jobs.conversion import convert_lake, rebuild_lake
 from tidemere.jobs.crawler import JsonCrawler
 from tidemere.jobs.lake_load import load_lake
 from tidemere.jobs.source_crawler import crawl_source
@@ -20,10 +22,11 @@ from tidemere.jobs.validation import validate_zone
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.operators.discovery import FILES_PER_FOLDER
 from tidemere.plans.job_specs import JobSpec, load_job_specs
-from tidemere.plans.load_plan import COPY_ON_WRITE, plan_loads
+from tidemere.plans.load_plan import plan_loads
 from tidemere.plans.settings import TableSettings
 from tidemere.runtime import collect_metadata, scratch_scope
 from tidemere.sources.files import read_files, stream_files
+from tidemere.sources.json_lines import JsonSchema
 from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import Folder
 from tidemere.streaming.increments import reading_once, run_stream
@@ -64,7 +67,8 @@ class Commands:
         zone = RawZone(self._existing("raw"))
         listed = self.catalog.listing({table.schema_name for table in zone.tables()})
         changes = zone.read_all(", ".join(f"{name} string" for name in SOURCE_TABLE))
-        plan = plan_loads(changes, self._configuration("settings"), listed, [self.args.storage_type])
+        storage_type = self.args.storage_type or self._settings().storage_type
+        plan = plan_loads(changes, self._configuration("settings"), listed, [storage_type])
         for row in sorted(collect_metadata(plan, "tables")):
             print(f"{row.schema_name}.{row.table_name}: {row.load_mode}, {row.n_rows} raw rows")
 
@@ -81,6 +85,17 @@ class Commands:
             outcome = "no change" if load.commit is None else f"commit {load.commit}"
             print(f"{load.table}: {load.mode} load, {outcome}")
 
+    def convert(self) -> None:
+        """Give the keyed tables the storage type that the settings now name."""
+        settings = self._settings()
+        for table in convert_lake(self._lake(), settings):
+            print(f"{table}: converted to {settings.storage_type}")
+
+    def rebuild(self) -> None:
+        """Rebuild the tables whose setting has gained a key, a partition column or other buckets."""
+        for table in rebuild_lake(self._lake(), self._settings()):
+            print(f"{table}: rebuilt")
+
     def stream_merge(self) -> None:
         """Keep the keyed tables of one feed current, whatever the order in which its files arrive."""
         feed = stream_files(self._existing("folder"), self.args.schema, max_bytes=self.args.max_bytes)
@@ -129,6 +144,7 @@ class Commands:
             datasource=args.datasource,
             primary_key=args.primary_key,
             ranking=args.ranking,
+            tie_break=args.tie_break,
             key_buckets=args.key_buckets,
             parallelism=args.parallelism,
         )
@@ -147,8 +163,9 @@ class Commands:
     def crawl_table(self) -> None:
         """Discover the columns of one JSON table and register it."""
         entry = self.catalog.entry(self.args.database, self.args.table)
-        crawler = JsonCrawler(entry, self._existing("folder"), self._folder("state"))
-        crawler.crawl(self.args.files_per_folder, new_folders_only=self.args.new_folders_only)
+        declared = JsonSchema.declare(dict(self.args.member))
+        crawler = JsonCrawler(entry, self._existing("folder"), self._folder("state"), declared)
+        crawler.crawl(self.args.files_per_folder or None, new_folders_only=self.args.new_folders_only)
         entry.read().printSchema()
 
     def crawl_source(self) -> None:
@@ -179,6 +196,13 @@ class Commands:
         return reader.json(path, mode="FAILFAST") if path.endswith((".json", ".jsonl")) else reader.parquet(path)
 
 
+def _member(argument: str) -> tuple[str, str]:
+    path, _, kind = argument.rpartition("=")
+    if not path or kind not in json.COLUMN_KINDS:
+        raise argparse.ArgumentTypeError(f"expected member=kind, with one of {', '.join(json.COLUMN_KINDS)}")
+    return path, kind
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command for each public method of `Commands`."""
     parser = argparse.ArgumentParser(prog="tidemere", description=__doc__)
@@ -195,7 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(Commands.validate, "raw", "settings", "report")
     for load in (add(Commands.plan_load, "raw", "settings"), add(Commands.load_lake, "raw", "curated", "settings")):
-        load.add_argument("--storage-type", default=COPY_ON_WRITE, help="MoR logs changes; anything else rewrites")
+        load.add_argument("--storage-type", help="overrides the settings: MoR logs changes, anything else rewrites")
 
     stream = add(Commands.stream_merge, "folder", "schema", "curated", "settings", "state")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
@@ -207,10 +231,12 @@ def build_parser() -> argparse.ArgumentParser:
     restore.add_argument("--commit", type=int, required=True, help="as printed by load-lake")
     reconcile = add(Commands.reconcile, "curated", "settings", "database", "table", "folder")
     reconcile.add_argument("--complete", action="store_true", help="delete the stored keys that the reload lacks")
-    add(Commands.sync_catalog, "curated", "settings")
+    for upkeep_job in (Commands.convert, Commands.rebuild, Commands.sync_catalog):
+        add(upkeep_job, "curated", "settings")
     add(Commands.expired, "curated")
 
     one = add(Commands.upsert_table, "target", "datasource", "database", "table", "primary-key", "ranking")
+    one.add_argument("--tie-break", default=CHANGE_ID, help="columns that decide between equal ranks, with commas")
     one.add_argument("--key-buckets", type=int, help="spread the table over buckets and rewrite only touched ones")
     one.add_argument("--parallelism", type=int, help="fixed number of writing tasks")
     for upsert in (one, add(Commands.upsert_tables, "target", "jobs")):
@@ -218,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     table = add(Commands.crawl_table, "folder", "state", "database", "table")
     table.add_argument("--new-folders-only", action="store_true", help="skip folders that an earlier crawl saw")
+    table.add_argument("--member", type=_member, action="append", default=[], help="fix a kind, as in ts=bigint")
     source = add(Commands.crawl_source, "folder", "database")
     source.add_argument("--depth", type=int, help="how many levels below the folder all tables lie")
     for crawl in (table, source):

@@ -30,6 +30,7 @@ _READERS = {
     IDENTIFIER: ("STRING", f"STRING|{_INTEGER}"),
     MIXED: ("STRING", "(?!VOID)"),
 }
+COLUMN_KINDS = tuple(_READERS)
 
 
 def parse_sealed(text: str) -> str:

@@ -41,3 +41,13 @@ def has_column(names: Iterable[str], wanted: str) -> bool:
 def folder_of(file_path: str | Column = "file_path") -> Column:
     """A file's path up to its last slash; empty if it has none."""
     return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1)
+
+
+def unescaped_sql(text: str) -> str:
+    """SQL that undoes the percent escapes of a URI or folder name. A plus sign stands for itself."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
+def file_of_row() -> Column:
+    """The path of the file from which a row was read."""
+    return F.expr(unescaped_sql("_metadata.file_path"))

@@ -16,6 +16,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The name of the single partition of an unpartitioned table.
 WHOLE_TABLE = ""
 
+# A longer value is not spelled out in its folder's name, which file systems limit to 255 bytes.
+MAX_SPELLED_BYTES = 96
+
 _PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,63}\z"
 _HINT_LENGTH = 24
 
@@ -31,11 +34,31 @@ def folder_name(name: str) -> Column:
     """A name for a column's value that is safe in any file system and catalog, and differs between values.
 
     Spark's own folder names merge null with empty text, and file systems differ over case,
-    length and non-ASCII letters. Plain values keep their text; others become `hint~digest`.
+    length and non-ASCII letters. Plain values keep their text, and others become `~` and their bytes
+    in hexadecimal. Only a value too long for that becomes `hint~digest`, which can't be read back.
     """
     text = f"CAST({quoted(name)} AS STRING)"
     hint = f"left(regexp_replace(lower({text}), '[^a-z0-9]+', '_'), {_HINT_LENGTH})"
-    return F.expr(f"IF({text} RLIKE {sql_text(_PLAIN_NAME)}, {text}, concat({hint}, '~', sha1({text})))")
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE {sql_text(_PLAIN_NAME)} THEN {text}
+             WHEN octet_length({text}) <= {MAX_SPELLED_BYTES} THEN concat('~', lower(hex({text})))
+             ELSE concat({hint}, '~', sha1({text})) END
+    """)
+
+
+def is_digest(folder: str | None) -> bool:
+    """Whether a `folder_name` is one that can't be read back."""
+    return folder is not None and folder.find("~") > 0
+
+
+def is_digest_sql(folder_column: str) -> str:
+    return f"coalesce(instr({quoted(folder_column)}, '~') > 1, false)"
+
+
+def folder_text_sql(folder_column: str) -> str:
+    """SQL for the text behind a `folder_name` that is no digest."""
+    folder = quoted(folder_column)
+    return f"IF(startswith({folder}, '~'), CAST(unhex(substr({folder}, 2)) AS STRING), {folder})"
 
 
 class Buckets(NamedTuple):

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tidemere.functions import json
-from tidemere.functions.names import folder_of, has_column
+from tidemere.functions.names import folder_of, has_column, quoted_list, unescaped_sql
 from tidemere.functions.partitions import WHOLE_TABLE
 from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, extend_columns, sample_files
-from tidemere.runtime import collect_metadata, empty_frame, materialize
+from tidemere.runtime import collect_metadata, empty_frame, materialize, small_frame
 from tidemere.sources.files import list_files
-from tidemere.sources.json_lines import MAX_COLUMNS, Path, read_json_lines
+from tidemere.sources.json_lines import MAX_COLUMNS, JsonSchema, Path, read_json_lines
 from tidemere.storage import Folder
 from tidemere.tables.catalog import CatalogEntry, Layout, Part
 from tidemere.tables.store import TableStore
@@ -24,10 +24,13 @@ from tidemere.tables.store import TableStore
 # Spark puts a line that it can't read into this column, so that it stays visible.
 MALFORMED_LINE = "_corrupt_record"
 
+FOLDER = "_folder"
+
 MAX_SAMPLED_FILES = 2_000_000
 
 _INVENTORY = "path array<string>, column_type string, first_crawl int, last_crawl int, type_conflict boolean"
-_FOLDERS = "folders"
+_FOUND_KINDS = "path array<string>, kinds array<string>"
+_FOLDERS, _KINDS = "folders", "kinds"
 _LEAF_TYPES = {
     json.ARRAY: T.ArrayType(T.StringType()),
     json.BOOLEAN: T.BooleanType(),
@@ -40,15 +43,27 @@ _LEAF_TYPES = {
 class JsonCrawler:
     """Keeps one JSON table registered as its files change.
 
-    New columns are added, nested ones too; a known column is never removed or retyped. Each folder
-    is a partition that is read with the table's one schema. What earlier crawls found is kept in
-    `state`, so a crawl needs to see only new files.
+    The files are listed as the text table `<name>_lines`, with each folder as a partition, and `<name>` is a view
+    that reads them strictly (see `JsonSchema.query`). Beside the members it has each line's `body`, whether it
+    `is_malformed`, and its `_folder` below the root.
+
+    New columns are added, nested ones too, and a known column is never removed. What earlier crawls found is
+    kept in `state`, so a crawl needs to see only new files.
+
+    Args:
+        declared: Members whose kind a job relies on, whatever a crawl finds.
+        widen: Whether a known column becomes a fraction or text once it holds such values. If not, it keeps its
+            type, and they read as null.
     """
 
-    def __init__(self, entry: CatalogEntry, root: Folder, state: Folder) -> None:
+    def __init__(
+        self, entry: CatalogEntry, root: Folder, state: Folder, declared: JsonSchema = JsonSchema(), widen: bool = True
+    ) -> None:
         self.entry = entry
         self.root = root
         self._state = TableStore(state)
+        self._declared = declared
+        self._widen = widen
 
     def inventory(self) -> DataFrame:
         """Every column found so far; see `extend_columns`. Crawls are numbered from 0."""
@@ -73,13 +88,33 @@ class JsonCrawler:
         found = materialize(discover_columns(lines), "columns")
         head = self._state.head()
         folders = head.notes.get(_FOLDERS, {}) | {folder: str(location) for folder, location in locations.items()}
-        commit = self._state.write(extend_columns(self.inventory(), found, head.number + 1), notes={_FOLDERS: folders})
-
-        known = collect_metadata(self.inventory().select("first_crawl", "path", "column_type"), "columns", MAX_COLUMNS)
-        schema = nested_schema({tuple(path): column_type for _, path, column_type in sorted(known)})
-        self.entry.sync(folder_layout(self.root, schema, folders, "json", commit.number))
+        kinds = {tuple(path): own for path, own in head.notes.get(_KINDS, [])}
+        for path, seen in collect_metadata(found.select("path", "kinds"), "columns", MAX_COLUMNS):
+            known = kinds.setdefault(tuple(path), seen)
+            if self._widen:
+                kinds[tuple(path)] = sorted({*known, *seen})
+        notes = {_FOLDERS: folders, _KINDS: list(kinds.items())}
+        commit = self._state.write(extend_columns(self.inventory(), found, head.number + 1), head, notes=notes)
+        self._register(folders, kinds, commit.number)
         return found
 
+    def _register(self, folders: Mapping[str, str], kinds: Mapping[Path, list[str]], version: int) -> None:
+        members = [path[0] for path in (*kinds, *self._declared.kinds)]
+        layout = folder_layout(self.root, T.StructType().add("body", "string"), folders, "text", version, members)
+        lines = lines_entry(self.entry)
+        lines.sync(layout)
+
+        found = small_frame(self.root.spark, [(list(path), own) for path, own in kinds.items()], _FOUND_KINDS)
+        below_root = f"substr({unescaped_sql('_metadata.file_path')}, {len(self.root.path) + 2})"
+        folder = unescaped_sql(f"regexp_extract({below_root}, '(.*)/')")
+        source = f"(SELECT {quoted_list(layout.schema.names)}, {folder} AS {FOLDER} FROM {lines})"
+        self.entry.define_view(self._declared.extended(found).query(source, [*layout.schema.names, FOLDER]))
+
+
+def lines_entry(crawled: CatalogEntry) -> CatalogEntry:
+    """The text table behind a table that a `JsonCrawler` has registered."""
+    return crawled.catalog.entry(crawled.database, f"{crawled.name}_lines")
+
 
 def nested_schema(column_types: Mapping[Path, str], parent: Path = ()) -> T.StructType:
     """The Spark schema for discovered columns. Of names that differ only in case, Spark can hold just the first."""
@@ -92,12 +127,17 @@ def nested_schema(column_types: Mapping[Path, str], parent: Path = ()) -> T.Stru
 
 
 def folder_layout(
-    root: Folder, schema: T.StructType, locations: Mapping[str, str], file_format: str, version: int = 0
+    root: Folder,
+    schema: T.StructType,
+    locations: Mapping[str, str],
+    file_format: str,
+    version: int = 0,
+    taken: Sequence[str] = (),
 ) -> Layout:
-    """A table whose partitions are the given folders, each with its location."""
+    """A table whose partitions are the given folders, each with its location. No partition column is `taken`."""
     if file_format == "json" and not has_column(schema.names, MALFORMED_LINE):
         schema = T.StructType([*schema, T.StructField(MALFORMED_LINE, T.StringType())])
-    keys, names = partition_names(locations, schema.names)
+    keys, names = partition_names(locations, [*schema.names, *taken])
     parts = {names[folder]: Part(location) for folder, location in locations.items()}
     schema = T.StructType([*schema, *(T.StructField(key, T.StringType()) for key in keys)])
     return Layout(root.path, schema, keys, parts or {WHOLE_TABLE: Part(root.path)}, version, file_format)

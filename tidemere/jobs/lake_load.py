@@ -8,14 +8,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tidemere.errors import UnusableSetting
+from tidemere.jobs.adoption import adopt_listed_table
 from tidemere.operators.merge import UPSERT_THEN_DELETE
-from tidemere.plans.load_plan import APPEND, COPY_ON_WRITE, INCREMENTAL, INITIAL, MERGE_ON_READ
-from tidemere.plans.settings import TableSettings
+from tidemere.plans.load_plan import APPEND, INCREMENTAL, INITIAL
+from tidemere.plans.settings import TableSettings, storage_type_of
 from tidemere.runtime import in_parallel
 from tidemere.sources.raw_zone import RawZone, SourceTable
 from tidemere.storage import Folder
 from tidemere.streaming.increments import for_new_files
 from tidemere.tables import AppendTable, Catalog, KeyedTable, Lake, Mark, MergeOnReadTable, TableSpec
+from tidemere.tables.spec import COPY_ON_WRITE, MERGE_ON_READ
 from tidemere.tables.store import Commit
 
 log = logging.getLogger(__name__)
@@ -35,7 +38,7 @@ def load_lake(
     raw: Folder,
     curated: Folder,
     settings: TableSettings,
-    storage_type: str = COPY_ON_WRITE,
+    storage_type: str | None = None,
     *,
     catalog: Catalog | None = None,
     only: Iterable[SourceTable] | None = None,
@@ -45,17 +48,23 @@ def load_lake(
 
     A table without a primary key is appended to. A keyed table that the catalog doesn't list is
     loaded in bulk; one that it lists gets the batch's upserts and then its deletes, by rewriting or,
-    with storage type 'MoR', in its log.
+    with storage type 'MoR', in its log. A plain Parquet table that the catalog lists in the table's
+    folder is taken over with its rows.
 
     Tables load side by side, each with a bookmark of its own, so a failure holds back only that
     table and is raised at the end. A run can be stopped at any point and simply started again.
 
     Args:
+        storage_type: Overrides the one in the settings. If a table is stored with the other, the whole run
+            is refused before it reads a file; see `convert_lake`.
         only: Load just these tables.
         on_loaded: Called once a table is written, before its bookmark advances.
     """
     zone = RawZone(raw)
     lake = Lake(curated, catalog or Catalog(raw.spark))
+    storage_type = storage_type_of(storage_type or settings.storage_type)
+    tables = list(zone.tables() if only is None else only)
+    _require_storage_type(lake, tables, storage_type)
 
     def load_table(table: SourceTable) -> list[TableLoad]:
         loads = []
@@ -67,17 +76,37 @@ def load_lake(
             if on_loaded:
                 on_loaded(loads[-1])
 
-        for_new_files(zone.folder(table), curated / _BOOKMARKS / table.schema_name / table.table_name, load_batch)
+        for_new_files(zone.folder(table), bookmark_of(lake, table), load_batch)
         return loads
 
-    per_table = in_parallel(raw.spark, load_table, zone.tables() if only is None else only)
+    per_table = in_parallel(raw.spark, load_table, tables)
     return [load for loads in per_table for load in loads]
 
 
-def _write(lake: Lake, spec: TableSpec, storage_type: str, changes: DataFrame, mark: Mark) -> tuple[str, Commit | None]:
+def bookmark_of(lake: Lake, table: SourceTable) -> Folder:
+    """The checkpoint in which the loader records which of a table's raw files it has read."""
+    return lake.root / _BOOKMARKS / table.schema_name / table.table_name
+
+
+def open_target(lake: Lake, spec: TableSpec, storage_type: str) -> AppendTable | KeyedTable | MergeOnReadTable:
+    """A table as the kind that the loader writes for this spec."""
     if not spec.keys:
-        return APPEND, AppendTable(lake, spec).append(changes, mark)
-    target = MergeOnReadTable(lake, spec) if storage_type == MERGE_ON_READ else KeyedTable(lake, spec)
+        return AppendTable(lake, spec)
+    return MergeOnReadTable(lake, spec) if storage_type == MERGE_ON_READ else KeyedTable(lake, spec)
+
+
+def _require_storage_type(lake: Lake, tables: list[SourceTable], storage_type: str) -> None:
+    other = COPY_ON_WRITE if storage_type == MERGE_ON_READ else MERGE_ON_READ
+    kinds = in_parallel(lake.root.spark, lambda table: lake.kind_of(*table), tables)
+    if differing := [str(table) for table, kind in zip(tables, kinds) if kind == other]:
+        raise UnusableSetting(f"the storage type is {storage_type}, but {', '.join(differing)} must first be converted")
+
+
+def _write(lake: Lake, spec: TableSpec, storage_type: str, changes: DataFrame, mark: Mark) -> tuple[str, Commit | None]:
+    target = open_target(lake, spec, storage_type)
+    adopt_listed_table(target.store, spec)
+    if isinstance(target, AppendTable):
+        return APPEND, target.append(changes, mark)
     if not target.exists():
         return INITIAL, target.bulk_load(changes, mark)
     if isinstance(target, MergeOnReadTable):

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemere.errors import IncompatibleSchema
 from tidemere.functions.names import folder_of
 from tidemere.jobs.crawler import MAX_SAMPLED_FILES, folder_layout, nested_schema
 from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, sample_files
 from tidemere.operators.folders import group_folders
-from tidemere.operators.schema import merge_schemas
+from tidemere.operators.schema import merge_schemas, reads_in_place
 from tidemere.runtime import collect_metadata, in_parallel, materialize, small_frame
 from tidemere.sources.files import list_files, read_files
 from tidemere.sources.footers import describe_parquet_files
@@ -118,8 +119,13 @@ def _describe_folders(files: DataFrame, sample: DataFrame, json_files: Mapping[s
 
 
 def _parquet_schema(spark: SparkSession, folders: Sequence[Row]) -> StructType:
+    """Raises `IncompatibleSchema`, rather than have a table listed whose files Spark can't all read with one schema."""
     one_per_footer = dict(example for folder in folders for example in folder.examples)
-    return reduce(merge_schemas, (read_files(spark, [file]).schema for file in sorted(one_per_footer.values())))
+    schemas = {file: read_files(spark, [file]).schema for file in sorted(one_per_footer.values())}
+    merged = reduce(merge_schemas, schemas.values())
+    if unreadable := [file for file, schema in schemas.items() if not reads_in_place(schema, merged)]:
+        raise IncompatibleSchema(f"{unreadable[0]} can't be read as {merged.simpleString()}; load its table instead")
+    return merged
 
 
 def _json_schema(spark: SparkSession, folders: Sequence[Row], json_files: Mapping[str, list[str]]) -> StructType:

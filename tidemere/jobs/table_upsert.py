@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tidemere.errors import UnusableSetting
+from tidemere.jobs.crawler import lines_entry
 from tidemere.plans.job_specs import JobSpec, with_separate_targets
 from tidemere.runtime import in_parallel, materialize
 from tidemere.sources.files import KEEP_OLD_FILES
 from tidemere.storage import Folder
 from tidemere.streaming.increments import reading_once, run_stream
 from tidemere.tables import Catalog, KeyedTable, Lake, Mark
+from tidemere.tables.catalog import CatalogEntry
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,8 @@ def upsert_table(
 ) -> KeyedTable:
     """Merge a raw table into `target_folder/<datasource>/<database>/<table>`, deletes included.
 
+    If the job asks for a number of `key_buckets`, or with 0 for none, a stored target is first given that number.
+
     Args:
         bookmark: Merge only the files that no finished run has read. By default the whole raw table
             is read, which is safe to repeat.
@@ -54,16 +58,31 @@ def upsert_table(
         if on_merged:
             on_merged(target)
 
+    if job.key_buckets is not None:
+        target.rebucket()
     if bookmark:
-        arrivals = catalog.spark.readStream.options(**KEEP_OLD_FILES).table(str(source))
-        run_stream(arrivals, target.store.folder / "_bookmark", reading_once(merge))
+        files, parse = _streamable(source)
+        arrivals = catalog.spark.readStream.options(**KEEP_OLD_FILES).table(str(files))
+        run_stream(parse(arrivals), target.store.folder / "_bookmark", reading_once(merge))
     else:
-        catalog.spark.catalog.refreshTable(str(source))
-        target.rejected.clear()
-        merge(materialize(source.read(), "parsed") if job.parse_once else source.read())
+        catalog.spark.catalog.refreshTable(str(_streamable(source)[0]))
+        with target.rejected.renewing():
+            merge(materialize(source.read(), "parsed") if job.parse_once else source.read())
     return target
 
 
+def _streamable(source: CatalogEntry) -> tuple[CatalogEntry, Callable[[DataFrame], DataFrame]]:
+    """The table that lists a raw table's files, and what makes the raw table's rows of that one's.
+
+    A crawled JSON table is a view of its lines, and Spark neither streams nor refreshes through a view.
+    """
+    lines, query = lines_entry(source), source.describe().get("view_text", "")
+    if str(lines) not in query:
+        return source, lambda rows: rows
+    template = query.replace("{", "{{").replace("}", "}}").replace(str(lines), "{lines}")
+    return lines, lambda rows: rows.sparkSession.sql(template, lines=rows.select("*", "_metadata"))
+
+
 def upsert_tables(
     jobs: Iterable[JobSpec], target_folder: Folder, *, catalog: Catalog | None = None, bookmark: bool = False
 ) -> list[JobOutcome]:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tidemere.errors import UnusableSetting
+from tidemere.jobs.lake_load import open_target
 from tidemere.jobs.reconciliation import reconcile
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
 from tidemere.plans.settings import TableSettings
@@ -14,23 +15,18 @@ from tidemere.runtime import Result, in_parallel
 from tidemere.sources.raw_zone import SourceTable
 from tidemere.tables import AppendTable, KeyedTable, Lake, MergeOnReadTable, NewestWinsTable, TableSpec
 from tidemere.tables.keyed import MAX_SMALL_FILES
-from tidemere.tables.loads import LOAD_NO
 from tidemere.tables.merge_on_read import LOG_FOLDER
 from tidemere.tables.quarantine import QUARANTINE_FOLDER
+from tidemere.tables.spec import NEWEST_WINS
 from tidemere.tables.store import Commit, TableStore
 
 LoadedTable = AppendTable | KeyedTable | MergeOnReadTable | NewestWinsTable
 
 
 def open_table(lake: Lake, spec: TableSpec) -> LoadedTable:
-    """A table that the lake loader or a stream has written, as the kind that its folder shows it to be."""
-    if not spec.keys:
-        return AppendTable(lake, spec)
-    if (lake.folder(spec) / LOG_FOLDER).exists():
-        return MergeOnReadTable(lake, spec)
-    if LOAD_NO in TableStore(lake.folder(spec)).head().partition_by:
-        return NewestWinsTable(lake, spec)
-    return KeyedTable(lake, spec)
+    """A table that the lake loader or a stream has written, as the kind that its commits record."""
+    kind = lake.kind_of(spec.database, spec.name)
+    return NewestWinsTable(lake, spec) if kind == NEWEST_WINS else open_target(lake, spec, kind)
 
 
 def sync_catalog(lake: Lake, settings: TableSettings) -> list[SourceTable]:

@@ -17,9 +17,6 @@ DAYS_PER_WEEK = 7
 HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 MIN_TRAINING_HOURS = HOURS_PER_DAY
 
-# Volumes drift, so older weeks than this say little about the next.
-TRAINING_WEEKS = 8
-
 # An hour with more than this many times its typical rows is a flood.
 FLOOD_FACTOR = 3
 
@@ -30,7 +27,7 @@ _FORECAST = "schema_name string, table_name string, hour_start timestamp_ntz, ac
 
 
 def backtest_weekly_volume(changes: DataFrame) -> DataFrame:
-    """Hold out the last week of arrivals and predict it from the hours before.
+    """Hold out the last week of arrivals and predict it from all the hours before.
 
     Returns `actual_rows` and `predicted_rows` per source table and held-out `hour_start`, or no
     rows if less than a day is left to learn from. All tables share one span of hours, and an hour
@@ -43,7 +40,7 @@ def backtest_weekly_volume(changes: DataFrame) -> DataFrame:
         return empty_frame(changes.sparkSession, _FORECAST)
 
     held_out_from = last - HOURS_PER_WEEK + 1
-    hours = _every_hour(counts, max(first, held_out_from - TRAINING_WEEKS * HOURS_PER_WEEK), last)
+    hours = _every_hour(counts, first, last)
     model = _with_weekday_factor(_with_daily_profile(_with_training_rows(hours, held_out_from)))
     return model.where(F.col("hour") >= held_out_from).select(
         *SOURCE_TABLE,
@@ -57,7 +54,7 @@ def _every_hour(counts: DataFrame, first: int, last: int) -> DataFrame:
     """One row per table and hour of a span. A table's hours share a task, which serves all later windows."""
     span = F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))
     zeros = counts.select(*SOURCE_TABLE).distinct().withColumn("hour", F.explode(span))
-    both = counts.where(F.col("hour").between(first, last)).unionByName(zeros.withColumn("actual_rows", F.lit(0)))
+    both = counts.unionByName(zeros.withColumn("actual_rows", F.lit(0)))
     return both.repartition(*SOURCE_TABLE).groupBy(*SOURCE_TABLE, "hour").agg(F.sum("actual_rows").alias("actual_rows"))
 
 

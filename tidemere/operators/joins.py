@@ -7,12 +7,16 @@ a hot key over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemere.functions.names import columns, quoted
 from tidemere.functions.partitions import Buckets
 
+# A key with more rows than this is kept out of a shuffle by ranges, which couldn't split it.
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 10_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns and keep the left side's copy of them."""
@@ -40,6 +44,25 @@ def split_by_few_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> t
     return join_on(rows, known, keys, "left_anti"), join_on(rows, known, keys, "left_semi")
 
 
+def without_keys_in_order(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`without_keys_of`, in one shuffle that leaves each task few values of the first key, ready to be written by it.
+
+    Rows and keys are dealt out by ranges, which gives each value as many tasks as its size needs. The rows of
+    the hottest keys, found by a narrow count, stay where they are and meet their keys by a broadcast.
+    """
+    counts = rows.groupBy(columns(keys)).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > HOT_KEY_ROWS)
+    hottest = counts.orderBy(F.desc("_n_rows")).limit(MAX_HOT_KEYS).toArrow()
+    known, unmoved = others.select(columns(keys)).distinct(), rows.limit(0)
+    if hottest.num_rows:
+        hot = rows.sparkSession.createDataFrame(hottest, counts.schema)
+        rows, of_hot_keys = split_by_few_keys(rows, hot, keys)
+        unmoved = split_by_few_keys(of_hot_keys, split_by_few_keys(known, hot, keys)[1], keys)[0]
+    both = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    is_known = F.max("_known").over(Window.partitionBy(*columns(keys)))
+    marked = both.repartitionByRange(*columns(keys)).withColumn("_known", is_known)
+    return marked.where(F.col("_known").isNull()).drop("_known").unionByName(unmoved)
+
+
 def split_by_bucket(
     bucketed: DataFrame, others: DataFrame, keys: Sequence[str], buckets: Buckets
 ) -> tuple[DataFrame, DataFrame]:

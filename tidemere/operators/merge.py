@@ -147,14 +147,12 @@ class MergePolicy:
         """The changes that have an effect."""
         return changes.where(is_one_of(self.acts_on))
 
-    def apply_to_met(
-        self, met: DataFrame, others: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking
-    ) -> DataFrame:
-        """`apply` to the stored rows of `met`, which all have an acting change, and of `others`, which may.
+    def apply_to_met(self, met: DataFrame, changes: DataFrame, keys: Sequence[str], ranking: Ranking) -> DataFrame:
+        """`apply` to stored rows that all have an acting change.
 
-        Most policies replace or remove a met row whole, and then don't read it at all.
+        Most policies replace or remove such a row whole, and then don't read it at all.
         """
-        return self.apply(others.unionByName(met) if self.reads_stored else others, changes, keys, ranking)
+        return self.apply(met if self.reads_stored else met.limit(0), changes, keys, ranking)
 
 
 UPSERT = MergePolicy(upsert, frozenset({ChangeKind.UPSERT}))

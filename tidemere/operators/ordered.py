@@ -112,7 +112,7 @@ def _cut_points(
 ) -> tuple[DataFrame | None, int]:
     """The ascending cut positions of each hot key, and the length of the longest such list.
 
-    There are at most `MAX_SLICES` cuts in all, which bounds both the sample and the broadcast.
+    Slices are so large that there are about `MAX_SLICES` at most, which bounds the sample and the broadcast.
     They are fixed once, so that a retried task puts every row into the same slice.
     """
     spark = rows.sparkSession
@@ -132,7 +132,6 @@ def _cut_points(
         .where(F.col(_SLICE) > 0)
         .groupBy(*columns(keys), _SLICE)
         .agg(F.min("_position").alias("_position"))
-        .limit(MAX_SLICES)
         .groupBy(columns(keys))
         .agg(F.sort_array(F.collect_list("_position")).alias(_CUTS))
     )

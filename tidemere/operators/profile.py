@@ -24,7 +24,7 @@ class BatchProfile:
     """What a batch holds.
 
     Attributes:
-        key_bytes: The measured size of the keys, repeats included, for each kind of change and each
+        key_bytes: An upper bound on the size of the distinct keys, for each kind of change and each
             label under which it occurs. A label names a partition or a delivery.
         broadcast_limit: How many bytes the session allows to be broadcast.
     """
@@ -61,15 +61,22 @@ def profile_batch(
 ) -> BatchProfile:
     """Profile a batch by the columns in `by`, naming each of their groups with the expression `label`.
 
-    Only the key, op and `by` columns are read, and one row per group and kind is fetched.
+    Only the key, op and `by` columns are read, and one row per group and kind is fetched. Repeats of a key
+    are counted at first, which needs no shuffle of keys, and left out only if they might be what exceeds the limit.
     """
-    key_bytes = " + ".join(_size_sql(changes.schema[name]) for name in (*keys, *by))
-    groups = changes.groupBy(change_kind(keys).alias("_kind"), *columns(by)).agg(F.expr(f"sum({key_bytes}) AS _bytes"))
-    fetched = collect_metadata(groups.select("_kind", F.lit(label), "_bytes"), "groups in one batch")
-    sizes: Counter = Counter()
-    for kind, name, size in fetched:
-        sizes[ChangeKind(kind), name] += size
-    return BatchProfile(sizes, broadcast_limit(changes.sparkSession))
+    names, limit = list(dict.fromkeys([*keys, *by])), broadcast_limit(changes.sparkSession)
+    key_bytes = " + ".join(_size_sql(changes.schema[name]) for name in names)
+
+    def measure(rows: DataFrame) -> BatchProfile:
+        groups = rows.groupBy("_kind", *columns(by)).agg(F.expr(f"sum({key_bytes}) AS _bytes"))
+        sizes: Counter = Counter()
+        for kind, name, size in collect_metadata(groups.select("_kind", F.lit(label), "_bytes"), "groups in one batch"):
+            sizes[ChangeKind(kind), name] += size
+        return BatchProfile(sizes, limit)
+
+    narrow = changes.select(change_kind(keys).alias("_kind"), *columns(names))
+    profile = measure(narrow)
+    return profile if profile.is_small or limit < 0 else measure(narrow.distinct())
 
 
 def _size_sql(field: T.StructField) -> str:

@@ -27,6 +27,7 @@ METADATA_COLUMNS = (
     "primary_key_column",
     "duplicate_ranking_column",
 )
+KEY_BUCKETS_COLUMN = "key_buckets"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,8 @@ class JobSpec:
         primary_key: Column names, separated by commas.
         parse_once: For a raw table that is costly to read, such as JSON: copy it to Parquet scratch
             space before the merge passes over it.
-        shares_source: Other jobs read the same raw table. The job's name then ends its catalog name,
-            and names a folder of its own below `target_path`.
+        shares_name: Another job has the same target database and table. This one's name then ends its catalog name.
+        shares_path: Another job has the same `target_path`. This one then has a folder of its own below that.
     """
 
     name: str
@@ -53,7 +54,8 @@ class JobSpec:
     key_buckets: int | None = None
     parallelism: int | None = None
     parse_once: bool = False
-    shares_source: bool = False
+    shares_name: bool = False
+    shares_path: bool = False
 
     @property
     def target_database(self) -> str:
@@ -68,12 +70,8 @@ class JobSpec:
     @property
     def target_entry(self) -> str:
         """The target's name in the catalog. It gets a suffix where it would displace its own source."""
-        same_database = self.target_database == self.source_database
-        return f"{self._target_table}_{PROCESSED_LAYER}" if same_database else self._target_table
-
-    @property
-    def _target_table(self) -> str:
-        return f"{self.source_table}/{legal_name(self.name)}" if self.shares_source else self.source_table
+        name = f"{self.source_table}_{self.name}" if self.shares_name else self.source_table
+        return f"{name}_{PROCESSED_LAYER}" if self.target_database == self.source_database else name
 
     def table_spec(self) -> TableSpec:
         """The target, which keeps the source's columns as they are. Refuses an incomplete job."""
@@ -82,7 +80,7 @@ class JobSpec:
             raise UnusableSetting(f"job {self.name} lacks {', '.join(missing)}")
         return TableSpec(
             self.target_database,
-            self._target_table,
+            f"{self.source_table}/{legal_name(self.name)}" if self.shares_path else self.source_table,
             split_names(self.primary_key),
             key_buckets=self.key_buckets,
             ranking=self.ranking,
@@ -95,13 +93,14 @@ class JobSpec:
 
 
 def load_job_specs(metadata: DataFrame) -> list[JobSpec]:
-    """The jobs in a table with `METADATA_COLUMNS`, by name."""
-    jobs = [JobSpec(*row) for row in collect_metadata(metadata.select(*METADATA_COLUMNS), "jobs")]
-    return sorted(jobs, key=lambda job: job.name)
+    """The jobs, by name, in a table with `METADATA_COLUMNS` and perhaps a `KEY_BUCKETS_COLUMN`."""
+    buckets = KEY_BUCKETS_COLUMN if KEY_BUCKETS_COLUMN in metadata.columns else "NULL"
+    rows = collect_metadata(metadata.selectExpr(*METADATA_COLUMNS, f"CAST({buckets} AS INT)"), "jobs")
+    return sorted((JobSpec(*row[:-1], key_buckets=row[-1]) for row in rows), key=lambda job: job.name)
 
 
 def with_separate_targets(jobs: Iterable[JobSpec]) -> list[JobSpec]:
-    """The jobs, with `shares_source` set on those that would otherwise write the same catalog table."""
-    targets = [(job, f"{job.target_database}.{job.source_table}".lower()) for job in jobs]
-    writers = Counter(target for _, target in targets)
-    return [replace(job, shares_source=True) if writers[target] > 1 else job for job, target in targets]
+    """The jobs, with `shares_name` and `shares_path` set on those that would otherwise write the same table."""
+    named = [(job, f"{job.target_database}.{job.source_table}".lower()) for job in jobs]
+    names, paths = Counter(name for _, name in named), Counter(job.target_path for job, _ in named)
+    return [replace(job, shares_name=names[name] > 1, shares_path=paths[job.target_path] > 1) for job, name in named]

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tidemere.functions.envelope import SOURCE_TABLE
 from tidemere.operators.monitoring import changed_tables
 from tidemere.plans.settings import parse_settings, setting_name
-
-# The storage types. Anything but exactly 'MoR' is treated as copy-on-write.
-COPY_ON_WRITE, MERGE_ON_READ = "CoW", "MoR"
+from tidemere.tables.spec import COPY_ON_WRITE, MERGE_ON_READ
 
 # The load modes.
 APPEND, INITIAL, INCREMENTAL, INVALID = "append", "initial", "incremental", "invalid"

@@ -13,6 +13,7 @@ from tidemere.functions import json
 from tidemere.runtime import collect_metadata
 from tidemere.sources.raw_zone import SourceTable
 from tidemere.tables import TableSpec
+from tidemere.tables.spec import COPY_ON_WRITE, MERGE_ON_READ
 
 # A table's setting is named by this prefix and `schema.table`, and has these members. Case matters.
 SETTING_PREFIX = "lakehouse-table-"
@@ -20,6 +21,14 @@ PRIMARY_KEY_MEMBER = "primaryKey"
 PARTITION_KEY_MEMBER = "partitionKey"
 KEY_BUCKETS_MEMBER = "keyBuckets"
 
+# The setting that holds the storage type of all keyed tables, as plain text.
+STORAGE_TYPE_SETTING = "lakehouse-storage-type"
+
+
+def storage_type_of(text: str | None) -> str:
+    """Anything but exactly 'MoR' means copy-on-write."""
+    return MERGE_ON_READ if text == MERGE_ON_READ else COPY_ON_WRITE
+
 
 def setting_name() -> Column:
     """The name of the setting for a row's source table."""
@@ -56,11 +65,16 @@ class TableSettings:
     """The settings of all tables, fetched once per run."""
 
     by_name: Mapping[str, Row]
+    storage_type: str = COPY_ON_WRITE
 
     @classmethod
     def load(cls, settings: DataFrame) -> TableSettings:
         """Fetch them from a table of `setting_name` and `setting_value`."""
-        return cls({row.setting_name: row for row in collect_metadata(parse_settings(settings), "table settings")})
+        of_lake = settings.where(F.col("setting_name") == STORAGE_TYPE_SETTING).select("setting_name", "setting_value")
+        wanted = parse_settings(settings).unionByName(of_lake, allowMissingColumns=True)
+        by_name = {row.setting_name: row for row in collect_metadata(wanted, "table settings")}
+        storage = by_name.pop(STORAGE_TYPE_SETTING, None)
+        return cls(by_name, storage_type_of(storage.setting_value if storage else None))
 
     def spec(self, table: SourceTable, columns: Sequence[str] | None = None) -> TableSpec:
         """The target for a source table. Without a setting it is append-only and unpartitioned.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.functions.json import ARRAY, BIGINT, BOOLEAN, DOUBLE, IDENTIFIER, STRING
-from tidemere.jobs.crawler import JsonCrawler
+from tidemere.jobs.crawler import FOLDER, JsonCrawler
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.jobs.table_upsert import upsert_table
 from tidemere.operators.discovery import discover_columns, sample_lines
@@ -34,13 +34,9 @@ DEVICE_JOB = JobSpec(
 _MERGE_MEMBERS = {"device_id": IDENTIFIER, "ts": BIGINT, "Op": STRING}
 
 
-def _parsing_tasks(work: Workspace) -> int | None:
-    """Parsing costs far more than reading, so every core gets a share even of a small table."""
-    return tasks_to_spread_over(work.data.location("device_lines"), bytes_per_task=128 * 2**10)
-
-
 def _ready_to_parse(work: Workspace, lines: DataFrame) -> DataFrame:
-    tasks = _parsing_tasks(work)
+    """Parsing costs far more than reading, so every core gets a share even of a small table."""
+    tasks = tasks_to_spread_over(work.data.location("device_lines"), bytes_per_task=128 * 2**10)
     return lines.repartition(tasks) if tasks else lines
 
 
@@ -57,15 +53,13 @@ def _register_typed_view(work: Workspace, schema: JsonSchema) -> CatalogEntry:
     """List the captured lines in the raw database, and over them the device table with this schema."""
     lines = work.raw_table(DEVICE_JOB.source_database, "device_lines")
     devices = work.catalog.entry(DEVICE_JOB.source_database, DEVICE_JOB.source_table)
-    tasks = _parsing_tasks(work)
-    source = f"(SELECT /*+ REPARTITION({tasks}) */ * FROM {lines})" if tasks else str(lines)
-    devices.define_view(schema.query(source, lines.read().columns))
+    devices.define_view(schema.query(str(lines), lines.read().columns))
     return devices
 
 
-def _device_crawler(work: Workspace) -> JsonCrawler:
+def _device_crawler(work: Workspace, **options) -> JsonCrawler:
     entry = work.catalog.entry(DEVICE_JOB.source_database, DEVICE_JOB.source_table)
-    return JsonCrawler(entry, work.raw.root.create(), work.root / "crawler")
+    return JsonCrawler(entry, work.raw.root.create(), work.root / "crawler", **options)
 
 
 def _with_at_least(rows: DataFrame, schema: str) -> DataFrame:
@@ -105,17 +99,46 @@ def catalog_read_json_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crawl the lines, register them as a raw table, and upsert that table into the processed layer.
+    """Crawl all lines, register them as a raw table, and upsert that table into the processed layer.
 
     Lines without a usable device id are set aside with their text. Returns each live device's latest line.
     """
     work = Workspace(spark, sf_dir)
     relied_on = JsonSchema.declare({**_MERGE_MEMBERS, "model": STRING, "app.version": STRING})
-    _register_typed_view(work, relied_on.extended(discover_columns(_sampled_lines(work))))
+    found = discover_columns(_ready_to_parse(work, work.data.table("device_lines")))
+    _register_typed_view(work, relied_on.extended(found))
     devices = upsert_table(DEVICE_JOB, work.lake.root, catalog=work.catalog)
     return devices.read().selectExpr("device_id", "line_id", "ts", "Op AS op", "model", "app.version AS app_version")
 
 
+def raw_to_processed_recrawl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Crawl real JSON files and upsert their table, and do both again after more files have landed.
+
+    Crawler and job see only the files, so ties are broken by folder and text. The second crawl adds columns and
+    lets `battery` hold fractions. Returns each live device's latest line, and each line that was set aside.
+    """
+    work = Workspace(spark, sf_dir)
+    relied_on = {**_MERGE_MEMBERS, "model": STRING, "screen.width": BIGINT}
+    declared = JsonSchema.declare(relied_on, may_widen={"battery": BIGINT})
+    job = replace(DEVICE_JOB, tie_break=f"{FOLDER},body")
+    for lines in _two_deliveries(work):
+        write_json_folders(lines, work.raw.root)
+        _device_crawler(work, declared=declared).crawl(per_folder=None)
+        devices = upsert_table(job, work.lake.root, catalog=work.catalog)
+
+    stored = devices.read().selectExpr(
+        "device_id",
+        f"{FOLDER} AS folder",
+        "ts",
+        "model",
+        "double(battery) AS battery",
+        "screen.width AS screen_width",
+        "string(NULL) AS rejected_body",
+    )
+    rejected = _with_at_least(devices.rejected.read(), "body string").selectExpr("body AS rejected_body")
+    return stored.unionByName(rejected, allowMissingColumns=True)
+
+
 def crawl_raw_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Discover the table's columns from a sample of each folder's files, and register table and folders.
 
@@ -135,7 +158,7 @@ def crawl_merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     the crawls that found it, and whether they disagree.
     """
     work = Workspace(spark, sf_dir)
-    crawler = _device_crawler(work)
+    crawler = _device_crawler(work, widen=False)
     for lines in _two_deliveries(work):
         crawler.crawl_lines(_ready_to_parse(work, lines), write_json_folders(lines, work.raw.root))
 

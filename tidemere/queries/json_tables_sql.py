@@ -16,7 +16,8 @@ _DOCUMENTS = """(
 )"""
 
 _DEVICES = f"""(
-    SELECT line_id, batch_no, doc, doc IS NULL AS is_malformed, {_member("device_id", f"{_TEXT}, {_INTEGER}")},
+    SELECT line_id, batch_no, body, regexp_extract(file_path, '(.*)/', 1) AS folder,
+           doc, doc IS NULL AS is_malformed, {_member("device_id", f"{_TEXT}, {_INTEGER}")},
            {_member("ts", _INTEGER, "BIGINT")}, {_member("Op", _TEXT)}, {_member("model", _TEXT)},
            {_member("battery", _INTEGER + ", 'DOUBLE'", "DOUBLE")}, {_member("pairing_word", _TEXT)},
            {_member("app.version", _TEXT)}, {_member("app.channel", _TEXT)},
@@ -43,6 +44,13 @@ def _members(lines: str) -> str:
     )"""
 
 
+RAW_TO_PROCESSED_RECRAWL_SQL = f"""
+SELECT device_id, folder, ts, model, battery, screen_width, NULL::VARCHAR AS rejected_body
+FROM {latest(_DEVICES, "device_id", "device_id IS NOT NULL", "ts DESC NULLS LAST, folder DESC, body DESC")}
+WHERE {NOT_DELETE}
+UNION ALL BY NAME SELECT body AS rejected_body FROM {_DEVICES} WHERE device_id IS NULL
+"""
+
 CATALOG_READ_JSON_TABLE_SQL = f"""
 SELECT line_id, is_malformed, device_id, ts, model, battery, app_version, app_channel, screen_width, n_codecs
 FROM {_DEVICES}

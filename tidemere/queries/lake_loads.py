@@ -1,6 +1,7 @@
 """The lake loader as a whole, and each of its ways to load a table."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 from tidemere.errors import LakeError
 from tidemere.functions.envelope import SOURCE_TABLE
 from tidemere.functions.partitions import partition_label
+from tidemere.jobs.conversion import rebuild_lake
 from tidemere.jobs.lake_load import TableLoad, load_lake
 from tidemere.operators.merge import UPSERT_THEN_DELETE
-from tidemere.plans.load_plan import COPY_ON_WRITE, MERGE_ON_READ
+from tidemere.plans.settings import TableSettings
 from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS_BY_MARKET, RATING_KEY, SCHEMAS
 from tidemere.queries.workspace import PlannedStop, Workspace, deliveries, named_after, stack, stop_now
-from tidemere.runtime import in_parallel, meanwhile, small_frame
+from tidemere.runtime import collect_metadata, in_parallel, meanwhile, small_frame
 from tidemere.sources.files import read_files
 from tidemere.sources.raw_zone import SourceTable
 from tidemere.streaming.sinks import append_by_table
 from tidemere.tables import AppendTable, KeyedTable, Mark, TableSpec
 from tidemere.tables.catalog import UNTOUCHED
 from tidemere.tables.loads import LOAD_NO
+from tidemere.tables.spec import COPY_ON_WRITE, MERGE_ON_READ
 
 _ACCOUNT_TABLE = SourceTable("members", "account")
 _CHANGE = "change_id bigint, update_ts_dms timestamp_ntz"
@@ -30,13 +33,12 @@ _RATING_ROWS = (
 )
 
 
-class _Loader(Workspace):
+class Loader(Workspace):
     """A workspace with the lake loader set up for it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, storage_type: str = COPY_ON_WRITE) -> None:
         super().__init__(spark, data_dir)
-        self.settings = self.data.settings()
-        self.storage_type = storage_type
+        self.settings = replace(self.data.settings(), storage_type=storage_type)
 
     def store_accounts(self) -> None:
         """Put the accounts that are already loaded into the lake, laid out as their setting says."""
@@ -48,9 +50,7 @@ class _Loader(Workspace):
         self.raw.folder(_ACCOUNT_TABLE).create()
 
     def run(self, **options) -> list[TableLoad]:
-        return load_lake(
-            self.raw.root, self.lake.root, self.settings, self.storage_type, catalog=self.catalog, **options
-        )
+        return load_lake(self.raw.root, self.lake.root, self.settings, catalog=self.catalog, **options)
 
     def read_targets(self, suffix: str = "") -> dict[SourceTable, DataFrame]:
         """The rows behind each catalog name that is a source table's name with this suffix."""
@@ -66,7 +66,7 @@ def lake_load_copy_on_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     then appended to, loaded in bulk, or given its upserts and deletes by a rewrite. Returns one row per
     stored row of all tables, with the label of its partition.
     """
-    loader = _Loader(spark, sf_dir)
+    loader = Loader(spark, sf_dir)
     arrivals = deliveries(loader.raw, loader.data.feeds(), last_batches=[1, 12])
     with meanwhile(spark, loader.store_accounts):
         next(arrivals)
@@ -88,7 +88,7 @@ def lake_load_merge_on_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     catalog name: a keyed table's first load as `<table>_ro` and its current state as `<table>_rt`, and a
     table without a key under its own name.
     """
-    loader = _Loader(spark, sf_dir, MERGE_ON_READ)
+    loader = Loader(spark, sf_dir, MERGE_ON_READ)
     for _ in deliveries(loader.raw, loader.data.feeds(), last_batches=[1, 12]):
         loader.run()
 
@@ -107,7 +107,7 @@ def lake_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     At the stop one keyed and one append-only table are written but not yet bookmarked, and the other tables
     are untouched. Returns how often each change is stored in the end.
     """
-    loader = _Loader(spark, sf_dir)
+    loader = Loader(spark, sf_dir)
     arrivals = deliveries(loader.raw, loader.data.feeds(), last_batches=[0])
     next(arrivals)
     loader.run()
@@ -124,6 +124,35 @@ def lake_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.groupBy(stored.columns).agg(F.count("*").alias("n_copies"))
 
 
+def lake_rebuild_changed_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the deliveries up to 12 before any table has a setting, rebuild those that then get one, and go on.
+
+    Without a setting every table is appended to, which keeps deletes and outdated rows. Returns one row per stored
+    row of all tables, with the label of its partition and whether its table was rebuilt.
+    """
+    loader = Loader(spark, sf_dir)
+    settings, loader.settings = loader.settings, TableSettings({})
+    arrivals = deliveries(loader.raw, loader.data.feeds(), last_batches=[12])
+    next(arrivals)
+    loader.run()
+
+    loader.settings = settings
+    rebuilt = rebuild_lake(loader.lake, settings)
+    if again := rebuild_lake(loader.lake, settings):
+        raise LakeError(f"a second rebuild rewrote {again}")
+    next(arrivals)
+    loader.run()
+
+    labelled = (
+        rows.withColumns(
+            {"partition_path": partition_label(settings.spec(table).partition_by), "rebuilt": F.lit(table in rebuilt)}
+        )
+        for table, rows in loader.read_targets().items()
+    )
+    shown = "schema_name string, table_name string, change_id bigint, partition_path string, rebuilt boolean"
+    return stack(spark, labelled, shown)
+
+
 def _load_ratings(spark: SparkSession, data_dir: str, *, clean: bool) -> DataFrame:
     work = Workspace(spark, data_dir)
     sources = work.raw.land(work.data.table("rating_changes"))
@@ -221,6 +250,26 @@ def catalog_sync_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def catalog_read_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the account feed by market, then read each market by the catalog name and a plain filter, as analysts do.
+
+    Returns per market its accounts, their balance and latest change, and how many partitions the read opened.
+    """
+    work = Workspace(spark, sf_dir)
+    accounts = work.stored_accounts(ACCOUNTS_BY_MARKET)
+    accounts.merge(work.data.table("account_changes"), UPSERT_THEN_DELETE)
+
+    def read_market(market: str | None) -> tuple:
+        rows = accounts.read().where(F.col("market").eqNullSafe(market))
+        totals = rows.agg(F.count("*"), F.zeroifnull(F.sum("balance_cents")), F.max("change_id")).first()
+        return market, *totals, len({file.rpartition("/")[0] for file in rows.inputFiles()})
+
+    named = work.data.table("account_stored").select("market").union(work.data.table("account_changes")[["market"]])
+    markets = [row.market for row in collect_metadata(named.distinct(), "partitions")]
+    shown = "market string, n_rows bigint, balance_cents bigint, last_change_id bigint, n_partitions_opened int"
+    return small_frame(spark, in_parallel(spark, read_market, markets), shown)
+
+
 def _append_plays_in_two_runs(work: Workspace) -> dict[SourceTable, AppendTable]:
     plays = work.data.table("play_changes")
     append = append_by_table(work.lake, partition_by="play_date")
@@ -259,7 +308,7 @@ def append_table_consolidation(spark: SparkSession, sf_dir: str) -> DataFrame:
     def consolidate(table: SourceTable) -> DataFrame:
         before = targets[table].store.read().withColumn("after", F.lit(False))
         targets[table].consolidate()
-        return named_after(table, before.unionByName(targets[table].read().withColumn("after", F.lit(True))))
+        return named_after(table, before.unionByName(targets[table].store.read().withColumn("after", F.lit(True))))
 
     both = stack(spark, in_parallel(spark, consolidate, targets), f"{_PLAY_PARTITION}, {LOAD_NO} int, after boolean")
     after, n_rows = F.col("after"), F.col("count")

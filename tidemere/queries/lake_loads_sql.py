@@ -1,5 +1,6 @@
 """The results of `lake_loads` in DuckDB SQL."""
 
+from tidemere.functions.partitions import MAX_SPELLED_BYTES
 from tidemere.queries.common_sql import (
     ACCOUNT,
     ACCOUNT_CHANGES,
@@ -12,11 +13,22 @@ from tidemere.queries.common_sql import (
 )
 
 _IDENTITY = "schema_name, table_name, key_values, partition_value"
-_STORED = f"{_IDENTITY}, partition_key, change_id, update_ts_dms"
+STORED = f"{_IDENTITY}, partition_key, change_id, update_ts_dms"
 _RATING = "schema_name, rating_id, change_id, update_ts_dms, account_id, film_id, stars, review"
 
 
-def _loader_runs(last_batches: list[int], existing: str = "false") -> str:
+def after_run(before: str, batch: str) -> str:
+    """The keyed tables' rows, as `STORED`, once a batch's upserts and then its deletes are applied."""
+    return f"""(
+        FROM (
+            SELECT {STORED} FROM {before} s
+            WHERE NOT EXISTS (FROM {batch} u WHERE u.op <> 'D' AND {same(_IDENTITY, "s", "u")})
+            UNION ALL SELECT {STORED} FROM {latest(batch, _IDENTITY, "op <> 'D'")}
+        ) r WHERE NOT EXISTS (FROM {batch} d WHERE d.op = 'D' AND {same(_IDENTITY, "r", "d")})
+    )"""
+
+
+def loader_runs(last_batches: list[int], existing: str = "false") -> str:
     """CTEs that replay the loader: `appended`, `bulk`, and the keyed tables after each run, the last as `final`."""
     run = " + ".join(f"(batch_no > {last})::INT" for last in last_batches)
     steps = [
@@ -27,7 +39,7 @@ def _loader_runs(last_batches: list[int], existing: str = "false") -> str:
                       AND NOT ({existing} AND schema_name = 'members' AND table_name = 'account') AS is_bulk
             FROM feed WHERE NOT null_key
         )""",
-        f"bulk AS (SELECT {_STORED} FROM keyed WHERE is_bulk)",
+        f"bulk AS (SELECT {STORED} FROM keyed WHERE is_bulk)",
         f"""after_0 AS (
             FROM bulk UNION ALL
             SELECT 'members', 'account', [account_id::VARCHAR], market, 'market', change_id, update_ts_dms
@@ -36,33 +48,42 @@ def _loader_runs(last_batches: list[int], existing: str = "false") -> str:
     ]
     for number in range(1, len(last_batches) + 2):
         batch = f"(FROM keyed WHERE run = {number} AND NOT is_bulk)"
-        steps.append(f"""after_{number} AS (
-            FROM (
-                FROM after_{number - 1} s
-                WHERE NOT EXISTS (FROM {batch} u WHERE u.op <> 'D' AND {same(_IDENTITY, "s", "u")})
-                UNION ALL SELECT {_STORED} FROM {latest(batch, _IDENTITY, "op <> 'D'")}
-            ) r WHERE NOT EXISTS (FROM {batch} d WHERE d.op = 'D' AND {same(_IDENTITY, "r", "d")})
-        )""")
+        steps.append(f"after_{number} AS {after_run(f'after_{number - 1}', batch)}")
     return "WITH " + ",\n".join([*steps, f"final AS (FROM after_{len(last_batches) + 1})"])
 
 
 LAKE_LOAD_COPY_ON_WRITE_SQL = f"""
-{_loader_runs([1, 12], existing="true")}
+{loader_runs([1, 12], existing="true")}
 SELECT schema_name, table_name, change_id, update_ts_dms, partition_key || '=' || partition_value AS partition_path
-FROM (FROM final UNION ALL SELECT {_STORED} FROM appended)
+FROM (FROM final UNION ALL SELECT {STORED} FROM appended)
 """
 
 LAKE_LOAD_MERGE_ON_READ_SQL = f"""
-{_loader_runs([1, 12])}
+{loader_runs([1, 12])}
 SELECT schema_name, table_name AS view_name, change_id, update_ts_dms FROM appended
 UNION ALL SELECT schema_name, table_name || '_ro', change_id, update_ts_dms FROM bulk
 UNION ALL SELECT schema_name, table_name || '_rt', change_id, update_ts_dms FROM final
 """
 
 LAKE_LOAD_RESTART_SQL = f"""
-{_loader_runs([0])}
+{loader_runs([0])}
 SELECT schema_name, table_name, change_id, count(*) AS n_copies
-FROM (FROM final UNION ALL SELECT {_STORED} FROM appended) GROUP BY ALL
+FROM (FROM final UNION ALL SELECT {STORED} FROM appended) GROUP BY ALL
+"""
+
+LAKE_REBUILD_CHANGED_SETTINGS_SQL = f"""
+WITH feed AS MATERIALIZED (FROM {CONFIGURED_ROWS}),
+first_run AS (FROM {latest("feed", _IDENTITY, "NOT null_key AND batch_no <= 12")} WHERE {NOT_DELETE}),
+final AS (
+    FROM {after_run("first_run", "(FROM feed WHERE NOT null_key AND batch_no > 12)")}
+    UNION ALL SELECT {STORED} FROM feed WHERE primary_key IS NULL
+)
+SELECT schema_name, table_name, change_id, partition_key || '=' || partition_value AS partition_path, rebuilt
+FROM final JOIN (
+    SELECT schema_name, table_name,
+           bool_or(batch_no <= 12 AND coalesce(primary_key, partition_key) IS NOT NULL) AS rebuilt
+    FROM feed GROUP BY ALL
+) USING (schema_name, table_name)
 """
 
 INITIAL_LOAD_UNPARTITIONED_SQL = f"SELECT {_RATING} FROM {timed('rating_changes')} WHERE rating_id IS NOT NULL"
@@ -94,6 +115,21 @@ FROM (
 ) m
 """
 
+# Partitions whose value is too long for a folder name can't be told apart by a filter, so every read opens them.
+CATALOG_READ_BY_PARTITION_SQL = f"""
+WITH markets AS (
+    SELECT market, count(change_id) AS n_rows, coalesce(sum(balance_cents), 0)::BIGINT AS balance_cents,
+           max(change_id) AS last_change_id, coalesce(strlen(market) > {MAX_SPELLED_BYTES}, false) AS is_long
+    FROM (
+        FROM {two_phase("market, account_id")}
+        UNION ALL BY NAME SELECT market FROM account_stored UNION ALL BY NAME SELECT market FROM account_changes
+    ) GROUP BY market
+)
+SELECT * EXCLUDE is_long,
+       ((n_rows > 0 AND NOT is_long)::INT + count_if(n_rows > 0 AND is_long) OVER ())::INT AS n_partitions_opened
+FROM markets
+"""
+
 APPEND_LOAD_PARTITIONED_SQL = f"""
 SELECT schema_name, table_name, play_date, count(*) AS n_rows, count(DISTINCT change_id) AS n_changes,
        coalesce(sum(seconds_played), 0)::BIGINT AS seconds_played, max(update_ts_dms) AS last_update

@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemere.functions.envelope import has_key
-from tidemere.operators.changes import precombine
+from tidemere.functions.envelope import BY_SOURCE_TIME, has_key
+from tidemere.operators.changes import latest, row_of
 from tidemere.operators.merge import DELETE, OP_AWARE, PARTIAL_UPDATE, SOFT_DELETE, UPSERT, MergePolicy
 from tidemere.queries.film_service import (
     ACCOUNT_COLUMNS,
@@ -19,6 +19,7 @@ from tidemere.queries.film_service import (
 from tidemere.queries.table_jobs import PROFILE_JOB
 from tidemere.queries.workspace import Workspace
 from tidemere.tables import KeyedTable, NewestWinsTable, TableSpec
+from tidemere.tables.store import Commit
 
 ACCOUNT_BUCKETS = 16
 
@@ -36,13 +37,14 @@ def precombine_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns that change with the number of rows, and of distinct changes, from which it was picked.
     """
     changes = FilmService(spark, sf_dir).timed("account_changes")
-    winners = precombine(changes, ACCOUNT_KEY, keep=[*ACCOUNT_COLUMNS, "op", "remark"])
-    counts = (
-        changes.where(has_key(ACCOUNT_KEY))
-        .groupBy("account_id")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("change_id").alias("n_changes"))
+    values = [*ACCOUNT_COLUMNS[1:], "op", "remark"]
+    copies = changes.where(has_key(ACCOUNT_KEY)).groupBy(*ACCOUNT_KEY, *values).count()
+    winners = copies.groupBy(*ACCOUNT_KEY).agg(
+        latest(row_of(values), BY_SOURCE_TIME).alias("latest"),
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_changes"),
     )
-    return winners.join(counts, "account_id")
+    return winners.select(*ACCOUNT_KEY, "latest.*", "n_rows", "n_changes")
 
 
 def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def merge_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     old change overwrites or revives anything. Returns the current accounts.
     """
     work = Workspace(spark, sf_dir)
-    accounts = NewestWinsTable(work.lake, ACCOUNTS, max_loads=1)
+    accounts = NewestWinsTable(work.lake, ACCOUNTS)
     accounts.start_with(work.data.table("account_stored"))
     changes = work.data.table("account_changes")
     accounts.merge(changes.where("batch_no > 12"))
@@ -135,10 +137,16 @@ def merge_composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return watchlists.read().select(*WATCHLIST_KEY, "change_id", "update_ts_dms", "slot")
 
 
-def _backlog_and_last_day(work: Workspace) -> tuple[DataFrame, DataFrame]:
+def _backlog_and_last(work: Workspace, arrival: str) -> tuple[DataFrame, DataFrame]:
     changes = work.data.table("account_changes")
-    last_batch = F.lit(changes.agg(F.max("batch_no")).first()[0])
-    return changes.where(F.col("batch_no") < last_batch), changes.where(F.col("batch_no") == last_batch)
+    last = changes.agg(F.max(arrival).cast("string")).first()[0]
+    is_last = F.col(arrival) == F.lit(last).cast(changes.schema[arrival].dataType)
+    return changes.where(~is_last), changes.where(is_last)
+
+
+def _was_rewritten(table: KeyedTable, commit: Commit | None) -> Column:
+    rewritten = [name for name, part in commit.parts.items() if part.since == commit.number] if commit else []
+    return table.store.listed_partition_name().isin(rewritten)
 
 
 def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,29 +156,30 @@ def merge_daily_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(replace(ACCOUNTS_BY_MARKET, commit_column="commit_no"))
-    backlog, daily = _backlog_and_last_day(work)
+    backlog, daily = _backlog_and_last(work, "batch_no")
     accounts.merge(backlog)
     commit = accounts.merge(daily)
-
-    rewritten = [name for name, part in commit.parts.items() if part.since == commit.number] if commit else []
     return accounts.read().select(
         *ACCOUNT_COLUMNS,
         (F.col("commit_no").eqNullSafe(commit.number) if commit else F.lit(False)).alias("from_daily_batch"),
-        accounts.store.listed_partition_name().isin(rewritten).alias("market_touched"),
+        _was_rewritten(accounts, commit).alias("market_touched"),
     )
 
 
 def merge_key_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the backlog, then the last day, into accounts that are bucketed by a hash of their key.
+    """Merge the backlog, then what landed last, into accounts that are bucketed by a hash of their key.
 
     The changes are brought to the buckets, so no stored row is shuffled however large a batch is, and a
-    bucket without changes keeps its files. Returns the current accounts.
+    bucket without changes keeps its files. Returns the current accounts, each with its bucket and whether
+    that kept its files in the second merge.
     """
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts(replace(ACCOUNTS, key_buckets=ACCOUNT_BUCKETS))
-    for batch in _backlog_and_last_day(work):
-        accounts.merge(batch)
-    return accounts.read().select(*ACCOUNT_COLUMNS)
+    backlog, trickle = _backlog_and_last(work, "landed_at")
+    accounts.merge(backlog)
+    kept = ~_was_rewritten(accounts, accounts.merge(trickle))
+    bucket = F.col(accounts.spec.buckets.column_name)
+    return accounts.read().select(*ACCOUNT_COLUMNS, bucket.alias("bucket"), kept.alias("bucket_kept"))
 
 
 def merge_soft_delete(spark: SparkSession, sf_dir: str) -> DataFrame:

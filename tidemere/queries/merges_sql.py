@@ -77,8 +77,12 @@ SELECT *, EXISTS (FROM daily d WHERE {same("market", "d", "m")}) AS market_touch
 FROM {op_aware("market, account_id", "first_commit", "daily", f"{ACCOUNT}, from_daily_batch")} m
 """
 
-MERGE_KEY_BUCKETS_SQL = f"""{_BACKLOG_AND_DAILY}
-SELECT * FROM {op_aware("account_id", op_aware("account_id", changes="backlog"), "daily")}
+# The result of `merge_key_buckets` without its buckets, whose hash DuckDB doesn't have.
+ACCOUNTS_AFTER_LAST_LANDING = f"""
+WITH changes AS (SELECT *, landed_at = (SELECT max(landed_at) FROM account_changes) AS is_last FROM {ACCOUNT_CHANGES}),
+backlog AS (FROM changes WHERE NOT is_last),
+trickle AS (FROM changes WHERE is_last)
+SELECT * FROM {op_aware("account_id", op_aware("account_id", changes="backlog"), "trickle")}
 """
 
 MERGE_SOFT_DELETE_SQL = f"""

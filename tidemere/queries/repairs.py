@@ -25,10 +25,11 @@ def cascade_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     accounts = work.stored_accounts()
     accounts.merge(work.data.table("account_changes"))
-    merged = accounts.store.read()
+    head = accounts.store.head()
+    merged = accounts.store.read(as_of=head.number)
     deleted = deleted_keys(work.data.timed("account_changes"), ACCOUNT_KEY)
     doomed = descendants_of_deleted(merged, deleted, "account_id", "parent_id")
-    accounts.store.write(merged.join(doomed, "account_id", "left_anti"))
+    accounts.store.write(merged.join(doomed, "account_id", "left_anti"), head)
     return doomed
 
 

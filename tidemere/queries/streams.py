@@ -113,6 +113,8 @@ def stream_mor_with_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     accounts = accounts_with_empty_log(work)
     _stream_with_a_stop(work, "account_changes", lambda: log_and_compact(MergeOnReadTable(work.lake, ACCOUNTS)))
+    if (due := accounts.due_commit()) is not None:  # The stream has ended, so its last delivery is whole.
+        accounts.compact(due)
     base = accounts.read_optimized().select("account_id", F.col("change_id").alias("base_change_id"))
     return accounts.read().select(*ACCOUNT_COLUMNS).join(base, "account_id", "left")
 

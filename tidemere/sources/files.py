@@ -1,6 +1,8 @@
 """Raw files in nested folders, and their names as a DataFrame."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql.types import StructType
 
 from tidemere.functions.names import folder_of
 from tidemere.operators.schema import merge_schemas, widen
+from tidemere.runtime import temporary_folder
 from tidemere.storage import Folder, literal_path
 
 # By default a stream ignores a new file that is a week older than the newest one it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+FILES_PER_GROUP = 100_000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -50,6 +55,34 @@ def read_widened(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return widen(older, schema).unionByName(widen(newer, schema))
 
 
+@contextmanager
+def reading_listed(
+    spark: SparkSession, names: DataFrame, files_per_group: int = FILES_PER_GROUP
+) -> Iterator[DataFrame | None]:
+    """The rows of any number of Parquet files (`written_at`, `file_path`), valid within the block; None without files.
+
+    Spark plans a read from a list of paths, so more files than one group are copied to scratch space group by
+    group, which leaves few and large ones, and these are read as one table.
+    """
+    fetched = sorted(names.limit(files_per_group + 1).collect())
+    if len(fetched) <= files_per_group:
+        yield read_widened(spark, [file.file_path for file in fetched]) if fetched else None
+        return
+    with temporary_folder(spark, "file-groups") as staging:
+        oldest_first, groups = (file.file_path for file in names.sort(*names.columns).toLocalIterator()), []
+        while paths := list(islice(oldest_first, files_per_group)):
+            groups.append((staging / f"group-{len(groups)}").path)
+            read_widened(spark, paths).hint("rebalance").write.parquet(groups[-1])
+        yield read_widened(spark, groups)
+
+
+def listing_fingerprint(folder: Folder) -> str:
+    """A short text that changes when a file arrives below a folder. No file is opened, and no name fetched."""
+    files = read_files(folder.spark, [folder], _FILE_SCHEMA, "binaryFile")._jdf.inputFiles()
+    names = getattr(folder.spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files).toSet()
+    return f"{names.size()}-{names.hashCode() % 2**32:08x}"
+
+
 def stream_files(
     folder: Folder, schema: StructType | str, file_format: str = "parquet", max_bytes: int | None = None
 ) -> DataFrame:

@@ -7,10 +7,9 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemere.functions import json
-from tidemere.functions.names import folder_of, quoted, sql_text
+from tidemere.functions.names import file_of_row, folder_of, quoted, sql_text
 from tidemere.functions.partitions import folder_name
 from tidemere.runtime import collect_metadata
 from tidemere.sources.files import read_files
@@ -25,9 +24,7 @@ MAX_COLUMNS = 20_000
 
 def read_json_lines(spark: SparkSession, paths: Iterable[str | Folder]) -> DataFrame:
     """The lines of text files, as `file_path` and `body`."""
-    # The metadata column is a URI; a plus sign in it stands for itself.
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return read_files(spark, paths, "body string", "text").select(file_path.alias("file_path"), "body")
+    return read_files(spark, paths, "body string", "text").select(file_of_row().alias("file_path"), "body")
 
 
 def write_json_folders(lines: DataFrame, root: Folder) -> dict[str, Folder]:

@@ -6,19 +6,20 @@ the rows, so a table that has it already ignores the second offer.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tidemere.runtime import collect_metadata
-from tidemere.sources.files import read_widened, stream_file_names
+from tidemere.functions.names import unescaped_sql
+from tidemere.sources.files import FILES_PER_GROUP, listing_fingerprint, read_files, reading_listed, stream_file_names
 from tidemere.storage import Folder
 from tidemere.tables import Mark
 
 Sink = Callable[[DataFrame, Mark], object]
 
-MAX_FILES_PER_RUN = 2_000_000
+# Holds an empty file for each state of the source folder that a finished run has read to its end.
+_CAUGHT_UP = "caught-up"
 
 
 def run_stream(stream: DataFrame, checkpoint: Folder, sink: Sink, every: str | None = None) -> int:
@@ -32,8 +33,7 @@ def run_stream(stream: DataFrame, checkpoint: Folder, sink: Sink, every: str | N
 
     def handle(increment: DataFrame, number: int) -> None:
         try:
-            # A new checkpoint counts from 0 again, but under a new id.
-            sink(increment, Mark(f"stream-{json.loads(checkpoint.read_text('metadata'))['id']}", number))
+            sink(increment, Mark(_source_name(checkpoint), number))
         except Exception as error:
             errors.append(error)
             raise
@@ -50,18 +50,38 @@ def run_stream(stream: DataFrame, checkpoint: Folder, sink: Sink, every: str | N
     return len(handled)
 
 
-def for_new_files(folder: Folder, checkpoint: Folder, sink: Sink) -> int:
-    """Hand `sink` the rows of the Parquet files that no finished run has read, as one batch.
+def for_new_files(folder: Folder, checkpoint: Folder, sink: Sink, files_per_group: int = FILES_PER_GROUP) -> int:
+    """Hand `sink` the rows of the Parquet files that no finished run has read, as one batch however many they are.
 
     Only file names are streamed. The files are then read as an ordinary batch, so they bring their
-    own columns and every pass over them reads just those that it needs.
+    own columns and every pass over them reads just those that it needs. No stream is started for a
+    folder that is as a finished run found it.
     """
 
     def read_and_pass_on(names: DataFrame, mark: Mark) -> None:
-        if oldest_first := sorted(collect_metadata(names, "new files", MAX_FILES_PER_RUN)):
-            sink(read_widened(folder.spark, [file.file_path for file in oldest_first]), mark)
+        with reading_listed(folder.spark, names, files_per_group) as rows:
+            if rows is not None:
+                sink(rows, mark)
 
-    return run_stream(stream_file_names(folder), checkpoint, read_and_pass_on)
+    state = listing_fingerprint(folder)
+    if (checkpoint / _CAUGHT_UP / state).exists():
+        return 0
+    n_increments = run_stream(stream_file_names(folder), checkpoint, read_and_pass_on)
+    (checkpoint / _CAUGHT_UP).write_text(state, "")
+    return n_increments
+
+
+def files_taken_in(checkpoint: Folder, marks: Mapping[str, int]) -> DataFrame:
+    """The `written_at` and `file_path` of the files that `for_new_files` gave to a table with these marks."""
+    schema = "path string, timestamp long, batchId long"
+    offered = read_files(checkpoint.spark, [checkpoint / "sources"], schema, "json")
+    taken = offered.where(offered.batchId <= marks.get(_source_name(checkpoint), -1))
+    return taken.selectExpr("timestamp AS written_at", f"{unescaped_sql('path')} AS file_path").distinct()
+
+
+def _source_name(checkpoint: Folder) -> str:
+    """A new checkpoint counts its increments from 0 again, but under a new id."""
+    return f"stream-{json.loads(checkpoint.read_text('metadata'))['id']}"
 
 
 def reading_once(sink: Sink) -> Sink:

@@ -69,12 +69,13 @@ def merge_by_table(lake: Lake, settings: TableSettings) -> TableRouter:
 def log_and_compact(table: MergeOnReadTable, threshold: int = COMMITS_PER_COMPACTION) -> Sink:
     """Log each delivery, and then, in a commit of its own, compact as far as is due.
 
-    Deliveries must arrive whole and in order. How many share an increment makes no difference.
+    Deliveries must arrive in order, but it makes no difference how they are cut into increments. More of the
+    last one may still come, so it is folded only once a later one has begun.
     """
 
     def sink(increment: DataFrame, mark: Mark) -> None:
-        table.log_changes(increment, mark, delivery=BATCH_NO)
-        if (due := table.due_commit(threshold)) is not None:
+        table.log_changes(increment, mark, delivery=BATCH_NO, continues=True)
+        if (due := table.due_commit(threshold, last_is_whole=False)) is not None:
             table.compact(due)
 
     return sink
@@ -90,10 +91,10 @@ class HourlyCounts:
         if self.store.skips(mark):
             return
         counts = hourly_counts(with_change_time(increment))
-        if self.store.head():
+        if head := self.store.head():
             sums = [F.sum(name).alias(name) for name in counts.columns if name not in HOURLY_KEYS]
             counts = counts.unionByName(self.store.read()).groupBy(*HOURLY_KEYS).agg(*sums)
-        self.store.write(counts, mark=mark)
+        self.store.write(counts, head, mark=mark)
 
 
 class FirstCopies:

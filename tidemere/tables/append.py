@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemere.tables.loads import LOAD_NO, append_load, as_load, load_of
-from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore
+from tidemere.tables.spec import APPEND_ONLY, Lake, TableSpec
+from tidemere.tables.store import Commit, Definition, Mark, TableStore
 
 _CONSOLIDATED = "consolidated_up_to"
 
@@ -23,10 +23,12 @@ class AppendTable:
             (*spec.partitioning, LOAD_NO),
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
+            definition=Definition(APPEND_ONLY),
+            hidden=[LOAD_NO],
         )
 
     def read(self) -> DataFrame:
-        """All rows, with the `_load_no` that brought each."""
+        """All rows, as any reader of the catalog sees them."""
         return self.entry.read()
 
     def register(self) -> None:
@@ -37,6 +39,11 @@ class AppendTable:
         """Store all rows. Returns None if the table already holds the delivery with this mark."""
         return append_load(self.store, self.spec.stored_rows(changes), mark, regroup=bool(self.spec.partitioning))
 
+    def overwrite(self, changes: DataFrame) -> Commit:
+        """Replace the table's content with these rows."""
+        head = self.store.head()
+        return self.store.write(as_load(self.spec.stored_rows(changes), head.number + 1), head)
+
     def pending(self) -> list[int]:
         """The numbers of the loads that came since the last `consolidate`, ascending."""
         head = self.store.head()

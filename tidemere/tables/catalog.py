@@ -1,15 +1,21 @@
 """Keep the Spark catalog in line with what is stored.
 
 All entries are external tables or views, so no statement here removes a file.
+
+No single statement can switch several partitions. So the name that readers use for a partitioned table is a
+view of one of two twin tables, `<name>__a` and `<name>__b`. The twin that isn't shown is given the partitions
+that changed, and one statement then turns the view to it: readers never miss the table or see half a commit.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +44,13 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """What the catalog should say about a table. `parts` is keyed by names such as `day=2024-03-01`."""
+    """What the catalog should say about a table. `parts` is keyed by names such as `day=2024-03-01`.
+
+    Attributes:
+        view: Gives the query that readers are to see, from the name of the table that lists the files.
+            Without it, the name is that table's, and its partitions are changed one after the other.
+        adopts: Whether a plain Parquet table in `root` has been taken over, and so may lose its name.
+    """
 
     root: str
     schema: StructType
@@ -48,15 +60,25 @@ class Layout:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     buckets: Buckets | None = None
+    view: Callable[[str], str] | None = None
+    adopts: bool = False
 
     def properties(self) -> dict[str, str]:
         """What an entry records of its layout. Texts are digests, because Spark redacts some of them."""
         partitioning = repr((self.partition_columns, self.buckets))
         texts = {_ROOT: self.root, _PARTITIONING: partitioning, _SCHEMA: self.schema.json()}
-        digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in texts.items()}
+        digests = {name: _digest(text) for name, text in texts.items()}
         return {**digests, _VERSION: str(self.version)}
 
 
+class _SyncPlan(NamedTuple):
+    """How to make a table match a layout. Without `statements`, it has to be defined anew."""
+
+    actions: dict[str, str]
+    statements: list[str] | None
+    is_one_step: bool
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The session's catalog.
@@ -64,10 +86,9 @@ class Catalog:
     Attributes:
         prefix: Goes before every database name, which lets several environments share one catalog.
         home: Where new databases get their folder. By default that is the warehouse.
-        in_place: How to switch several partitions, which no single statement can do. By default a
-            new entry is built and takes over the name: readers never see a mix of two commits, but
-            miss the table for an instant. In place, the entry keeps its grants and only changed
-            partitions cost a call, but they change one after the other.
+        in_place: List a new partitioned table under its own name instead of behind a view, for engines that
+            can't read Spark's views. Its partitions then change one after the other, and only a filter on
+            a text partition column's `_part` twin prunes them.
     """
 
     spark: SparkSession
@@ -119,12 +140,38 @@ class CatalogEntry:
 
     def partitions(self) -> list[str]:
         """The listed partitions, by names such as `day=2024-03-01`."""
-        return [row[0] for row in self._sql(f"SHOW PARTITIONS {self}").collect()]
+        return [row[0] for row in self._sql(f"SHOW PARTITIONS {self._shown_twin(self.describe()) or self}").collect()]
+
+    def describe(self) -> dict[str, Any]:
+        """What the catalog knows of this name, such as its `type`, `location` or `view_text`; nothing if it is free."""
+        return json.loads(self._sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0]) if self.exists() else {}
+
+    def is_free_for(self, root: str) -> bool:
+        """Whether the name is free, or was given by a sync to the table in this folder."""
+        described = self.describe()
+        twin = self._shown_twin(described)
+        return not described or _was_synced_from(twin.describe() if twin else described, root)
+
+    def is_plain_parquet_in(self, root: str) -> bool:
+        """Whether this is an external Parquet table without buckets in this folder."""
+        described = self.describe()
+        is_plain = (described.get("type"), described.get("provider", "").lower()) == ("EXTERNAL", "parquet")
+        location = described.get("location", "").rstrip("/")
+        return is_plain and "num_buckets" not in described and root in (location, unquote(location))
+
+    def drop(self) -> None:
+        """Free a name that a sync or `define_view` has taken, and those of its twins."""
+        for entry in (self, *self._twins()):
+            if kind := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(entry.describe().get("type")):
+                self._sql(f"DROP {kind} {entry}")
 
     def define_view(self, query: str) -> None:
         """Make this name a view, replacing an earlier one in one step."""
-        self.catalog.ensure_database(self.database)
-        self._sql(f"CREATE OR REPLACE VIEW {self} AS {query}")
+        if self.exists():
+            self._sql(f"ALTER VIEW {self} AS {query}")
+        else:
+            self.catalog.ensure_database(self.database)
+            self._sql(f"CREATE VIEW {self} AS {query}")
 
     def register_folder(self, folder: Folder, schema: StructType, file_format: str = "parquet") -> None:
         """Make all files in and below a folder one unpartitioned table."""
@@ -143,38 +190,62 @@ class CatalogEntry:
 
         The version is recorded last, so a sync that was cut short is completed by the next one.
         """
-        if not self.exists():
-            self._build(layout)
-            return dict.fromkeys(layout.parts, ADDED)
+        described = self.describe()
+        shown = self._shown_twin(described)
+        if described and not (shown or _was_synced_from(described, layout.root)):
+            if not (layout.adopts and self.is_plain_parquet_in(layout.root)):
+                raise WriteConflict(f"{self} is taken by something other than the table in {layout.root}")
+        if not (layout.view and (shown or (layout.partition_columns and not self.catalog.in_place))):
+            return self._apply(layout, self._plan(layout, described))
+
+        table = shown or self._twins()[0]
+        listed = table.describe()
+        if listed and not _was_synced_from(listed, layout.root):
+            raise WriteConflict(f"{table} is taken by something other than the table in {layout.root}")
+        plan = table._plan(layout, listed)
+        if shown and not plan.is_one_step:
+            table = next(twin for twin in self._twins() if twin != shown)
+            table.sync(replace(layout, view=None, adopts=False))
+        else:
+            table._apply(layout, plan)
+        if (query := layout.view(str(table))) != described.get("view_text"):
+            if described and not shown:
+                self._sql(f"DROP TABLE {self}")
+            self.define_view(query)
+        return plan.actions
+
+    def partition_columns(self) -> tuple[str, ...]:
+        """The columns by which the table of this name is partitioned."""
+        return tuple(self.describe().get("partition_columns", ()))
 
-        recorded, wanted = dict(self._sql(f"SHOW TBLPROPERTIES {self}").collect()), layout.properties()
+    def _twins(self) -> list[CatalogEntry]:
+        return [replace(self, name=f"{self.name}__{letter}") for letter in "ab"]
+
+    def _shown_twin(self, described: Mapping[str, Any]) -> CatalogEntry | None:
+        return next((twin for twin in self._twins() if str(twin) in described.get("view_text", "")), None)
+
+    def _plan(self, layout: Layout, described: Mapping[str, Any]) -> _SyncPlan:
+        recorded, wanted = described.get("table_properties", {}), layout.properties()
         outdated = {name for name in wanted if recorded.get(name) != wanted[name]}
-        if _ROOT in outdated:
-            raise WriteConflict(f"{self} is taken by a table that doesn't lie in {layout.root}")
-        if _PARTITIONING in outdated:
-            self._build(layout)
-            return dict.fromkeys(layout.parts, ADDED)
+        if outdated & {_ROOT, _PARTITIONING}:
+            return _SyncPlan(dict.fromkeys(layout.parts, ADDED), None, False)
 
-        listed = self.partitions() if layout.partition_columns else [WHOLE_TABLE]
-        actions = _compare(listed, int(recorded[_VERSION]), layout.parts)
-        switches = self._partition_statements(layout, actions)
+        listed = self._sql(f"SHOW PARTITIONS {self}").collect() if layout.partition_columns else [[WHOLE_TABLE]]
+        actions = _compare((row[0] for row in listed), int(recorded[_VERSION]), layout.parts)
         new_columns = self._new_columns(layout.schema) if _SCHEMA in outdated else StructType()
-        if new_columns is None or (len(switches) > 1 and not self.catalog.in_place):
-            self._build(layout)
-            return actions
+        if new_columns is None:
+            return _SyncPlan(actions, None, False)
+        switches = self._partition_statements(layout, actions)
+        before = [f"ALTER TABLE {self} ADD COLUMNS ({new_columns.toDDL()})"] if new_columns.fields else []
+        after = [f"ALTER TABLE {self} SET TBLPROPERTIES ({_pairs(wanted)})"] if outdated else []
+        return _SyncPlan(actions, [*before, *switches, *after], len(switches) <= 1)
 
-        if new_columns.fields:
-            self._sql(f"ALTER TABLE {self} ADD COLUMNS ({new_columns.toDDL()})")
-        for statement in switches:
+    def _apply(self, layout: Layout, plan: _SyncPlan) -> dict[str, str]:
+        if plan.statements is None:
+            self._build(layout)
+        for statement in plan.statements or ():
             self._sql(statement)
-        if outdated:
-            self._sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({_pairs(wanted)})")
-        return actions
-
-    def partition_columns(self) -> tuple[str, ...]:
-        """The columns by which the listed table is partitioned."""
-        names = [row[0] for row in self._sql(f"DESCRIBE TABLE {self}").collect()]
-        return tuple(names[names.index("# col_name") + 1 :]) if "# col_name" in names else ()
+        return plan.actions
 
     def _new_columns(self, schema: StructType) -> StructType | None:
         """The columns to add; None if a listed column differs, which Spark can't change in place."""
@@ -227,6 +298,14 @@ class CatalogEntry:
         return self.catalog.spark.sql(statement)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def _was_synced_from(described: Mapping[str, Any], root: str) -> bool:
+    return described.get("table_properties", {}).get(_ROOT) == _digest(root)
+
+
 def _compare(listed: Iterable[str], synced: int, wanted: Mapping[str, Part]) -> dict[str, str]:
     """Names are matched by their values, because the catalog may escape them differently."""
     unmatched = {_clause(name): name for name in listed}

@@ -16,8 +16,8 @@ from tidemere.operators.profile import profile_batch
 from tidemere.operators.schema import merge_schemas, reads_in_place, widen
 from tidemere.operators.versions import COMMIT_NO, ENDED_COMMIT_NO, net_changes, row_versions, visible_at
 from tidemere.tables.quarantine import Quarantine
-from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore
+from tidemere.tables.spec import HISTORY, Lake, TableSpec
+from tidemere.tables.store import Commit, Definition, Mark, TableStore
 
 _COMMITS = "commits"
 
@@ -39,7 +39,12 @@ class HistoryTable:
         self.versions = lake.catalog.entry(spec.database, f"{spec.name}_history")
         # The rows hold the history; the files of one earlier write stay for readers that are under way.
         self.store = TableStore(
-            lake.folder(spec), self.versions, [ENDED_COMMIT_NO], retained=2, parallelism=spec.parallelism
+            lake.folder(spec),
+            self.versions,
+            [ENDED_COMMIT_NO],
+            retained=2,
+            parallelism=spec.parallelism,
+            definition=Definition(HISTORY, spec.keys),
         )
         self.rejected = Quarantine.of(self.store)
 

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemere.errors import UnusableSetting
 from tidemere.functions.envelope import ACCEPTED, OP, has_key, is_delete
 from tidemere.functions.names import columns
 from tidemere.operators.changes import Ranking, current_rows, latest_per_key
-from tidemere.operators.joins import split_by_bucket, split_by_few_keys, with_keys_of
+from tidemere.operators.joins import split_by_bucket, split_by_few_keys, with_keys_of, without_keys_in_order
 from tidemere.operators.merge import OP_AWARE, MergePolicy
 from tidemere.operators.profile import BatchProfile, profile_batch
 from tidemere.operators.schema import conform, merge_schemas, widen
 from tidemere.runtime import collect_metadata
 from tidemere.sources.files import count_small_files
 from tidemere.tables.quarantine import Quarantine
-from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore
+from tidemere.tables.spec import COPY_ON_WRITE, Lake, TableSpec
+from tidemere.tables.store import Commit, Definition, Mark, TableStore
 
 # A partition is worth rewriting once it has this many files below this size, and they are most of its files.
 MAX_SMALL_FILES = 20
@@ -27,9 +28,8 @@ SMALL_FILE_BYTES = 4 * 2**20
 
 
 class _Split(NamedTuple):
-    """The stored rows of some partitions, told apart without a shuffle by whether a change meets them."""
+    """Stored rows, told apart by whether a change meets them. The `unmet` ones can be written as they come."""
 
-    partitions: set[str]
     unmet: DataFrame
     met: DataFrame
 
@@ -42,7 +42,7 @@ class KeyedTable:
     `Mark` takes effect once, however often it is offered.
     """
 
-    def __init__(self, lake: Lake, spec: TableSpec, entry_name: str | None = None) -> None:
+    def __init__(self, lake: Lake, spec: TableSpec, entry_name: str | None = None, kind: str = COPY_ON_WRITE) -> None:
         self.spec = spec
         self.entry = lake.catalog.entry(spec.database, entry_name or spec.name)
         self.store = TableStore(
@@ -52,6 +52,7 @@ class KeyedTable:
             buckets=spec.buckets,
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
+            definition=Definition(kind, spec.keys),
         )
         self.rejected = Quarantine.of(self.store)
 
@@ -119,15 +120,27 @@ class KeyedTable:
                 return None
             rows = rows.where(has_key(keys))
             touched = self._partitions_to_rewrite(rows, ranking, schema, profile, policy)
-            if split := self._split_in_place(policy.acting(rows), schema, touched, profile, policy):
-                others = conform(self.store.read(touched - split.partitions), schema)
-                merged = policy.apply_to_met(split.met, others, rows, identity, ranking)
+            if split := self._split(policy.acting(rows), schema, touched, profile, policy):
+                merged = policy.apply_to_met(split.met, rows, identity, ranking)
                 staged = self.store.stage(split.unmet.unionByName(self.store.regrouped(merged)), head, regroup=False)
             else:
                 stored = self.spec.with_bucket(widen(self.store.read(touched), schema))
                 staged = self.store.stage(policy.apply(stored, rows, identity, ranking), head)
         return self.store.commit(staged, replacing=touched, mark=mark)
 
+    def rebucket(self) -> Commit | None:
+        """Rewrite the stored rows, in one commit, with the spec's number of buckets, or without any if it has none.
+
+        Columns, marks and the catalog name stay. Returns None if the table is missing or has these buckets already.
+        """
+        head = self.store.head()
+        if not head or head.buckets == self.spec.buckets:
+            return None
+        old_column = [head.buckets.column_name] if head.buckets else []
+        if head.partition_by != (*self.spec.partition_columns, *old_column):
+            raise UnusableSetting(f"{self.entry} has another partition column, so it has to be rebuilt")
+        return self.store.write(self.spec.with_bucket(self.store.read().drop(*old_column)), head)
+
     def consolidate(self, max_small_files: int = MAX_SMALL_FILES) -> list[str]:
         """Rewrite the partitions in which merges have piled up small files, and return them. No row changes."""
         head = self.store.head()
@@ -173,24 +186,31 @@ class KeyedTable:
             names, named = names.union(winners.where(~is_delete()).select(partition)), set()
         return named | {row[0] for row in collect_metadata(names.distinct(), "partitions in one batch")}
 
-    def _split_in_place(
+    def _split(
         self, rows: DataFrame, schema: StructType, touched: set[str] | None, profile: BatchProfile, policy: MergePolicy
     ) -> _Split | None:
-        """Bring the batch's keys to the stored rows, for as many touched partitions as possible.
+        """Bring the batch's keys and the stored rows together so that these are shuffled once at most.
 
         Keys that fit the broadcast limit go to every task. More than that go to the table's buckets,
         if it has some. Otherwise the limit is spent on the partitions with the fewest changes, so a
         flood in one partition doesn't make a whole table shuffle that has a trickle in all others.
+        Returns None where a plain join does no worse.
         """
         if not (touched and self.store.head()):
             return None
         identity, light = self.spec.identity, profile.light_labels(policy.acts_on)
         if light == profile.labels_with(policy.acts_on):
-            return _Split(touched, *split_by_few_keys(conform(self.store.read(touched), schema), rows, identity))
+            return _Split(*split_by_few_keys(conform(self.store.read(touched), schema), rows, identity))
         if self.spec.buckets:
             stored = conform(self.store.read_bucketed(touched), schema)
-            return _Split(touched, *split_by_bucket(stored, rows, identity, self.spec.buckets))
-        if light and not self._rows_move:
+            return _Split(*split_by_bucket(stored, rows, identity, self.spec.buckets))
+        if self._rows_move or not self.spec.partition_by:
+            return None
+        heavy = conform(self.store.read(touched - light), schema)
+        partition_first = list(dict.fromkeys([self.spec.partition_by, *identity]))
+        unmet, met = without_keys_in_order(heavy, rows, partition_first), with_keys_of(heavy, rows, identity)
+        if light:
             stored = conform(self.store.read(light), schema)
-            return _Split(light, *split_by_few_keys(stored, self.store.bound_for(rows, light), identity))
-        return None
+            light_unmet, light_met = split_by_few_keys(stored, self.store.bound_for(rows, light), identity)
+            unmet, met = unmet.unionByName(light_unmet), met.unionByName(light_met)
+        return _Split(unmet, met)

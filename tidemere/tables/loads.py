@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.errors import IncompatibleSchema
 from tidemere.functions.names import columns
 from tidemere.functions.partitions import partition_values
 from tidemere.operators.schema import merge_schemas, widen
@@ -28,13 +27,11 @@ def load_of(partition: str) -> int:
     return int(partition_values(partition)[LOAD_NO])
 
 
-def append_load(
-    store: TableStore, rows: DataFrame, mark: Mark | None, *, regroup: bool, may_rewrite: bool = False
-) -> Commit | None:
+def append_load(store: TableStore, rows: DataFrame, mark: Mark | None, *, regroup: bool) -> Commit | None:
     """Add rows to a store that is partitioned by `LOAD_NO`. Returns None if it already holds the mark.
 
     New columns extend the schema, and earlier rows read them as null. A new type that earlier files
-    can't be read as is refused unless they `may_rewrite`.
+    can't be read as has them rewritten, once, unless that would change a value.
     """
     if store.skips(mark):
         return None
@@ -44,6 +41,4 @@ def append_load(
     rows = widen(rows, schema).select(columns(schema.names))
     if head.reads_as(schema):
         return store.write(rows, head, replacing=(), mark=mark, regroup=regroup)
-    if not may_rewrite:
-        raise IncompatibleSchema(f"the delivered column types would need the files of {store.folder} rewritten")
     return store.write(rows.unionByName(widen(store.read(), schema)), head, mark=mark)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tidemere.errors import IncompatibleSchema, LakeError, OutOfOrderDelivery
+from tidemere.errors import LakeError, OutOfOrderDelivery
 from tidemere.functions.envelope import DELETE_OP, OP, UPDATE_OP, ChangeKind, has_key
 from tidemere.functions.names import column, columns, has_column
 from tidemere.functions.partitions import partition_values
@@ -25,7 +25,7 @@ from tidemere.operators.profile import BatchProfile, profile_batch
 from tidemere.operators.schema import merge_schemas, widen
 from tidemere.runtime import small_frame
 from tidemere.tables.keyed import KeyedTable
-from tidemere.tables.spec import Lake, TableSpec
+from tidemere.tables.spec import MERGE_ON_READ, Lake, TableSpec
 from tidemere.tables.store import Commit, Mark, TableStore
 
 LOG_FOLDER = "_log"
@@ -68,7 +68,7 @@ class MergeOnReadTable:
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
         self.spec = spec
         base_spec = replace(spec, commit_column=None, dropped=(*spec.dropped, *_LOG_COLUMNS.names))
-        self.base = KeyedTable(lake, base_spec, f"{spec.name}_ro")
+        self.base = KeyedTable(lake, base_spec, f"{spec.name}_ro", MERGE_ON_READ)
         self.log = TableStore(
             lake.folder(spec) / LOG_FOLDER,
             lake.catalog.entry(spec.database, f"{spec.name}_log"),
@@ -77,7 +77,7 @@ class MergeOnReadTable:
             parallelism=spec.parallelism,
         )
         self.realtime = lake.catalog.entry(spec.database, f"{spec.name}_rt")
-        self.rejected = self.base.rejected
+        self.store, self.rejected = self.base.store, self.base.rejected
 
     def exists(self) -> bool:
         """Whether the catalog lists `<name>_ro`."""
@@ -106,22 +106,27 @@ class MergeOnReadTable:
         if not base:
             return
         self.base.store.sync()
-        schema = _log_schema(base.schema)
-        if self.log.head().schema == schema:
+        schema, log = _log_schema(base.schema), self.log.head()
+        if log.schema == schema:
             self.log.sync()
-        else:
+        elif not log.parts or replace(log, buckets=base.buckets).reads_as(schema):
             self.log.amend(schema=schema)
+        else:
+            self.log.write(self._widened(self.log, schema), log)
         entries = str(self.base.entry), str(self.log.entry)
         self.realtime.define_view(realtime_query(*entries, self.spec.identity, base.schema.names, base.buckets))
 
-    def log_changes(self, changes: DataFrame, mark: Mark | None = None, delivery: str | None = None) -> Commit | None:
+    def log_changes(
+        self, changes: DataFrame, mark: Mark | None = None, delivery: str | None = None, *, continues: bool = False
+    ) -> Commit | None:
         """Log a commit of upserts and then one of deletes; an empty commit is skipped.
 
         If the rows hold several deliveries, `delivery` names the column that numbers them. Each then
-        gets its own commits, all in one write. Returns None if nothing was logged.
+        gets its own commits, all in one write. With `continues`, the rows may hold the rest of the last logged
+        delivery, whose commits are then written anew as if it had come whole. Returns None if nothing was logged.
         """
         head, keys = self.log.head(), self.spec.keys
-        if head.holds(mark) or self.base.store.head().holds(mark):
+        if self.base.store.skips(mark) or head.holds(mark):
             self.register()
             return None
         rows = self.spec.prepare(changes)
@@ -131,7 +136,16 @@ class MergeOnReadTable:
         delivery_no = column(delivery).cast("int") if delivery else F.lit(head.notes.get(_LAST_DELIVERY, 0) + 1)
         rows = rows.withColumn(DELIVERY_NO, delivery_no)
         profile = profile_batch(rows, keys, [DELIVERY_NO], column(DELIVERY_NO))
-        commits = _number_commits(profile, head)
+        phases = _phases(profile)
+        reopened = [own for own in self.pending() if continues and phases and own.delivery == min(phases)[0]]
+        if reopened and reopened[-1].number == head.notes[_LAST_COMMIT]:
+            earlier = self._as_changes({own.partition for own in reopened}).drop(LOGGED_DELETE, LOG_COMMIT_NO)
+            phases |= _phases(profile_batch(earlier, keys, [DELIVERY_NO], column(DELIVERY_NO)))
+            rows, first = rows.unionByName(earlier, allowMissingColumns=True), reopened[0].number
+        else:
+            _require_later(phases, head)
+            first = head.notes.get(_LAST_COMMIT, 0) + 1
+        commits = [_NewCommit(deletes, own, number) for number, (own, deletes) in enumerate(sorted(phases), first)]
 
         with self.rejected.setting_aside(changes, keys, profile, mark):
             if not commits:
@@ -141,19 +155,19 @@ class MergeOnReadTable:
             several_deliveries = commits[0].delivery != commits[-1].delivery
             staged = self.log.stage(numbered.select(columns(_log_schema(schema).names)), regroup=several_deliveries)
         progress = {_LAST_COMMIT: commits[-1].number, _LAST_DELIVERY: commits[-1].delivery}
-        return self.log.commit(staged, replacing=(), mark=mark, notes=progress)
+        return self.log.commit(staged, replacing={own.partition for own in reopened}, mark=mark, notes=progress)
 
     def pending(self) -> list[LogCommit]:
         """The commits that wait in the log, oldest first."""
         values = {name: partition_values(name) for name in self.log.head().parts}
         return sorted(LogCommit(int(of[LOG_COMMIT_NO]), int(of[DELIVERY_NO]), name) for name, of in values.items())
 
-    def due_commit(self, threshold: int = COMMITS_PER_COMPACTION) -> int | None:
-        """The commit up to which the log would be folded if the threshold were checked after each delivery."""
+    def due_commit(self, threshold: int = COMMITS_PER_COMPACTION, *, last_is_whole: bool = True) -> int | None:
+        """The commit up to which the log would be folded if the threshold were checked after each whole delivery."""
         pending = self.pending()
-        last_of_each_delivery = {commit.delivery: commit.number for commit in pending}.values()
+        last_of_each_delivery = [*{commit.delivery: commit.number for commit in pending}.values()]
         due = None
-        for number in last_of_each_delivery:
+        for number in last_of_each_delivery if last_is_whole else last_of_each_delivery[:-1]:
             folded_up_to = pending[0].number - 1 if due is None else due
             if number - folded_up_to >= threshold:
                 due = number
@@ -172,42 +186,51 @@ class MergeOnReadTable:
     def fold_into_base(self, up_to: int) -> None:
         """The first half of `compact`: a merge of log entries into the base, in which later commits win."""
         if folded := self._partitions_up_to(up_to):
-            entries = self.log.read(folded)
-            upsert_op = F.col(OP) if has_column(entries.columns, OP) else F.lit(UPDATE_OP)
-            changes = entries.withColumn(OP, F.when(F.col(LOGGED_DELETE), DELETE_OP).otherwise(upsert_op))
-            self.base.merge(changes, mark=Mark(_COMPACTED, up_to), ranking=[LOG_COMMIT_NO])
+            self.base.merge(self._as_changes(folded), mark=Mark(_COMPACTED, up_to), ranking=[LOG_COMMIT_NO])
+
+    def _as_changes(self, partitions: set[str]) -> DataFrame:
+        entries = self.log.read(partitions)
+        upsert_op = F.col(OP) if has_column(entries.columns, OP) else F.lit(UPDATE_OP)
+        return entries.withColumn(OP, F.when(F.col(LOGGED_DELETE), DELETE_OP).otherwise(upsert_op))
 
     def _partitions_up_to(self, number: int) -> set[str]:
         return {commit.partition for commit in self.pending() if commit.number <= number}
 
     def _widen_base(self, rows: DataFrame) -> StructType:
-        """Extend the schema of base and log to hold these rows, without touching a file."""
+        """Extend the schema of base and log to hold these rows.
+
+        No file is touched, unless a type comes that they can't be read as. Both are then rewritten, once
+        it is known that no value in either changes.
+        """
         base = self.base.store.head()
         if not base:
             raise LakeError(f"{self.base.entry} needs its first load before changes can be logged")
         schema = merge_schemas(base.schema, self.spec.stored_schema(rows))
         if not base.reads_as(schema):
-            raise IncompatibleSchema(f"the delivered column types would need {self.base.entry} rewritten")
-        if schema != base.schema:
+            for checked in (rows, self.log.read()):
+                widen(checked, schema)
+            self.base.store.write(self._widened(self.base.store, schema), base)
+        elif schema != base.schema:
             self.base.store.amend(schema=schema)
         if self.log.head().schema != _log_schema(schema) or not self.realtime.exists():
             self.register()
         return schema
 
+    def _widened(self, store: TableStore, schema: StructType) -> DataFrame:
+        return self.spec.with_bucket(widen(store.read(), schema)).select(columns(schema.names))
+
 
 def _log_schema(base: StructType) -> StructType:
     return StructType([*base, *_LOG_COLUMNS])
 
 
-def _number_commits(profile: BatchProfile, log: Commit) -> list[_NewCommit]:
-    """The commits that a batch adds to a log, in order. The profile's labels are delivery numbers."""
-    phases = sorted(
-        (delivery, kind is ChangeKind.DELETE)
-        for kind in (ChangeKind.UPSERT, ChangeKind.DELETE)
-        for delivery in profile.labels_with([kind])
-    )
+def _phases(profile: BatchProfile) -> set[tuple[int, bool]]:
+    """The delivery of each commit that a batch needs, and whether it holds deletes. The labels are deliveries."""
+    kinds = (ChangeKind.UPSERT, ChangeKind.DELETE)
+    return {(delivery, kind is ChangeKind.DELETE) for kind in kinds for delivery in profile.labels_with([kind])}
+
+
+def _require_later(phases: set[tuple[int, bool]], log: Commit) -> None:
     last_delivery = log.notes.get(_LAST_DELIVERY)
-    if phases and last_delivery is not None and phases[0][0] <= last_delivery:
-        raise OutOfOrderDelivery(f"delivery {phases[0][0]} came after delivery {last_delivery} was logged")
-    first = log.notes.get(_LAST_COMMIT, 0) + 1
-    return [_NewCommit(deletes, delivery, number) for number, (delivery, deletes) in enumerate(phases, first)]
+    if phases and last_delivery is not None and min(phases)[0] <= last_delivery:
+        raise OutOfOrderDelivery(f"delivery {min(phases)[0]} came after delivery {last_delivery} was logged")

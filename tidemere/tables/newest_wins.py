@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tidemere.functions.envelope import ACCEPTED, has_key
 from tidemere.functions.names import columns
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
+from tidemere.operators.joins import join_on
 from tidemere.operators.newest_wins import RANK, TOMBSTONE, as_contenders, best_contenders, living_rows_query
 from tidemere.operators.profile import profile_batch
 from tidemere.operators.schema import merge_schemas, widen
+from tidemere.runtime import materialize
 from tidemere.tables.loads import LOAD_NO, as_load
 from tidemere.tables.quarantine import Quarantine
-from tidemere.tables.spec import Lake, TableSpec
-from tidemere.tables.store import Commit, Mark, TableStore
+from tidemere.tables.spec import NEWEST_WINS, Lake, TableSpec
+from tidemere.tables.store import Commit, Definition, Mark, TableStore
 
 _SETTLED = 0
 
@@ -47,6 +49,7 @@ class NewestWinsTable:
             [LOAD_NO],
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
+            definition=Definition(NEWEST_WINS, spec.keys),
         )
         self.rejected = Quarantine.of(self.store)
         self._max_loads = max_loads
@@ -89,11 +92,24 @@ class NewestWinsTable:
             contenders = widen(contenders, schema).select(columns(schema.names))
             folds = len(head.parts) >= self._max_loads or not head.reads_as(schema)
             if folds:
-                contenders = widen(self.store.read(), schema).unionByName(contenders)
-            load = as_load(best_contenders(contenders, keys), _SETTLED if folds else head.number + 1)
+                load = as_load(self._fold(contenders), _SETTLED)
+            else:
+                load = as_load(best_contenders(contenders, keys), head.number + 1)
             staged = self.store.stage(load, head, regroup=False)
         return self.store.commit(staged, replacing=None if folds else (), mark=mark)
 
+    def _fold(self, contenders: DataFrame) -> DataFrame:
+        """Each key's best of all stored and these contenders. Only the settled rows that have a rival are ranked.
+
+        The contested keys are written out first, so that Spark broadcasts them if their true size allows it.
+        """
+        keys, stored = self.spec.keys, widen(self.store.read(), contenders.schema)
+        settled = stored.where(F.col(LOAD_NO) == _SETTLED)
+        recent = stored.where(F.col(LOAD_NO) != _SETTLED).unionByName(contenders)
+        contested = materialize(recent.select(columns(keys)).distinct(), "contested")
+        rivals = join_on(settled, contested, keys, "left_semi").unionByName(recent)
+        return join_on(settled, contested, keys, "left_anti").unionByName(best_contenders(rivals, keys))
+
     def _contenders(self, rows: DataFrame, *, are_changes: bool) -> DataFrame:
         time, *tie_break = self.spec.ranking_of(rows)
         origin = F.lit(are_changes)

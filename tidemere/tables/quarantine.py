@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ class Quarantine:
 
     def add(self, rows: DataFrame, mark: Mark | None = None, *, regroup: bool = True) -> None:
         """Keep these rows. Without `regroup`, every task that finds one writes a file."""
-        append_load(self.store, rows, mark, regroup=regroup, may_rewrite=True)
+        append_load(self.store, rows, mark, regroup=regroup)
 
     def setting_aside(
         self, changes: DataFrame, keys: Sequence[str], profile: BatchProfile, mark: Mark | None
@@ -50,6 +50,14 @@ class Quarantine:
         if loads := self.store.head().parts:
             self.store.amend(dropping=loads)
 
+    @contextmanager
+    def renewing(self) -> Iterator[None]:
+        """Like `clear`, but only once the block, which sets the whole source's rows aside again, has succeeded."""
+        earlier = self.store.head().parts
+        yield
+        if earlier:
+            self.store.amend(dropping=earlier)
+
     def read(self) -> DataFrame:
         """All rows set aside so far."""
         return self.store.read().drop(LOAD_NO)

@@ -17,6 +17,9 @@ from tidemere.storage import Folder
 from tidemere.tables.catalog import Catalog
 from tidemere.tables.store import COMMITS_FOLDER, RETAINED_COMMITS, TableStore
 
+# The kinds of table, as their commits record them. The first two are the storage types of keyed tables.
+COPY_ON_WRITE, MERGE_ON_READ, APPEND_ONLY, NEWEST_WINS, HISTORY = "CoW", "MoR", "append-only", "newest-wins", "history"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -32,6 +35,11 @@ class Lake:
         """The database and name of every table that has at least one commit."""
         return [tuple(path.split("/")[:2]) for path in self.root.find(f"*/*/{COMMITS_FOLDER}")]
 
+    def kind_of(self, database: str, name: str) -> str | None:
+        """The kind of table that the latest commit records; None if there is no such record."""
+        definition = TableStore(self.root / database / name).head().definition
+        return definition.kind if definition else None
+
     def plain_table(self, database: str, name: str) -> TableStore:
         """An unpartitioned table that is always written as a whole, such as a summary."""
         return TableStore(self.root / database / name, self.catalog.entry(database, name))
@@ -56,7 +64,8 @@ class TableSpec:
             no stored row, however large its batch, and rewrites only the buckets that it touches. Each
             bucket is one task, so choose a number that leaves a bucket a few gigabytes at most.
         ranking: Of several changes of one key, the one with the greatest value here is the latest.
-        tie_break: Decides between equal ranks. Without this column, op and a hash of the row do.
+        tie_break: Columns, separated by commas, that decide between equal ranks. If one is missing, op and
+            a hash of the row do.
         parse_time: Whether to store the source time as a timestamp when it arrives as text.
         dropped: Columns that aren't stored. Names that a feed lacks are ignored.
         commit_column: If set, a column of this name records the commit that wrote each row.
@@ -129,6 +138,6 @@ class TableSpec:
 
     def ranking_of(self, prepared: DataFrame) -> Ranking:
         """A total order of a key's changes, so that a rerun or a retried task picks the same row."""
-        if self.tie_break in prepared.columns:
-            return [self.ranking, self.tie_break]
+        if set(tie_break := self.tie_break.split(",")) <= set(prepared.columns):
+            return [self.ranking, *tie_break]
         return [self.ranking, F.col(OP), F.xxhash64(F.to_json(row_of(sorted(self.stored_schema(prepared).names))))]

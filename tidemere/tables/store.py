@@ -8,8 +8,10 @@ catalog is pointed there last. A job that dies earlier leaves files that nobody
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from tidemere.errors import CommitNotRetained, UnusableSetting, WriteConflict
-from tidemere.functions.names import column, columns, sql_text
-from tidemere.functions.partitions import NULL_PARTITION, WHOLE_TABLE, Buckets, folder_name
+from tidemere.functions.names import column, columns, quoted, sql_text
+from tidemere.functions.partitions import (
+    NULL_PARTITION,
+    WHOLE_TABLE,
+    Buckets,
+    folder_name,
+    folder_text_sql,
+    is_digest,
+    is_digest_sql,
+    partition_values,
+)
 from tidemere.operators.schema import reads_in_place
-from tidemere.runtime import empty_frame
+from tidemere.runtime import empty_frame, union_all
 from tidemere.storage import Folder, OwnFolders, literal_path
 from tidemere.tables.catalog import CatalogEntry, Layout, Part
 
@@ -32,6 +43,20 @@ COMMITS_FOLDER = "_commits"
 # Write folders look like a partition level, so that Spark reads any mix of them as one table.
 _WRITE_PREFIX = "_write=c"
 
+# A table that was taken over has its write folders in this one, which readers of its old files skip.
+_HIDDEN_WRITES = "_writes"
+_TAKEN_OVER = "taken_over"
+
+
+class Definition(NamedTuple):
+    """What a table's files mean. They can't be written under another kind or key without being converted."""
+
+    kind: str
+    keys: tuple[str, ...] = ()
+
+    def __str__(self) -> str:
+        return f"{self.kind} with the key {', '.join(self.keys)}" if self.keys else self.kind
+
 
 class Mark(NamedTuple):
     """The number of a delivery from one source. A table ignores a delivery whose mark it already holds."""
@@ -52,6 +77,7 @@ class Commit:
     parts: Mapping[str, Part] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    definition: Definition | None = None
 
     def __bool__(self) -> bool:
         """False for the state before the first commit."""
@@ -86,6 +112,8 @@ class Commit:
         record["partition_by"] = tuple(record["partition_by"])
         if buckets := record["buckets"]:
             record["buckets"] = Buckets(tuple(buckets[0]), buckets[1])
+        if definition := record.get("definition"):
+            record["definition"] = Definition(definition[0], tuple(definition[1]))
         record["parts"] = {name: Part(*part) for name, part in record["parts"].items()}
         return cls(**record)
 
@@ -102,9 +130,11 @@ class TableStore:
     """The files, commit records and catalog entry of one table. Meant for one writer per partition.
 
     Dates and integers partition the folders directly. Any other column `c` stays in the files, where
-    its values are exact, and the folders go by an added column `c_part` (see `folder_name`).
+    its values are exact, and the folders go by an added column `c_part` (see `folder_name`). Readers get
+    a text column back from its folder, so that a plain filter on it opens only the matching partitions.
 
     `parallelism` fixes the number of writing tasks, which Spark otherwise sizes. `buckets` needs an `entry`.
+    Readers of the catalog don't see the `hidden` columns.
     """
 
     def __init__(
@@ -116,8 +146,11 @@ class TableStore:
         buckets: Buckets | None = None,
         retained: int = RETAINED_COMMITS,
         parallelism: int | None = None,
+        definition: Definition | None = None,
+        hidden: Collection[str] = (),
     ) -> None:
         self.folder = folder
+        self.definition = definition
         self.entry = entry
         self.partition_by = tuple(partition_by)
         self.buckets = buckets
@@ -127,6 +160,8 @@ class TableStore:
         self._records = folder / COMMITS_FOLDER
         self._known: dict[int, Commit] = {}
         self._own = OwnFolders()
+        self._hidden = hidden
+        self._converting = False
 
     def head(self) -> Commit:
         """The latest commit, looked up afresh."""
@@ -147,9 +182,29 @@ class TableStore:
             raise CommitNotRetained(f"{self.folder} retains the commits {span}, not {number}")
         return self._record(number)
 
+    def is_as_defined(self) -> bool:
+        """Whether the stored table has the definition, partitioning and buckets with which it was opened."""
+        head = self.head()
+        same_layout = (head.partition_by, head.buckets) == (self.partition_by, self.buckets)
+        return not head or (same_layout and head.definition in (None, self.definition))
+
+    @contextmanager
+    def converting(self) -> Iterator[None]:
+        """Allow the commits within the block to give the table another definition."""
+        self._converting = True
+        try:
+            yield
+        finally:
+            self._converting = False
+
     def skips(self, mark: Mark | None) -> bool:
-        """Whether this delivery is stored already. If so, a catalog sync that was cut short is completed."""
-        if held := self.head().holds(mark):
+        """Whether this delivery is stored already. If so, a catalog sync that was cut short is completed.
+
+        Every load asks this first, so it is also where one that could never be committed is refused.
+        """
+        head = self.head()
+        self._require_writable(head)
+        if held := head.holds(mark):
             self.sync()
         return held
 
@@ -159,11 +214,14 @@ class TableStore:
         paths = [path for name, path in commit.locations().items() if partitions is None or name in partitions]
         if not paths:
             return empty_frame(self.folder.spark, commit.schema)
-        reader = self.folder.spark.read.schema(commit.schema)
-        if not commit.partition_by:
-            return reader.parquet(*map(literal_path, paths))
-        rows = reader.option("basePath", self.folder.path).parquet(*map(literal_path, paths))
-        return rows.select(columns(commit.schema.names))
+        root, frames = self._write_root(commit), []
+        found = {path for path in paths if _TAKEN_OVER in commit.notes and not path.startswith(f"{root}/")}
+        if written := [literal_path(path) for path in paths if path not in found]:
+            frames.append(self._read_folders(commit, written, root))
+        if found:
+            constants = {name: F.lit(value) for name, value in commit.notes[_TAKEN_OVER].items()}
+            frames.append(self._read_folders(commit, [*map(literal_path, found)], self.folder).withColumns(constants))
+        return union_all(frames)
 
     def read_bucketed(self, partitions: Collection[str]) -> DataFrame:
         """Like `read`, but through the catalog, from which Spark learns that a join needn't shuffle the rows."""
@@ -195,11 +253,12 @@ class TableStore:
         so that `commit` notices any write since.
         """
         head = self.head() if based_on is None else based_on
+        self._require_writable(head)
         if self._parallelism:
             rows = rows.repartition(self._parallelism)
         elif regroup:
             rows = self.regrouped(rows)
-        target = self._own.new(self.folder, f"{_WRITE_PREFIX}{head.number + 1:06d}")
+        target = self._own.new(self._write_root(head), f"{_WRITE_PREFIX}{head.number + 1:06d}")
         if not self.partition_by:
             rows.write.parquet(target.path)
             return Staged(head, rows.schema, {WHOLE_TABLE: target.path})
@@ -267,33 +326,79 @@ class TableStore:
             raise UnusableSetting("files can only be adopted by an unpartitioned table")
         return self._publish(self.head(), schema, {WHOLE_TABLE: parquet.path})
 
+    def take_over(self, schema: StructType, locations: Mapping[str, str], constants: Mapping[str, int]) -> Commit:
+        """Make the first commit from the folders of a plain table in this store's folder. They are never changed.
+
+        `constants` gives the values of partition columns that those folders don't have.
+        """
+        return self._publish(Commit(), schema, locations, notes={_TAKEN_OVER: constants})
+
     def restore(self, number: int) -> Commit:
         """Commit the content of a retained commit again. No rows are copied, and marks stay as they are."""
         earlier = self.retained(number)
         self._require_same_layout(earlier)
+        self._require_same_definition(earlier)
         return self._publish(self.head(), earlier.schema, earlier.locations())
 
     def sync(self) -> dict[str, str]:
         """Point the catalog at the latest commit. Returns what happened to each partition."""
         head = self.head()
         if self.entry is not None and head:
+            self._require_same_definition(head)
             names = tuple(_folder_column(head.schema[name]) for name in head.partition_by)
             added = [StructField(name, StringType()) for name in names if name not in head.partition_by]
-            schema = StructType([*head.schema, *added])
-            layout = Layout(self.folder.path, schema, names, head.parts, head.number, buckets=head.buckets)
+            layout = Layout(
+                self.folder.path,
+                StructType([*head.schema, *added]),
+                names,
+                head.parts,
+                head.number,
+                buckets=head.buckets,
+                view=partial(_reader_query, head, self._hidden),
+                adopts=_TAKEN_OVER in head.notes,
+            )
             self.last_sync = self.entry.sync(layout)
         return self.last_sync
 
     def expired_folders(self) -> list[str]:
-        """Folders of earlier runs that no retained commit needs, for an operator to remove.
+        """What no retained commit needs in the table's folder, for an operator to remove.
 
-        A run removes only what it wrote itself. Writes that began within the retained commits may
-        still be under way and aren't listed.
+        That is the writes of earlier runs, since a run removes only what it wrote itself, and any Parquet
+        data that lay there before a first load replaced it. Writes that began within the retained commits may
+        still be under way and aren't listed, and neither are files that were taken over.
         """
         head = self.head()
-        found = self.folder.find("/".join([f"{_WRITE_PREFIX}*", *["*=*"] * len(head.partition_by)]))
-        old = (name for name in found if int(name.removeprefix(_WRITE_PREFIX).split("-")[0]) <= head.oldest_retained)
-        return sorted({(self.folder / name).path for name in old} - self._needed_folders(head))
+        if not head:
+            return []
+        root, needed, expired = self._write_root(head), self._needed_folders(head), set()
+        for name in root.find(f"{_WRITE_PREFIX}*"):
+            if int(name.removeprefix(_WRITE_PREFIX).split("-")[0]) <= head.oldest_retained:
+                write = root / name
+                within = next((path.removeprefix(write.path) for path in needed if path.startswith(f"{write}/")), "")
+                partitions = write.find("/".join(["*=*"] * within.count("/"))) if within else []
+                expired.update([(write / partition).path for partition in partitions] or [write.path])
+        if _TAKEN_OVER not in head.notes and self.folder.path not in needed:
+            superseded = self.folder.find("[!_.]*.parquet") + self.folder.find("[!_.]*=*")
+            expired.update((self.folder / name).path for name in superseded)
+        return sorted(expired - needed)
+
+    def _write_root(self, commit: Commit) -> Folder:
+        return self.folder / _HIDDEN_WRITES if _TAKEN_OVER in commit.notes else self.folder
+
+    def _read_folders(self, commit: Commit, paths: Sequence[str], root: Folder) -> DataFrame:
+        reader = self.folder.spark.read.schema(commit.schema)
+        if not commit.partition_by:
+            return reader.parquet(*paths)
+        return reader.option("basePath", root.path).parquet(*paths).select(columns(commit.schema.names))
+
+    def _require_writable(self, head: Commit) -> None:
+        self._require_same_definition(head)
+        if not head and self.entry is not None and not self.entry.is_free_for(self.folder.path):
+            raise WriteConflict(f"{self.entry} is taken by a table that no load into {self.folder} has made")
+
+    def _require_same_definition(self, commit: Commit) -> None:
+        if self.definition and commit.definition not in (None, self.definition) and not self._converting:
+            raise UnusableSetting(f"{self.folder} is stored as {commit.definition}, not as {self.definition}")
 
     def _require_same_layout(self, commit: Commit) -> None:
         """Files can be kept only under the partitioning and bucketing with which they were written."""
@@ -314,6 +419,7 @@ class TableStore:
         notes: Mapping[str, Any] | None = None,
         retained: int | None = None,
     ) -> Commit:
+        self._require_same_definition(head)
         number = head.number + 1
         unmoved = {name: part for name, part in head.parts.items() if locations.get(name) == part.location}
         commit = Commit(
@@ -325,6 +431,7 @@ class TableStore:
             parts={name: unmoved.get(name, Part(location, number)) for name, location in locations.items()},
             marks={**head.marks, **({mark.source: mark.number} if mark else {})},
             notes={**head.notes, **(notes or {})},
+            definition=self.definition or head.definition,
         )
         self._records.write_text(_record_name(number), commit.to_json())
         self._known = {n: known for n, known in self._known.items() if n >= commit.oldest_retained} | {number: commit}
@@ -346,6 +453,20 @@ def _folder_column(partition: StructField) -> str:
     return partition.name if isinstance(partition.dataType, (IntegralType, DateType)) else f"{partition.name}_part"
 
 
+def _reader_query(commit: Commit, hidden: Collection[str], table: str) -> str:
+    """SQL for what readers see of the table that lists a commit's files."""
+    folders = {name: _folder_column(commit.schema[name]) for name in commit.partition_by}
+    shown = [name for name in dict.fromkeys([*commit.schema.names, *folders.values()]) if name not in hidden]
+    texts = {name: folder for name, folder in folders.items() if commit.schema[name].dataType == StringType()}
+    derived = (f"{folder_text_sql(texts[name])} AS {quoted(name)}" if name in texts else quoted(name) for name in shown)
+    query = f"SELECT {', '.join(derived)} FROM {table}"
+    if not any(is_digest(partition_values(part)[folder]) for folder in texts.values() for part in commit.parts):
+        return query
+    digested = " OR ".join(map(is_digest_sql, texts.values()))
+    from_files = f"SELECT {', '.join(map(quoted, shown))} FROM {table} WHERE {digested}"
+    return f"{query} WHERE NOT ({digested}) UNION ALL {from_files}"
+
+
 def _partition_name(folder_columns: Mapping[str, Column]) -> Column:
     segments = [
         F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(NULL_PARTITION)))
