@@ -193,25 +193,36 @@ class SocialSecurityNumber(Format):
 
 
 class NorthAmericanPhone(Format):
-    """Ten digits whose area code and exchange start with 2 to 9. A leading +1 stays."""
+    """Ten digits after +1, which stays, or without it if area code and exchange start with 2 to 9.
+
+    Only such numbers can be dialled, but a mistyped one still points to a person. It gets a mistyped pseudonym.
+    """
 
     kind = "phone"
-    _THREE = "[2-9][0-9]{2}"
+    _ANY, _VALID = "[0-9]{3}", "[2-9][0-9]{2}"
     pattern = (
-        rf"{_NUMBER_START}(?:\+1{_THREE}{_THREE}|(?:\+1[ .-]?)?(?:\({_THREE}\) ?|{_THREE}[ .-]){_THREE}[ .-])[0-9]{{4}}"
-        + _NUMBER_END
+        rf"{_NUMBER_START}(?:\+1[ .-]?(?:\({_ANY}\)|{_ANY})[ .-]?{_ANY}[ .-]?"
+        rf"|(?:\({_VALID}\) ?|{_VALID}[ .-]){_VALID}[ .-])[0-9]{{4}}{_NUMBER_END}"
     )
-    _LEAST_DIGITS = (2, 0, 0, 2, 0, 0, 0, 0, 0, 0)
+
+    @staticmethod
+    def _by_digit(value: Column, valid_lead: int, invalid_lead: int, other: int) -> Column:
+        def choose(digit: Column, place: Column) -> Column:
+            return F.when(~place.isin(0, 3), other).when(digit >= 2, valid_lead).otherwise(invalid_lead)
+
+        return F.transform(F.slice(_numbers(value), -10, 10), choose)
+
+    def _least_digits(self, value: Column) -> Column:
+        return self._by_digit(value, valid_lead=2, invalid_lead=0, other=0)
 
     def symbols(self, value: Column) -> Column:
-        digits = F.slice(_numbers(value), -10, 10)
-        return F.zip_with(digits, F.lit([*self._LEAST_DIGITS]), lambda own, least: own - least)
+        return F.zip_with(F.slice(_numbers(value), -10, 10), self._least_digits(value), lambda own, least: own - least)
 
     def radices(self, value: Column) -> Column:
-        return F.lit([10 - least for least in self._LEAST_DIGITS])
+        return self._by_digit(value, valid_lead=8, invalid_lead=2, other=10)
 
     def write(self, value: Column, symbols: Column) -> Column:
-        digits = F.zip_with(symbols, F.lit([*self._LEAST_DIGITS]), lambda own, least: own + least)
+        digits = F.zip_with(symbols, self._least_digits(value), lambda own, least: own + least)
         return _refill(value, F.concat(_numbers(value, r"(?<=\+)1"), digits))
 
 
