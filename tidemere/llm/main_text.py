@@ -224,13 +224,14 @@ def _smooth(ratios: np.ndarray, paths: list[_Path], path_of_block: np.ndarray) -
         held[number] = np.maximum(held[number], share * held[path.parent])
 
     before, after = path_of_block[:-1], path_of_block[1:]
-    beside = np.zeros_like(ratios)
-    np.maximum.at(beside, np.append(before, after), ratios[np.append(after, before)])
+    above, below = np.zeros_like(ratios), np.zeros_like(ratios)
+    np.maximum.at(above, after, ratios[before])
+    np.maximum.at(below, before, ratios[after])
     # A title stands with the best of what follows it, even from a container of its own.
     titles = [place for place, number in enumerate(before.tolist()) if paths[number].tag == "h1"]
     best_from = np.maximum.accumulate(ratios[after][::-1])[::-1]
     np.maximum.at(held, before[titles], best_from[titles])
-    return np.maximum(held, (1 - _NEIGHBOUR_SHARE) * ratios + _NEIGHBOUR_SHARE * beside)
+    return np.maximum(held, (1 - _NEIGHBOUR_SHARE) * ratios + _NEIGHBOUR_SHARE * (above + below) / 2)
 
 
 def _fuse(ratios: np.ndarray) -> np.ndarray:
