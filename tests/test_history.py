@@ -71,6 +71,26 @@ def test_rolling_back_and_resuming_equals_a_history_without_the_faulty_delivery(
         history.read_as_of(7)
 
 
+def test_a_delivery_leaves_untouched_buckets_alone(spark, lake, broadcasts):
+    table = HistoryTable(lake, TableSpec("shop", "item", ("id",), key_buckets=4))
+    table.create(stored_frame(spark, [Change(key, None, key) for key in range(30)]), feed(spark, []))
+    before = table.store.head().parts
+    table.apply(feed(spark, [Change(99, "U", 7)]).withColumn("id", F.col("id").cast("int")))
+    assert len(before) == 4 and len(before.items() & table.store.head().parts.items()) == 3
+    assert change_ids(table.read()) == [*range(7), *range(8, 30), 99]
+    assert change_ids(table.read_as_of(0)) == [*range(30)]
+    assert not [name for name in (*table.read().columns, *table.read_as_of(0).columns) if name.startswith("_")]
+
+
+def test_a_stored_history_gets_buckets_and_loses_no_version(spark, lake, history):
+    table = HistoryTable(lake, TableSpec("shop", "item", ("id",), key_buckets=3, retained_commits=4))
+    table.roll_back_to(5)
+    table.apply(feed(spark, in_batch(CHANGES, 9)))
+    assert table.store.head().buckets.number == 3
+    assert change_ids(table.read()) == change_ids(table_after(9, without=7))
+    assert change_ids(table.read_as_of(4)) == change_ids(table_after(4))
+
+
 def test_changes_without_a_key_are_set_aside_and_a_marked_delivery_counts_once(spark, history):
     later = [Change(6000, "I", 99, batch_no=10), Change(6001, "I", None, batch_no=10)]
     for _ in range(2):

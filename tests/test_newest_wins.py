@@ -1,5 +1,7 @@
 """A table in which stored rows and changes compete gives one result, however deliveries are cut and ordered."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from tidemere.tables import Mark, NewestWinsTable, TableSpec
 ITEMS = TableSpec("shop", "item", ("id",), partition_by="area")
 
 
-@pytest.mark.parametrize(("order", "max_loads"), [((1, 2, 3), 20), ((3, 1, 2), 20), ((3, 1, 2), 2), ((2, 3, 1), 1)])
-def test_the_newest_row_wins_whatever_the_order_and_whenever_loads_are_folded(spark, lake, order, max_loads):
+@pytest.mark.parametrize(
+    ("order", "max_loads", "buckets"),
+    [((1, 2, 3), 20, None), ((3, 1, 2), 20, None), ((3, 1, 2), 2, None), ((2, 3, 1), 1, None), ((3, 1, 2), 2, 8)],
+)
+def test_the_newest_row_wins_whatever_the_order_and_whenever_loads_are_folded(spark, lake, order, max_loads, buckets):
     stored, changes = random_stored(5), random_changes(5, count=40)
-    table = NewestWinsTable(lake, ITEMS, max_loads=max_loads)
+    table = NewestWinsTable(lake, replace(ITEMS, key_buckets=buckets), max_loads=max_loads)
     table.start_with(stored_frame(spark, stored))
     for number in order:
         table.merge(feed(spark, in_batch(changes, number)))
-        assert len(table.store.head().parts) <= max_loads
+        assert len(table.store.head().parts) <= max_loads * (buckets or 1)
 
     contenders = sorted([*stored, *changes], key=lambda row: (*row.rank[:2], row.batch_no > 0, row.change_id))
     winners = {row.id: row for row in contenders if row.id is not None}
@@ -50,8 +55,25 @@ def test_a_merge_writes_only_its_batch_and_a_repeated_one_nothing(spark, lake):
     assert table.merge(batch, Mark("feed", 0)) is None and table.merge(feed(spark, [])) is None
 
 
-def test_new_columns_and_wider_types_reach_the_view(spark, lake):
-    table = NewestWinsTable(lake, ITEMS)
+def test_a_fold_leaves_untouched_buckets_alone(spark, lake, broadcasts):
+    table = NewestWinsTable(lake, replace(ITEMS, key_buckets=4), max_loads=1)
+    before = table.start_with(stored_frame(spark, [Change(key, None, key) for key in range(30)]))
+    after = table.merge(feed(spark, [Change(99, "D", 7, minute=5)]).withColumn("id", F.col("id").cast("int")))
+    assert len(before.parts) == len(after.parts) == 4 and len(before.parts.items() & after.parts.items()) == 3
+    assert change_ids(table.read()) == [key for key in range(30) if key != 7]
+    assert not [name for name in table.read().columns if name.startswith("_")]
+
+
+def test_a_stored_table_gets_other_buckets_and_keeps_its_tombstones(spark, lake):
+    NewestWinsTable(lake, ITEMS).merge(feed(spark, [Change(1, "I", 1), Change(2, "D", 2, minute=9)]))
+    table = NewestWinsTable(lake, replace(ITEMS, key_buckets=4))
+    assert table.merge(feed(spark, [Change(3, "I", 2), Change(4, "I", 4)])).buckets.number == 4
+    assert change_ids(table.read()) == [1, 4]
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_new_columns_and_wider_types_reach_the_view(spark, lake, buckets):
+    table = NewestWinsTable(lake, replace(ITEMS, key_buckets=buckets))
     table.merge(feed(spark, [Change(1, "I", 1)]))
     table.merge(feed(spark, [Change(2, "I", 2)]).withColumn("colour", F.lit("red")))
     table.merge(feed(spark, [Change(3, "I", 3)]).withColumn("price", F.lit(0.5)))

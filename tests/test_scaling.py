@@ -1,8 +1,11 @@
 """Plans and task sizes when one key or partition holds a third of the rows or more."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import bag
 from tests.settings import configured
 from tidemere.functions.envelope import ACCEPTED, ChangeKind
 from tidemere.operators.audits import orphan_rows
@@ -12,7 +15,7 @@ from tidemere.operators.merge import merge_op_aware
 from tidemere.operators.ordered import last_before, scan_in_order
 from tidemere.operators.profile import profile_batch
 from tidemere.runtime import materialize, tasks_to_spread_over
-from tidemere.tables import KeyedTable, MergeOnReadTable, TableSpec
+from tidemere.tables import KeyedTable, MergeOnReadTable, NewestWinsTable, TableSpec
 
 ROWS = 120_000
 
@@ -124,6 +127,45 @@ def test_a_long_log_does_not_shuffle_a_bucketed_base(spark, lake, skewed, capsys
     assert plan.index("shop.item_ro") < plan.index("Exchange")
 
 
+def test_many_recent_keys_do_not_shuffle_the_settled_rows_of_a_bucketed_table(spark, lake, skewed, capsys):
+    table = NewestWinsTable(lake, TableSpec("shop", "item", ("id",), key_buckets=4))
+    for rows in (skewed, skewed.where("id > 9")):
+        table.merge(rows)
+    with configured(spark, AS_IF_LARGE):
+        plan = final_plan(table.read(), capsys)
+        found = sorted(table.read().toArrow()["id"].to_pylist())
+    assert "SortMergeJoin" in plan and "Window" in plan and "Exchange" not in plan
+    assert found == [0, *(key for key in range(ROWS) if key % 3 and key % 50 != 1)]
+
+
+def test_a_key_with_many_stored_copies_does_not_fill_the_task_of_its_bucket(spark, lake, skewed):
+    table = MergeOnReadTable(lake, TableSpec("shop", "item", ("id",), key_buckets=16))
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.bulk_load(skewed)
+        table.log_changes(skewed.where("id > 9"))
+        tasks = table.read().groupBy(F.spark_partition_id()).agg(F.count("payload")).collect()
+        table.compact(table.pending()[-1].number)
+    files = table.store.read().groupBy(F.input_file_name()).count().collect()
+    for shares in (tasks, files):
+        assert sum(share[1] for share in shares) == skewed.where("id <= 9 OR op != 'D'").count()
+        assert max(share[1] for share in shares) < ROWS / 6
+
+
+def test_partitions_without_log_entries_bypass_the_join(spark, lake, skewed, capsys):
+    rows = skewed.withColumn("area", F.nullif("area", F.lit("3")))
+    table = MergeOnReadTable(lake, TableSpec("shop", "item", ("id",), "area"))
+    table.bulk_load(rows)
+    table.log_changes(rows.where("area IS NULL OR area = '4'"))
+    with configured(spark, AS_IF_LARGE):
+        current = table.read()
+        current.toArrow()
+        current.explain("formatted")
+    shuffled = [float(count) for count in re.findall(r"rowCount=([0-9.E+]+)", capsys.readouterr().out)]
+    assert 0 < max(shuffled) < ROWS / 4
+    expected = rows.where("op != 'D' OR area != '4'")
+    assert bag(current.groupBy("area").count()) == bag(expected.groupBy("area").count())
+
+
 def test_the_broadcast_limit_is_spent_on_the_partitions_and_changes_that_need_least(spark, skewed):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500k"}):
         profile = profile_batch(skewed, ["change_id"], ["area"], F.col("area"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -37,13 +38,18 @@ def folder_name(name: str) -> Column:
     length and non-ASCII letters. Plain values keep their text, and others become `~` and their bytes
     in hexadecimal. Only a value too long for that becomes `hint~digest`, which can't be read back.
     """
+    return F.expr(folder_name_sql(name))
+
+
+def folder_name_sql(name: str) -> str:
+    """`folder_name` as SQL."""
     text = f"CAST({quoted(name)} AS STRING)"
     hint = f"left(regexp_replace(lower({text}), '[^a-z0-9]+', '_'), {_HINT_LENGTH})"
-    return F.expr(f"""
+    return f"""
         CASE WHEN {text} RLIKE {sql_text(_PLAIN_NAME)} THEN {text}
              WHEN octet_length({text}) <= {MAX_SPELLED_BYTES} THEN concat('~', lower(hex({text})))
              ELSE concat({hint}, '~', sha1({text})) END
-    """)
+    """
 
 
 def is_digest(folder: str | None) -> bool:
@@ -76,6 +82,14 @@ class Buckets(NamedTuple):
         """The bucket in which Spark puts a row. It depends on the types of the columns too."""
         return F.pmod(F.hash(*map(column, self.columns)), F.lit(self.number))
 
+    def of_partition(self, name: str) -> int:
+        """The bucket to which a partition belongs."""
+        return int(partition_values(name)[self.column_name])
+
+    def partitions_in(self, wanted: Collection[int], partitions: Iterable[str]) -> set[str]:
+        """Those of some partitions that belong to one of the wanted buckets."""
+        return {name for name in partitions if self.of_partition(name) in wanted}
+
 
 def partition_values(name: str) -> dict[str, str | None]:
     """The columns and values in a partition name such as `day=2024-03-01/load_no=3`."""

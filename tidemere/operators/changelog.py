@@ -1,6 +1,7 @@
 """The log of a merge-on-read table: what each delivery adds to it, how it is read, when it is folded."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tidemere.functions.envelope import BATCH_NO, BY_SOURCE_TIME, OP, SOURCE_TAB
 from tidemere.functions.names import column, columns, quoted_list
 from tidemere.functions.partitions import Buckets
 from tidemere.operators.changes import Ranking, latest, rank_of, row_of
-from tidemere.operators.joins import same_key_sql
+from tidemere.operators.joins import distinct_keys_sql, same_key_sql
 
 DELIVERY_NO = "_delivery_no"
 LOG_COMMIT_NO = "_commit_no"
@@ -39,21 +40,53 @@ def log_entries(
     return entries.select(DELIVERY_NO, LOGGED_DELETE, *columns(keys), "_values.*")
 
 
+class BaseLayout(NamedTuple):
+    """What a reader of a log can use to keep the rows of its base out of a shuffle.
+
+    Attributes:
+        buckets: The log's keys go to these, and the base stays where it is.
+        crowded: The buckets that are too large for one task, and are shuffled after all.
+        folder: If a key is unique within its partition: the SQL of the base's folder column, and of the value
+            that a log entry has for it. Partitions without entries then bypass the join.
+    """
+
+    buckets: Buckets | None = None
+    crowded: Collection[int] = ()
+    folder: tuple[str, str] | None = None
+
+
+def _unlogged_sources(base: str, log: str, keys: Sequence[str], layout: BaseLayout) -> list[str]:
+    """FROM clauses that together give the base rows without a log entry. Each opens only its own partitions."""
+
+    def joined(condition: str, buckets: Buckets | None = None) -> str:
+        logged, same_key = distinct_keys_sql(log, keys, buckets), same_key_sql("base", "logged", keys, buckets)
+        return f"(SELECT * FROM {base} WHERE {condition}) AS base LEFT ANTI JOIN {logged} AS logged ON {same_key}"
+
+    if layout.crowded:
+        is_crowded = f"{layout.buckets.column_name} IN ({', '.join(map(str, sorted(layout.crowded)))})"
+        return [joined(f"NOT {is_crowded}", layout.buckets), joined(is_crowded)]
+    if layout.folder and not layout.buckets:
+        listed, of_entry = layout.folder
+        has_entries = f"array_contains((SELECT collect_set(array({of_entry})) FROM {log}), array({listed}))"
+        return [f"{base} WHERE NOT {has_entries}", joined(has_entries)]
+    return [joined("true", layout.buckets)]
+
+
 def realtime_query(
-    base: str, log: str, keys: Sequence[str], stored_columns: Sequence[str], buckets: Buckets | None = None
+    base: str, log: str, keys: Sequence[str], stored_columns: Sequence[str], layout: BaseLayout = BaseLayout()
 ) -> str:
     """SQL for the current state: base rows without a log entry, and each key's last entry if it is an upsert.
 
     `_commit_no` is the commit that logged a row, null for base rows. A key has at most one entry
-    per commit, so no group of the window is larger than the log is long. A base with `buckets` isn't shuffled.
+    per commit, so no group of the window is larger than the log is long.
     """
     shown = quoted_list(stored_columns)
-    same_key = same_key_sql("base", "logged", keys, buckets)
-    to_buckets = f"/*+ REPARTITION({buckets.number}, {quoted_list(buckets.columns)}) */" if buckets else ""
+    unlogged = " UNION ALL ".join(
+        f"SELECT {shown}, CAST(NULL AS INT) AS {LOG_COMMIT_NO} FROM {source}"
+        for source in _unlogged_sources(base, log, keys, layout)
+    )
     return f"""
-        SELECT {shown}, CAST(NULL AS INT) AS {LOG_COMMIT_NO}
-        FROM {base} AS base
-        LEFT ANTI JOIN (SELECT {to_buckets} DISTINCT {quoted_list(keys)} FROM {log}) AS logged ON {same_key}
+        {unlogged}
         UNION ALL
         SELECT {shown}, {LOG_COMMIT_NO}
         FROM (

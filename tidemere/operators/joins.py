@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemere.functions.names import columns, quoted
+from tidemere.functions.names import columns, quoted, quoted_list
 from tidemere.functions.partitions import Buckets
 
 # A key with more rows than this is kept out of a shuffle by ranges, which couldn't split it.
@@ -73,6 +73,12 @@ def split_by_bucket(
     return stored.join(known, same, "left_anti"), stored.join(known, same, "left_semi")
 
 
+def distinct_keys_sql(table: str, keys: Sequence[str], buckets: Buckets | None = None) -> str:
+    """A subquery for the different keys of a table, dealt out to the `buckets` of the table that they are to meet."""
+    to_buckets = f"/*+ REPARTITION({buckets.number}, {quoted_list(buckets.columns)}) */" if buckets else ""
+    return f"(SELECT {to_buckets} DISTINCT {quoted_list(keys)} FROM {table})"
+
+
 def same_key_sql(left: str, right: str, keys: Sequence[str], buckets: Buckets | None = None) -> str:
     """The condition of these joins as SQL.
 

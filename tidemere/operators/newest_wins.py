@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import is_delete
 from tidemere.functions.names import column, columns, quoted_list
+from tidemere.functions.partitions import Buckets
 from tidemere.operators.changes import Ranking, latest_per_key, row_of
-from tidemere.operators.joins import same_key_sql
+from tidemere.operators.joins import distinct_keys_sql, same_key_sql
 
 RANK = "_rank"
 TOMBSTONE = "_tombstone"
@@ -39,14 +40,17 @@ def best_contenders(contenders: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(contenders, keys, [RANK]).select(columns(contenders.columns))
 
 
-def living_rows_query(settled: str, recent: str, keys: Sequence[str], stored_columns: Sequence[str]) -> str:
+def living_rows_query(
+    settled: str, recent: str, keys: Sequence[str], stored_columns: Sequence[str], buckets: Buckets | None = None
+) -> str:
     """SQL for each key's best contender, unless that is a tombstone.
 
     `settled` is the large part of a table and has one contender per key; `recent` has a few. Only
-    settled rows whose key is in `recent` are ranked, and the others pass straight through.
+    settled rows whose key is in `recent` are ranked, and the others pass straight through: with `buckets`,
+    without a shuffle however many keys are recent.
     """
-    contested = f"(SELECT DISTINCT {quoted_list(keys)} FROM {recent}) AS contested"
-    same_key = same_key_sql("settled", "contested", keys)
+    contested = f"{distinct_keys_sql(recent, keys, buckets)} AS contested"
+    same_key = same_key_sql("settled", "contested", keys, buckets)
     return f"""
         SELECT {quoted_list(stored_columns)}
         FROM (

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidemere.functions.envelope import ChangeKind, change_kind
 from tidemere.functions.names import columns, quoted
+from tidemere.functions.partitions import Buckets
 from tidemere.runtime import broadcast_limit, collect_metadata
 
 # What a column takes in one of Spark's rows, besides any content of variable length.
@@ -61,17 +62,18 @@ def profile_batch(
 ) -> BatchProfile:
     """Profile a batch by the columns in `by`, naming each of their groups with the expression `label`.
 
-    Only the key, op and `by` columns are read, and one row per group and kind is fetched. Repeats of a key
+    Only the key, op and `by` columns are read, and one row per group is fetched. Repeats of a key
     are counted at first, which needs no shuffle of keys, and left out only if they might be what exceeds the limit.
     """
     names, limit = list(dict.fromkeys([*keys, *by])), broadcast_limit(changes.sparkSession)
-    key_bytes = " + ".join(_size_sql(changes.schema[name]) for name in names)
+    key_bytes = F.expr(" + ".join(_size_sql(changes.schema[name]) for name in names))
+    bytes_by_kind = [F.sum(F.when(F.col("_kind") == kind.value, key_bytes)) for kind in ChangeKind]
 
     def measure(rows: DataFrame) -> BatchProfile:
-        groups = rows.groupBy("_kind", *columns(by)).agg(F.expr(f"sum({key_bytes}) AS _bytes"))
+        groups = rows.groupBy(columns(by)).agg(F.array(*bytes_by_kind).alias("_bytes"))
         sizes: Counter = Counter()
-        for kind, name, size in collect_metadata(groups.select("_kind", F.lit(label), "_bytes"), "groups in one batch"):
-            sizes[ChangeKind(kind), name] += size
+        for name, own in collect_metadata(groups.select(F.lit(label), "_bytes"), "groups in one batch"):
+            sizes.update({(kind, name): size for kind, size in zip(ChangeKind, own) if size is not None})
         return BatchProfile(sizes, limit)
 
     narrow = changes.select(change_kind(keys).alias("_kind"), *columns(names))
@@ -79,6 +81,11 @@ def profile_batch(
     return profile if profile.is_small or limit < 0 else measure(narrow.distinct())
 
 
+def occupied_buckets(rows: DataFrame, buckets: Buckets) -> set[int]:
+    """The buckets in which the rows belong. Their keys must have the types of the table."""
+    return {row[0] for row in rows.select(buckets.of_row()).distinct().collect()}
+
+
 def _size_sql(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)):
         return str(_SLOT_BYTES)

@@ -97,6 +97,13 @@ def tasks_to_spread_over(parquet: Folder, bytes_per_task: int) -> int | None:
     return tasks if tasks > 1 else None
 
 
+def skew_limit(spark: SparkSession, median_bytes: float) -> float:
+    """The size above which the session calls one task's share of a join skewed, given the median share."""
+    factor = float(spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor"))
+    floor = _size_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    return max(factor * median_bytes, floor)
+
+
 def _size_setting(spark: SparkSession, name: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * _BYTES_PER_UNIT[unit]

@@ -11,13 +11,13 @@ from tidemere.errors import CommitNotRetained, IncompatibleSchema, OutOfOrderDel
 from tidemere.functions.envelope import BATCH_NO, OP, ChangeKind, has_key
 from tidemere.functions.names import column, quoted_list
 from tidemere.functions.partitions import partition_values
-from tidemere.operators.joins import split_by_few_keys
-from tidemere.operators.profile import profile_batch
-from tidemere.operators.schema import merge_schemas, reads_in_place, widen
+from tidemere.operators.joins import split_by_bucket, split_by_few_keys
+from tidemere.operators.profile import BatchProfile, occupied_buckets, profile_batch
+from tidemere.operators.schema import merge_schemas, widen
 from tidemere.operators.versions import COMMIT_NO, ENDED_COMMIT_NO, net_changes, row_versions, visible_at
 from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import HISTORY, Lake, TableSpec
-from tidemere.tables.store import Commit, Definition, Mark, TableStore
+from tidemere.tables.store import Definition, Mark, TableStore
 
 _COMMITS = "commits"
 
@@ -31,17 +31,21 @@ class HistoryTable:
 
     The catalog lists the versions as `<name>_history` and the current state as the view `<name>`.
     New columns are null in earlier versions. Changes with a null key column go to `rejected`.
+
+    With `key_buckets`, a delivery rewrites the current versions of just the buckets that it touches, and shuffles
+    none that it leaves current. A table that is stored with other buckets is given the spec's before its next write.
     """
 
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
-        self.spec = replace(spec, key_buckets=None, dropped=(*spec.dropped, OP, BATCH_NO))
+        self.spec = replace(spec, dropped=(*spec.dropped, OP, BATCH_NO))
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.versions = lake.catalog.entry(spec.database, f"{spec.name}_history")
         # The rows hold the history; the files of one earlier write stay for readers that are under way.
         self.store = TableStore(
             lake.folder(spec),
             self.versions,
-            [ENDED_COMMIT_NO],
+            (*spec.bucket_columns, ENDED_COMMIT_NO),
+            buckets=spec.buckets,
             retained=2,
             parallelism=spec.parallelism,
             definition=Definition(HISTORY, spec.keys),
@@ -50,14 +54,14 @@ class HistoryTable:
 
     def create(self, stored: DataFrame, changes: DataFrame) -> None:
         """Start the history with `stored`, one row per key, as commit 0, and apply the first deliveries."""
-        self._extend(stored.withColumn(COMMIT_NO, F.lit(0)), changes)
+        self._extend(changes, first=stored.withColumn(COMMIT_NO, F.lit(0)))
         self._register()
 
     def apply(self, changes: DataFrame, mark: Mark | None = None) -> None:
         """Commit further deliveries, once per mark. Only the current versions are read; ended ones stay untouched."""
         if not self.store.skips(mark):
-            head = self.store.head()
-            self._extend(self._seen_since(None).drop(ENDED_COMMIT_NO), changes, head, mark)
+            self.store.rebucket()
+            self._extend(changes, mark)
         self._register()
 
     def retained_commits(self) -> list[int]:
@@ -81,8 +85,9 @@ class HistoryTable:
 
     def roll_back_to(self, commit: int) -> None:
         """Undo all later commits: their versions vanish, and the versions that they ended are current again."""
-        head = self.store.head()
-        restored = _as_current(self.read_as_of(commit))
+        self._require_retained(commit)
+        head = self.store.rebucket() or self.store.head()
+        restored = _as_current(self.spec.with_bucket(self.read_as_of(commit)))
         kept = [number for number in self._commits() if number <= commit]
         undone = self._partitions_ended_after(commit)
         self.store.write(restored, head, replacing=undone, notes={_COMMITS: kept}, regroup=False)
@@ -98,13 +103,10 @@ class HistoryTable:
             self.store.amend(dropping=unseen, notes={_COMMITS: retained}, retained=1)
         return sorted(unseen)
 
-    def _extend(
-        self, current: DataFrame, changes: DataFrame, head: Commit | None = None, mark: Mark | None = None
-    ) -> None:
-        """Write what the deliveries make of the `current` versions: those at `head`, or the first of a new history."""
-        keys, is_new = self.spec.keys, head is None
+    def _extend(self, changes: DataFrame, mark: Mark | None = None, first: DataFrame | None = None) -> None:
+        """Write what the deliveries make of the current versions, or of the `first` ones of a new history."""
+        head, keys, is_new = self.store.head(), self.spec.keys, first is not None
         commits = [0] if is_new else head.notes[_COMMITS]
-        replacing = None if is_new else self._partitions_ended_after(None)
         rows = self.spec.prepare(changes)
         profile = profile_batch(rows, keys, [BATCH_NO], column(BATCH_NO))
         batches = sorted(profile.labels_with(ChangeKind))
@@ -112,23 +114,40 @@ class HistoryTable:
             raise OutOfOrderDelivery(f"delivery {batches[0]} came after commit {commits[-1]}")
         if not (batches or is_new):
             return
-        schema = merge_schemas(current.schema, self.spec.stored_schema(rows))
-        if not (is_new or reads_in_place(current.schema, schema)):
+        schema = merge_schemas(first.schema if is_new else head.schema, self.spec.stored_schema(rows))
+        if not (is_new or head.reads_as(schema)):
             raise IncompatibleSchema(f"the delivered column types would need {self.versions} rewritten")
 
-        current, rows = widen(current, schema), widen(rows, schema).where(has_key(keys))
-        ranking = self.spec.ranking_of(rows)
+        rows = self.spec.with_bucket(widen(rows, schema)).where(has_key(keys))
+        if is_new:
+            touched, current = None, self.spec.with_bucket(widen(first, schema))
+        elif buckets := self.spec.buckets:
+            touched = buckets.partitions_in(occupied_buckets(rows, buckets), self._partitions_ended_after(None))
+            current = widen(self.store.read_bucketed(touched), schema)
+        else:
+            touched = self._partitions_ended_after(None)
+            current = widen(self.store.read(touched), schema)
+        with self.rejected.setting_aside(changes, keys, profile, mark):
+            staged = self.store.stage(self._versions(current, rows, profile, is_new), head, regroup=False)
+        self.store.commit(staged, replacing=touched, mark=mark, notes={_COMMITS: commits + batches})
+
+    def _versions(self, current: DataFrame, rows: DataFrame, profile: BatchProfile, is_new: bool) -> DataFrame:
+        """`row_versions`, ready to be written. Where they can, the versions that no change meets aren't shuffled."""
+        keys, buckets, ranking = self.spec.keys, self.spec.buckets, self.spec.ranking_of(rows)
+        if buckets and is_new:
+            return self.store.regrouped(row_versions(current, rows, keys, ranking))
         if profile.is_small:
             unmet, met = split_by_few_keys(current, rows, keys)
-            versions = _as_current(unmet).unionByName(self.store.regrouped(row_versions(met, rows, keys, ranking)))
+        elif buckets:
+            unmet, met = split_by_bucket(current, rows, keys, buckets)
         else:
             versions = row_versions(current, rows, keys, ranking)
-        with self.rejected.setting_aside(changes, keys, profile, mark):
-            staged = self.store.stage(versions, head, regroup=len(batches) > 1 and not profile.is_small)
-        self.store.commit(staged, replacing=replacing, mark=mark, notes={_COMMITS: commits + batches})
+            return self.store.regrouped(versions) if len(profile.labels_with(ChangeKind)) > 1 else versions
+        return _as_current(unmet).unionByName(self.store.regrouped(row_versions(met, rows, keys, ranking)))
 
     def _register(self) -> None:
-        shown = quoted_list(name for name in self.store.head().schema.names if name != ENDED_COMMIT_NO)
+        head = self.store.head()
+        shown = quoted_list(name for name in head.schema.names if name not in head.partition_by)
         self.entry.define_view(f"SELECT {shown} FROM {self.versions} WHERE {ENDED_COMMIT_NO} IS NULL")
 
     def _commits(self) -> list[int]:
@@ -139,10 +158,11 @@ class HistoryTable:
             raise CommitNotRetained(f"{self.entry} retains the commits {self.retained_commits()}, not {commit}")
 
     def _seen_since(self, commit: int | None) -> DataFrame:
-        return self.store.read(self._partitions_ended_after(commit))
+        bucket_columns = set(self.store.head().partition_by) - {ENDED_COMMIT_NO}
+        return self.store.read(self._partitions_ended_after(commit)).drop(*bucket_columns)
 
     def _partitions_ended_after(self, commit: int | None) -> set[str]:
-        """The partition of the current versions, and those of versions that outlived `commit`."""
+        """The partitions of the current versions, and those of versions that outlived `commit`."""
         ends = {name: partition_values(name)[ENDED_COMMIT_NO] for name in self.store.head().parts}
         return {name for name, end in ends.items() if end is None or (commit is not None and int(end) > commit)}
 

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemere.errors import UnusableSetting
 from tidemere.functions.envelope import ACCEPTED, OP, has_key, is_delete
 from tidemere.functions.names import columns
 from tidemere.operators.changes import Ranking, current_rows, latest_per_key
-from tidemere.operators.joins import split_by_bucket, split_by_few_keys, with_keys_of, without_keys_in_order
+from tidemere.operators.joins import (
+    split_by_bucket,
+    split_by_few_keys,
+    with_keys_of,
+    without_keys_in_order,
+    without_keys_of,
+)
 from tidemere.operators.merge import OP_AWARE, MergePolicy
 from tidemere.operators.profile import BatchProfile, profile_batch
 from tidemere.operators.schema import conform, merge_schemas, widen
@@ -129,17 +134,8 @@ class KeyedTable:
         return self.store.commit(staged, replacing=touched, mark=mark)
 
     def rebucket(self) -> Commit | None:
-        """Rewrite the stored rows, in one commit, with the spec's number of buckets, or without any if it has none.
-
-        Columns, marks and the catalog name stay. Returns None if the table is missing or has these buckets already.
-        """
-        head = self.store.head()
-        if not head or head.buckets == self.spec.buckets:
-            return None
-        old_column = [head.buckets.column_name] if head.buckets else []
-        if head.partition_by != (*self.spec.partition_columns, *old_column):
-            raise UnusableSetting(f"{self.entry} has another partition column, so it has to be rebuilt")
-        return self.store.write(self.spec.with_bucket(self.store.read().drop(*old_column)), head)
+        """Give the stored rows the spec's number of buckets; see `TableStore.rebucket`."""
+        return self.store.rebucket()
 
     def consolidate(self, max_small_files: int = MAX_SMALL_FILES) -> list[str]:
         """Rewrite the partitions in which merges have piled up small files, and return them. No row changes."""
@@ -202,8 +198,7 @@ class KeyedTable:
         if light == profile.labels_with(policy.acts_on):
             return _Split(*split_by_few_keys(conform(self.store.read(touched), schema), rows, identity))
         if self.spec.buckets:
-            stored = conform(self.store.read_bucketed(touched), schema)
-            return _Split(*split_by_bucket(stored, rows, identity, self.spec.buckets))
+            return self._split_by_bucket(rows, schema, touched)
         if self._rows_move or not self.spec.partition_by:
             return None
         heavy = conform(self.store.read(touched - light), schema)
@@ -214,3 +209,15 @@ class KeyedTable:
             light_unmet, light_met = split_by_few_keys(stored, self.store.bound_for(rows, light), identity)
             unmet, met = unmet.unionByName(light_unmet), met.unionByName(light_met)
         return _Split(unmet, met)
+
+    def _split_by_bucket(self, rows: DataFrame, schema: StructType, touched: set[str]) -> _Split:
+        """Each bucket is one task, except a crowded one. That takes a plain join, in which Spark splits a hot key."""
+        identity, buckets, crowded = self.spec.identity, self.spec.buckets, self.store.crowded_buckets()
+        shuffled = buckets.partitions_in(crowded, touched)
+        stored = conform(self.store.read_bucketed(touched - shuffled), schema)
+        unmet, met = split_by_bucket(stored, rows, identity, buckets)
+        if shuffled:
+            stored, own = conform(self.store.read(shuffled), schema), rows.where(buckets.of_row().isin(crowded))
+            unmet = unmet.unionByName(without_keys_of(stored, own, identity))
+            met = met.unionByName(with_keys_of(stored, own, identity))
+        return _Split(unmet, met)

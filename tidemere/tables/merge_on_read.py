@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampType
 
 from tidemere.errors import LakeError, OutOfOrderDelivery
 from tidemere.functions.envelope import DELETE_OP, OP, UPDATE_OP, ChangeKind, has_key
@@ -18,6 +18,7 @@ from tidemere.operators.changelog import (
     DELIVERY_NO,
     LOG_COMMIT_NO,
     LOGGED_DELETE,
+    BaseLayout,
     log_entries,
     realtime_query,
 )
@@ -114,7 +115,7 @@ class MergeOnReadTable:
         else:
             self.log.write(self._widened(self.log, schema), log)
         entries = str(self.base.entry), str(self.log.entry)
-        self.realtime.define_view(realtime_query(*entries, self.spec.identity, base.schema.names, base.buckets))
+        self.realtime.define_view(realtime_query(*entries, self.spec.identity, base.schema.names, self._layout(base)))
 
     def log_changes(
         self, changes: DataFrame, mark: Mark | None = None, delivery: str | None = None, *, continues: bool = False
@@ -188,6 +189,15 @@ class MergeOnReadTable:
         if folded := self._partitions_up_to(up_to):
             self.base.merge(self._as_changes(folded), mark=Mark(_COMPACTED, up_to), ranking=[LOG_COMMIT_NO])
 
+    def _layout(self, base: Commit) -> BaseLayout:
+        """The folder of a timestamp depends on the writer's time zone, so readers don't rely on its name."""
+        if base.buckets:
+            return BaseLayout(base.buckets, self.store.crowded_buckets())
+        name = self.spec.partition_by
+        if name in base.partition_by and name in self.spec.identity and base.schema[name].dataType != TimestampType():
+            return BaseLayout(folder=self.store.folder_sql(name))
+        return BaseLayout()
+
     def _as_changes(self, partitions: set[str]) -> DataFrame:
         entries = self.log.read(partitions)
         upsert_op = F.col(OP) if has_column(entries.columns, OP) else F.lit(UPDATE_OP)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemere.functions.envelope import ACCEPTED, has_key
 from tidemere.functions.names import columns
 from tidemere.operators.changelog import COMMITS_PER_COMPACTION
-from tidemere.operators.joins import join_on
+from tidemere.operators.joins import join_on, split_by_bucket
 from tidemere.operators.newest_wins import RANK, TOMBSTONE, as_contenders, best_contenders, living_rows_query
-from tidemere.operators.profile import profile_batch
-from tidemere.operators.schema import merge_schemas, widen
+from tidemere.operators.profile import occupied_buckets, profile_batch
+from tidemere.operators.schema import conform, merge_schemas, widen
 from tidemere.runtime import materialize
-from tidemere.tables.loads import LOAD_NO, as_load
+from tidemere.tables.loads import LOAD_NO, as_load, load_of
 from tidemere.tables.quarantine import Quarantine
 from tidemere.tables.spec import NEWEST_WINS, Lake, TableSpec
 from tidemere.tables.store import Commit, Definition, Mark, TableStore
@@ -30,10 +31,12 @@ class NewestWinsTable:
     than the batch. Once `max_loads` have gathered, the next merge folds them all into one. The loads
     lie in `<name>_state`; readers use the view `<name>`, which picks the winners and hides tombstones.
 
-    The primary key alone identifies a row, and the spec's partition column and buckets aren't used.
+    The primary key alone identifies a row, and the spec's partition column isn't used. With `key_buckets`, each
+    bucket gathers and folds its loads on its own, and neither a fold nor a reader shuffles an uncontested row.
+    A table that is stored with other buckets is given the spec's before its next merge.
 
     Args:
-        max_loads: How many loads a reader may have to merge. With 1, every merge rewrites the table.
+        max_loads: How many loads a reader may have to merge. With 1, every merge rewrites the buckets it touches.
         first_rows_compete: Whether a row from `start_with` beats changes that are older than it.
             Otherwise it loses to any change.
     """
@@ -41,12 +44,13 @@ class NewestWinsTable:
     def __init__(
         self, lake: Lake, spec: TableSpec, *, max_loads: int = COMMITS_PER_COMPACTION, first_rows_compete: bool = True
     ) -> None:
-        self.spec = replace(spec, key_buckets=None)
+        self.spec = spec
         self.entry = lake.catalog.entry(spec.database, spec.name)
         self.store = TableStore(
             lake.folder(spec),
             lake.catalog.entry(spec.database, f"{spec.name}_state"),
-            [LOAD_NO],
+            (*spec.bucket_columns, LOAD_NO),
+            buckets=spec.buckets,
             retained=spec.retained_commits,
             parallelism=spec.parallelism,
             definition=Definition(NEWEST_WINS, spec.keys),
@@ -67,7 +71,7 @@ class NewestWinsTable:
     def start_with(self, stored: DataFrame) -> Commit:
         """Make these rows, one per key, the table's content."""
         contenders = self._contenders(self.spec.prepare(stored), are_changes=False)
-        commit = self.store.write(as_load(contenders, _SETTLED), regroup=False)
+        commit = self.store.write(self._as_load(contenders, _SETTLED), regroup=False)
         self._define_view()
         return commit
 
@@ -81,6 +85,7 @@ class NewestWinsTable:
         return commit
 
     def _merge(self, changes: DataFrame, mark: Mark | None) -> Commit | None:
+        self.store.rebucket()
         head, keys = self.store.head(), self.spec.keys
         rows = self.spec.prepare(changes)
         profile = profile_batch(rows, keys)
@@ -89,26 +94,54 @@ class NewestWinsTable:
                 return None
             contenders = self._contenders(rows.where(has_key(keys)), are_changes=True)
             schema = merge_schemas(head.schema, contenders.schema)
-            contenders = widen(contenders, schema).select(columns(schema.names))
-            folds = len(head.parts) >= self._max_loads or not head.reads_as(schema)
-            if folds:
-                load = as_load(self._fold(contenders), _SETTLED)
-            else:
-                load = as_load(best_contenders(contenders, keys), head.number + 1)
+            load, replaced = self._next_load(head, widen(contenders, schema).select(columns(schema.names)), schema)
             staged = self.store.stage(load, head, regroup=False)
-        return self.store.commit(staged, replacing=None if folds else (), mark=mark)
-
-    def _fold(self, contenders: DataFrame) -> DataFrame:
-        """Each key's best of all stored and these contenders. Only the settled rows that have a rival are ranked.
-
-        The contested keys are written out first, so that Spark broadcasts them if their true size allows it.
+        return self.store.commit(staged, replacing=replaced, mark=mark)
+
+    def _next_load(self, head: Commit, contenders: DataFrame, schema: StructType) -> tuple[DataFrame, set[str]]:
+        """The rows that a merge writes, and the partitions that it folds into them."""
+        buckets, number, stored = self.spec.buckets, head.number + 1, set(head.parts)
+        if not head.reads_as(schema):
+            return self._winners(contenders.unionByName(widen(self.store.read(), schema)), _SETTLED), stored
+        if buckets is None:
+            if len(stored) >= self._max_loads:
+                return self._fold(contenders, stored), stored
+        elif due := self._due_buckets(head, contenders):
+            folded, is_due = buckets.partitions_in(due, stored), buckets.of_row().isin(due)
+            others = self._winners(contenders.where(~is_due), number)
+            return self._fold(contenders.where(is_due), folded).unionByName(others), folded
+        return self._winners(contenders, number), set()
+
+    def _due_buckets(self, head: Commit, contenders: DataFrame) -> set[int]:
+        """The buckets that have no room for the load that these contenders would add."""
+        n_loads = Counter(map(self.spec.buckets.of_partition, head.parts))
+        full = {bucket for bucket, count in n_loads.items() if count >= self._max_loads}
+        return full & occupied_buckets(contenders, self.spec.buckets) if full else full
+
+    def _fold(self, contenders: DataFrame, partitions: set[str]) -> DataFrame:
+        """Each key's best of these partitions and contenders. Only the settled rows that have a rival are ranked.
+
+        Without buckets, the contested keys are written out first, so that Spark broadcasts them if their true
+        size allows it.
         """
-        keys, stored = self.spec.keys, widen(self.store.read(), contenders.schema)
-        settled = stored.where(F.col(LOAD_NO) == _SETTLED)
-        recent = stored.where(F.col(LOAD_NO) != _SETTLED).unionByName(contenders)
-        contested = materialize(recent.select(columns(keys)).distinct(), "contested")
-        rivals = join_on(settled, contested, keys, "left_semi").unionByName(recent)
-        return join_on(settled, contested, keys, "left_anti").unionByName(best_contenders(rivals, keys))
+        keys, schema = self.spec.keys, contenders.schema
+        later = {name for name in partitions if load_of(name) != _SETTLED}
+        recent = contenders.unionByName(conform(self.store.read(later), schema))
+        if self.spec.buckets:
+            settled = conform(self.store.read_bucketed(partitions - later), schema)
+            alone, rivals = split_by_bucket(settled, recent, keys, self.spec.buckets)
+        else:
+            settled = conform(self.store.read(partitions - later), schema)
+            contested = materialize(recent.select(columns(keys)).distinct(), "contested")
+            alone, rivals = (join_on(settled, contested, keys, how) for how in ("left_anti", "left_semi"))
+        return alone.unionByName(self._winners(recent.unionByName(rivals), _SETTLED))
+
+    def _winners(self, contenders: DataFrame, load: int) -> DataFrame:
+        return self._as_load(best_contenders(contenders, self.spec.keys), load)
+
+    def _as_load(self, contenders: DataFrame, load: int) -> DataFrame:
+        placed = as_load(self.spec.with_bucket(contenders), load)
+        return self.store.regrouped(placed) if self.spec.buckets else placed
 
     def _contenders(self, rows: DataFrame, *, are_changes: bool) -> DataFrame:
         time, *tie_break = self.spec.ranking_of(rows)
@@ -117,7 +150,8 @@ class NewestWinsTable:
         return as_contenders(rows, self.spec.keys, self.spec.stored_schema(rows).names, ranking)
 
     def _define_view(self) -> None:
-        shown = [name for name in self.store.head().schema.names if name not in (RANK, TOMBSTONE, LOAD_NO)]
+        head = self.store.head()
+        shown = [name for name in head.schema.names if name not in (RANK, TOMBSTONE, *head.partition_by)]
         settled = f"(SELECT * FROM {self.store.entry} WHERE {LOAD_NO} = {_SETTLED})"
         recent = f"(SELECT * FROM {self.store.entry} WHERE {LOAD_NO} > {_SETTLED})"
-        self.entry.define_view(living_rows_query(settled, recent, self.spec.keys, shown))
+        self.entry.define_view(living_rows_query(settled, recent, self.spec.keys, shown, head.buckets))

@@ -95,10 +95,15 @@ class TableSpec:
         """`partition_by`, if there is one."""
         return () if self.partition_by is None else (self.partition_by,)
 
+    @property
+    def bucket_columns(self) -> tuple[str, ...]:
+        """The column that names a row's bucket, if there are buckets."""
+        return (self.buckets.column_name,) if self.buckets else ()
+
     @property
     def partitioning(self) -> tuple[str, ...]:
         """The columns by which the table's folders go."""
-        return (*self.partition_columns, self.buckets.column_name) if self.buckets else self.partition_columns
+        return (*self.partition_columns, *self.bucket_columns)
 
     @property
     def identity(self) -> tuple[str, ...]:

@@ -12,6 +12,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from statistics import median_low
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,15 @@ from tidemere.functions.partitions import (
     WHOLE_TABLE,
     Buckets,
     folder_name,
+    folder_name_sql,
     folder_text_sql,
     is_digest,
     is_digest_sql,
     partition_values,
 )
 from tidemere.operators.schema import reads_in_place
-from tidemere.runtime import empty_frame, union_all
+from tidemere.runtime import empty_frame, skew_limit, union_all
+from tidemere.sources.files import list_files
 from tidemere.storage import Folder, OwnFolders, literal_path
 from tidemere.tables.catalog import CatalogEntry, Layout, Part
 
@@ -230,6 +233,21 @@ class TableStore:
         rows = _within(self.entry.read(), self.listed_partition_name(), partitions)
         return rows.select(columns(self.head().schema.names))
 
+    def crowded_buckets(self) -> set[int]:
+        """The buckets that are too large to be one task of a join, as many stored copies of one key make them."""
+        head, spark = self.head(), self.folder.spark
+        if not (head.buckets and head.parts):
+            return set()
+        bucket = F.regexp_extract("file_path", rf".*/{head.buckets.column_name}=(\d+)/", 1).cast("int")
+        sizes = dict(list_files(spark, head.locations().values()).groupBy(bucket).sum("length").collect())
+        limit = skew_limit(spark, median_low(sizes.get(number, 0) for number in range(head.buckets.number)))
+        return {number for number, size in sizes.items() if size > limit}
+
+    def folder_sql(self, name: str) -> tuple[str, str]:
+        """For a partition column, as SQL: the column by which its folders go, and the value of that for any row."""
+        folder = _folder_column(self.head().schema[name])
+        return quoted(folder), quoted(name) if folder == name else folder_name_sql(name)
+
     def listed_partition_name(self) -> Column:
         """The name of the partition from which a row was read through the catalog."""
         return _partition_name({name: column(name) for name in self._folder_columns(self.head().schema)})
@@ -340,6 +358,19 @@ class TableStore:
         self._require_same_definition(earlier)
         return self._publish(self.head(), earlier.schema, earlier.locations())
 
+    def rebucket(self) -> Commit | None:
+        """Rewrite the stored rows, in one commit, with this store's buckets, or without any if it has none.
+
+        Columns, marks and the catalog name stay. Returns None if the table is missing or has these buckets already.
+        """
+        head = self.head()
+        if not head or head.buckets == self.buckets:
+            return None
+        old, new = ({own.column_name: own.of_row()} if own else {} for own in (head.buckets, self.buckets))
+        if set(head.partition_by) - old.keys() != set(self.partition_by) - new.keys():
+            raise UnusableSetting(f"{self.entry} has another partition column, so it has to be rebuilt")
+        return self.write(self.read().drop(*old).withColumns(new), head)
+
     def sync(self) -> dict[str, str]:
         """Point the catalog at the latest commit. Returns what happened to each partition."""
         head = self.head()
