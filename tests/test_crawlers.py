@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.rows import bag
 from tests.sql_comparison import connect
-from tidemere.errors import IncompatibleSchema
+from tidemere.errors import IncompatibleSchema, WriteConflict
 from tidemere.jobs.crawler import JsonCrawler, lines_entry, partition_names
 from tidemere.jobs.source_crawler import crawl_source
 from tidemere.operators.folders import group_folders
 from tidemere.queries.common_sql import ALL_FEEDS
 from tidemere.queries.json_tables import crawl_group_folders_into_tables
 from tidemere.runtime import small_frame
-from tidemere.sources.json_lines import read_json_lines, write_json_folders
+from tidemere.sources.files import list_files
+from tidemere.sources.json_lines import read_json_lines, reading_json_files, write_json_folders
 
 
 def test_a_second_crawl_extends_old_partitions_without_reading_them(lake, folder):
@@ -96,6 +97,33 @@ def test_every_table_of_a_source_can_be_read_back_by_its_catalog_name(spark, lak
     }
 
 
+def test_the_json_tables_of_a_source_are_read_strictly_and_keep_their_columns(lake, folder):
+    root = folder / "source"
+    (root / "device/day=1").write_text("b.json", '{"battery":49,"old":"x"}\n{"battery":1} junk\n[{},{}]')
+    crawl_source(root, "raw", catalog=lake.catalog)
+    (root / "device/day=1").write_text("a.json", '{"battery":49.5}')
+    crawl_source(root, "raw", catalog=lake.catalog, per_folder=1)
+    assert bag(lake.catalog.entry("raw", "device").read(), "battery", "old", "is_malformed") == {
+        (49.0, "x", False): 1, (49.5, None, False): 1, (None, None, True): 2
+    }
+
+
+def test_a_crawl_does_not_take_the_name_of_another_view(lake, folder):
+    entry = lake.catalog.entry("raw", "device")
+    entry.define_view("SELECT 1 AS theirs")
+    (folder / "device").write_text("a.json", '{"id":1}')
+    with pytest.raises(WriteConflict):
+        JsonCrawler(entry, folder / "device", folder / "state").crawl()
+    assert entry.read().columns == ["theirs"]
+
+
+def test_more_files_than_one_group_give_the_same_lines(spark, folder):
+    for number in range(5):
+        folder.write_text(f"{number}.json", f'{{"id":{number}}}\n\n{{}}')
+    with reading_json_files(list_files(spark, [folder]), files_per_group=2) as lines:
+        assert bag(lines) == bag(read_json_lines(spark, [folder]))
+
+
 def test_the_crawl_of_the_raw_zone_recovers_its_source_tables_and_days(spark, data_root):
     data_dir = data_root / "sf0.001"
     with connect(data_dir) as connection:

@@ -10,34 +10,22 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemere.functions import json
+from tidemere.errors import WriteConflict
 from tidemere.functions.names import folder_of, has_column, quoted_list, unescaped_sql
 from tidemere.functions.partitions import WHOLE_TABLE
 from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, extend_columns, sample_files
 from tidemere.runtime import collect_metadata, empty_frame, materialize, small_frame
 from tidemere.sources.files import list_files
-from tidemere.sources.json_lines import MAX_COLUMNS, JsonSchema, Path, read_json_lines
+from tidemere.sources.json_lines import MAX_COLUMNS, JsonSchema, Path, reading_json_files
 from tidemere.storage import Folder
 from tidemere.tables.catalog import CatalogEntry, Layout, Part
 from tidemere.tables.store import TableStore
 
-# Spark puts a line that it can't read into this column, so that it stays visible.
-MALFORMED_LINE = "_corrupt_record"
-
 FOLDER = "_folder"
 
-MAX_SAMPLED_FILES = 2_000_000
-
 _INVENTORY = "path array<string>, column_type string, first_crawl int, last_crawl int, type_conflict boolean"
 _FOUND_KINDS = "path array<string>, kinds array<string>"
 _FOLDERS, _KINDS = "folders", "kinds"
-_LEAF_TYPES = {
-    json.ARRAY: T.ArrayType(T.StringType()),
-    json.BOOLEAN: T.BooleanType(),
-    json.STRING: T.StringType(),
-    json.BIGINT: T.LongType(),
-    json.DOUBLE: T.DoubleType(),
-}
 
 
 class JsonCrawler:
@@ -76,18 +64,23 @@ class JsonCrawler:
             files = files.where(~folder_of().isin(list(self._state.head().notes.get(_FOLDERS, {}).values())))
         if per_folder is not None:
             files = sample_files(files, per_folder)
-        paths = [row.file_path for row in collect_metadata(files.select("file_path"), "files", MAX_SAMPLED_FILES)]
-        folders = {path.rpartition("/")[0] for path in paths}
-        return self.crawl_lines(read_json_lines(self.root.spark, paths), {folder: folder for folder in folders})
+        folders = [row[0] for row in collect_metadata(files.select(folder_of()).distinct(), "folders")]
+        with reading_json_files(files) as lines:
+            return self.crawl_lines(lines, {folder: folder for folder in folders})
 
-    def crawl_lines(self, lines: DataFrame, locations: Mapping[str, str | Folder]) -> DataFrame:
+    def crawl_lines(
+        self, lines: DataFrame, locations: Mapping[str, str | Folder], *, keep_folders: bool = True
+    ) -> DataFrame:
         """Crawl lines (`file_path`, `body`) that are already at hand. Returns the columns found in them.
 
-        `locations` tells for each of their folders where its files lie.
+        `locations` tells for each of their folders where its files lie. Without `keep_folders`, the table
+        loses the other folders that it had.
         """
+        self._claim_name()
         found = materialize(discover_columns(lines), "columns")
         head = self._state.head()
-        folders = head.notes.get(_FOLDERS, {}) | {folder: str(location) for folder, location in locations.items()}
+        folders = dict(head.notes.get(_FOLDERS, {})) if keep_folders else {}
+        folders |= {folder: str(location) for folder, location in locations.items()}
         kinds = {tuple(path): own for path, own in head.notes.get(_KINDS, [])}
         for path, seen in collect_metadata(found.select("path", "kinds"), "columns", MAX_COLUMNS):
             known = kinds.setdefault(tuple(path), seen)
@@ -98,6 +91,13 @@ class JsonCrawler:
         self._register(folders, kinds, commit.number)
         return found
 
+    def _claim_name(self) -> None:
+        """The view may take the place of a plain listing of the same folder, but of nothing else."""
+        if self.entry.exists() and not lines_entry(self.entry).exists():
+            if not self.entry.is_free_for(self.root.path):
+                raise WriteConflict(f"{self.entry} is taken by something other than the table in {self.root}")
+            self.entry.drop()
+
     def _register(self, folders: Mapping[str, str], kinds: Mapping[Path, list[str]], version: int) -> None:
         members = [path[0] for path in (*kinds, *self._declared.kinds)]
         layout = folder_layout(self.root, T.StructType().add("body", "string"), folders, "text", version, members)
@@ -116,16 +116,6 @@ def lines_entry(crawled: CatalogEntry) -> CatalogEntry:
     return crawled.catalog.entry(crawled.database, f"{crawled.name}_lines")
 
 
-def nested_schema(column_types: Mapping[Path, str], parent: Path = ()) -> T.StructType:
-    """The Spark schema for discovered columns. Of names that differ only in case, Spark can hold just the first."""
-    struct = T.StructType()
-    for path, column_type in column_types.items():
-        if path[:-1] == parent and path[-1] and not has_column(struct.names, path[-1]):
-            is_nested = column_type == json.STRUCT
-            struct.add(path[-1], nested_schema(column_types, path) if is_nested else _LEAF_TYPES[column_type])
-    return struct
-
-
 def folder_layout(
     root: Folder,
     schema: T.StructType,
@@ -135,8 +125,6 @@ def folder_layout(
     taken: Sequence[str] = (),
 ) -> Layout:
     """A table whose partitions are the given folders, each with its location. No partition column is `taken`."""
-    if file_format == "json" and not has_column(schema.names, MALFORMED_LINE):
-        schema = T.StructType([*schema, T.StructField(MALFORMED_LINE, T.StringType())])
     keys, names = partition_names(locations, [*schema.names, *taken])
     parts = {names[folder]: Part(location) for folder, location in locations.items()}
     schema = T.StructType([*schema, *(T.StructField(key, T.StringType()) for key in keys)])

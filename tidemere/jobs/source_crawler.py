@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,17 +12,18 @@ from pyspark.sql.types import StructType
 
 from tidemere.errors import IncompatibleSchema
 from tidemere.functions.names import folder_of
-from tidemere.jobs.crawler import MAX_SAMPLED_FILES, folder_layout, nested_schema
-from tidemere.operators.discovery import FILES_PER_FOLDER, discover_columns, sample_files
+from tidemere.jobs.crawler import JsonCrawler, folder_layout, lines_entry
+from tidemere.operators.discovery import FILES_PER_FOLDER, sample_files
 from tidemere.operators.folders import group_folders
 from tidemere.operators.schema import merge_schemas, reads_in_place
 from tidemere.runtime import collect_metadata, in_parallel, materialize, small_frame
 from tidemere.sources.files import list_files, read_files
 from tidemere.sources.footers import describe_parquet_files
-from tidemere.sources.json_lines import MAX_COLUMNS, read_json_lines
+from tidemere.sources.json_lines import reading_json_files
 from tidemere.storage import Folder
-from tidemere.tables.catalog import Catalog, CatalogEntry, Layout
+from tidemere.tables.catalog import Catalog, CatalogEntry
 
+_STATE_FOLDER = "_crawls"
 _PARQUET_FILE = r"\.parquet\z"
 _JSON_FILE = r"\.(json|jsonl|ndjson|txt)(\.(gz|bz2|zst))?\z"
 _REPORT = (
@@ -42,15 +43,14 @@ def crawl_source(
     """Register every table below `root` in `database`, with its folders as partitions.
 
     Folders are grouped by `group_folders`, from the columns of at most `per_folder` files each. A
-    table is named after its path, and keeps the columns that the catalog already lists for it.
-    Returns one row per table.
+    table is named after its path, and keeps the columns that earlier crawls found for it. JSON is read
+    strictly, as `JsonCrawler` describes, whose state lies in the database's folder. Returns one row per table.
     """
     spark = root.spark
     catalog = catalog or Catalog(spark)
     files = _data_files(root)
     sample = sample_files(files, per_folder)
-    json_files = _json_files_by_folder(sample)
-    folders = group_folders(_describe_folders(files, sample, json_files), table_depth)
+    folders = group_folders(_describe_folders(files, sample), table_depth)
 
     tables: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for folder in collect_metadata(folders.drop("columns"), "folders"):
@@ -61,16 +61,18 @@ def crawl_source(
         (table_folder, file_format), members = table, tables[table]
         name = table_folder.strip("/") or root.path.rpartition("/")[2]
         entry = catalog.entry(database, f"{name}_{file_format}" if formats_in[table_folder] > 1 else name)
-        schema = _json_schema(spark, members, json_files) if file_format == "json" else _parquet_schema(spark, members)
-        layout = _sync_table(entry, root, members, schema)
+        if file_format == "json":
+            n_columns, keys = _register_json(entry, root, members, sample), lines_entry(entry).partition_columns()
+        else:
+            n_columns, keys = _register_parquet(entry, root, members), entry.partition_columns()
         return (
             entry.name,
             table_folder.strip("/"),
             file_format,
-            ",".join(layout.partition_columns),
-            len(members) if layout.partition_columns else 0,
+            ",".join(keys),
+            len(members) if keys else 0,
             sum(folder.n_files for folder in members),
-            len(schema),
+            n_columns,
             min(folder.similarity for folder in members),
         )
 
@@ -88,22 +90,15 @@ def _data_files(root: Folder) -> DataFrame:
     return materialize(files.dropna(subset="file_format"), "files")
 
 
-def _json_files_by_folder(sample: DataFrame) -> dict[str, list[str]]:
-    names = sample.where("file_format = 'json'").select("folder", "file_path")
-    by_folder = defaultdict(list)
-    for folder, file_path in collect_metadata(names, "JSON files", MAX_SAMPLED_FILES):
-        by_folder[folder].append(file_path)
-    return by_folder
+def _describe_json_files(files: DataFrame) -> DataFrame:
+    with reading_json_files(files) as lines:
+        names = lines.select("file_path", F.explode(F.json_object_keys("body")).alias("name"))
+        return materialize(names.groupBy("file_path").agg(F.sort_array(F.collect_set("name")).alias("columns")), "json")
 
 
-def _describe_folders(files: DataFrame, sample: DataFrame, json_files: Mapping[str, list[str]]) -> DataFrame:
+def _describe_folders(files: DataFrame, sample: DataFrame) -> DataFrame:
     """Per folder and format: `n_files`, the sample's top-level `columns`, and a file for each Parquet schema."""
-    lines = read_json_lines(files.sparkSession, [path for paths in json_files.values() for path in paths])
-    of_json = (
-        lines.select("file_path", F.explode(F.json_object_keys("body")).alias("name"))
-        .groupBy("file_path")
-        .agg(F.sort_array(F.collect_set("name")).alias("columns"))
-    )
+    of_json = _describe_json_files(sample.where("file_format = 'json'"))
     of_parquet = describe_parquet_files(sample.where("file_format = 'parquet'"))
     alike = (
         files.join(of_parquet.unionByName(of_json, allowMissingColumns=True), "file_path", "left")
@@ -128,17 +123,26 @@ def _parquet_schema(spark: SparkSession, folders: Sequence[Row]) -> StructType:
     return merged
 
 
-def _json_schema(spark: SparkSession, folders: Sequence[Row], json_files: Mapping[str, list[str]]) -> StructType:
-    lines = read_json_lines(spark, [path for folder in folders for path in json_files[folder.folder]])
-    found = collect_metadata(discover_columns(lines).select("path", "column_type"), "columns", MAX_COLUMNS)
-    return nested_schema({tuple(path): column_type for path, column_type in sorted(found)})
+def _places(root: Folder, folders: Sequence[Row]) -> tuple[Folder, dict[str, str]]:
+    """The folder of a table, and the location of each of its partitions' folders."""
+    table_folder = folders[0].table_folder
+    locations = {"table" + row.folder.removeprefix(table_folder): root.path + row.folder for row in folders}
+    return Folder(root.spark, root.path + table_folder), locations
 
 
-def _sync_table(entry: CatalogEntry, root: Folder, folders: Sequence[Row], schema: StructType) -> Layout:
-    table_folder, file_format = folders[0].table_folder, folders[0].file_format
-    if entry.exists():
-        schema = merge_schemas(entry.read().drop(*entry.partition_columns()).schema, schema)
-    locations = {"table" + row.folder.removeprefix(table_folder): root.path + row.folder for row in folders}
-    layout = folder_layout(Folder(root.spark, root.path + table_folder), schema, locations, file_format)
-    entry.sync(layout)
-    return layout
+def _register_json(entry: CatalogEntry, root: Folder, folders: Sequence[Row], sample: DataFrame) -> int:
+    """Returns how many top-level members the sampled files have."""
+    table_root, locations = _places(root, folders)
+    own = small_frame(root.spark, [(row.folder, "json") for row in folders], "folder string, file_format string")
+    crawler = JsonCrawler(entry, table_root, entry.catalog.database_folder(entry.database) / _STATE_FOLDER / entry.name)
+    with reading_json_files(sample.join(own, own.columns, "left_semi")) as lines:
+        return crawler.crawl_lines(lines, locations, keep_folders=False).where(F.size("path") == 1).count()
+
+
+def _register_parquet(entry: CatalogEntry, root: Folder, folders: Sequence[Row]) -> int:
+    """Returns how many columns the sampled files have."""
+    table_root, locations = _places(root, folders)
+    found = _parquet_schema(root.spark, folders)
+    known = entry.read().drop(*entry.partition_columns()).schema if entry.exists() else StructType()
+    entry.sync(folder_layout(table_root, merge_schemas(known, found), locations, "parquet"))
+    return len(found)

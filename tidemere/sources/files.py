@@ -1,6 +1,6 @@
 """Raw files in nested folders, and their names as a DataFrame."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import islice
 
@@ -57,22 +57,27 @@ def read_widened(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def reading_listed(
-    spark: SparkSession, names: DataFrame, files_per_group: int = FILES_PER_GROUP
+    spark: SparkSession,
+    names: DataFrame,
+    files_per_group: int = FILES_PER_GROUP,
+    read: Callable[[SparkSession, Sequence[str]], DataFrame] = read_widened,
 ) -> Iterator[DataFrame | None]:
-    """The rows of any number of Parquet files (`written_at`, `file_path`), valid within the block; None without files.
+    """The rows of any number of files, by default Parquet ones, valid within the block; None without files.
+
+    `names` has each `file_path`, after any columns that order the files, such as `written_at`.
 
     Spark plans a read from a list of paths, so more files than one group are copied to scratch space group by
     group, which leaves few and large ones, and these are read as one table.
     """
     fetched = sorted(names.limit(files_per_group + 1).collect())
     if len(fetched) <= files_per_group:
-        yield read_widened(spark, [file.file_path for file in fetched]) if fetched else None
+        yield read(spark, [file.file_path for file in fetched]) if fetched else None
         return
     with temporary_folder(spark, "file-groups") as staging:
         oldest_first, groups = (file.file_path for file in names.sort(*names.columns).toLocalIterator()), []
         while paths := list(islice(oldest_first, files_per_group)):
             groups.append((staging / f"group-{len(groups)}").path)
-            read_widened(spark, paths).hint("rebalance").write.parquet(groups[-1])
+            read(spark, paths).hint("rebalance").write.parquet(groups[-1])
         yield read_widened(spark, groups)
 
 

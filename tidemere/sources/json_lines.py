@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from urllib.parse import quote
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemere.functions import json
 from tidemere.functions.names import file_of_row, folder_of, quoted, sql_text
 from tidemere.functions.partitions import folder_name
-from tidemere.runtime import collect_metadata
-from tidemere.sources.files import read_files
+from tidemere.runtime import collect_metadata, empty_frame
+from tidemere.sources.files import FILES_PER_GROUP, read_files, reading_listed
 from tidemere.storage import Folder, unique_suffix
 
 Path = tuple[str, ...]
@@ -27,6 +28,14 @@ def read_json_lines(spark: SparkSession, paths: Iterable[str | Folder]) -> DataF
     return read_files(spark, paths, "body string", "text").select(file_of_row().alias("file_path"), "body")
 
 
+@contextmanager
+def reading_json_files(files: DataFrame, files_per_group: int = FILES_PER_GROUP) -> Iterator[DataFrame]:
+    """`read_json_lines` for any number of files, given by their `file_path`. Valid within the block."""
+    spark = files.sparkSession
+    with reading_listed(spark, files.select("file_path"), files_per_group, read_json_lines) as lines:
+        yield empty_frame(spark, "file_path string, body string") if lines is None else lines
+
+
 def write_json_folders(lines: DataFrame, root: Folder) -> dict[str, Folder]:
     """Write captured lines back into files, in the folders that their `file_path` names below `root`.
 

@@ -106,6 +106,11 @@ class Catalog:
         location = f" LOCATION {sql_text(self.home / name)}" if self.home else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{location}")
 
+    def database_folder(self, database: str) -> Folder:
+        """The folder of a database, which is created unless it exists."""
+        self.ensure_database(database)
+        return Folder.at(self.spark, self.spark.catalog.getDatabase(quoted(self.database_name(database))).locationUri)
+
     def listing(self, databases: Iterable[str]) -> DataFrame:
         """The `database_name`, without the prefix, and the `table_name` of every entry in these databases."""
         entries = [
