@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemere.operators.changes import with_change_time
 from tidemere.plans.settings import TableSettings
-from tidemere.runtime import tasks_to_spread_over
 from tidemere.sources.files import list_files, stream_files
 from tidemere.storage import Folder
 from tidemere.tables import TableSpec
@@ -56,12 +55,11 @@ FEEDS = (*KEYED_FEEDS, "play_changes")
 
 ACCOUNTS = TableSpec("members", "account", ACCOUNT_KEY)
 ACCOUNTS_BY_MARKET = TableSpec("members", "account", ACCOUNT_KEY, partition_by="market")
+ACCOUNTS_IN_BUCKETS = TableSpec("members", "account", ACCOUNT_KEY, key_buckets=8)
 
 # What most queries show of an account.
 ACCOUNT_COLUMNS = ("account_id", "change_id", "update_ts_dms", "market", "tier", "balance_cents")
 
-_WRITTEN_BYTES_PER_TASK = 2 * 2**20
-
 
 @dataclass(frozen=True)
 class FilmService:
@@ -77,11 +75,6 @@ class FilmService:
         """One of the tables, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
-        """A table to be played as a stream, dealt out so that each increment has a file for several cores."""
-        tasks = tasks_to_spread_over(self.location(name), _WRITTEN_BYTES_PER_TASK)
-        return self.table(name).repartition(tasks) if tasks else self.table(name)
-
     def timed(self, feed: str) -> DataFrame:
         """A feed with its source time as a timestamp."""
         return with_change_time(self.table(feed))

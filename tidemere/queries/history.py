@@ -12,7 +12,14 @@ from tidemere.operators.versions import (
     write_amplification,
     write_statistics,
 )
-from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNTS, ACCOUNTS_BY_MARKET, FilmService
+from tidemere.queries.film_service import (
+    ACCOUNT_COLUMNS,
+    ACCOUNT_KEY,
+    ACCOUNTS,
+    ACCOUNTS_BY_MARKET,
+    ACCOUNTS_IN_BUCKETS,
+    FilmService,
+)
 from tidemere.queries.workspace import Workspace
 from tidemere.tables import HistoryTable
 
@@ -62,7 +69,7 @@ def rollback_and_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = Workspace(spark, sf_dir)
     changes = work.data.table("account_changes")
-    history = HistoryTable(work.lake, ACCOUNTS)
+    history = HistoryTable(work.lake, ACCOUNTS_IN_BUCKETS)
     history.create(work.data.table("account_stored"), changes.where(F.col("batch_no") <= FAULT_NOTICED_AFTER))
     history.roll_back_to(max(commit for commit in history.retained_commits() if commit < FAULTY_BATCH))
     history.apply(changes.where(F.col("batch_no") > FAULTY_BATCH))

@@ -13,7 +13,7 @@ from tidemere.operators.discovery import discover_columns, sample_lines
 from tidemere.operators.schema import conform, merge_schemas
 from tidemere.plans.job_specs import JobSpec
 from tidemere.queries.workspace import Workspace
-from tidemere.runtime import as_schema, in_parallel, materialize, tasks_to_spread_over
+from tidemere.runtime import as_schema, in_parallel, materialize
 from tidemere.sources.json_lines import IS_MALFORMED, REFUSED_VALUES, JsonSchema, write_json_folders
 from tidemere.tables import KeyedTable
 from tidemere.tables.catalog import CatalogEntry
@@ -34,14 +34,8 @@ DEVICE_JOB = JobSpec(
 _MERGE_MEMBERS = {"device_id": IDENTIFIER, "ts": BIGINT, "Op": STRING}
 
 
-def _ready_to_parse(work: Workspace, lines: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so every core gets a share even of a small table."""
-    tasks = tasks_to_spread_over(work.data.location("device_lines"), bytes_per_task=128 * 2**10)
-    return lines.repartition(tasks) if tasks else lines
-
-
 def _sampled_lines(work: Workspace) -> DataFrame:
-    return _ready_to_parse(work, sample_lines(work.data.table("device_lines")))
+    return sample_lines(work.data.table("device_lines"))
 
 
 def _two_deliveries(work: Workspace) -> list[DataFrame]:
@@ -105,7 +99,7 @@ def raw_to_processed_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     work = Workspace(spark, sf_dir)
     relied_on = JsonSchema.declare({**_MERGE_MEMBERS, "model": STRING, "app.version": STRING})
-    found = discover_columns(_ready_to_parse(work, work.data.table("device_lines")))
+    found = discover_columns(work.data.table("device_lines"))
     _register_typed_view(work, relied_on.extended(found))
     devices = upsert_table(DEVICE_JOB, work.lake.root, catalog=work.catalog)
     return devices.read().selectExpr("device_id", "line_id", "ts", "Op AS op", "model", "app.version AS app_version")
@@ -160,7 +154,7 @@ def crawl_merge_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
     crawler = _device_crawler(work, widen=False)
     for lines in _two_deliveries(work):
-        crawler.crawl_lines(_ready_to_parse(work, lines), write_json_folders(lines, work.raw.root))
+        crawler.crawl_lines(lines, write_json_folders(lines, work.raw.root))
 
     found_by = F.when(F.col("last_crawl") == 0, "first").when(F.col("first_crawl") == 0, "both").otherwise("second")
     return crawler.inventory().select(
@@ -184,8 +178,7 @@ def crawl_group_folders_into_tables(spark: SparkSession, sf_dir: str) -> DataFra
 def _merge_as_delivered(work: Workspace, schema: JsonSchema) -> KeyedTable:
     """Merge two deliveries, each with just the columns that have been discovered by then."""
     devices = KeyedTable(work.lake, replace(DEVICE_JOB.table_spec(), commit_column="commit_no"))
-    for delivered in _two_deliveries(work):
-        lines = _ready_to_parse(work, delivered)
+    for lines in _two_deliveries(work):
         schema = schema.extended(discover_columns(lines))
         devices.merge(materialize(schema.read(lines), "parsed"))
     return devices

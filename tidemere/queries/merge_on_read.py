@@ -14,13 +14,13 @@ from tidemere.operators.changelog import (
 )
 from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNT_KEY, ACCOUNTS, KEYED_FEEDS, FilmService
 from tidemere.queries.workspace import Workspace
-from tidemere.tables import MergeOnReadTable
+from tidemere.tables import MergeOnReadTable, TableSpec
 
 
-def accounts_with_empty_log(work: Workspace) -> MergeOnReadTable:
+def accounts_with_empty_log(work: Workspace, spec: TableSpec = ACCOUNTS) -> MergeOnReadTable:
     """A merge-on-read table whose base holds the accounts that are already loaded."""
-    accounts = MergeOnReadTable(work.lake, ACCOUNTS)
-    accounts.base.store.write(work.data.table("account_stored"))
+    accounts = MergeOnReadTable(work.lake, spec)
+    accounts.base.store.write(spec.with_bucket(work.data.table("account_stored")))
     accounts.register()
     return accounts
 

@@ -13,6 +13,7 @@ from tidemere.queries.film_service import (
     ACCOUNT_KEY,
     ACCOUNTS,
     ACCOUNTS_BY_MARKET,
+    ACCOUNTS_IN_BUCKETS,
     WATCHLIST_KEY,
     FilmService,
 )
@@ -101,7 +102,7 @@ def merge_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     old change overwrites or revives anything. Returns the current accounts.
     """
     work = Workspace(spark, sf_dir)
-    accounts = NewestWinsTable(work.lake, ACCOUNTS)
+    accounts = NewestWinsTable(work.lake, ACCOUNTS_IN_BUCKETS)
     accounts.start_with(work.data.table("account_stored"))
     changes = work.data.table("account_changes")
     accounts.merge(changes.where("batch_no > 12"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemere.errors import LakeError
-from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS, KEYED_FEEDS, SCHEMAS
+from tidemere.queries.film_service import ACCOUNT_COLUMNS, ACCOUNTS_IN_BUCKETS, KEYED_FEEDS, SCHEMAS
 from tidemere.queries.merge_on_read import accounts_with_empty_log
 from tidemere.queries.workspace import PlannedStop, Workspace, deliveries, named_after, stack, stop_now
 from tidemere.runtime import in_parallel
@@ -36,7 +36,7 @@ def _stream_with_a_stop(work: Workspace, feed: str, open_sink: Callable[[], Sink
     fourth one makes sure that nothing happens without new files.
     """
     inbox = SourceTable("feeds", feed)
-    arrivals = deliveries(work.raw, [work.data.spread(feed)], last_batches=[8, 16], table=inbox)
+    arrivals = deliveries(work.raw, [work.data.table(feed)], last_batches=[8, 16], table=inbox)
     stream = stream_files(work.raw.folder(inbox).create(), SCHEMAS[feed])
 
     def start(sink: Sink) -> int:
@@ -68,7 +68,7 @@ def stream_merge_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, sf_dir)
 
     def open_accounts() -> NewestWinsTable:
-        return NewestWinsTable(work.lake, ACCOUNTS, first_rows_compete=False)
+        return NewestWinsTable(work.lake, ACCOUNTS_IN_BUCKETS, first_rows_compete=False)
 
     open_accounts().start_with(work.data.table("account_stored"))
     _stream_with_a_stop(work, "account_changes", lambda: open_accounts().merge)
@@ -111,8 +111,8 @@ def stream_mor_with_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns the real-time view, with the change that the base holds of each account.
     """
     work = Workspace(spark, sf_dir)
-    accounts = accounts_with_empty_log(work)
-    _stream_with_a_stop(work, "account_changes", lambda: log_and_compact(MergeOnReadTable(work.lake, ACCOUNTS)))
+    accounts = accounts_with_empty_log(work, ACCOUNTS_IN_BUCKETS)
+    _stream_with_a_stop(work, "account_changes", lambda: log_and_compact(MergeOnReadTable(work.lake, accounts.spec)))
     if (due := accounts.due_commit()) is not None:  # The stream has ended, so its last delivery is whole.
         accounts.compact(due)
     base = accounts.read_optimized().select("account_id", F.col("change_id").alias("base_change_id"))

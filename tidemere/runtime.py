@@ -84,19 +84,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def tasks_to_spread_over(parquet: Folder, bytes_per_task: int) -> int | None:
-    """Over how many tasks to deal out a table's rows before costly work on each; None if its scan will do.
-
-    Spark can't split a row group, and a lone file that fits one input split may well be a single one.
-    Any larger table is left as it is.
-    """
-    spark, size = parquet.spark, parquet.file_size()
-    if size is None or size > _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        return None
-    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
-    return tasks if tasks > 1 else None
-
-
 def skew_limit(spark: SparkSession, median_bytes: float) -> float:
     """The size above which the session calls one task's share of a join skewed, given the median share."""
     factor = float(spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor"))

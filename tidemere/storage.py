@@ -51,11 +51,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def file_size(self) -> int | None:
-        """The bytes of the file at this path; None if it is a folder."""
-        status = self._fs.getFileStatus(self._handle)
-        return status.getLen() if status.isFile() else None
-
     def create(self) -> Folder:
         self._fs.mkdirs(self._handle)
         return self
