@@ -15,6 +15,7 @@ BODY = f"<p>{FIRST}</p><h2>Thaw</h2><p>{SECOND}</p><ul><li>One<li>Two</ul><block
 ARTICLE = "\n\n".join(["Title", FIRST, "Thaw", SECOND, "One", "Two", "Cold", "End"])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}, more.</a></li>' for number in range(20)) + "</ul>"
 CHATTER = "<p>Well, I was there, and it was colder than that. Much colder, in fact; ask anyone. Honestly!</p>" * 8
+THREAD = "<div><h3>Readers</h3>" + f'<div class="r"><b>A reader</b><p>{FIRST}</p></div>' * 30 + "</div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article><h1>Title</h1>{BODY}</article></main>"
@@ -32,6 +33,10 @@ LAYOUTS = {
     f'<div class="ad">{CHATTER}</div>{BODY}{LINKS}<form><p>Write to us.</p></form><p hidden>No</p>'
     f'<section class="comments"><article>{CHATTER}</article></section></article>',
     "nameless comments": f"<article><h1>Title</h1>{BODY}</article><div><div>{CHATTER}</div></div>",
+    "nameless story and comments": f'<div class="x"><h1>Title</h1>{BODY}</div>{THREAD}',
+    "comments within main": f'<main><div class="x"><h1>Title</h1><div>{BODY}</div></div>{THREAD}</main>',
+    "names in camel case": f'<div class="cookieBar">{CHATTER}</div><div><h1>Title</h1>{BODY}'
+    f'<div id="UserComments">{CHATTER}</div></div><div class="sideBar">{CHATTER}</div>',
 }
 
 
@@ -41,6 +46,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+def test_an_article_that_goes_on_in_like_boxes_is_no_thread():
+    parts = f'<div class="part"><h3>Thaw</h3><p>{SECOND}</p></div>' * 3
+    page = f'<main><div class="start"><h1>Title</h1><p>{FIRST}</p><p>{FIRST}</p></div>{parts}</main>'
+    assert main_text(page) == "\n\n".join(["Title", FIRST, FIRST, *["Thaw", SECOND] * 3])
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
@@ -52,8 +63,10 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("Just text.", "Just text."),
         ("<p>Cut off <a href='x", "Cut off"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\N{REPLACEMENT CHARACTER}"),
+        ('<p>a <span hidden><span>b</span> c</span> d <a class="textAd" href="/">e</a>f</p>', "a d f"),
+        ('<body hidden><p>a <img class="ad">b <i style="display: none">c<p>d <b class="lead">e', "a b\n\nd e"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_references_white_space_and_broken_markup(source, text):
     assert main_text(source) == text

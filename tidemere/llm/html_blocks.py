@@ -18,6 +18,10 @@ _END_OF_UNSEEN = {
     tag: re.compile(rf"</{tag}\b[^<>]*>?|\Z", re.IGNORECASE)
     for tag in "audio canvas iframe noscript object script select style svg template textarea title video".split()
 }
+# Inline elements that have no content and no end tag.
+_VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
+# Words in a class or id that mark an advert.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
 # Start tags that end an open element, and the elements beyond which they don't look for one.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -35,15 +39,34 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MAY_BE_NO_TEXT = re.compile("hidden|none|ad|sponsor", re.IGNORECASE)
+_WORD_OF_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. The page itself is the one without a parent."""
+    """An element, with the `words` of its class and id. The page itself is the one without a parent."""
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None = field(repr=False)
+    words: frozenset[str] = frozenset()
+
+    @classmethod
+    def of(cls, tag: str, attributes: str, parent: Element) -> Element:
+        """From the rest of a start tag. A name such as `sideBar` counts both as one word and as two."""
+        if not attributes:
+            return cls(tag, {}, parent)
+        given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
+        names = f"{given.get('class', '')} {given.get('id', '')}"
+        words = frozenset(word.lower() for word in (*re.findall("[A-Za-z]+", names), *_WORD_OF_NAME.findall(names)))
+        return cls(tag, {name: value.lower() for name, value in given.items()}, parent, words)
+
+    @property
+    def is_hidden(self) -> bool:
+        own = self.attributes
+        return "hidden" in own or own.get("aria-hidden") == "true" or bool(_INVISIBLE.search(own.get("style", "")))
 
 
 @dataclass(slots=True)
@@ -57,14 +80,17 @@ class TextBlock:
 
 @dataclass
 class Page:
-    """Elements, parents before their children, and blocks of text, both in page order."""
+    """Block-level elements, parents before their children, and blocks of text, both in page order."""
 
     elements: list[Element]
     blocks: list[TextBlock]
 
 
 def read_page(source: str) -> Page:
-    """Takes time in proportion to the page's length. Stray end tags are ignored, and missing ones implied."""
+    """Takes time in proportion to the page's length. Stray end tags are ignored, and missing ones implied.
+
+    Inline elements that are hidden or named as adverts are left out of their block.
+    """
     reader, position = _Reader(), 0
     while match := _MARKUP.search(source, position):
         if match.start() > position:
@@ -92,9 +118,12 @@ class _Reader:
         self._parts: list[str] = []
         self._in_link = False
         self._n_link_characters = 0
+        self._left_out: list[Element] = []
         self.page = Page(list(self._open), [])
 
     def add_text(self, raw: str) -> None:
+        if self._left_out:
+            return
         text = _decode(raw)
         self._parts.append(text)
         if self._in_link:
@@ -109,18 +138,26 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag == "br":
+        if tag == "br":
             self._parts.append(" ")
         elif tag in _BLOCK_TAGS:
             self.end_block()
             self._end_implied(tag)
             if tag != "hr":
-                named = {name.lower(): "".join(values).lower() for name, *values in _ATTRIBUTE.findall(attributes)}
-                self._open.append(Element(tag, named, self._open[-1]))
+                self._open.append(Element.of(tag, attributes, self._open[-1]))
                 self._n_open[tag] += 1
                 self.page.elements.append(self._open[-1])
+        elif self._left_out:
+            if tag == self._left_out[0].tag:
+                self._left_out.append(self._left_out[0])
+        elif _MAY_BE_NO_TEXT.search(attributes) and _has_inline_content(tag, attributes):
+            element = Element.of(tag, attributes, self._open[-1])
+            if element.is_hidden or element.words & ADVERT_WORDS:
+                self._left_out.append(element)
 
     def close(self, tag: str) -> None:
+        if self._left_out and tag == self._left_out[0].tag:
+            self._left_out.pop()
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCK_TAGS:
@@ -132,6 +169,8 @@ class _Reader:
     def _end_through(self, tag: str) -> None:
         ended = None
         while ended != tag:
+            if self._left_out and self._left_out[0].parent is self._open[-1]:
+                self._left_out.clear()
             ended = self._open.pop().tag
             self._n_open[ended] -= 1
 
@@ -148,6 +187,11 @@ class _Reader:
                     break
 
 
+def _has_inline_content(tag: str, attributes: str) -> bool:
+    """A whole page may be hidden until its scripts have run, and a custom element may be a wrapper around it."""
+    return not (tag in _VOID_TAGS or tag in ("html", "body") or "-" in tag or attributes.endswith("/"))
+
+
 def _decode(raw: str) -> str:
     """A number too long for Python to read is far beyond Unicode, and stands for U+FFFD like any such number."""
     if "&" not in raw:

@@ -16,7 +16,7 @@ and outside the page's `article` for little. Pages are handled where they are re
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -24,23 +24,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemere.llm.html_blocks import HEADINGS, Element, Page, TextBlock, read_page
+from tidemere.llm.html_blocks import ADVERT_WORDS, HEADINGS, Element, Page, TextBlock, read_page
 
 THRESHOLD = 0.5
 
 # Elements, roles, and words in a class or id, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside button dialog footer menu nav search".split())
 _SURROUNDING_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation".split())
-_SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
+_SURROUNDING_WORDS = ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies share sidebar social subscribe "
+    "toolbar widget".split()
 )
 # Elements that only arrange their parts, which belong to the container around them.
 _ARRANGING_TAGS = frozenset("blockquote dl figure hgroup li ol tbody tfoot thead tr ul".split())
+# Elements that can each hold one reader's comment.
+_BOX_TAGS = frozenset({"article", "div", "li"})
 
 _PUNCTUATION = re.compile("[.,;:!?،।、。！，？]")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_BOXES_OF_A_THREAD = 3
+_BYLINE_CHARACTERS = 60
 _OUTSIDE_WEIGHT = 0.1
 _PAGE_LEVEL_SHARE = 0.25
 _NEIGHBOUR_SHARE = 0.3
@@ -90,6 +93,7 @@ class _Path(NamedTuple):
 def _tag_paths(page: Page) -> tuple[list[_Path], np.ndarray]:
     """The page's different paths, parents first, and the number of each block's."""
     surrounding = _surrounding_elements(page)
+    surrounding |= _thread(page, surrounding)
     article = _article(page, surrounding)
     paths = [_Path(0, "body", "", article is page.elements[0], False)]
     numbers, number_of = {}, {page.elements[0]: 0}
@@ -108,9 +112,8 @@ def _tag_paths(page: Page) -> tuple[list[_Path], np.ndarray]:
 
     for element in page.elements[1:]:
         parent = number_of[element.parent]
-        style = re.match(r"\s*([^\s0-9]*)", element.attributes["class"])[1] if "class" in element.attributes else ""
         in_article = element is article or paths[parent].in_article
-        number_of[element] = number(_Path(parent, element.tag, style, in_article, element in surrounding))
+        number_of[element] = number(_Path(parent, element.tag, _style(element), in_article, element in surrounding))
     return paths, np.array([leaf(block) for block in page.blocks])
 
 
@@ -145,26 +148,71 @@ def _surrounding_elements(page: Page) -> set[Element]:
     wrappers = {*_ancestors(main), *(own for own in _ancestors(title) if 2 * prose[own] > prose[page.elements[0]])}
     marked, in_article, in_article_header = set(), set(), set()
     for element in page.elements[1:]:
-        tag, attributes, parent = element.tag, element.attributes, element.parent
+        tag, parent = element.tag, element.parent
         if tag in ("article", "main") or parent in in_article:
             in_article.add(element)
-        hints = {tag} & {"form", "header"}
-        if attributes:
-            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-            hints |= _SURROUNDING_WORDS.intersection(re.findall("[a-z]+", names))
+        hints = ({tag} & {"form", "header"}) | (element.words & _SURROUNDING_WORDS)
         if element in wrappers and tag != "header":
             hints = set()
-        if parent in marked or hints - {"header"} or tag in _SURROUNDING_TAGS or _is_set_apart(attributes):
+        if parent in marked or hints - {"header"} or _is_set_apart(element):
             marked.add(element)
         elif hints or parent in in_article_header:
             (in_article_header if element in in_article else marked).add(element)
     return marked | {element for element in in_article_header if element.tag not in HEADINGS}
 
 
-def _is_set_apart(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    return attributes.get("role") in _SURROUNDING_ROLES or bool(_INVISIBLE.search(attributes.get("style", "")))
+def _is_set_apart(element: Element) -> bool:
+    return element.tag in _SURROUNDING_TAGS or element.attributes.get("role") in _SURROUNDING_ROLES or element.is_hidden
+
+
+def _title(page: Page, surrounding: set[Element]) -> Element | None:
+    return next((own for own in page.elements if own.tag == "h1" and own not in surrounding), None)
+
+
+def _style(element: Element) -> str:
+    """The first class, without any number that tells like elements apart."""
+    return re.match(r"\s*([^\s0-9]*)", element.attributes["class"])[1] if "class" in element.attributes else ""
+
+
+def _thread(page: Page, surrounding: set[Element]) -> set[Element]:
+    """The reader comments that no name gives away, and the element that lists them.
+
+    They are several like boxes, each with a line for its author or date. These come after the story, which is the
+    smallest element around the title and the longest series of paragraphs, and don't look like it.
+    """
+    title, direct = _title(page, surrounding), Counter()
+    for block in page.blocks:
+        if block.element.parent and block.element not in surrounding:
+            direct[block.element.parent] += (len(block.text) - block.n_link_characters) * (block.element.tag == "p")
+    if title is None or len(direct) <= _BOXES_OF_A_THREAD or not any(direct.values()):
+        return set()
+    around_paragraphs = set(_ancestors(max(direct, key=direct.get)))
+    story, *around = (own for own in _ancestors(title) if own in around_paragraphs)
+    later, in_story = page.elements[page.elements.index(story) + 1 :], _with_descendants({story}, page)
+    bylines = [block.element for block in page.blocks if _is_byline(block)]
+    signed = {*bylines, *(own.parent for own in bylines)}
+    boxes = defaultdict(list)
+    for own in later:
+        if own in direct and own.tag in _BOX_TAGS and own in signed and own not in in_story:
+            boxes[own.parent, own.tag, _style(own)].append(own)
+    for own in (story, *around):
+        boxes.pop((own.parent, own.tag, _style(own)), None)
+    holds_story = set(around)
+    entries = (own for alike in boxes.values() if len(alike) >= _BOXES_OF_A_THREAD for own in alike)
+    return _with_descendants({own if own.parent in holds_story else own.parent for own in entries}, page)
+
+
+def _is_byline(block: TextBlock) -> bool:
+    is_short = len(block.text) <= _BYLINE_CHARACTERS
+    return is_short and block.element.tag not in HEADINGS and not block.text.endswith((".", "!", "?"))
+
+
+def _with_descendants(elements: set[Element], page: Page) -> set[Element]:
+    found = set(elements)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _article(page: Page, surrounding: set[Element]) -> Element:
@@ -173,7 +221,7 @@ def _article(page: Page, surrounding: set[Element]) -> Element:
     That is the `article` around the title, or else the `article` or `main` with a fair part of the prose.
     """
     prose = _prose_within(page, surrounding)
-    title = next((own for own in page.elements if own.tag == "h1" and own not in surrounding), None)
+    title = _title(page, surrounding)
     titled = [own for own in _ancestors(title) if own.tag == "article" and prose[own] > prose[title]]
     declared = [own for own in page.elements if own.tag in ("article", "main") or own.attributes.get("role") == "main"]
     large = [own for own in declared if 3 * prose[own] > prose[page.elements[0]]]
