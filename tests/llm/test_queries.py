@@ -74,7 +74,7 @@ def test_nearest_neighbours(spark, data_root):
 
 def test_no_address_number_or_credential_is_left_and_other_texts_are_unchanged(spark, medium):
     def is_card(number):
-        return number[0] in "23456" and test_pseudonyms.passes_luhn(number)
+        return number[0] in "23456789" and test_pseudonyms.passes_luhn(number)
 
     private = re.compile(r"\S+@\S+|[0-9a-f]{16,}|\(\d{3}\) [\d-]+|\d+(?:\.\d+){3}|AKIA\w+")
     originals = dict(rows_of("SELECT doc_id, text FROM documents", medium))

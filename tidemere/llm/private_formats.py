@@ -112,12 +112,15 @@ class Secret(_Spelled):
 
 
 class Card(Format):
-    """Payment cards that pass the Luhn check. The first digit stays, and the check digit is computed anew."""
+    """Payment cards that pass the Luhn check. The first digit stays, and the check digit is computed anew.
+
+    Those that start with 7 to 9, as fuel cards and several national schemes do, have 16 digits.
+    """
 
     kind = "card"
     pattern = (
-        rf"{_NUMBER_START}[2-6][0-9]{{3}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{5}})"
-        + _NUMBER_END
+        rf"{_NUMBER_START}(?:[2-9][0-9]{{3}}(?:[0-9]{{12}}|(?:[ -][0-9]{{4}}){{3}})"
+        rf"|[2-6][0-9]{{3}}(?:[0-9]{{9,15}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_NUMBER_END}"
     )
 
     @staticmethod
@@ -240,7 +243,7 @@ class InternationalPhone(Format):
 
 
 class IpAddress(Format):
-    """Four numbers from 0 to 255. Theirs is the only format in which the number of characters can change."""
+    """Four numbers from 0 to 255, so the number of characters can change."""
 
     kind = "ip"
     _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
@@ -257,25 +260,33 @@ class IpAddress(Format):
 
 
 class Date(Format):
-    """Days of the calendar from 1900 to 2100, written 2024-03-31, 03/31/2024 or 31.03.2024.
+    """Days of the calendar from 1900 to 2100, in any of the `_NOTATIONS`.
 
-    These years have 142 times 517 days, so a day is a pair of symbols.
+    These years have 142 times 517 days, so a day is a pair of symbols. Beside the name of a month, a day is
+    always written back without a leading zero.
     """
 
     kind = "date"
-    _YEAR, _TWO = "(?:19[0-9]{2}|20[0-9]{2}|2100)", "[0-9]{2}"
-    pattern = (
-        rf"{_NUMBER_START}(?:{_YEAR}-{_TWO}-{_TWO}|{_TWO}/{_TWO}/{_YEAR}|{_TWO}\.{_TWO}\.{_YEAR})"
-        rf"(?:(?=T[0-9])|{_NUMBER_END})"
-    )
-    _NOTATIONS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+    _MONTHS = "January February March April May June July August September October November December".split()
+    _YEAR, _TWO, _MONTH = "(?:19[0-9]{2}|20[0-9]{2}|2100)", "[0-9]{2}", f"(?:{'|'.join(_MONTHS)})"
+    _NOTATIONS = {
+        "yyyy-MM-dd": f"{_YEAR}-{_TWO}-{_TWO}",
+        "yyyy/MM/dd": f"{_YEAR}/{_TWO}/{_TWO}",
+        "MM/dd/yyyy": f"{_TWO}/{_TWO}/{_YEAR}",
+        "dd.MM.yyyy": rf"{_TWO}\.{_TWO}\.{_YEAR}",
+        "d MMMM yyyy": f"[0-9]{{1,2}} {_MONTH} {_YEAR}",
+        "MMMM d, yyyy": f"{_MONTH} [0-9]{{1,2}}, {_YEAR}",
+    }
+    pattern = rf"(?=[0-9A-S]){_NUMBER_START}(?:{'|'.join(_NOTATIONS.values())})(?:(?=T[0-9])|{_NUMBER_END})"
     _FIRST_DAY = datetime.date(1900, 1, 1)
     _RADICES = (142, 517)
 
-    @staticmethod
-    def _day(value: Column) -> Column:
-        from_slashes = F.regexp_replace(value, "(..)/(..)/(....)", "$3-$1-$2")
-        return F.regexp_replace(from_slashes, r"(..)\.(..)\.(....)", "$3-$2-$1").try_cast("date")
+    def _day(self, value: Column) -> Column:
+        month = F.array_position(F.lit(self._MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
+        year, day = (F.regexp_extract(value, rf"\b[0-9]{{{digits}}}\b", 0) for digits in ("4", "1,2"))
+        from_slashes = F.translate(F.regexp_replace(value, "(..)/(..)/(....)", "$3-$1-$2"), "/", "-")
+        in_digits = F.regexp_replace(from_slashes, r"(..)\.(..)\.(....)", "$3-$2-$1")
+        return F.when(month > 0, F.concat_ws("-", year, month, day)).otherwise(in_digits).try_cast("date")
 
     def is_valid(self, value: Column) -> Column:
         return self._day(value).isNotNull()
@@ -289,7 +300,7 @@ class Date(Format):
 
     def write(self, value: Column, symbols: Column) -> Column:
         day = F.date_add(F.lit(self._FIRST_DAY), symbols[0] * self._RADICES[1] + symbols[1])
-        written = (F.when(value.contains(mark), F.date_format(day, how)) for mark, how in self._NOTATIONS.items())
+        written = (F.when(value.rlike(pattern), F.date_format(day, how)) for how, pattern in self._NOTATIONS.items())
         return F.coalesce(*written)
 
 
