@@ -32,12 +32,15 @@ def test_recall_and_exact_scores(spark, shape):
     found = search(index, table.where(F.col("vec_id") % 50 == 0)).orderBy("query_id", "rank").collect()
 
     assert index.list_sizes.sum() == len(vectors)
+    assert (index.shares(n_tasks=8) > 1).sum() == (shape == "a third equal")
     assert index.n_probes < len(index.centroids) / (4 if shape == "clustered" else 1)
     assert [row[:2] for row in found] == [(own, rank + 1) for own in range(0, 4000, 50) for rank in range(10)]
     distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
     assert [row.score for row in found] == pytest.approx(distances, rel=1e-14)
     true_pairs = {(own, other) for own in range(0, 4000, 50) for other, _ in true_neighbours(vectors, own)}
     assert len(true_pairs & {(row.query_id, row.vec_id) for row in found}) >= 0.93 * len(true_pairs)
+    if shape == "a third equal":
+        assert [row.vec_id for row in found if row.query_id == 0] == [*range(3, 33, 3)]
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -68,3 +71,8 @@ def test_most_candidates_are_abandoned_on_a_few_columns_and_hardly_a_neighbour()
     query_ids, vec_ids, _ = nearest_in_block(queries, stored, 11, significance=2.1)
     true_pairs = {(own, other) for own in range(50) for other, _ in truth[own]}
     assert len(true_pairs & set(zip(query_ids.tolist(), vec_ids.tolist()))) >= 0.99 * len(true_pairs)
+
+
+def test_only_copies_behind_enough_smaller_ids_are_skipped():
+    ids, values = np.array([1, 2, 3, 4, 0, 5, 6, 7]), np.array([[1.0]] * 5 + [[2.0]] * 3)
+    assert Block.of(ids, values, np.eye(1), np.zeros(0)).first_copies(2).ids.tolist() == [1, 2, 0, 5, 6]

@@ -44,6 +44,14 @@ class Block:
         ids, radii = np.frombuffer(row["ids"].as_py(), np.int64), np.frombuffer(row["radii"].as_py())
         return cls(ids, matrix(row["originals"]), [matrix(value) for value in row["columns"]], radii)
 
+    def first_copies(self, count: int) -> Block:
+        """The stored vectors without those that follow `count` equal ones, which take every place before them."""
+        differs = (self.originals[1:] != self.originals[:-1]).any(axis=1) | (self.ids[1:] < self.ids[:-1])
+        kept = ranges(0, np.diff(np.flatnonzero(np.r_[True, differs, True]))) < count
+        if kept.all():
+            return self
+        return Block(self.ids[kept], self.originals[kept], [part[kept] for part in self.columns], self.radii)
+
     def to_row(self, list_no: int) -> pa.RecordBatch:
         """As one row of `BLOCK_SCHEMA`."""
         return pa.RecordBatch.from_pydict(
@@ -66,7 +74,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def nearest_in_block(queries: Block, stored: Block, k: int, significance: float) -> tuple[np.ndarray, ...]:
     """Query ids, stored ids and exact distances of each query's `k` nearest within its radius, ties by id."""
-    radii = queries.radii
+    radii, stored = queries.radii, stored.first_copies(k)
     if len(stored.ids) > k and np.isinf(radii).any():
         radii = np.minimum(radii, _first_radii(queries, stored, k))
     query, candidate = np.nonzero(plausible_pairs(queries, stored, radii, significance))

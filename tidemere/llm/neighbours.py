@@ -2,7 +2,7 @@
 
 Centroids are fitted on a bounded sample, and every vector goes to the list of its nearest one. Lists are stored
 in blocks of bounded size, and queries are packed into such blocks for each list that they probe. The two are
-joined by list, so neither side is broadcast, and a crowded list is just more blocks for more tasks.
+joined by list, so neither side is broadcast, and a crowded list is dealt out to as many tasks as its share needs.
 
 A query first scans its nearest list. The radius found there lets it abandon most candidates in the others.
 """
@@ -43,6 +43,11 @@ class VectorIndex:
     list_sizes: np.ndarray
     n_probes: int
 
+    def shares(self, n_tasks: int) -> np.ndarray:
+        """Into how many parts to cut each list, so that none holds more than one task's share of the vectors."""
+        largest = max(self.list_sizes.sum() / n_tasks, _block_size(len(self.rotation)))
+        return np.maximum(np.ceil(self.list_sizes / largest), 1).astype(np.int32)
+
 
 def build_index(vectors: DataFrame, recall: float = 0.97, max_sample: int = 32_768, seed: int = 0) -> VectorIndex:
     """Index every usable row of `vectors` (`vec_id`, `embedding`); no other column is read.
@@ -180,9 +185,16 @@ def _probes(queries: DataFrame, index: VectorIndex, k: int, nearest_only: bool)
     return queries.withColumn("list_no", F.explode(lists_to_probe("embedding")))
 
 
+def _block_size(dimension: int) -> int:
+    return min(max(_NUMBERS_PER_BLOCK // dimension, 1), _MAX_VECTORS_PER_BLOCK)
+
+
 def _pack(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
-    """Gather vectors by `list_no` into rows of `BLOCK_SCHEMA`. Spark spreads a crowded list over several tasks."""
-    block_size = min(max(_NUMBERS_PER_BLOCK // len(rotation), 1), _MAX_VECTORS_PER_BLOCK)
+    """Gather vectors by `list_no` into rows of `BLOCK_SCHEMA`. Spark spreads a crowded list over several tasks.
+
+    Equal vectors are put next to each other, so that a scan can skip all but the first few.
+    """
+    block_size = _block_size(len(rotation))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +205,8 @@ def _pack(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
                     part = slice(first, min(first + block_size, end))
                     yield Block.of(ids[part], vectors[part], rotation, radii[part]).to_row(int(lists[first]))
 
-    return rows.hint("rebalance", "list_no").sortWithinPartitions("list_no", "vec_id").mapInArrow(pack, BLOCK_SCHEMA)
+    gathered = rows.hint("rebalance", "list_no").sortWithinPartitions("list_no", F.hash("embedding"), "vec_id")
+    return gathered.mapInArrow(pack, BLOCK_SCHEMA)
 
 
 def _scan(probes: DataFrame, index: VectorIndex, k: int, significance: float) -> DataFrame:
@@ -203,9 +216,13 @@ def _scan(probes: DataFrame, index: VectorIndex, k: int, significance: float) ->
                 found = nearest_in_block(Block.from_row(asked), Block.from_row(stored), k, significance)
                 yield pa.RecordBatch.from_arrays(list(found), ["query_id", "vec_id", "score"])
 
+    n_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = F.get(F.lit(index.shares(n_tasks)), F.col("list_no"))
     asked = _pack(probes, index.rotation).select("list_no", F.struct("*").alias("asked"))
+    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     stored = index.blocks.select("list_no", F.struct("*").alias("stored"))
-    return asked.join(stored, "list_no").mapInArrow(scan_blocks, _FOUND)
+    stored = stored.withColumn("share", F.pmod(F.hash("stored.ids"), n_shares))
+    return asked.join(stored, ["list_no", "share"]).mapInArrow(scan_blocks, _FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
