@@ -23,7 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines and the documents that are nothing else, and recount `n_chars`."""
+    """Delete repeated runs of three lines or fifty words, and documents that are nothing else. Recount `n_chars`."""
     return drop_repeated_line_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

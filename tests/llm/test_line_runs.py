@@ -1,21 +1,22 @@
+import itertools
 import random
 
 import pytest
 
-from tests.llm.corpus import assert_runs_no_python, documents, fetch, in_any_order
-from tidemere.llm.line_runs import drop_repeated_line_runs, remove_repeated_line_runs
+from tests.llm.corpus import assert_runs_no_python, documents, fetch, in_any_order, prose
+from tidemere.llm.line_runs import RunLength, drop_repeated_line_runs, remove_repeated_line_runs
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, length):
     seen = set()
     for doc_id, text in rows:
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         gone = set()
-        for at in range(len(filled) - min_lines + 1):
-            run = tuple(lines[number].strip(" \t\r") for number in filled[at : at + min_lines])
-            if run in seen:
-                gone.update(filled[at : at + min_lines])
+        for first, end in itertools.combinations(range(len(filled) + 1), 2):
+            run = tuple(lines[number].strip(" \t\r") for number in filled[first:end])
+            if run in seen and (len(run) >= length.min_lines or len(" ".join(run).split()) >= length.min_words):
+                gone.update(filled[first:end])
             seen.add(run)
         for above, below in zip(filled, filled[1:]):
             if above in gone and below in gone:
@@ -28,11 +29,29 @@ def test_common_lines_in_changing_surroundings_give_the_result_of_a_plain_pass(s
     rng = random.Random(min_lines)
     lines = ["a", "a", "a", " a\t", "b", "c\r", "d", "é", "", "  "]
     rows = [(doc_id, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for doc_id in range(-5, 80)]
-    cut = remove_repeated_line_runs(documents(spark, rows), min_lines)
-    assert sorted(fetch(cut, "doc_id", "text", "removed_lines")) == list(brute_force(rows, min_lines))
+    cut = remove_repeated_line_runs(documents(spark, rows), RunLength(min_lines))
+    assert sorted(fetch(cut, "doc_id", "text", "removed_lines")) == list(brute_force(rows, RunLength(min_lines)))
     assert_runs_no_python(cut)
 
 
+@pytest.mark.parametrize("length", [RunLength(2, 1), RunLength(3, 4), RunLength(5, 7)], ids=str)
+def test_lines_of_uneven_length_give_the_result_of_a_plain_pass(spark, length):
+    rng = random.Random(length.min_words)
+    lines = ["", "a", "a", "b  c", *(prose(rng, n_words).replace(" ", "\t", 1) for n_words in (1, 2, 3, 3, 4, 6, 7, 9))]
+    rows = [(doc_id, "\n".join(rng.choices(lines, k=rng.randint(0, 9)))) for doc_id in range(150)]
+    cut = remove_repeated_line_runs(documents(spark, rows), length)
+    assert sorted(fetch(cut, "doc_id", "text", "removed_lines")) == list(brute_force(rows, length))
+
+
+def test_a_long_passage_goes_even_if_it_fills_only_one_or_two_lines(spark):
+    rng = random.Random(4)
+    whole, half, rest, short = (prose(rng, n_words) for n_words in (50, 25, 25, 49))
+    first = (1, f"{whole}\na\n{half}\n{rest}\nb\n{short}")
+    rows = [first, (2, f"c\n{whole}\nd"), (3, f"{half}\n\n{rest}\ne"), (4, f"{short}\n{half}"), (5, whole)]
+    kept = drop_repeated_line_runs(documents(spark, rows))
+    assert sorted(fetch(kept, "doc_id", "text")) == [first, (2, "c\nd"), (3, "e"), rows[3]]
+
+
 def test_a_very_long_text_is_handled_whole(spark):
     lines = [f"line {number}" for number in range(60_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["start", *lines[100:], "end", *lines[:2]]))]

@@ -1,28 +1,50 @@
 """Delete runs of lines that an earlier place in the corpus already has. Uses Spark's own functions only.
 
-Winnowing (Schleimer, Wilkerson and Aiken 2003) takes the least line hash of every `min_lines` consecutive
-lines as a fingerprint, so that two equal runs of that length are sure to share one.
+A *window* is `min_lines` consecutive lines, or fewer that hold `min_words` words. Winnowing (Schleimer, Wilkerson
+and Aiken 2003) takes the least line hash of every window as a fingerprint, so that two equal runs of either
+length are sure to share one.
 
 1. Each fingerprint's positions are joined to its earliest position, and the match is extended both ways.
-2. A line that many documents share may stand in other surroundings than it did at first. The runs
-   around it that step 1 left open are matched among themselves, with the whole run as their key.
+2. A line that many documents share may stand in other surroundings than it did at first. The windows
+   around it that step 1 left open are matched among themselves, with the whole window as their key.
 
 No position is ever paired with more than one other, so a very common line costs no more than a rare one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.llm.frames import KEY, attach, key_columns, let, save_step, with_fields
 from tidemere.operators.joins import join_on
 
-MIN_LINES = 3
 
+@dataclass(frozen=True)
+class RunLength:
+    """How long a repeated run has to be to go: `min_lines` lines, or else `min_words` words.
+
+    So a copied paragraph goes even if it is one line, while a heading or a greeting that many texts share stays.
+    Words are separated by spaces and tabs.
+    """
+
+    min_lines: int = 3
+    min_words: int = 50
+
+    def __post_init__(self) -> None:
+        if min(self.min_lines, self.min_words) < 1:
+            raise ValueError("min_lines and min_words must be positive")
 
-def remove_repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete from `text` each line within `min_lines` consecutive lines that also start at an earlier place.
+    def is_reached_by(self, run: Column) -> Column:
+        """Whether a part of `_measured_lines` is long enough."""
+        n_words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
+        return (F.size(run) >= self.min_lines) | (n_words >= self.min_words)
+
+
+def remove_repeated_line_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
+    """Delete from `text` each line within a run of whole lines that has that `length` and also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first occurrence of
     every line stays. Lines end at `\\n` and are compared, by a 64-bit hash, without the spaces, tabs and
@@ -33,23 +55,21 @@ def remove_repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> Da
     and a hash of the text breaks ties between equal ids. Rows that are equal in id and text are one document
     and get the same result. An empty table gives an empty result.
     """
-    marked, repeated = attach(docs, _repeated_lines(docs, min_lines), "repeated")
+    marked, repeated = attach(docs, _repeated_lines(docs, length), "repeated")
     return with_fields(marked, _without_lines(F.col("text"), F.col(repeated))).drop(repeated)
 
 
-def drop_repeated_line_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_line_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     """`remove_repeated_line_runs` without the added column, and without the documents of which no line is left."""
-    marked, name = attach(docs, _repeated_lines(docs, min_lines), "repeated")
+    marked, name = attach(docs, _repeated_lines(docs, length), "repeated")
     text, repeated = F.col("text"), F.col(name)
-    keeps_a_line = repeated.isNull() | (F.size(repeated) < F.size(_line_hashes(text)))
+    keeps_a_line = repeated.isNull() | (F.size(repeated) < F.size(_filled_lines(text)))
     return marked.where(keeps_a_line).withColumn("text", _without_lines(text, repeated)["text"]).drop(name)
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, length: RunLength) -> DataFrame:
     """For each document that has any: as `repeated`, which of its lines that aren't blank must go, ascending."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    fingerprints = let(_line_hashes(F.col("text")), lambda hashes: _winnow(hashes, min_lines))
+    fingerprints = let(_measured_lines(F.col("text"), length), lambda lines: _winnow(lines, length))
     keyed = docs.select(*key_columns(), "text")
     positions = save_step(keyed.select(*KEY, F.inline(fingerprints)), "line-fingerprints")
 
@@ -60,12 +80,12 @@ def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
         }
     )
     line, equal_before, equal_after = F.col("line"), F.col("equal_before"), F.col("equal_after")
-    extended = matches.where(equal_before + 1 + equal_after >= min_lines).select(
+    extended = matches.where(let(_run_around(equal_before, equal_after), length.is_reached_by)).select(
         *KEY, F.sequence(line - equal_before, line + equal_after).alias("lines")
     )
-    open_runs = matches.select(*KEY, F.inline(_runs_beyond_the_match(min_lines)))
+    open_runs = matches.select(*KEY, F.inline(_runs_beyond_the_match(length)))
     rematched = _after_the_earliest(open_runs, "run").select(
-        *KEY, F.sequence(line, line + min_lines - 1).alias("lines")
+        *KEY, F.sequence(line, line + F.size("run") - 1).alias("lines")
     )
     repeated = F.sort_array(F.array_distinct(F.flatten(F.collect_set("lines"))))
     return extended.unionByName(rematched).groupBy(*KEY).agg(repeated.alias("repeated"))
@@ -75,32 +95,49 @@ def _stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _line_hashes(text: Column) -> Column:
-    """One hash for each line that isn't blank. Lines are numbered by this array until they are deleted."""
-    filled = F.filter(F.transform(F.split(text, "\n"), _stripped), lambda line: line != "")
-    return F.transform(filled, lambda line: F.xxhash64(line))
+def _filled_lines(text: Column) -> Column:
+    """The lines that aren't blank. Lines are numbered by this array until they are deleted."""
+    return F.filter(F.transform(F.split(text, "\n"), _stripped), lambda line: line != "")
+
+
+def _measured_lines(text: Column, length: RunLength) -> Column:
+    """The `hash` of each of the `_filled_lines`, and its number of `words`, counted as far as it matters."""
 
+    def measure(line: Column) -> Column:
+        words = F.size(F.split(line, "[ \t]+", length.min_words))
+        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"))
 
-def _winnow(hashes: Column, min_lines: int) -> Column:
-    """The leftmost least line of every window, with the hashes on both sides that a window of it can reach."""
+    return F.transform(_filled_lines(text), measure)
 
-    def window(line: Column, step: int) -> Column:
-        """Picked one by one, because `slice` would copy all hashes of the text for every window."""
-        return F.array_compact(F.array(*(F.get(hashes, line + step * distance) for distance in range(min_lines))))
 
-    def least_line(start: Column) -> Column:
-        return start + let(window(start, 1), lambda own: F.array_position(own, F.array_min(own))).cast("int") - 1
+def _least_place(run: Column) -> Column:
+    """Where the leftmost line with the least hash is, from 0."""
+    return F.array_position(run["hash"], F.array_min(run["hash"])).cast("int") - 1
+
+
+def _winnow(lines: Column, length: RunLength) -> Column:
+    """The leftmost least line of every window, with the lines on both sides that a window of it can reach."""
+    reach = length.min_lines
+
+    def picked(line: Column, distances: range) -> Column:
+        """One by one, because `slice` would copy all lines of the text for every window."""
+        return F.array_compact(F.array(*(F.get(lines, line + distance) for distance in distances)))
+
+    def least_line(start: Column, width: int) -> Column:
+        least = let(picked(start, range(width)), lambda run: F.when(length.is_reached_by(run), _least_place(run)))
+        return start + least
 
     def position(line: Column) -> Column:
         return F.struct(
-            F.get(hashes, line).alias("fingerprint"),
+            F.get(lines, line)["hash"].alias("fingerprint"),
+            F.get(lines, line)["words"].alias("words"),
             line.alias("line"),
-            F.slice(window(line, -1), 2, min_lines).alias("before"),
-            F.slice(window(line, 1), 2, min_lines).alias("after"),
+            F.slice(picked(line, range(0, -reach, -1)), 2, reach).alias("before"),
+            F.slice(picked(line, range(reach)), 2, reach).alias("after"),
         )
 
-    selected = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(hashes) - min_lines), least_line))
-    return F.when(F.size(hashes) >= min_lines, F.transform(selected, position))
+    least = F.transform(lines, lambda _, start: F.array(*(least_line(start, width + 1) for width in range(reach))))
+    return F.transform(F.array_compact(F.array_distinct(F.flatten(least))), position)
 
 
 def _after_the_earliest(positions: DataFrame, by: str, *carried: str) -> DataFrame:
@@ -117,25 +154,27 @@ def _common_start(left: Column, right: Column) -> Column:
     return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
 
-def _runs_beyond_the_match(min_lines: int) -> Column:
+def _run_around(n_before: Column, n_after: Column) -> Column:
+    """A position's line with so many of those before and after it, or with as many as its text has."""
+    own = F.struct(F.col("fingerprint").alias("hash"), "words")
+    return F.concat(F.reverse(F.slice("before", 1, n_before)), F.array(own), F.slice("after", 1, n_after))
+
+
+def _runs_beyond_the_match(length: RunLength) -> Column:
     """The windows that a position is the fingerprint of and that its match with the earliest one doesn't cover."""
-    fingerprint = F.col("fingerprint")
 
-    def window(n_before: Column) -> Column:
-        n_after = min_lines - 1 - n_before
-        hashes = F.concat(
-            F.reverse(F.slice("before", 1, n_before)), F.array(fingerprint), F.slice("after", 1, n_after)
-        )
-        uncovered = (n_before > F.col("equal_before")) | (n_after > F.col("equal_after"))
-        return let(
-            hashes,
-            lambda run: F.when(
-                uncovered & (F.size(run) == min_lines) & (F.array_position(run, F.array_min(run)) == n_before + 1),
-                F.struct(run.alias("run"), (F.col("line") - n_before).alias("line")),
-            ),
-        )
+    def window(n_before: int, n_after: int) -> Column:
+        def keyed(run: Column) -> Column:
+            found = F.struct(run["hash"].alias("run"), (F.col("line") - n_before).alias("line"))
+            return F.when(length.is_reached_by(run) & (_least_place(run) == n_before), found)
+
+        uncovered = (F.col("equal_before") < n_before) | (F.col("equal_after") < n_after)
+        fits = (F.size("before") >= n_before) & (F.size("after") >= n_after)
+        return F.when(uncovered & fits, let(_run_around(F.lit(n_before), F.lit(n_after)), keyed))
 
-    return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(min_lines - 1)), window))
+    reach = length.min_lines
+    windows = (window(n_before, n_after) for n_before in range(reach) for n_after in range(reach - n_before))
+    return F.array_compact(F.array(*windows))
 
 
 def _without_lines(text: Column, repeated: Column) -> Column:

@@ -54,15 +54,19 @@ DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, line_no, list(stripped) OVER three AS run
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS stripped FROM lines) WHERE stripped <> ''
+), filled AS (
+    SELECT doc_id, line_no, trim(line, ' ' || chr(9) || chr(13)) AS stripped FROM lines WHERE stripped <> ''
+), starts AS (
+    SELECT doc_id, line_no, list(stripped) OVER three AS texts, list(line_no) OVER three AS numbers FROM filled
     WINDOW three AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later_runs AS (
-    SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1 AS is_later FROM runs
+    SELECT doc_id, texts[:width] AS run, numbers[:width] AS run_numbers FROM starts, generate_series(1, 3) widths(width)
+    WHERE width <= len(texts) AND (width = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^ \t]+')) >= 50)
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1
 ), filled_lines AS (
-    SELECT doc_id, line_no, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 2 PRECEDING) AS repeated
-    FROM later_runs
+    SELECT doc_id, line_no, later.line_no IS NOT NULL AS repeated
+    FROM filled LEFT JOIN (SELECT DISTINCT doc_id, unnest(run_numbers) AS line_no FROM later_runs) later
+    USING (doc_id, line_no)
 ), judged AS (
     SELECT doc_id, line, line_no, coalesce(
         last_value(repeated IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY line_no)
