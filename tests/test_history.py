@@ -82,6 +82,17 @@ def test_a_delivery_leaves_untouched_buckets_alone(spark, lake, broadcasts):
     assert not [name for name in (*table.read().columns, *table.read_as_of(0).columns) if name.startswith("_")]
 
 
+@pytest.mark.parametrize(("op", "key", "n_kept"), [("U", 7, 3), ("D", 7, 3), ("I", 77, 3), ("D", 77, 4)])
+def test_a_rollback_rewrites_only_the_buckets_that_the_undone_commits_changed(spark, lake, op, key, n_kept):
+    table = HistoryTable(lake, TableSpec("shop", "item", ("id",), key_buckets=4))
+    table.create(stored_frame(spark, [Change(own, None, own) for own in range(30)]), feed(spark, [Change(99, op, key)]))
+    before = table.store.head().parts
+    table.roll_back_to(0)
+    after = table.store.head().parts
+    assert len(after) == 4 and len(before.items() & after.items()) == n_kept
+    assert change_ids(table.read()) == [*range(30)] and table.retained_commits() == [0]
+
+
 def test_a_stored_history_gets_buckets_and_loses_no_version(spark, lake, history):
     table = HistoryTable(lake, TableSpec("shop", "item", ("id",), key_buckets=3, retained_commits=4))
     table.roll_back_to(5)

@@ -84,12 +84,18 @@ class HistoryTable:
         return net_changes(self._seen_since(min(old, new)), self.spec.keys, old, new)
 
     def roll_back_to(self, commit: int) -> None:
-        """Undo all later commits: their versions vanish, and the versions that they ended are current again."""
+        """Undo all later commits: their versions vanish, and the versions that they ended are current again.
+
+        Buckets in which those commits changed nothing keep their files.
+        """
         self._require_retained(commit)
         head = self.store.rebucket() or self.store.head()
-        restored = _as_current(self.spec.with_bucket(self.read_as_of(commit)))
-        kept = [number for number in self._commits() if number <= commit]
         undone = self._partitions_ended_after(commit)
+        if buckets := self.spec.buckets:
+            changed = self.store.read(undone).where(F.greatest(COMMIT_NO, ENDED_COMMIT_NO) > commit)
+            undone = buckets.partitions_in(occupied_buckets(changed, buckets), undone)
+        restored = _as_current(self.store.read(undone).where(visible_at(commit)))
+        kept = [number for number in self._commits() if number <= commit]
         self.store.write(restored, head, replacing=undone, notes={_COMMITS: kept}, regroup=False)
 
     def clean(self) -> list[str]:
