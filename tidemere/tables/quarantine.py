@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tidemere.errors import IncompatibleSchema
 from tidemere.functions.envelope import ChangeKind, has_key
 from tidemere.operators.profile import BatchProfile
 from tidemere.runtime import meanwhile
@@ -30,8 +31,19 @@ class Quarantine:
         return cls(table.folder / QUARANTINE_FOLDER)
 
     def add(self, rows: DataFrame, mark: Mark | None = None, *, regroup: bool = True) -> None:
-        """Keep these rows. Without `regroup`, every task that finds one writes a file."""
-        append_load(self.store, rows, mark, regroup=regroup)
+        """Keep these rows. Without `regroup`, every task that finds one writes a file.
+
+        Earlier rejects must not hold up a load. So if no schema holds both theirs and these values, each column
+        whose type has changed is kept under a name such as `price_as_double`.
+        """
+        try:
+            append_load(self.store, rows, mark, regroup=regroup)
+        except IncompatibleSchema:
+            stored = {field.name.lower(): field.dataType for field in self.store.head().schema}
+            delivered = rows.schema.toNullable()
+            changed = (own for own in delivered if stored.get(own.name.lower()) not in (None, own.dataType))
+            renamed = rows.withColumnsRenamed({own.name: f"{own.name}_as_{own.dataType.typeName()}" for own in changed})
+            append_load(self.store, renamed, mark, regroup=regroup)
 
     def setting_aside(
         self, changes: DataFrame, keys: Sequence[str], profile: BatchProfile, mark: Mark | None
