@@ -50,6 +50,24 @@ _MEMBERS = {
 }
 _BROKEN_LINES = ["", "null", "7", '[{"device_id":1}]', '{"device_id":1', '{"device_id":1} x', '{"ts":1}{"ts":2}']
 
+_INTS = [("int", value) for value in (None, 0, 2**31 - 1, -(2**31))]
+_EXACT_BIGINTS = [("bigint", value) for value in (None, 7, 2**53, -(2**53))]
+_HUGE_BIGINTS = [("bigint", value) for value in (2**53 + 1, -(2**63))]
+_DOUBLES = [("double", value) for value in _NUMBERS]
+_STRINGS = [("string", value) for value in (None, "", "07")]
+_READINGS = {
+    "steady": (_INTS, _INTS),
+    "growing": (_INTS, _INTS + _HUGE_BIGINTS),
+    "to_fractions": (_INTS + _EXACT_BIGINTS, _DOUBLES),
+    "from_fractions": (_DOUBLES, _EXACT_BIGINTS),
+    "too_large_before": (_HUGE_BIGINTS, _DOUBLES),
+    "too_large_after": (_DOUBLES, _HUGE_BIGINTS),
+    "to_text": (_HUGE_BIGINTS, _STRINGS),
+    "from_text": (_STRINGS, _DOUBLES),
+    "muddled_at_first": (_DOUBLES + _STRINGS, _INTS),
+    "muddled": (_DOUBLES + _STRINGS, _DOUBLES + _HUGE_BIGINTS),
+}
+
 _SETTINGS = {
     "members.account": {"primaryKey": "account_id", "partitionKey": "market"},
     "members.watchlist": {"primaryKey": "account_id,list_name,film_title", "partitionKey": "list_name"},
@@ -118,6 +136,17 @@ def write_service(folder: Path, seed: int, rows: int, batches: tuple[int, ...] =
         batch, op, user, time = pick(batches), pick(_OPS), pick(_TEXTS), pick([None, *_TIMES])
         return change_id, batch, op, user, time, pick(_TEXTS), *scores, pick(_TEXTS)
 
+    def reloaded(change_id: int) -> tuple:
+        return change_id, pick([*map(str, _TIMES), *_UNREADABLE_TIMES]), account(), *account_values()
+
+    def meter_changes() -> list[tuple]:
+        """In each table, early and late deliveries draw on their own types and values."""
+        tables = [f"depot.{name}" for name in _READINGS]
+        changes = feed(tables, lambda: (pick([None, *range(5)]),))
+        drawn = {row[0]: pick(_READINGS[row[6]][row[1] > 12]) for row in changes}
+        meaningless = {"int": 1, "bigint": 2**62, "double": 0.25, "string": "x"}
+        return [(*row, drawn[row[0]][0], *(meaningless | dict([drawn[row[0]]])).values()) for row in changes]
+
     play_tables = ["player.play", "player.preview", "partner.play", "_shop._order", "select.from", "default.t1"]
     stored_ids = rng.sample(_ACCOUNTS, min(rows, 30))
     tables = {
@@ -139,6 +168,8 @@ def write_service(folder: Path, seed: int, rows: int, batches: tuple[int, ...] =
             )
             for line_id in rng.sample(range(10**6), rows)
         ],
+        "account_reload": repeated([reloaded(change_id) for change_id in rng.sample(range(10**6), rows // 6)]),
+        "meter_changes": meter_changes(),
         "table_settings": [(SETTING_PREFIX + table, json.dumps(setting)) for table, setting in _SETTINGS.items()],
         "job_specs": _JOBS,
         "catalog_entries": _CATALOG,

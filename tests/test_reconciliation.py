@@ -54,3 +54,11 @@ def test_a_complete_reload_removes_the_copy_that_a_moved_row_left_behind(spark,
     corrections = reconcile(table, feed(spark, [Change(3, None, 1, area="south")]), complete=True)
     assert bag(corrections, "op", "area") == {("D", None): 1}
     assert change_ids(table.read()) == [2]
+
+
+def test_a_column_that_the_reload_lacks_keeps_its_values(spark, lake):
+    table = KeyedTable(lake, TableSpec("shop", "item", ("id",), ranking="change_id"))
+    reloaded = "change_id long, id long, price long"
+    table.merge(spark.createDataFrame([(1, 1, 5, "red"), (2, 2, 6, "blue")], f"{reloaded}, colour string"))
+    reconcile(table, spark.createDataFrame([(3, 1, 50), (4, 3, 7)], reloaded), complete=True)
+    assert bag(table.read(), "id", "price", "colour") == {(1, 50, "red"): 1, (3, 7, None): 1}

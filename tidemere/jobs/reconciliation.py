@@ -16,6 +16,7 @@ def reconcile(table: KeyedTable, reload: DataFrame, *, complete: bool = False) -
     A reload comes as full-load rows without an op, which the lake loader ignores once a table exists.
     Here they are compared with the table instead, on all columns but those that only tell when and
     how a row was delivered. Rows that agree stay as they are, and so do partitions without a correction.
+    A stored column that the reload lacks keeps its values.
 
     Args:
         complete: The reload holds the whole source, so stored keys that it lacks are deleted.
@@ -27,7 +28,8 @@ def reconcile(table: KeyedTable, reload: DataFrame, *, complete: bool = False) -
     ignored = (*spec.identity, *DELIVERY_COLUMNS, CHANGE_TIME, OP)
     compared = [name for name in delivered.names if not has_column(ignored, name)]
 
-    stored, rows = widen(table.store.read(), schema), widen(rows, schema)
+    not_reloaded = [name for name in schema.names if not has_column(rows.columns, name)]
+    stored, rows = widen(table.store.read(), schema), widen(rows, schema).drop(*not_reloaded)
     corrections = changes_from_snapshot(stored, rows, spec.identity, compared, spec.ranking_of(rows), complete=complete)
     corrections = materialize(corrections, "corrections")
     table.merge(corrections.drop(CHANGED_COLUMNS))

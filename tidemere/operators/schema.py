@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -136,6 +137,12 @@ def widen(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return conform(rows, schema)
 
 
+def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all frames under one schema that holds them all. Raises `IncompatibleSchema` like `widen`."""
+    schema = reduce(merge_schemas, (frame.schema for frame in frames), T.StructType())
+    return reduce(DataFrame.unionByName, (widen(frame, schema) for frame in frames))
+
+
 def _has_double(schema: T.StructType) -> bool:
     return '"double"' in schema.json()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemere.functions.envelope import BY_SOURCE_TIME, DELETE_OP, INSERT_OP, OP, UPDATE_OP
-from tidemere.functions.names import columns
+from tidemere.functions.names import columns, has_column
 from tidemere.operators.changes import Ranking, latest, row_of
 from tidemere.operators.joins import with_keys_of
 
@@ -29,18 +29,20 @@ def changes_from_snapshot(
     A key that isn't stored gives an insert. One that differs in a `compared` column, or is stored
     more than once, gives an update, with the names in `changed_columns`. Only if the snapshot is
     `complete` does a key that it lacks give a delete. Of a key's rows on one side the latest counts.
+    Columns that only the stored rows have keep their values in an update, and are null in an insert.
 
     Both sides meet in one aggregate, so neither is sorted out beforehand and a hot key is reduced early.
     """
     snapshot = snapshot.drop(OP)
     values = [name for name in snapshot.columns if name not in keys]
+    not_reloaded = [name for name in stored.drop(OP).columns if not has_column(snapshot.columns, name)]
     if not complete:
         stored = with_keys_of(stored, snapshot, keys)
     both = stored.withColumns({_IS_STORED: F.lit(True), OP: F.lit(None).cast("string")}).unionByName(
         snapshot.withColumn(_IS_STORED, F.lit(False)), allowMissingColumns=True
     )
     sides = both.groupBy(columns(keys)).agg(
-        latest(row_of(compared), ranking, among=F.col(_IS_STORED)).alias("_old"),
+        latest(row_of([*compared, *not_reloaded]), ranking, among=F.col(_IS_STORED)).alias("_old"),
         latest(row_of(values), ranking, among=~F.col(_IS_STORED)).alias("_new"),
         F.count_if(_IS_STORED).alias("_n_stored"),
     )
@@ -53,4 +55,5 @@ def changes_from_snapshot(
         .when(new.isNull(), DELETE_OP)
         .when((F.size(changed) > 0) | (F.col("_n_stored") > 1), UPDATE_OP)
     )
-    return sides.select(op.alias(OP), *columns(keys), "_new.*", changed.alias(CHANGED_COLUMNS)).dropna(subset=OP)
+    kept = (old[name].alias(name) for name in not_reloaded)
+    return sides.select(op.alias(OP), *columns(keys), "_new.*", *kept, changed.alias(CHANGED_COLUMNS)).dropna(subset=OP)

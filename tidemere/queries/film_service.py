@@ -1,4 +1,4 @@
-"""The tables of the film service: four change feeds, one loaded table, two raw tables and the configuration."""
+"""The tables of the film service: its change feeds, a loaded table and its reload, raw tables and settings."""
 
 from __future__ import annotations
 
@@ -34,6 +34,11 @@ SCHEMAS = {
     "account_stored": (
         f"account_id bigint, change_id bigint, update_ts_dms timestamp_ntz, schema_name string, {_ACCOUNT_VALUES}"
     ),
+    "account_reload": f"change_id bigint, update_ts_dms string, account_id bigint, {_ACCOUNT_VALUES}",
+    "meter_changes": (
+        f"{ENVELOPE}, meter_id bigint, reading_type string, "
+        "reading_int int, reading_bigint bigint, reading_double double, reading_string string"
+    ),
     "profile_changes": (
         "change_id bigint, batch_no int, op string, userid string, ts timestamp_ntz, cohort string, "
         "curiosity double, patience double, self_portrait string"

@@ -75,7 +75,23 @@ def reconcile_ignored_reloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     accounts = work.stored_accounts()
     accounts.merge(changes, UPSERT_THEN_DELETE)
     last_words = precombine(changes, ACCOUNT_KEY, keep=["change_id", OP]).where(F.col(OP).isNull())
-    corrections = reconcile(accounts, changes.where(F.col(OP).isNull()).join(last_words, "change_id", "left_semi"))
+    return _listed(reconcile(accounts, changes.where(F.col(OP).isNull()).join(last_words, "change_id", "left_semi")))
+
+
+def reconcile_complete_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the account feed, then correct the table by a second full load of its source.
+
+    That finds the inserts, edits and deletes that the source never logged. Values are compared exactly, so case,
+    spaces, the order of a list and null against empty all count. Of an account that was read twice, the later
+    reading holds. Returns one row per corrected account: 'I', 'D', or 'U' with the columns that differed.
+    """
+    work = Workspace(spark, sf_dir)
+    accounts = work.stored_accounts()
+    accounts.merge(work.data.table("account_changes"))
+    return _listed(reconcile(accounts, work.data.table("account_reload"), complete=True))
+
+
+def _listed(corrections: DataFrame) -> DataFrame:
     return corrections.select("account_id", OP, "change_id", F.array_join(CHANGED_COLUMNS, ",").alias(CHANGED_COLUMNS))
 
 

@@ -1,7 +1,7 @@
 """The results of `repairs` in DuckDB SQL."""
 
 from tidemere.queries.audits_sql import CURRENT_RATINGS, DELETED_ACCOUNTS
-from tidemere.queries.common_sql import ACCOUNT_CHANGES, latest, op_aware, two_phase
+from tidemere.queries.common_sql import ACCOUNT_CHANGES, latest, op_aware, timed, two_phase
 
 CASCADE_DELETES_SQL = f"""
 WITH RECURSIVE live AS (FROM {op_aware("account_id", shown="account_id, parent_id")}),
@@ -37,13 +37,27 @@ SELECT market, tier, count(*) AS n_ratings, count(DISTINCT account_id) AS n_rate
 FROM {CURRENT_RATINGS} JOIN {op_aware("account_id")} USING (account_id) GROUP BY market, tier
 """
 
-_PAYLOAD = "schema_name, market, tier, balance_cents, parent_id, email, address, interests, remark"
-_DIFFERING = ", ".join(f"if(r.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in _PAYLOAD.split(", "))
+_VALUES = "market, tier, balance_cents, parent_id, email, address, interests, remark"
+_PAYLOAD = f"schema_name, {_VALUES}"
+
+
+def _differing(names: str) -> str:
+    return ", ".join(f"if(r.{name} IS DISTINCT FROM s.{name}, '{name}', NULL)" for name in names.split(", "))
+
 
 RECONCILE_IGNORED_RELOADS_SQL = f"""
 SELECT r.account_id, if(s.account_id IS NULL, 'I', 'U') AS op, r.change_id,
-       if(s.account_id IS NULL, NULL, concat_ws(',', {_DIFFERING})) AS changed_columns
+       if(s.account_id IS NULL, NULL, concat_ws(',', {_differing(_PAYLOAD)})) AS changed_columns
 FROM (FROM {latest(ACCOUNT_CHANGES, "account_id")} WHERE op IS NULL) r
 LEFT JOIN {two_phase("account_id", f"account_id, {_PAYLOAD}")} s ON r.account_id = s.account_id
 WHERE changed_columns IS DISTINCT FROM ''
 """
+
+RECONCILE_COMPLETE_RELOAD_SQL = f"""
+SELECT coalesce(r.account_id, s.account_id) AS account_id,
+       CASE WHEN s.account_id IS NULL THEN 'I' WHEN r.account_id IS NULL THEN 'D' ELSE 'U' END AS op, r.change_id,
+       if(op = 'U', concat_ws(',', {_differing(_VALUES)}), NULL) AS changed_columns
+FROM {latest(timed("account_reload"), "account_id", "account_id IS NOT NULL")} r
+FULL JOIN {op_aware("account_id", shown=f"account_id, {_VALUES}")} s ON r.account_id = s.account_id
+WHERE changed_columns IS DISTINCT FROM ''
+"""

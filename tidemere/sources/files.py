@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemere.functions.names import folder_of
-from tidemere.operators.schema import merge_schemas, widen
+from tidemere.operators.schema import union_widened
 from tidemere.runtime import temporary_folder
 from tidemere.storage import Folder, literal_path
 
@@ -50,9 +50,7 @@ def read_widened(spark: SparkSession, files: Sequence[str]) -> DataFrame:
         if len(files) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
     middle = len(files) // 2
-    older, newer = read_widened(spark, files[:middle]), read_widened(spark, files[middle:])
-    schema = merge_schemas(older.schema, newer.schema)
-    return widen(older, schema).unionByName(widen(newer, schema))
+    return union_widened([read_widened(spark, files[:middle]), read_widened(spark, files[middle:])])
 
 
 @contextmanager
