@@ -23,7 +23,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of three lines or fifty words, and documents that are nothing else. Recount `n_chars`."""
+    """Delete repeats of three lines, of fifty words, or of any line that ten documents share.
+
+    Documents that are nothing else are dropped, and `n_chars` is recounted.
+    """
     return drop_repeated_line_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,5 +1,7 @@
 import itertools
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -9,6 +11,7 @@ from tidemere.llm.line_runs import RunLength, drop_repeated_line_runs, remove_re
 
 def brute_force(rows, length):
     seen = set()
+    n_documents = Counter(line for _, text in rows for line in {own.strip(" \t\r") for own in text.split("\n")})
     for doc_id, text in rows:
         lines = text.split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -17,6 +20,8 @@ def brute_force(rows, length):
             run = tuple(lines[number].strip(" \t\r") for number in filled[first:end])
             if run in seen and (len(run) >= length.min_lines or len(" ".join(run).split()) >= length.min_words):
                 gone.update(filled[first:end])
+            if run in seen and all(n_documents[line] >= length.min_documents for line in run):
+                gone.update(filled[first:end])
             seen.add(run)
         for above, below in zip(filled, filled[1:]):
             if above in gone and below in gone:
@@ -24,18 +29,26 @@ def brute_force(rows, length):
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), sorted(gone)
 
 
+@pytest.fixture(params=[10, 1000], ids=["with common lines", "by length alone"])
+def min_documents(request):
+    """Where every line is common, deleting those would hide a long run that was missed."""
+    return request.param
+
+
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_common_lines_in_changing_surroundings_give_the_result_of_a_plain_pass(spark, min_lines):
+def test_common_lines_in_changing_surroundings_give_the_result_of_a_plain_pass(spark, min_lines, min_documents):
+    length = RunLength(min_lines, min_documents=min_documents)
     rng = random.Random(min_lines)
     lines = ["a", "a", "a", " a\t", "b", "c\r", "d", "é", "", "  "]
     rows = [(doc_id, "\n".join(rng.choices(lines, k=rng.randint(0, 25)))) for doc_id in range(-5, 80)]
-    cut = remove_repeated_line_runs(documents(spark, rows), RunLength(min_lines))
-    assert sorted(fetch(cut, "doc_id", "text", "removed_lines")) == list(brute_force(rows, RunLength(min_lines)))
+    cut = remove_repeated_line_runs(documents(spark, rows), length)
+    assert sorted(fetch(cut, "doc_id", "text", "removed_lines")) == list(brute_force(rows, length))
     assert_runs_no_python(cut)
 
 
 @pytest.mark.parametrize("length", [RunLength(2, 1), RunLength(3, 4), RunLength(5, 7)], ids=str)
-def test_lines_of_uneven_length_give_the_result_of_a_plain_pass(spark, length):
+def test_lines_of_uneven_length_give_the_result_of_a_plain_pass(spark, length, min_documents):
+    length = replace(length, min_documents=min_documents)
     rng = random.Random(length.min_words)
     lines = ["", "a", "a", "b  c", *(prose(rng, n_words).replace(" ", "\t", 1) for n_words in (1, 2, 3, 3, 4, 6, 7, 9))]
     rows = [(doc_id, "\n".join(rng.choices(lines, k=rng.randint(0, 9)))) for doc_id in range(150)]
@@ -52,6 +65,21 @@ def test_a_long_passage_goes_even_if_it_fills_only_one_or_two_lines(spark):
     assert sorted(fetch(kept, "doc_id", "text")) == [first, (2, "c\nd"), (3, "e"), rows[3]]
 
 
+@pytest.mark.parametrize("notice", ["Imprint", "All rights reserved.", "Share this page\n\n Back to top\r"])
+def test_one_or_two_short_lines_that_ten_documents_share_stay_only_in_their_first_place(spark, notice):
+    # The notices are made up for the test.
+    rows = [(doc_id, f"above {doc_id}\n{notice}\nbelow {doc_id}\n{notice}") for doc_id in range(9)] + [(9, notice)]
+    kept = [(0, f"above 0\n{notice}\nbelow 0"), *((own, f"above {own}\nbelow {own}") for own in range(1, 9))]
+    docs = documents(spark, rows)
+    assert sorted(fetch(remove_repeated_line_runs(docs), "doc_id", "text")) == [*kept, (9, "")]
+    assert sorted(fetch(drop_repeated_line_runs(docs), "doc_id", "text")) == kept
+
+
+def test_a_short_line_of_nine_documents_stays_however_often_they_and_their_rows_repeat_it(spark):
+    rows = 2 * [(doc_id, f"refrain\nverse {doc_id}\nrefrain") for doc_id in range(9)]
+    assert sorted(fetch(remove_repeated_line_runs(documents(spark, rows)), "doc_id", "text")) == sorted(rows)
+
+
 def test_a_very_long_text_is_handled_whole(spark):
     lines = [f"line {number}" for number in range(60_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["start", *lines[100:], "end", *lines[:2]]))]

@@ -7,6 +7,8 @@ length are sure to share one.
 1. Each fingerprint's positions are joined to its earliest position, and the match is extended both ways.
 2. A line that many documents share may stand in other surroundings than it did at first. The windows
    around it that step 1 left open are matched among themselves, with the whole window as their key.
+3. Boilerplate can be shorter than a window. The documents that hold each line are counted, and a line that
+   `min_documents` share stays only at its earliest position. That covers every short run which so many share.
 
 No position is ever paired with more than one other, so a very common line costs no more than a rare one.
 """
@@ -26,16 +28,18 @@ from tidemere.operators.joins import join_on
 class RunLength:
     """How long a repeated run has to be to go: `min_lines` lines, or else `min_words` words.
 
-    So a copied paragraph goes even if it is one line, while a heading or a greeting that many texts share stays.
+    A run of any length goes if `min_documents` documents hold it, the first one included. So a copied paragraph
+    or a common licence notice goes even if it is one line, while a short line that few texts share stays.
     Words are separated by spaces and tabs.
     """
 
     min_lines: int = 3
     min_words: int = 50
+    min_documents: int = 10
 
     def __post_init__(self) -> None:
-        if min(self.min_lines, self.min_words) < 1:
-            raise ValueError("min_lines and min_words must be positive")
+        if min(self.min_lines, self.min_words, self.min_documents) < 1:
+            raise ValueError("min_lines, min_words and min_documents must be positive")
 
     def is_reached_by(self, run: Column) -> Column:
         """Whether a part of `_measured_lines` is long enough."""
@@ -44,7 +48,7 @@ class RunLength:
 
 
 def remove_repeated_line_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
-    """Delete from `text` each line within a run of whole lines that has that `length` and also starts earlier.
+    """Delete from `text` each run of whole lines that is long or common enough for `length` and also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first occurrence of
     every line stays. Lines end at `\\n` and are compared, by a 64-bit hash, without the spaces, tabs and
@@ -87,8 +91,16 @@ def _repeated_lines(docs: DataFrame, length: RunLength) -> DataFrame:
     rematched = _after_the_earliest(open_runs, "run").select(
         *KEY, F.sequence(line, line + F.size("run") - 1).alias("lines")
     )
+    common = _later_common_lines(keyed, length.min_documents).select(*KEY, F.array(line).alias("lines"))
     repeated = F.sort_array(F.array_distinct(F.flatten(F.collect_set("lines"))))
-    return extended.unionByName(rematched).groupBy(*KEY).agg(repeated.alias("repeated"))
+    return extended.unionByName(rematched).unionByName(common).groupBy(*KEY).agg(repeated.alias("repeated"))
+
+
+def _later_common_lines(keyed: DataFrame, min_documents: int) -> DataFrame:
+    """All positions but the earliest of each line that at least so many different documents hold."""
+    hashes = F.transform(_filled_lines(F.col("text")), lambda line: F.xxhash64(line))
+    positions = save_step(keyed.select(*KEY, F.posexplode(hashes).alias("line", "hash")), "line-hashes")
+    return _after_the_earliest(positions, "hash", having=F.count_distinct(*KEY) >= min_documents)
 
 
 def _stripped(line: Column) -> Column:
@@ -140,11 +152,15 @@ def _winnow(lines: Column, length: RunLength) -> Column:
     return F.transform(F.array_compact(F.array_distinct(F.flatten(least))), position)
 
 
-def _after_the_earliest(positions: DataFrame, by: str, *carried: str) -> DataFrame:
-    """Join each position to the `earliest` one with the same value, and leave out that one itself."""
+def _after_the_earliest(positions: DataFrame, by: str, *carried: str, having: Column | None = None) -> DataFrame:
+    """Join each position to the `earliest` one with the same value, and leave out that one itself.
+
+    `having`, an aggregate over the positions of a value, says which values count; by default all repeated ones.
+    """
     place = F.struct(*KEY, "line", *carried)
-    groups = positions.groupBy(by).agg(F.min(place).alias("earliest"), F.count("*").alias("n_positions"))
-    joined = join_on(positions, groups.where(F.col("n_positions") > 1).drop("n_positions"), [by])
+    wanted = F.count("*") > 1 if having is None else having
+    groups = positions.groupBy(by).agg(F.min(place).alias("earliest"), wanted.alias("wanted"))
+    joined = join_on(positions, groups.where("wanted").drop("wanted"), [by])
     return joined.where(place > F.col("earliest"))
 
 

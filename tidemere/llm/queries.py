@@ -105,7 +105,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of lines, of at least three lines or fifty words, that the corpus has had before."""
+    """Every text without what the corpus has had before: runs of three lines or fifty words, lines of ten texts."""
     cut = remove_repeated_line_runs(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
 

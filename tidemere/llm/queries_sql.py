@@ -63,10 +63,17 @@ WITH lines AS (
     SELECT doc_id, texts[:width] AS run, numbers[:width] AS run_numbers FROM starts, generate_series(1, 3) widths(width)
     WHERE width <= len(texts) AND (width = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^ \t]+')) >= 50)
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1
+), later_common_lines AS (
+    SELECT doc_id, line_no FROM filled
+    WHERE stripped IN (SELECT stripped FROM filled GROUP BY stripped HAVING count(DISTINCT doc_id) >= 10)
+    QUALIFY row_number() OVER (PARTITION BY stripped ORDER BY doc_id, line_no) > 1
+), later AS (
+    SELECT doc_id, unnest(run_numbers) AS line_no FROM later_runs
+    UNION
+    SELECT doc_id, line_no FROM later_common_lines
 ), filled_lines AS (
     SELECT doc_id, line_no, later.line_no IS NOT NULL AS repeated
-    FROM filled LEFT JOIN (SELECT DISTINCT doc_id, unnest(run_numbers) AS line_no FROM later_runs) later
-    USING (doc_id, line_no)
+    FROM filled LEFT JOIN later USING (doc_id, line_no)
 ), judged AS (
     SELECT doc_id, line, line_no, coalesce(
         last_value(repeated IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY line_no)
