@@ -8,7 +8,7 @@ from tokenizers.models import Unigram
 
 from tests.llm.corpus import documents, fetch, in_any_order, prose
 from tidemere.llm.queries import TOKENIZER_FILE
-from tidemere.llm.token_counts import MAX_PRE_TOKEN_BYTES, count_tokens, read_piece_scores
+from tidemere.llm.token_counts import MAX_TRIE_DEPTH, count_tokens, read_piece_scores
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +39,23 @@ def test_the_best_segmentation_counts_where_many_compete(spark):
     assert_as_a_unigram_tokenizer(spark, ["".join(rng.choices("aabbé€ ", k=60)) for _ in range(300)], scores)
 
 
+def test_long_text_without_spaces_is_segmented_whole(spark, public_pieces):
+    rng = random.Random(12)
+    texts = [prose(rng, 20_000).replace(" ", separator) for separator in ("", "\n")]
+    texts += ["".join(rng.choices("東京の本🦕", k=30_000)), "international" * 2000, f"a{' ' * 10_000}b and more"]
+    assert_as_a_unigram_tokenizer(spark, texts, public_pieces)
+
+
+def test_a_piece_may_span_the_greatest_depth_of_the_trie(spark):
+    scores = {" ": -1.0, "x": -1.0, "a": -1.0, "b": -1.0, "c": -1.0, "abc": -1.5}
+    texts = ["x" * length + "abc" for length in range(MAX_TRIE_DEPTH - 5, MAX_TRIE_DEPTH + 1)]
+    assert_as_a_unigram_tokenizer(spark, texts, scores)
+
+
 def test_odd_rows_ties_and_endless_words(spark):
     scores = {" ": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "é": -1.0}
-    rows = [(1, None), (2, ""), (None, "ab"), (3, "ab ab"), (3, "ab ab"), (4, "é" * 50 * MAX_PRE_TOKEN_BYTES)]
-    expected = [(1, 0, 0), (2, 0, 0), (None, 1, 2), (3, 2, 4), (3, 2, 4), (4, 101, 1 + 50 * MAX_PRE_TOKEN_BYTES)]
+    rows = [(1, None), (2, ""), (None, "ab"), (3, "ab ab"), (3, "ab ab"), (4, "é" * 50 * MAX_TRIE_DEPTH)]
+    expected = [(1, 0, 0), (2, 0, 0), (None, 1, 2), (3, 2, 4), (3, 2, 4), (4, 1, 1 + 50 * MAX_TRIE_DEPTH)]
     found = fetch(count_tokens(documents(spark, rows), scores), "doc_id", "n_pre_tokens", "n_tokens")
     assert in_any_order(found) == in_any_order(expected)
 

@@ -3,7 +3,8 @@
 A unigram tokenizer cuts a pre-token into the pieces whose scores have the greatest sum. The forward score at a
 position depends only on the bytes before it. Each task therefore puts the different pre-tokens of a few
 megabytes of text into a trie, computes one forward score per node, level by level, and reads every pre-token's
-count off the node at which it ends. Nothing is shuffled.
+count off the node at which it ends. A pre-token too long for the trie gets a forward pass of its own, from its
+first byte to its last. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tidemere.llm.arrays import offsets_of, owners, ranges, run_starts, struct_a
 from tidemere.llm.frames import with_fields
 from tidemere.llm.texts import Texts, text_function
 
-MAX_PRE_TOKEN_BYTES = 4096
+# Keeps the levels of a trie few, and its costs within 64 bits. It makes no difference to any count.
+MAX_TRIE_DEPTH = 4096
 
 _COUNTS = "n_pre_tokens long, n_tokens long"
 _TRIE_BYTES = 2**22
@@ -32,6 +34,7 @@ _UNKNOWN_PENALTY = 10
 # A cost holds a negated score in fixed point above a number of tokens. Adding costs adds both,
 # and the least cost is that of the best score, and among equal scores that of the fewest tokens.
 _COUNT_BITS = 16
+_LONG_COUNT_BITS = 32
 _SCORE_SCALE = 2**20
 _NO_PIECE = 2**62
 
@@ -57,8 +60,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
 
     As in SentencePiece, a space is put before the text, a pre-token starts at each first space after anything
     else, and a character that is no piece becomes one token per byte. Text isn't normalised, and no special
-    tokens are added. Of equally likely segmentations the shortest counts. A pre-token also ends at the last
-    character boundary within `MAX_PRE_TOKEN_BYTES`, and the next one goes on from there.
+    tokens are added. Of equally likely segmentations the shortest counts. Pre-tokens may have any length.
 
     Null and empty texts have no tokens. Every row is counted on its own and only `text` is read, so other nulls
     and repeated rows make no difference. An empty table gives an empty result.
@@ -105,8 +107,12 @@ def _count(texts: Texts, pieces: _Pieces) -> pa.StructArray:
     pre_tokens, text_offsets = _pre_tokens(texts)
     encoded = pre_tokens.to_arrow().dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
+    fits = pc.binary_length(encoded.dictionary).to_numpy()[order] <= MAX_TRIE_DEPTH
+    short, long = order[fits], order[~fits]
     counts = np.zeros(len(order), np.int64)
-    counts[order] = _terminal_counts(Texts.of(encoded.dictionary.take(order)), pieces)
+    counts[short] = _terminal_counts(Texts.of(encoded.dictionary.take(short)), pieces)
+    if len(long):
+        counts[long] = _long_counts(encoded.dictionary.take(long).to_pylist(), pieces)
     running_total = offsets_of(counts[encoded.indices.to_numpy()])
     return struct_array(n_pre_tokens=np.diff(text_offsets), n_tokens=np.diff(running_total[text_offsets]))
 
@@ -121,13 +127,6 @@ def _pre_tokens(texts: Texts) -> tuple[Texts, np.ndarray]:
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    too_long = np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES)
-    for position, end in zip(cuts[too_long].tolist(), cuts[too_long + 1].tolist()):
-        while (position := position + MAX_PRE_TOKEN_BYTES) < end:
-            position -= next((back for back in range(4) if data[position - back] & 0xC0 != 0x80), 0)
-            is_cut[position] = True
-    if len(too_long):
-        cuts = np.flatnonzero(is_cut)
     return Texts(data.tobytes(), cuts), np.searchsorted(cuts, offsets)
 
 
@@ -167,3 +166,26 @@ def _terminal_counts(words: Texts, pieces: _Pieces) -> np.ndarray:
         counts[word[ends]] = forward[node_of_word[ends]] % 2**_COUNT_BITS
         word, node_of_word = word[~ends], node_of_word[~ends]
     return counts
+
+
+def _long_counts(words: list[bytes], pieces: _Pieces) -> list[int]:
+    """`_terminal_counts` along one pre-token at a time, with costs in Python's integers, which can't overflow."""
+
+    def widened(costs: np.ndarray) -> list[int]:
+        return [(score << _LONG_COUNT_BITS) + 1 for score in (costs >> _COUNT_BITS).tolist()]
+
+    next_states = {transition: place + 1 for place, transition in enumerate(pieces.transitions.tolist())}
+    costs, fallback_costs = widened(pieces.costs), widened(pieces.fallback_costs)
+    counts = []
+    for word in words:
+        forward, open_pieces = 0, []
+        for byte in word:
+            open_pieces.append((0, forward))
+            inherited, open_pieces = open_pieces, []
+            forward += fallback_costs[byte]
+            for state, begun_at in inherited:
+                if reached := next_states.get(256 * state + byte):
+                    open_pieces.append((reached, begun_at))
+                    forward = min(forward, begun_at + costs[reached])
+        counts.append(forward % 2**_LONG_COUNT_BITS)
+    return counts
